@@ -38,3 +38,9 @@ def entropy(share: str) -> Column:
 def squared_distance(left: Iterable[Column], right: Iterable[Column]) -> Column:
     """The squared Euclidean distance of two points that are given coordinate by coordinate."""
     return total((a - b) * (a - b) for a, b in zip(left, right, strict=True))
+
+
+def clipped_ratio(numerator: Column, denominator: Column, limit: float = 2.0) -> Column:
+    """A correction factor: the ratio held between 1/limit and limit, and 1 where it is undefined."""
+    ratio = F.coalesce(F.try_divide(numerator, denominator), F.lit(1.0))
+    return F.least(F.greatest(ratio, F.lit(1 / limit)), F.lit(limit))

@@ -13,3 +13,19 @@ BORROWING_CUT = AS_OF - timedelta(weeks=13)
 
 # The last year of publications from which collaboration models learn.
 LAST_TRAINING_YEAR = 2022
+
+
+def semester_start(day: date) -> date:
+    """The first day of the semester that holds `day`: 1 February or 1 August."""
+    starts = [date(day.year - 1, 8, 1), date(day.year, 2, 1), date(day.year, 8, 1)]
+    return max(start for start in starts if start <= day)
+
+
+def next_semester(day: date) -> date:
+    """The first day of the semester after the one that holds `day`."""
+    return semester_start(semester_start(day) + timedelta(weeks=30))
+
+
+def year_before(first_of_month: date) -> date:
+    """The same month's first day, one year earlier."""
+    return first_of_month.replace(year=first_of_month.year - 1)

@@ -51,7 +51,7 @@ def category_mix(loans: DataFrame, categories: list[str]) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.sum("count").alias("loan_count"),
-            vector_over(categories, "doc_type", "share").alias("shares"),
+            vector_over(F.lit(categories), "doc_type", "share").alias("shares"),
             F.count("*").cast("int").alias("categories"),
             entropy("share").alias("entropy"),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.labels import commonest, name_of_largest
 from carrel.functions.times import HOUR, MINUTE, distinct_days
+from carrel.session import materialize
 from carrel.sources import Library
 from carrel.sources.records import renewal_count
 
@@ -36,6 +37,7 @@ def entry_totals(entries: DataFrame) -> DataFrame:
         (entries_during(EARLY_HOURS) / F.count("*")).alias("early_share"),
         (entries_during(LATE_HOURS) / F.count("*")).alias("night_share"),
         name_of_largest({band: entries_during(hours) for band, hours in BANDS.items()}).alias("usual_band"),
+        F.array(*[entries_during([hour]) for hour in range(24)]).alias("hourly_entries"),
         commonest("gate").alias("top_gate"),
     )
 
@@ -75,3 +77,8 @@ def patron_totals(library: Library) -> DataFrame:
     """Every patron's attributes and their entry, loan and seat totals."""
     totals = entry_totals(library.entries), loan_totals(library.loans), seat_totals(library.sits)
     return for_patrons(library.patrons, *totals)
+
+
+def patron_activity(library: Library) -> DataFrame:
+    """Every patron's `ACTIVITY` totals, materialised for the jobs that pass over them many times."""
+    return materialize(patron_totals(library).select("user_id", *ACTIVITY))

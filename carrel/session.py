@@ -73,6 +73,11 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(shuffle_width(frame.sparkSession), *columns)
 
 
+def laid_out(frame: DataFrame, key: str) -> DataFrame:
+    """`frame` materialised in an order that depends on `key` alone, so that seeded fits ignore the input's order."""
+    return materialize(spread(frame, key).sortWithinPartitions(key))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent pieces of work side by side; results keep the items' order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

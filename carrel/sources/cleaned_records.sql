@@ -107,4 +107,10 @@ link AS (
         count(*) OVER (PARTITION BY a.scholar_id) AS degree
     FROM author a JOIN author b ON a.paper_id = b.paper_id AND a.scholar_id <> b.scholar_id
     GROUP BY a.scholar_id, b.scholar_id
+),
+-- The demonstration key under the two pads of HMAC-SHA-256.
+demo_key AS (
+    SELECT unhex(array_to_string([printf('%02x', xor(b, 54)) FOR b IN bytes], '')) AS inner_key,
+        unhex(array_to_string([printf('%02x', xor(b, 92)) FOR b IN bytes], '')) AS outer_key
+    FROM (SELECT [ascii('demo-key'[i]) FOR i IN range(1, 65)] AS bytes)
 )

@@ -1,10 +1,13 @@
 """Folders on whatever file system Spark is set up for: local disk, HDFS or an object store."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Lists a folder and keeps marker files in it. An empty file appears at once or not at all."""
+    """Lists a folder and keeps markers and other small files in it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -21,3 +24,16 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create the empty file `name`; fails if it exists."""
         self._files.create(self._hadoop_path(self.path, name), False).close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create the small file `name`, which gets its name only once it is complete."""
+        draft = self._hadoop_path(self.path, f"_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._hadoop_path(self.path, name)):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def read_text(self, name: str) -> str:
+        """The content of the small file `name`."""
+        with closing(self._files.open(self._hadoop_path(self.path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()

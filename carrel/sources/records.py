@@ -3,14 +3,17 @@
 The `valid_*` functions look at one row at a time, so they serve streams as well as tables.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import label
-from carrel.functions.times import micros
+from carrel.functions.times import days_until, decay, micros
 
 # The heat that each kind of visit adds to an article. Other actions, such as keep-alives, are no visits.
 ACTION_WEIGHTS = {"view": 1, "click": 2}
+INTEREST_HALF_LIFE_DAYS = 180
 
 
 def once_each(records: DataFrame) -> DataFrame:
@@ -31,9 +34,9 @@ def sit_duration() -> Column:
 
 
 def valid_sits(seat_records: DataFrame) -> DataFrame:
-    """Seat records with a user and a positive `duration`, in microseconds."""
+    """Seat records with a user and a positive length; `start`, `end` and `duration` are added in microseconds."""
     return seat_records.where(F.col("user_id").isNotNull() & (F.col("leave_at") > F.col("sit_at"))).withColumns(
-        {"room": label("room"), "duration": sit_duration()}
+        {"room": label("room"), "start": micros("sit_at"), "end": micros("leave_at"), "duration": sit_duration()}
     )
 
 
@@ -52,6 +55,16 @@ def renewal_count() -> Column:
     return F.greatest(F.col("renewals"), F.lit(0))
 
 
+def loan_strength() -> Column:
+    """How much interest a loan shows: a renewal counts half as much as the loan itself."""
+    return 1 + 0.5 * renewal_count()
+
+
+def loan_recency(as_of: date) -> Column:
+    """The weight that a loan still has on `as_of`."""
+    return decay(days_until(as_of, "borrowed_at"), INTEREST_HALF_LIFE_DAYS)
+
+
 def copies_held() -> Column:
     """A book's copies; a title that can be borrowed has at least one, whatever the catalogue says."""
     return F.greatest(F.col("copies"), F.lit(1))
