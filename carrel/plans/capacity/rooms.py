@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import UNKNOWN
-from carrel.functions.times import DAY, HOUR, from_micros, month_start, weekday
+from carrel.functions.times import DAY, HOUR, MINUTE, from_micros, month_start, weekday
 from carrel.operators.intervals import fold_into_cycle, peak_overlap, split_into_slots
 from carrel.session import materialize
 from carrel.sources import Library, Output
 
 HOURS_PER_WEEK = 7 * 24
+PERCENTS = (50, 90, 99)
 # Shares of a room's busiest hour below which an hour is not worth opening, and from which it calls for a longer day.
 CLOSE_BELOW = 0.1
 EXTEND_FROM = 0.5
@@ -55,6 +56,19 @@ def room_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_seat_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme sit durations per room and month, from summaries that are within 0.1% of the true rank."""
+    fractions = [percent / 100 for percent in PERCENTS]
+    return (
+        Library(spark, data_dir)
+        .sits.fillna(UNKNOWN, "room")
+        .groupBy("room", month_start("sit_at").alias("month_start"))
+        .agg(F.count("*").alias("sits"), F.percentile_approx(F.col("duration") / MINUTE, fractions, 1000).alias("at"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "at")).alias("percent", "minutes"))
+        .select("room", "month_start", "percent", "sits", "minutes")
+    )
+
+
 def opening_hours_advice(
     spark: SparkSession,
     data_dir: str,

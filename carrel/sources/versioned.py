@@ -58,7 +58,7 @@ class VersionedTable:
         base = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
         rows = reduce(DataFrame.unionByName, map(self._rows_of, commits[base:]))
         if base < len(commits) - 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), F.asc_nulls_first(REMOVED))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(F.col(REMOVED).isNull()).select(*self.columns)
 
