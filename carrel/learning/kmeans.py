@@ -1,9 +1,13 @@
 """Repeatable k-means on MLlib."""
 
+import json
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carrel.session import laid_out, materialize
 
@@ -44,11 +48,11 @@ def with_clusters(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     points = prepared(points, key)
     k = distinct_points(points, k)
     clustered = fit_kmeans(points, k, seed).transform(points) if k > 1 else points.withColumn("cluster", F.lit(0))
-    centres = (
-        clustered.select("cluster", F.posexplode("point"))
-        .groupBy("cluster", "pos")
-        .agg(F.avg("col").alias("mean"))
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
-    )
-    return clustered.join(F.broadcast(materialize(centres)), "cluster").drop("vector")
+    means = clustered.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("vector"))))
+    return clustered.drop("vector").withColumn("centre", by_cluster(means))
+
+
+def by_cluster(figures: DataFrame) -> Column:
+    """The figure of each row's `cluster`, looked up in the k rows (cluster, figure) of `figures`."""
+    in_order = [figure for _, figure in sorted(figures.collect())]
+    return F.from_json(F.lit(json.dumps(in_order)), ArrayType(figures.schema[1].dataType))[F.col("cluster")]

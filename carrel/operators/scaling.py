@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def z_scores(frame: DataFrame, features: dict[str, Column]) -> dict[str, Column]:
     """Each feature less its mean, over its population deviation; 0 for a constant feature."""
     return {
-        name: (features[name] - seen.mean) / seen.deviation if seen.low != seen.high else F.lit(0.0)
+        name: (features[name] - seen.mean) / seen.deviation if seen.low != seen.high else F.abs(features[name]) * 0.0
         for name, seen in _describe(frame, features).items()
     }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import SCORE_DECIMALS, squared_distance
 from carrel.learning.isolation_forest import with_isolation_score
-from carrel.learning.kmeans import with_clusters
+from carrel.learning.kmeans import by_cluster, with_clusters
 from carrel.learning.series import additive
 from carrel.operators.ordered import with_rank
 from carrel.plans.forecasting.demand import RESOURCE, daily_series, gate_use
@@ -28,10 +28,9 @@ def kmeans_outliers(
     clustered = with_clusters(activity_points(Library(spark, data_dir)), "user_id", clusters, seed)
     ends = [[F.col(name)[axis] for axis in range(len(ACTIVITY))] for name in ("point", "centre")]
     patrons = clustered.withColumn("distance", F.sqrt(squared_distance(*ends)))
-    threshold = F.avg("distance") + deviations * F.stddev_pop("distance")
-    per_cluster = F.broadcast(patrons.groupBy("cluster").agg(threshold.alias("threshold")))
+    thresholds = patrons.groupBy("cluster").agg(F.avg("distance") + deviations * F.stddev_pop("distance"))
     is_outlier = F.col("distance") > F.col("threshold") + SLACK
-    return patrons.join(per_cluster, "cluster").select(
+    return patrons.withColumn("threshold", by_cluster(thresholds)).select(
         "user_id", *ACTIVITY, "cluster", "distance", "threshold", is_outlier.alias("is_outlier")
     )
 

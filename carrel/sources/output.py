@@ -40,7 +40,7 @@ class Output:
         """
         table = Folder(self.spark, self.path(name))
         journal = Folder(self.spark, self.path(f"_carried/{name}"))
-        if table.names():
+        if table.names() or _unrestored(journal):
             rows = rows.unionByName(self._carry_over(table, journal, rows, key, partition))
         # Rebalancing writes few files per partition and still splits a very large partition over several tasks.
         writer = rows.hint("rebalance", partition).write.partitionBy(partition)
@@ -52,7 +52,8 @@ class Output:
     def _carry_over(self, table: Folder, journal: Folder, rows: DataFrame, key: str, partition: str) -> DataFrame:
         """Save and return the stored rows that share a partition with `rows` and are not replaced by them."""
         unfinished = [self._read_like(rows, f"{journal.path}/{load}") for load in _unrestored(journal)]
-        touched, stored = rows.select(partition), self._read_like(rows, table.path)
+        touched = rows.select(partition)
+        stored = self._read_like(rows, table.path) if table.names() else rows.limit(0)
         for saved in unfinished:
             touched, stored = touched.union(saved.select(partition)), stored.unionByName(saved)
         # One value per folder that is about to be written, so no more than the file listing holds anyway.
