@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 SCORE_DECIMALS = 9
 
 
-def comparable(score: Column | str) -> Column:
-    """`score` rounded for ranking, so that the order in which Spark adds floats never breaks a tie."""
-    return F.round(score, SCORE_DECIMALS)
+def comparable(score: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
+    """`score` rounded for ranking, so that the order in which Spark adds floats never breaks a tie.
+
+    Spark's own `round` goes through decimal text for every row, which would dominate the large sorts.
+    """
+    score = F.col(score) if isinstance(score, str) else score
+    return F.rint(score * 10.0**decimals) / 10.0**decimals
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import join_totals
-from carrel.session import materialize
+from carrel.session import materialize, materialize_measured
 
 # Arrow batches that a task contracts together; a million edges at the default batch size.
 BATCHES_PER_CHUNK = 100
@@ -20,15 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In a pass, every task contracts the edges that it happens to hold, each node joins the root with the lowest
     random priority that it met, and the edges are rewritten between those roots. A constant share of the nodes
-    disappears each time, so the number of passes is logarithmic even for long chains. A hub's edges are never
-    brought together.
+    disappears each time, so the number of passes is logarithmic even for long chains.
     """
     edges = materialize(edges.select("a", "b"))
     contractions = []
     while True:
         parents = materialize(_choose_parents(edges, seed=len(contractions)))
         contractions.append(parents)
-        edges = materialize(_between_parents(edges, parents))
+        edges = materialize_measured(_between_parents(edges, parents))
         if edges.isEmpty():
             break
     # A parent's name means something only within its pass, so a finished group is known by both.
@@ -48,7 +47,8 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str):
         return F.xxhash64(node, F.lit(seed))
 
-    ranked = edges.select("a", "b", priority("a").alias("a_priority"), priority("b").alias("b_priority"))
+    # Edges that meet at a node contract further together; rebalancing gathers them but still splits a hub's.
+    ranked = edges.hint("rebalance", "a").withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
     roots = ranked.mapInPandas(_contract_chunks, "node long, root long")
     return roots.groupBy("node").agg(F.min_by("root", priority("root")).alias("parent"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import squared_distance, total
 from carrel.operators.components import connected_components
-from carrel.session import materialize
+from carrel.session import materialize, materialize_measured
 
 # Two boxes are compared point by point once either holds at most this many points.
 FEW_POINTS = 32
@@ -141,7 +141,7 @@ def _confirm_links(pairs: DataFrame, core: DataFrame, grid: _Grid, few_points: i
         large = pairs.where(~is_small).join(known, is_known, "left_anti")
         level += 1
         halves = grid.boxes(core, level).drop("cell")
-        pairs = materialize(
+        pairs = materialize_measured(
             large.select(F.col("left.cell").alias("left_parent"), F.col("right.cell").alias("right_parent"))
             .join(halves.toDF("left_parent", "left"), "left_parent")
             .join(halves.toDF("right_parent", "right"), "right_parent")

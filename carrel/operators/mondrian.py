@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.ranking import top_k
-from carrel.session import materialize
+from carrel.session import materialize, materialize_measured
 
 CELLS_PER_TASK = 1000
 
@@ -36,7 +36,7 @@ def mondrian(cells: DataFrame, dimensions: Sequence[str], k: int, cells_per_task
         uncuttable = uncuttable.unionByName(large.join(cuts, "box", "left_anti"))
         is_above = F.coalesce(*[F.col(name) > F.col(f"cut_{name}") for name in dimensions])
         halved = large.join(cuts, "box").withColumn("box", F.concat("box", F.when(is_above, "1").otherwise("0")))
-        cells = materialize(halved.select(*cells.columns))
+        cells = materialize_measured(halved.select(*cells.columns))
 
     def finish(box: pd.DataFrame) -> pd.DataFrame:
         codes = np.column_stack([np.unique(box[name], return_inverse=True)[1] for name in dimensions])

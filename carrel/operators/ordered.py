@@ -2,8 +2,8 @@
 
 A plain window sorts each group in one task. Here a small sample of the rows supplies cut points that divide big
 groups into blocks of similar size; a group with no sampled row stays one block. The window runs per block, and what
-a block needs from the blocks before it comes from a summary with one row per block. The sample and the summary
-are bounded by the shuffle width, not by the data, so both are broadcast and the rows are shuffled once.
+a block needs from the blocks before it comes from a summary with one row per block. The sample has at most
+MAX_BLOCKS rows and the summary twice that, whatever the data, so both are broadcast and the rows are shuffled once.
 
 The input is read three times. `order` names non-null columns that sort ascending and identify a row in its group.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from carrel.session import materialize, shuffle_width
 
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
+MAX_BLOCKS = 2**16 - 1
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -55,9 +56,11 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], na
 
 def _with_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_block`, which rises with `order` inside a group, and `_split`, true where the group has cut points."""
-    bits = (BLOCKS_PER_TASK * shuffle_width(frame.sparkSession)).bit_length()
+    bits = min(BLOCKS_PER_TASK * shuffle_width(frame.sparkSession), MAX_BLOCKS).bit_length()
     # Any cut points are valid for any group, so groups are matched to theirs by hash alone.
-    group, draw = F.xxhash64(*keys, F.lit(0)), F.xxhash64(*keys, *order)
+    group = F.xxhash64(*keys, F.lit(0))
+    # Drawing on all columns keeps the three reads of a narrow input alike, so that they share its last shuffle.
+    draw = F.xxhash64(*frame.columns)
     sample = frame.groupBy(F.pmod(draw, F.lit(2**bits - 1))).agg(
         F.min_by(group, draw).alias("_group"), *[F.min_by(name, draw).alias(name) for name in order]
     )

@@ -7,7 +7,7 @@ from carrel.operators.components import connected_components
 from carrel.operators.joins import join_totals
 from carrel.operators.ranking import top_k
 from carrel.plans.network.graph import Collaborations
-from carrel.session import materialize
+from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
 
 
@@ -34,9 +34,9 @@ def research_communities(spark: SparkSession, data_dir: str, *, iterations: int
     """
     graph = Collaborations(Library(spark, data_dir).authorships)
     whole_weight = graph.degrees.agg(F.sum("strength")).first()[0] or 1
-    members = materialize(_around_strongest_partner(graph))
+    members = materialize_measured(_around_strongest_partner(graph))
     for iteration in range(iterations):
-        members = materialize(_after_best_moves(graph, members, whole_weight, iteration))
+        members = materialize_measured(_after_best_moves(graph, members, whole_weight, iteration))
 
     names = members.groupBy("community").agg(
         F.min("scholar_id").alias("community_id"), F.count("*").alias("community_size")

@@ -53,16 +53,19 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
     library = Library(spark, data_dir)
     graph, depts = Collaborations(library.authorships), library.scholars.select("scholar_id", "dept").dropna()
     overlaps, bridges = materialize(_department_overlaps(library.authorships, depts)), _bridges(graph)
-    # Filing partners under (go-between, department) lets the department's discount into the inner product.
-    feature = F.struct("go_between", "partner_dept")
+    # A scholar searches each other department separately, with that department's discount in the weights.
+    search, feature = F.struct("scholar_id", "partner_dept"), F.struct("go_between", "partner_dept")
     partners = bridges.join(depts.toDF("scholar_id", "partner_dept"), "scholar_id")
+    reachable = partners.select("go_between", "partner_dept").distinct()
     wanted = (
-        join_totals(bridges.join(depts, "scholar_id"), partners.select("go_between", "partner_dept").distinct(), "go_between")
+        join_totals(bridges.join(depts, "scholar_id"), reachable, "go_between")
         .join(overlaps, ["dept", "partner_dept"])
-        .select("scholar_id", feature, F.col("weight") * (1 - F.col("overlap")))
+        .select(search, feature, F.col("weight") * (1 - F.col("overlap")))
     )
-    best = top_matches(wanted, partners.select("scholar_id", feature, F.lit(1.0)), k, graph.neighbours.select(*PAIR))
-    best = materialize(best.drop("shared").toDF("scholar_id", "rank", "partner_id", "score"))
+    linked = graph.neighbours.join(depts.toDF("partner_id", "partner_dept"), "partner_id").select(search, "partner_id")
+    found = top_matches(wanted, partners.select("scholar_id", feature, F.lit(1.0)), k, exclude=linked)
+    found = found.select("query.scholar_id", F.col("item").alias("partner_id"), "score")
+    best = materialize(top_k(found, ["scholar_id"], [comparable("score").desc(), "partner_id"], k))
     closeness = pair_products(best.select(*PAIR), bridges, bridges.withColumn("weight", F.lit(1.0)))
     return (
         best.join(closeness.drop("shared").toDF(*PAIR, "closeness"), PAIR)
@@ -125,7 +128,7 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
     """
     located = graph.fields.join(scholars.where(F.col("inst").isNotNull()), "scholar_id")
     vectors = materialize(unit_length(located.select("scholar_id", F.struct("inst", "field").alias("feature"), "papers")))
-    profile = F.sort_array(F.collect_list(F.struct("feature", F.round("papers", LEVEL_DECIMALS))))
+    profile = F.sort_array(F.collect_list(F.struct("feature", comparable("papers", LEVEL_DECIMALS))))
     profiles = vectors.groupBy("scholar_id").agg(profile.alias("profile"))
     leading = materialize(top_k(profiles, ["profile"], ["scholar_id"], k + 1))
     searchers = leading.where(F.col("rank") == 1).drop("rank")

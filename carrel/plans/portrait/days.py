@@ -18,7 +18,7 @@ def daily_behaviour_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_sequence(passages: DataFrame) -> DataFrame:
     """Each passage with the same user's `previous` one (ts, is_entry) and the microseconds `since` then."""
-    narrow = passages.select("record_id", "user_id", "ts", (F.col("direction") == "in").alias("is_entry"))
+    narrow = passages.select("record_id", "user_id", "ts", "is_entry")
     sequenced = with_previous(narrow, ["user_id"], ["ts", "record_id"], ["is_entry"])
     return sequenced.withColumn("since", micros("ts") - micros("previous.ts"))
 

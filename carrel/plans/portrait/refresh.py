@@ -44,7 +44,7 @@ def merged_totals(stored: DataFrame, entry_records: DataFrame, seat_records: Dat
     """`stored` totals with a batch of raw records added. Each record is treated as a total of its own."""
     entries = (
         valid_passages(entry_records)
-        .where(F.col("direction") == "in")
+        .where("is_entry")
         .select(
             "record_id",
             "user_id",

@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.labels import stacked
 from carrel.learning.metrics import regression_errors
 from carrel.learning.networks import RATES, Lstm
 from carrel.learning.training import train
 from carrel.plans.dates import PREDICTION_CUT
-from carrel.plans.prediction.periods import MEASURES, usual_week
 from carrel.plans.prediction.weekly import HORIZON_WEEKS, training_and_test_windows
 from carrel.sources import Library, Output
 
@@ -28,43 +26,39 @@ def lstm_behaviour_forecast(
 ) -> DataFrame:
     """Write `weekly_forecast`: every patron's entries and loans in each of the four weeks from the Monday `cut`.
 
-    One LSTM learns from all patrons' weeks before `cut`. It is saved in `weekly_model` after every epoch, and a
-    rerun resumes from there. Its errors on the four weeks go to `weekly_errors`.
+    One LSTM learns from all patrons' weeks before `cut`, in multiples of each patron's usual level. It is saved in
+    `weekly_model` after every epoch, and a rerun resumes from there. Its errors go to `weekly_errors`.
     """
-    out = Output(spark, out_dir)
-    usual = {f"usual_{series}": usual_week(series) for series in SERIES}
-    training, test = (
-        rows.withColumns({**usual, "features": F.concat(*map(_logarithms, SERIES))})
-        for rows in training_and_test_windows(Library(spark, data_dir), SERIES, cut, past_weeks)
-    )
-    examples = training.select("user_id", "origin", "features", F.concat(*map(_ratios, SERIES)).alias("target"))
+    out, features = Output(spark, out_dir), F.transform(_multiples("past"), lambda multiple: F.log1p(multiple))
+    training, test = training_and_test_windows(Library(spark, data_dir), SERIES, cut, past_weeks)
+    examples = training.select("example", features.alias("features"), _multiples("next").alias("target"))
     model = train(Lstm(len(SERIES), 12, len(SERIES) * HORIZON_WEEKS, RATES), examples, out.path("weekly_model"), epochs)
-
-    week = F.col("week")
-    weeks = test.select("*", model.predict("features").alias("ratios")).withColumn(
-        "week", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_WEEKS - 1)))
-    )
-    actual = [F.get(f"next_{series}", week).cast("long").alias(f"actual_{series}") for series in SERIES]
-    predicted = [
-        (F.get("ratios", place * HORIZON_WEEKS + week) * F.col(f"usual_{series}")).alias(f"predicted_{series}")
-        for place, series in enumerate(SERIES)
-    ]
-    monday = F.date_add(F.lit(cut), 7 * week).alias("week_start")
-    forecast = out.replace("weekly_forecast", weeks.select("user_id", monday, *actual, *predicted))
+    forecast = out.replace("weekly_forecast", _by_week(test.withColumn("multiples", model.predict(features)), cut))
     out.replace("weekly_errors", _errors(forecast))
     return forecast
 
 
-def _logarithms(series: str) -> Column:
-    return F.transform(f"past_{series}", lambda count: F.log1p(count / MEASURES[series]))
+def _multiples(part: str) -> Column:
+    """The 'past' or 'next' weeks of all series in one array, each over its usual level."""
+
+    def of(series: str) -> Column:
+        return F.transform(f"{part}_{series}", lambda count: count / F.col(f"usual_{series}"))
 
+    return F.concat(*map(of, SERIES))
 
-def _ratios(series: str) -> Column:
-    return F.transform(f"next_{series}", lambda count: count / F.col(f"usual_{series}"))
+
+def _by_week(windows: DataFrame, cut: date) -> DataFrame:
+    week = F.col("week")
+    actual = [F.get(f"next_{series}", week).cast("long").alias(f"actual_{series}") for series in SERIES]
+    predicted = [
+        (F.get("multiples", place * HORIZON_WEEKS + week) * F.col(f"usual_{series}")).alias(f"predicted_{series}")
+        for place, series in enumerate(SERIES)
+    ]
+    weeks = windows.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_WEEKS - 1))))
+    return weeks.select("user_id", F.date_add(F.lit(cut), 7 * week).alias("week_start"), *actual, *predicted)
 
 
 def _errors(forecast: DataFrame) -> DataFrame:
-    outcomes = {
-        series: F.struct(*[F.col(f"{side}_{series}").alias(side) for side in ("actual", "predicted")]) for series in SERIES
-    }
-    return regression_errors(forecast.select(stacked(outcomes, "measure", "outcome")).select("measure", "outcome.*"), ["measure"])
+    cells = [cell for series in SERIES for cell in (F.lit(series), f"actual_{series}", f"predicted_{series}")]
+    outcomes = forecast.select(F.stack(F.lit(len(SERIES)), *cells).alias("measure", "actual", "predicted"))
+    return regression_errors(outcomes, ["measure"])

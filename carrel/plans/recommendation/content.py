@@ -10,7 +10,7 @@ from carrel.operators.matching import top_matches, unit_length
 from carrel.operators.ordered import with_rank
 from carrel.operators.ranking import first_unseen, top_k
 from carrel.plans.recommendation.profiles import FACETS, by_facet, strengths
-from carrel.session import materialize, spread
+from carrel.session import materialize, materialize_measured, spread
 from carrel.sources import Library
 from carrel.sources.records import valid_visits
 
@@ -37,29 +37,30 @@ def matching_own_profile(loans: DataFrame, books: DataFrame, k: int) -> DataFram
 
 
 def _best_shelves(read: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
-    """Per user, the (shelf, score) of the shelves that fewer than `k` unread books outscore."""
-    shelves = materialize(shelved.groupBy("shelf").agg(F.min("book_id").alias("shelf_id"), F.count("*").alias("books")))
+    """Per user, the best shelves with their `score`, down to those that are sure to complete `k` unread books."""
+    shelves = shelved.groupBy("shelf").agg(F.min("book_id").alias("shelf_id"), F.count("*").alias("books"))
+    shelves = materialize_measured(shelves)
     labels = total(F.col(facet).isNotNull().cast("int") for facet in FACETS)
     shelf_vectors = by_facet(shelves.select("*", "shelf.*"), "shelf_id", "books", F.pow(labels, -0.5).alias("part"))
     profiles = (
         by_facet(read.select("*", "shelf.*"), "user_id", "strength")
         .groupBy("user_id", "facet", "label")
-        .agg(F.sum("strength").alias("strength"))
+        .agg(F.sum("strength").alias("strength"), F.count("*").alias("read"))
     )
     length = F.sqrt(F.sum(F.col("strength") ** 2).over(Window.partitionBy("user_id")))
-    used_up = read.join(shelves, "shelf").groupBy("user_id", "shelf_id").agg(F.count("*").alias("read"))
-    best_first = Window.partitionBy("user_id").orderBy(comparable("score").desc())
-    unread = F.col("books") - F.coalesce("read", F.lit(0))
+    # Nobody has read more books of a shelf than they have read with any one of its labels.
+    surely_unread = F.greatest(F.min("books") - F.min("read"), F.lit(0))
+    best_first, level = Window.partitionBy("user_id").orderBy(F.desc("level")), F.col("level")
     return (
         spread(profiles, "user_id")
         .withColumn("weight", F.col("strength") / length)
         .join(shelf_vectors, ["facet", "label"])
-        .groupBy("user_id", "shelf_id", "books")
-        .agg(F.sum(F.col("weight") * F.col("part")).alias("score"))
-        .join(used_up, ["user_id", "shelf_id"], "left")
-        .withColumn("enough", F.when(F.sum(unread).over(best_first) >= k, comparable("score")))
+        .groupBy("user_id", "shelf_id")
+        .agg(F.sum(F.col("weight") * F.col("part")).alias("score"), surely_unread.alias("unread"))
+        .withColumn("level", comparable("score"))
+        .withColumn("enough", F.when(F.sum("unread").over(best_first) >= k, level))
         .withColumn("lowest", F.max("enough").over(best_first))
-        .where(F.col("lowest").isNull() | (comparable("score") >= F.col("lowest")))
+        .where(level >= F.coalesce("lowest", level))
         .join(shelves, "shelf_id")
         .select("user_id", "shelf", "score")
     )

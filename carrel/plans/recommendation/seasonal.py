@@ -50,7 +50,7 @@ def _interests(read: DataFrame) -> DataFrame:
 
 def _category_lists(read: DataFrame) -> DataFrame:
     books = read.groupBy("doc_type", "book_id").agg(F.sum("weight").alias("popularity"))
-    levelled = books.withColumn("level", F.round("popularity", LEVEL_DECIMALS))
+    levelled = books.withColumn("level", comparable("popularity", LEVEL_DECIMALS))
     return materialize(with_rank(levelled, ["doc_type"], [-F.col("level"), F.col("book_id")], "place"))
 
 

@@ -50,17 +50,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, so that later steps survive the loss of any executor.
+    """Compute `frame` once into the shared folder, so that later steps reuse it and survive a lost executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
 
-    The rows pass through the cache on their way. That gives the result its measured size, on which later
-    joins are planned, in place of an estimate that would multiply with every pass of a loop.
+def materialize_measured(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but the rows pass through the cache, which gives the result its measured size.
+
+    A checkpoint otherwise inherits an estimate that multiplies with every join, and so explodes in a loop.
     """
-    shared_folder(frame.sparkSession)
-    measured = frame.select("*").persist()
+    cached = frame.select("*").persist()
     try:
-        return measured.checkpoint()
+        return materialize(cached)
     finally:
-        measured.unpersist()
+        cached.unpersist()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -1,7 +1,6 @@
 """One library's tables, read under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrel.functions.labels import label
 from carrel.sources.records import once_each, valid_passages, valid_sits, valid_visits
@@ -45,7 +44,7 @@ class Library:
     @property
     def entries(self) -> DataFrame:
         """Passages into the library."""
-        return once_each(valid_passages(self.raw("entry_records")).where(F.col("direction") == "in"))
+        return once_each(valid_passages(self.raw("entry_records")).where("is_entry"))
 
     @property
     def sits(self) -> DataFrame:

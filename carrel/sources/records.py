@@ -22,9 +22,11 @@ def once_each(records: DataFrame) -> DataFrame:
 
 
 def valid_passages(entry_records: DataFrame) -> DataFrame:
-    """Gate records with a user, a time and the direction 'in' or 'out'."""
-    return entry_records.withColumns({"gate": label("gate"), "direction": label("direction")}).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("direction").isin("in", "out")
+    """Gate records with a user, a time and the direction 'in' or 'out', which `is_entry` repeats as a flag."""
+    return (
+        entry_records.withColumns({"gate": label("gate"), "direction": label("direction")})
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("direction").isin("in", "out"))
+        .withColumn("is_entry", F.col("direction") == "in")
     )
 
 

@@ -61,7 +61,7 @@ def swipe_consumer(swipes: VersionedTable) -> Consumer:
         judged = slots.join(earlier, _address(0) == F.col("next"), "left")
         swipes.upsert(batch, judged.withColumn("is_double", F.coalesce(is_double, F.lit(False))))
 
-    return Consumer("entry_records", lambda log: valid_passages(log).drop("logged_at"), merge)
+    return Consumer("entry_records", lambda log: valid_passages(log).drop("logged_at", "is_entry"), merge)
 
 
 def _address(slots_later: int):

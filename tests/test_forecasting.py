@@ -111,7 +111,7 @@ def test_the_network_beats_the_mean(spark, large, tmp_path):
     forecast = table(neural_behaviour_forecast(spark, large, str(tmp_path)))
     assert_same_columns(forecast, query(large, PERIOD_TOTALS))
     reported = table(spark.read.parquet(str(tmp_path / "behaviour_errors"))).set_index("measure")
-    print(reported)
+    print(reported.to_string())
     for measure, rows in forecast.groupby("measure"):
         assert reported["mae"][measure] == pytest.approx(mean_error(rows["actual"], rows["predicted"]))
         assert reported["mae"][measure] < mean_error(rows["actual"], rows["actual"].mean())
