@@ -4,7 +4,7 @@ The records carry times without a zone. `timestampdiff`, `date_trunc` and `date_
 the session's zone and shift those that fall into a daylight-saving gap; nothing here does.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def between(time: str, first: date, end: date) -> Column:
 def micros(time: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to `time`."""
     time = F.col(time) if isinstance(time, str) else time
-    return ((time - wall_clock(EPOCH)).cast("decimal(18,6)") * SECOND).cast("long")
+    return F.call_function("div", time - wall_clock(EPOCH), F.lit(timedelta(microseconds=1)))
 
 
 def from_micros(value: Column) -> Column:

@@ -1,20 +1,28 @@
 """Pairs of members of one group, for results that consist of exactly those pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE = 256
 
 
-def member_pairs(members: DataFrame, group: str, member: str, size: str, tile: int = TILE) -> DataFrame:
+def member_pairs(
+    members: DataFrame, group: str, member: str, size: str, passive: Column | None = None, tile: int = TILE
+) -> DataFrame:
     """One row (a, b) with a < b per two members of a group, with the group's other columns.
 
-    `members` is distinct and carries its group's `size`. A large group is dealt into hands of about `tile` members
-    and every two hands meet under a join key of their own, so no task gets more than about `tile` squared pairs
-    from one key.
+    `members` is distinct and carries its group's `size`. Pairs of two `passive` members are left out at no cost.
+    A large group is dealt into hands of about `tile` members, and every two hands meet under a join key of their own,
+    so its pairs spread over many tasks.
     """
+    members = members.withColumn("_passive", F.lit(False) if passive is None else passive)
     hands = F.ceil(F.col(size) / tile)
     own, other = F.pmod(F.xxhash64(member), hands), F.explode(F.sequence(F.lit(0), hands - 1))
-    left = members.select("*", own.alias("_row"), other.alias("_column")).withColumnRenamed(member, "a")
-    right = members.select(group, F.col(member).alias("b"), other.alias("_row"), own.alias("_column"))
-    return left.join(right, [group, "_row", "_column"]).where(F.col("a") < F.col("b")).drop("_row", "_column")
+    left = members.where(~F.col("_passive")).drop("_passive").select("*", own.alias("_row"), other.alias("_column"))
+    right = members.select(group, F.col(member).alias("_other"), "_passive", other.alias("_row"), own.alias("_column"))
+    return (
+        left.join(right, [group, "_row", "_column"])
+        .where(F.col("_passive") | (F.col(member) < F.col("_other")))
+        .withColumns({"a": F.least(member, "_other"), "b": F.greatest(member, "_other")})
+        .drop(member, "_other", "_passive", "_row", "_column")
+    )

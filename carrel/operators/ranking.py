@@ -18,20 +18,21 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 
 def first_unseen(
-    requests: DataFrame, lists: DataFrame, seen: DataFrame, keys: Sequence[str], item: str, k: int, name: str = "rank"
+    requests: DataFrame, lists: DataFrame, seen: DataFrame, keys: Sequence[str], k: int, name: str = "rank"
 ) -> DataFrame:
-    """For each request (user_id, *keys), the first `k` items of that list which the user has not seen.
+    """For each of the `requests` (user, *keys), the first `k` items of that list which the user has not seen.
 
-    `lists` holds (*keys, item, place), with places from 1 without gaps; `seen` holds distinct (user_id, item). A user
-    who has seen n items of a list finds the answer in its first k + n places. Only those are looked up, so the work
-    grows with the requests and the seen items, not with users times items.
+    `seen` has just two columns, the user and the item. `lists` holds (*keys, item, place), with places from 1 without
+    gaps. A user who has seen n items of a list finds the answer in its first k + n places. Only those are looked up,
+    so the work grows with the requests and the seen items, not with users times items.
     """
-    request = ["user_id", *keys]
-    passed = seen.select("user_id", item).join(lists.select(item, *keys), item).groupBy(*request).count()
+    user, item = seen.columns
+    request = [user, *keys]
+    passed = seen.join(lists.select(item, *keys), item).groupBy(*request).count()
     depth = F.coalesce("count", F.lit(0)) + k
     # Two steps keep the arrays short, however much one user has seen.
     first = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW)))
     place = F.explode(F.sequence("_first", F.least(F.col("_first") + PLACES_PER_ROW - 1, depth)))
     places = requests.join(passed, request, "left").withColumn("_first", first).withColumn("place", place)
-    unseen = places.drop("count", "_first").join(lists, [*keys, "place"]).join(seen, ["user_id", item], "left_anti")
+    unseen = places.drop("count", "_first").join(lists, [*keys, "place"]).join(seen, [user, item], "left_anti")
     return top_k(unseen, request, ["place"], k, name)

@@ -1,5 +1,7 @@
 """Clustering patrons by how much they enter, borrow and sit."""
 
+from functools import partial
+
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from carrel.operators.scaling import z_scores
 from carrel.plans.grouping.comparison import GROUP_NAMES, LIGHT_USER
 from carrel.plans.portrait.borrowing import category_mix
 from carrel.plans.portrait.totals import ACTIVITY, patron_activity
-from carrel.session import concurrently, materialize
+from carrel.session import materialize, side_by_side
 from carrel.sources import Library, Output
 
 SELECTION_SCHEMA = "k int, cluster int, centre array<double>, members bigint, silhouette double, chosen boolean"
@@ -59,7 +61,7 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, *, max_clusters:
         return evaluator.evaluate(model.transform(points)), list(clusters)
 
     counts = range(2, distinct_points(points, max_clusters) + 1)
-    fits = dict(zip(counts, concurrently(spark, fit, counts), strict=True))
+    fits = dict(zip(counts, side_by_side(spark, *[partial(fit, k) for k in counts]), strict=True))
     best = max(counts, key=lambda k: fits[k][0], default=None)
     rows = [
         (k, cluster, centre.tolist(), members, silhouette, k == best)

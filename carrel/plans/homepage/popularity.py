@@ -107,7 +107,8 @@ def personal_homepage(
     hot = read.groupBy("column_name", "article_id").agg(F.sum("heat").alias("heat")).where(F.col("heat") > 0)
     hot = materialize(with_rank(hot, ["column_name"], [-F.col("heat"), F.col("article_id")], "place"))
     chosen = _favourite_columns(library.patrons, read, columns)
-    page = first_unseen(chosen, hot, read, ["column_name"], "article_id", articles_per_column, "article_rank")
+    seen = read.select("user_id", "article_id")
+    page = first_unseen(chosen, hot, seen, ["column_name"], articles_per_column, "article_rank")
     shown = "user_id", "column_rank", "article_rank", "column_name", "article_id", "heat"
     return Output(spark, out_dir).replace("personal_homepage", page.select(*shown))
 

@@ -1,15 +1,11 @@
 """The scholars' collaboration network, its structure, and research partners to suggest."""
 
+from carrel.plans.network.closeness import interdisciplinary_partners, potential_collaborations
 from carrel.plans.network.communities import collaboration_components, research_communities
 from carrel.plans.network.graph import coauthor_network
-from carrel.plans.network.link_model import gnn_link_prediction, scholar_feature_propagation
-from carrel.plans.network.measures import scholar_influence, scholar_triangles
-from carrel.plans.network.partners import (
-    field_similar_scholars,
-    interdisciplinary_partners,
-    potential_collaborations,
-    research_partner_recommendations,
-)
+from carrel.plans.network.link_model import gnn_link_prediction
+from carrel.plans.network.measures import scholar_feature_propagation, scholar_influence, scholar_triangles
+from carrel.plans.network.partners import field_similar_scholars, research_partner_recommendations
 
 __all__ = [
     "coauthor_network",

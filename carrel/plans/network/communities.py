@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.operators.components import connected_components
 from carrel.operators.joins import join_totals
 from carrel.operators.ranking import top_k
-from carrel.plans.network.graph import Collaborations
+from carrel.plans.network.graph import PAIR, Collaborations
 from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
 
@@ -43,7 +43,7 @@ def research_communities(spark: SparkSession, data_dir: str, *, iterations: int
     )
     return (
         join_totals(members, names, "community")
-        .join(_ties_to_communities(graph.circles, members), ["scholar_id", "community"])
+        .join(_ties_to_communities(graph, members), ["scholar_id", "community"])
         .join(graph.degrees.drop("strength"), "scholar_id")
         .select(
             "scholar_id", "degree", "community_id", "community_size", F.try_divide("tie", "strength").alias("inside_share")
@@ -52,16 +52,22 @@ def research_communities(spark: SparkSession, data_dir: str, *, iterations: int
 
 
 def _around_strongest_partner(graph: Collaborations) -> DataFrame:
-    """A first division (scholar_id, community, strength): everyone joins the busiest author of their circle."""
+    """A first division (scholar_id, community, strength): crowds stay whole, others join their busiest co-author."""
     strengths = graph.degrees.drop("degree")
-    busiest = F.max_by("partner_id", F.struct("partner_strength", "partner_id"))
-    circles = graph.circles.join(strengths.toDF("partner_id", "partner_strength"), "partner_id")
-    return circles.groupBy("scholar_id").agg(busiest.alias("community"), F.sum("papers").alias("strength"))
+    circles = graph.neighbours.select(*PAIR).union(strengths.select("scholar_id", "scholar_id"))
+    busiest = (
+        circles.join(strengths.toDF("partner_id", "strength"), "partner_id")
+        .groupBy("scholar_id")
+        .agg(F.max_by("partner_id", F.struct("strength", "partner_id")).alias("busiest"))
+    )
+    crowds = join_totals(graph.crowds, graph.crowds.groupBy("crowd").agg(F.min("scholar_id").alias("first")), "crowd")
+    authors = strengths.join(busiest, "scholar_id").join(crowds, "scholar_id", "left")
+    return authors.select("scholar_id", F.coalesce("first", "busiest").alias("community"), "strength")
 
 
-def _ties_to_communities(circles: DataFrame, members: DataFrame) -> DataFrame:
-    partners = members.select(F.col("scholar_id").alias("partner_id"), "community")
-    return circles.join(partners, "partner_id").groupBy("scholar_id", "community").agg(F.sum("papers").alias("tie"))
+def _ties_to_communities(graph: Collaborations, members: DataFrame) -> DataFrame:
+    votes = members.select("scholar_id", "community", F.lit(1).alias("value"))
+    return graph.gather(votes, "papers").withColumnRenamed("value", "tie")
 
 
 def _after_best_moves(graph: Collaborations, members: DataFrame, whole_weight: int, iteration: int) -> DataFrame:
@@ -74,7 +80,7 @@ def _after_best_moves(graph: Collaborations, members: DataFrame, whole_weight: i
     stays = F.col("community") == F.col("current")
     weight_of_others = F.col("weight") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("tie") - F.col("strength") * (weight_of_others / whole_weight)
-    ties = _ties_to_communities(graph.circles.where(has_turn), members)
+    ties = _ties_to_communities(graph, members).where(has_turn)
     options = join_totals(ties, weights, "community").join(members.withColumnRenamed("community", "current"), "scholar_id")
     moved = top_k(options, ["scholar_id"], [gain.desc(), stays.desc(), "community"], 1)
     return moved.select(*members.columns).union(members.where(~has_turn)).hint("rebalance")

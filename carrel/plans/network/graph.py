@@ -2,43 +2,65 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import join_totals
 from carrel.operators.pairs import member_pairs
-from carrel.session import materialize
+from carrel.session import materialize, materialize_measured
 from carrel.sources import Library, Output
 
+PAIR = ["scholar_id", "partner_id"]
+# From this many authors on, a paper's links are not spelled out pair by pair.
+CROWD_SIZE = 200
+
 
 def coauthor_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write `collaborations`: one row per linked pair, with their shared papers and the years of the first and last.
 
     `fractional_weight` counts a paper as 1/(authors - 1), so that one large team does not outweigh many close ties.
     """
-    return Output(spark, out_dir).replace("collaborations", Collaborations(Library(spark, data_dir).authorships).links)
+    graph = Collaborations(Library(spark, data_dir).authorships, crowd_size=None)
+    return Output(spark, out_dir).replace("collaborations", graph.listed_pairs)
 
 
 class Collaborations:
-    """Views of the network that `authorships` spans. The cached ones are materialised on first use."""
+    """Views of the network that `authorships` spans. The cached ones are materialised on first use.
+
+    A paper with n authors makes n(n-1)/2 links. So the authors whose largest paper is the same one of at least
+    `crowd_size` authors form a crowd: the links of that paper among them are implied, and are summed per crowd. All
+    other links are listed. With `crowd_size` None all are, which only jobs that return the pairs themselves need.
+    """
 
-    def __init__(self, authorships: DataFrame):
+    def __init__(self, authorships: DataFrame, crowd_size: int | None = CROWD_SIZE):
         self.authorships = authorships
+        self.crowd_size = crowd_size
 
     @property
     def authors(self) -> DataFrame:
         """Distinct (paper_id, scholar_id), without unmatched authors."""
         return self.authorships.select("paper_id", "scholar_id").dropna().distinct()
 
+    @cached_property
+    def fields(self) -> DataFrame:
+        """Each author's number of `papers` per academic `field`."""
+        papers = self.authorships.select("scholar_id", "field", "paper_id").dropna()
+        return materialize(papers.groupBy("scholar_id", "field").agg(F.count_distinct("paper_id").alias("papers")))
+
+    @cached_property
+    def crowds(self) -> DataFrame:
+        """(scholar_id, crowd) for the members of crowds, each named after its paper."""
+        large = self._bylines.where(F.col("authors") >= self.crowd_size)
+        crowds = large.groupBy("scholar_id").agg(F.max_by("paper_id", F.struct("authors", "paper_id")).alias("crowd"))
+        # A plan that is known to be empty lets Spark drop every step that deals with crowds.
+        return crowds.limit(0) if self.crowd_size is None or self._largest() < self.crowd_size else materialize(crowds)
+
     @property
-    def links(self) -> DataFrame:
-        """One row per linked pair, scholar_a being the smaller."""
-        papers = self.authorships.groupBy("paper_id").agg(
-            F.count_distinct("scholar_id").alias("authors"), F.min("pub_year").alias("year")
-        )
-        teams = join_totals(self.authors, papers.where(F.col("authors") > 1), "paper_id")
+    def listed_pairs(self) -> DataFrame:
+        """One row per listed link, scholar_a being the smaller."""
+        bylines, in_crowd = self._bylines.join(self.crowds, "scholar_id", "left"), F.equal_null("paper_id", "crowd")
         return (
-            member_pairs(teams, "paper_id", "scholar_id", "authors")
+            member_pairs(bylines, "paper_id", "scholar_id", "authors", passive=in_crowd)
             .groupBy(F.col("a").alias("scholar_a"), F.col("b").alias("scholar_b"))
             .agg(
                 F.count("*").alias("papers"),
@@ -50,24 +72,59 @@ class Collaborations:
 
     @cached_property
     def neighbours(self) -> DataFrame:
-        """Every link in both directions, as (scholar_id, partner_id, papers)."""
-        ends = F.stack(F.lit(2), "scholar_a", "scholar_b", "scholar_b", "scholar_a").alias("scholar_id", "partner_id")
-        return materialize(self.links.select(ends, "papers"))
+        """The listed links in both directions, with their `papers`; `links` is 1, or 0 if a crowd implies it too."""
+        pairs = self._with_same_crowd(self.listed_pairs, F.col("scholar_a"), F.col("scholar_b"))
+        ends = F.stack(F.lit(2), "scholar_a", "scholar_b", "scholar_b", "scholar_a").alias(*PAIR)
+        return materialize_measured(pairs.select(ends, "papers", (~F.col("same_crowd")).cast("int").alias("links")))
 
     @cached_property
     def degrees(self) -> DataFrame:
         """Every author's `degree`, their number of links, and `strength`, the papers summed over those."""
-        linked = self.neighbours.groupBy("scholar_id").agg(F.count("*").alias("degree"), F.sum("papers").alias("strength"))
-        everyone = self.authorships.select("scholar_id").dropna().distinct()
-        return materialize(everyone.join(linked, "scholar_id", "left").fillna(0))
+        implied = self.crowd_mates.select("scholar_id", "mates", "mates")
+        unlinked = self.authorships.select("scholar_id", F.lit(0), F.lit(0)).where(F.col("scholar_id").isNotNull())
+        parts = self.neighbours.drop("partner_id").union(implied).union(unlinked)
+        sums = F.sum("links").alias("degree"), F.sum("papers").alias("strength")
+        return materialize_measured(parts.groupBy("scholar_id").agg(*sums))
 
     @property
-    def circles(self) -> DataFrame:
-        """`neighbours`, plus every author as their own partner with 0 papers."""
-        return self.neighbours.union(self.degrees.select("scholar_id", "scholar_id", F.lit(0)))
+    def crowd_mates(self) -> DataFrame:
+        """`crowds`, with the number of each member's `mates`."""
+        return join_totals(self.crowds, self.crowds.groupBy("crowd").agg((F.count("*") - 1).alias("mates")), "crowd")
 
-    @cached_property
-    def fields(self) -> DataFrame:
-        """Each author's number of `papers` per academic `field`."""
-        papers = self.authorships.select("scholar_id", "field", "paper_id").dropna()
-        return materialize(papers.groupBy("scholar_id", "field").agg(F.count_distinct("paper_id").alias("papers")))
+    def gather(self, values: DataFrame, weight: str, own_weight: int = 0) -> DataFrame:
+        """Sum `values` (scholar_id, any keys, value) over each author's co-authors, weighted by 'papers' or 'links'."""
+        keys, summed = values.columns[1:-1], F.sum("value").alias("value")
+        # A crowd's sum includes the member's own value, which the loop from them to themselves takes out again.
+        authors = self.degrees.join(self.crowds, "scholar_id", "left")
+        loops = authors.select("scholar_id", "scholar_id", own_weight - F.col("crowd").isNotNull().cast("int"))
+        edges = self.neighbours.select(*PAIR, weight).union(loops)
+        listed = join_totals(edges, values.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
+        pooled = self.crowds.join(values, "scholar_id").groupBy("crowd", *keys).agg(summed)
+        implied = join_totals(self.crowds, pooled, "crowd").select(*values.columns)
+        messages = listed.withColumn("value", F.col(weight) * F.col("value")).select(*values.columns).union(implied)
+        return messages.groupBy("scholar_id", *keys).agg(summed)
+
+    def strangers(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+        """The rows of `pairs` whose two scholars are different and not linked."""
+        listed = self.neighbours.select(*PAIR).toDF("_one", "_other")
+        unlisted = pairs.join(listed, (one == F.col("_one")) & (other == F.col("_other")), "left_anti")
+        return self._with_same_crowd(unlisted, one, other).where((one != other) & ~F.col("same_crowd")).drop("same_crowd")
+
+    @property
+    def _papers(self) -> DataFrame:
+        figures = F.count_distinct("scholar_id").alias("authors"), F.min("pub_year").alias("year")
+        return self.authorships.groupBy("paper_id").agg(*figures)
+
+    @property
+    def _bylines(self) -> DataFrame:
+        return join_totals(self.authors, self._papers.where(F.col("authors") > 1), "paper_id")
+
+    def _largest(self) -> int:
+        return self._papers.agg(F.max("authors")).first()[0] or 0
+
+    def _with_same_crowd(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+        return (
+            pairs.join(self.crowds.toDF("_one", "_crowd"), one == F.col("_one"), "left")
+            .join(self.crowds.toDF("_other", "_other_crowd"), other == F.col("_other"), "left")
+            .select(*pairs.columns, F.coalesce(F.col("_crowd") == F.col("_other_crowd"), F.lit(False)).alias("same_crowd"))
+        )

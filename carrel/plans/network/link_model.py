@@ -14,18 +14,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.numbers import share_within
 from carrel.learning.metrics import area_under_roc
 from carrel.learning.networks import CLASSES, Perceptron
 from carrel.learning.training import Model, train
-from carrel.operators.joins import join_totals
 from carrel.operators.ordered import with_previous
 from carrel.plans.dates import LAST_TRAINING_YEAR
-from carrel.plans.network.graph import Collaborations
-from carrel.session import materialize
+from carrel.plans.network.graph import PAIR, Collaborations
+from carrel.session import materialize, side_by_side
 from carrel.sources import Library, Output
 
-PAIR = ["scholar_id", "partner_id"]
 HOPS = 2
 # A node's features are random projections of what it works on, where it works and who it is, so their size is fixed
 # however many fields, institutions and scholars there are.
@@ -37,17 +34,6 @@ PAIR_FEATURES = (HOPS + 1) * len(CHANNELS) + 2
 LABEL_YEARS = 2
 
 
-def scholar_feature_propagation(spark: SparkSession, data_dir: str, *, hops: int = HOPS) -> DataFrame:
-    """Each author's shares of academic fields, and their values after spreading over `hops` of the network."""
-    graph = Collaborations(Library(spark, data_dir).authorships)
-    own = graph.fields.select("scholar_id", "field", share_within("papers", "scholar_id").alias("own_share"))
-    adjacency, values = normalised_adjacency(graph), own
-    for _ in range(hops):
-        messages = join_totals(adjacency, values.toDF("partner_id", "field", "value"), "partner_id")
-        values = messages.groupBy("scholar_id", "field").agg(F.sum(F.col("weight") * F.col("value")).alias("propagated"))
-    return own.join(values, ["scholar_id", "field"], "right").fillna(0, "own_share")
-
-
 def gnn_link_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, last_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
@@ -58,25 +44,26 @@ def gnn_link_prediction(
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
     past, later = split_by_year(library.authorships, last_year)
-    model = train_link_model(past, library.scholars, last_year, out.path("link_model"))
     in_id_order = with_previous(_linked(past), [], ["scholar_id"]).select("previous.scholar_id", "scholar_id")
-    tested = with_link_probability(_labelled(past, later, in_id_order), past, library.scholars, model)
+    model, nodes, pairs = side_by_side(
+        spark,
+        lambda: train_link_model(past, library.scholars, last_year, out.path("link_model")),
+        lambda: encoded(past, library.scholars),
+        lambda: _labelled(past, later, in_id_order),
+    )
+    tested = with_link_probability(pairs, nodes, model)
     tested = materialize(tested.select(*PAIR, "label", "probability"))
     out.replace("link_report", area_under_roc(tested, "label", "probability"))
     return tested.toDF("scholar_a", "scholar_b", "label", "probability")
 
 
 def split_by_year(authorships: DataFrame, last_year: int) -> tuple[Collaborations, Collaborations]:
-    """The networks of the rows up to `last_year` and of those after it. Rows without a year are in neither."""
-    is_past = F.col("pub_year") <= last_year
-    return Collaborations(authorships.where(is_past)), Collaborations(authorships.where(~is_past))
+    """The networks of the rows up to `last_year` and of those after it. Rows without a year are in neither.
 
-
-def normalised_adjacency(graph: Collaborations) -> DataFrame:
-    """The links and self-loops, each with a `weight` of 1 over the geometric mean of its ends' circle sizes."""
-    sizes = graph.degrees.select("scholar_id", (F.col("degree") + 1).alias("size"))
-    both = graph.circles.join(sizes, "scholar_id").join(sizes.toDF("partner_id", "partner_size"), "partner_id")
-    return materialize(both.select(*PAIR, (1 / F.sqrt(F.col("size") * F.col("partner_size"))).alias("weight")))
+    Their links are the examples that the model learns from and is tested on, so all are listed.
+    """
+    is_past = F.col("pub_year") <= last_year
+    return tuple(Collaborations(authorships.where(rows), crowd_size=None) for rows in (is_past, ~is_past))
 
 
 def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int, path: str, epochs: int = 4) -> Model:
@@ -89,13 +76,26 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
     pooled = _linked(earlier).join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
     shuffled = with_previous(pooled.withColumn("draw", F.xxhash64("pool", "scholar_id")), ["pool"], ["draw", "scholar_id"])
     pairs = _labelled(earlier, recent, shuffled.select("previous.scholar_id", "scholar_id"))
-    examples = _with_features(pairs, earlier, scholars).withColumn("target", F.array(1 - F.col("label"), "label"))
-    return train(Perceptron(PAIR_FEATURES, 16, 2, CLASSES), examples, path, epochs)
+    examples = _with_features(pairs, encoded(earlier, scholars))
+    target = F.array(1 - F.col("label"), "label")
+    return train(Perceptron(PAIR_FEATURES, 16, 2, CLASSES), examples.withColumn("target", target), path, epochs)
 
 
-def with_link_probability(pairs: DataFrame, graph: Collaborations, scholars: DataFrame, model: Model) -> DataFrame:
-    """Add to `pairs` of authors in `graph` the model's `probability` that they will collaborate."""
-    return _with_features(pairs, graph, scholars).withColumn("probability", model.predict("features")[1]).drop("features")
+def encoded(graph: Collaborations, scholars: DataFrame) -> DataFrame:
+    """Every author's `degree` and `encoding`: their own features, then those after each hop."""
+    adjacency, layers = _normalised_adjacency(graph), [materialize(_node_features(graph, scholars))]
+    for _ in range(HOPS):
+        messages = adjacency.join(layers[-1].toDF("partner_id", "vector"), "partner_id")
+        layers.append(materialize(messages.groupBy("scholar_id").agg(_weighted_sum())))
+    hops = [f"hop_{hop}" for hop in range(HOPS + 1)]
+    named = [layer.toDF("scholar_id", hop) for layer, hop in zip(layers, hops, strict=True)]
+    nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, graph.degrees)
+    return materialize(nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding")))
+
+
+def with_link_probability(pairs: DataFrame, nodes: DataFrame, model: Model) -> DataFrame:
+    """Add to `pairs` of `encoded` authors the model's `probability` that they will collaborate."""
+    return _with_features(pairs, nodes).withColumn("probability", model.predict("features")[1]).drop("features")
 
 
 def _linked(graph: Collaborations) -> DataFrame:
@@ -112,14 +112,13 @@ def _labelled(before: Collaborations, after: Collaborations, others: DataFrame)
     return materialize(pairs.join(before.neighbours, PAIR, "left_anti"))
 
 
-def _with_features(pairs: DataFrame, graph: Collaborations, scholars: DataFrame) -> DataFrame:
+def _with_features(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
     def cosines(left: pd.Series, right: pd.Series) -> pd.Series:
         a, b = (np.stack(side).reshape(len(side), -1, CHANNEL_WIDTH) for side in (left, right))
         lengths = np.linalg.norm(a, axis=2) * np.linalg.norm(b, axis=2)
         return pd.Series(list((a * b).sum(axis=2, dtype=float) / np.maximum(lengths, 1e-12)))
 
-    nodes = _encoded(graph, scholars)
     degrees = F.log1p(F.least("degree", "partner_degree")), F.log1p(F.greatest("degree", "partner_degree"))
     return (
         pairs.join(nodes, "scholar_id")
@@ -128,16 +127,12 @@ def _with_features(pairs: DataFrame, graph: Collaborations, scholars: DataFrame)
     )
 
 
-def _encoded(graph: Collaborations, scholars: DataFrame) -> DataFrame:
-    """Every author's `degree` and `encoding`: their own features, then those after each hop."""
-    adjacency, layers = normalised_adjacency(graph), [materialize(_node_features(graph, scholars))]
-    for _ in range(HOPS):
-        messages = adjacency.join(layers[-1].toDF("partner_id", "vector"), "partner_id")
-        layers.append(materialize(messages.groupBy("scholar_id").agg(_weighted_sum())))
-    hops = [f"hop_{hop}" for hop in range(HOPS + 1)]
-    named = [layer.toDF("scholar_id", hop) for layer, hop in zip(layers, hops, strict=True)]
-    nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, graph.degrees)
-    return materialize(nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding")))
+def _normalised_adjacency(graph: Collaborations) -> DataFrame:
+    """The links and self-loops, each with a `weight` of 1 over the geometric mean of its ends' circle sizes."""
+    sizes = graph.degrees.select("scholar_id", (F.col("degree") + 1).alias("size"))
+    circles = graph.neighbours.select(*PAIR).union(sizes.select("scholar_id", "scholar_id"))
+    both = circles.join(sizes, "scholar_id").join(sizes.toDF("partner_id", "partner_size"), "partner_id")
+    return both.select(*PAIR, (1 / F.sqrt(F.col("size") * F.col("partner_size"))).alias("weight"))
 
 
 def _node_features(graph: Collaborations, scholars: DataFrame) -> DataFrame:

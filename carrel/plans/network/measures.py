@@ -1,14 +1,15 @@
-"""How central and how tightly embedded each scholar is."""
+"""How central and how tightly embedded each scholar is, and which fields surround them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.numbers import share_within
 from carrel.operators.joins import join_totals
-from carrel.plans.network.graph import Collaborations
-from carrel.session import materialize
+from carrel.plans.network.graph import PAIR, Collaborations
+from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
 
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 2
 
 
 def scholar_influence(spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -16,46 +17,76 @@ def scholar_influence(spark: SparkSession, data_dir: str, *, iterations: int = 2
     library = Library(spark, data_dir)
     graph = Collaborations(library.authorships)
     scholars = materialize(library.scholars.select("scholar_id").join(graph.degrees, "scholar_id", "full").fillna(0))
-    everyone, unlinked = scholars.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+    everyone, unlinked = scholars.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col("degree") == 0)).first()
     # What each scholar gets besides their partners' votes. It is all that the unlinked have, and they hand it back
     # to everyone, so it follows a recurrence of its own.
-    base = 1 / max(everyone, 1)
-    votes = scholars.where(F.col("degree") > 0).select("scholar_id", F.lit(base).alias("pagerank"), "strength")
+    base = 1 / everyone
+    linked = graph.degrees.where(F.col("degree") > 0).drop("degree")
+    ranks = linked.withColumn("pagerank", F.lit(base))
     for iteration in range(1, iterations + 1):
-        base = (1 - damping + damping * unlinked * base) / max(everyone, 1)
-        received = F.sum(F.col("pagerank") * F.col("papers") / F.col("strength"))
-        votes = (
-            join_totals(graph.neighbours, votes, "scholar_id")
-            .groupBy(F.col("partner_id").alias("scholar_id"))
-            .agg((base + damping * received).alias("pagerank"), F.sum("papers").alias("strength"))
-        )
+        base = (1 - damping + damping * unlinked * base) / everyone
+        votes = ranks.select("scholar_id", (F.col("pagerank") / F.col("strength")).alias("value"))
+        received = graph.gather(votes, "papers").join(linked, "scholar_id")
+        ranks = received.select(*linked.columns, (base + damping * F.col("value")).alias("pagerank"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            votes = materialize(votes)
-    return scholars.join(votes.drop("strength"), "scholar_id", "left").fillna(base, "pagerank")
+            ranks = materialize_measured(ranks)
+    return scholars.join(ranks.drop("strength"), "scholar_id", "left").fillna(base, "pagerank")
+
+
+def scholar_feature_propagation(spark: SparkSession, data_dir: str, *, hops: int = 2) -> DataFrame:
+    """Each author's shares of academic fields, and their values after spreading over `hops` of the network.
+
+    A hop sums over the author and their co-authors, dividing by the geometric mean of the two circles' sizes.
+    """
+    graph = Collaborations(Library(spark, data_dir).authorships)
+
+    def damped(values: DataFrame) -> DataFrame:
+        value = F.col("value") / F.sqrt(F.col("degree") + 1)
+        return values.join(graph.degrees, "scholar_id").select("scholar_id", "field", value.alias("value"))
+
+    own = values = graph.fields.select("scholar_id", "field", share_within("papers", "scholar_id").alias("value"))
+    for _ in range(hops):
+        values = damped(graph.gather(damped(values), "links", own_weight=1))
+    keys = ["scholar_id", "field"]
+    return own.toDF(*keys, "own_share").join(values.toDF(*keys, "propagated"), keys, "right").fillna(0, "own_share")
 
 
 def scholar_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's triangles, and their `clustering`: the share of pairs of their co-authors who are linked too."""
     graph = Collaborations(Library(spark, data_dir).authorships)
-    pairs = F.col("degree") * (F.col("degree") - 1) / 2
-    clustering = F.coalesce(F.try_divide("triangles", pairs), F.lit(0.0))
-    counted = graph.degrees.join(_triangles(graph), "scholar_id", "left").fillna(0)
+    listed = graph.neighbours.where(F.col("links") > 0).select(*PAIR)
+    found = _listed_triangles(listed, graph.degrees.drop("strength")).union(_triangles_with_crowds(listed, graph))
+    triangles = found.groupBy("scholar_id").agg(F.sum("triangles").alias("triangles"))
+    clustering = F.coalesce(F.try_divide("triangles", _pairs_among("degree")), F.lit(0.0))
+    counted = graph.degrees.join(triangles, "scholar_id", "left").fillna(0)
     return counted.select("scholar_id", "degree", "triangles", clustering.alias("clustering"))
 
 
-def _triangles(graph: Collaborations) -> DataFrame:
-    """Triangles per scholar, each found once by pointing every link at its better connected end.
+def _pairs_among(count: str) -> Column:
+    return F.shiftright(F.col(count) * (F.col(count) - 1), 1)
+
+
+def _listed_triangles(listed: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The corners of all triangles, each found once by pointing every link at its better connected end.
 
     Nobody then points at more than the square root of twice the number of links, so even a hub's list is short.
     """
-    degrees = graph.degrees.drop("strength")
-    both = graph.neighbours.join(degrees, "scholar_id").join(degrees.toDF("partner_id", "partner_degree"), "partner_id")
+    both = listed.join(degrees, "scholar_id").join(degrees.toDF("partner_id", "partner_degree"), "partner_id")
     upward = both.where(F.array("degree", "scholar_id") < F.array("partner_degree", "partner_id"))
     lists = materialize(upward.groupBy("scholar_id").agg(F.collect_list("partner_id").alias("above")))
     closed = (
         lists.withColumn("partner_id", F.explode("above"))
         .join(lists.toDF("partner_id", "above_partner"), "partner_id")
-        .select("scholar_id", "partner_id", F.explode(F.array_intersect("above", "above_partner")).alias("third"))
+        .select(*PAIR, F.explode(F.array_intersect("above", "above_partner")).alias("third"))
     )
-    corners = closed.select(F.explode(F.array(*closed.columns)).alias("scholar_id"))
-    return corners.groupBy("scholar_id").agg(F.count("*").alias("triangles"))
+    return closed.select(F.explode(F.array(*closed.columns)).alias("scholar_id"), F.lit(1).alias("triangles"))
+
+
+def _triangles_with_crowds(listed: DataFrame, graph: Collaborations) -> DataFrame:
+    """The triangles with two or three corners in one crowd, which follow from counts alone."""
+    entering = listed.join(graph.crowds.toDF("partner_id", "crowd"), "partner_id")
+    reach = entering.groupBy("scholar_id", "crowd").count()
+    inside = graph.crowd_mates.select("scholar_id", _pairs_among("mates"))
+    at_outsiders = reach.select("scholar_id", _pairs_among("count"))
+    at_members = join_totals(entering, reach, ["scholar_id", "crowd"]).select("partner_id", F.col("count") - 1)
+    return inside.union(at_outsiders).union(at_members)

@@ -1,4 +1,4 @@
-"""Research partners to suggest: by shared co-authors, by field, across departments, and all combined."""
+"""Research partners to suggest: by field alone, and by field and network together."""
 
 from functools import reduce
 
@@ -7,73 +7,27 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import comparable
 from carrel.learning.metrics import hit_rate
-from carrel.operators.categories import categories_of
-from carrel.operators.joins import join_totals
-from carrel.operators.matching import LEVEL_DECIMALS, pair_products, top_matches, unit_length
+from carrel.operators.matching import LEVEL_DECIMALS, top_matches, unit_length, with_products
 from carrel.operators.ordered import with_rank
 from carrel.operators.ranking import first_unseen, top_k
 from carrel.plans.dates import LAST_TRAINING_YEAR
-from carrel.plans.network.graph import Collaborations
-from carrel.plans.network.link_model import PAIR, split_by_year, train_link_model, with_link_probability
-from carrel.session import concurrently, materialize
+from carrel.plans.network.closeness import closest_strangers, with_shared_coauthors
+from carrel.plans.network.graph import PAIR, Collaborations
+from carrel.plans.network.link_model import encoded, split_by_year, train_link_model, with_link_probability
+from carrel.session import materialize, side_by_side
 from carrel.sources import Library, Output
 
 # The part of a partner's score that comes from the similarity of fields; the link model gives the rest.
 FIELD_WEIGHT = 0.2
 
 
-def potential_collaborations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Each scholar's `k` most likely new co-authors among their co-authors' co-authors, by Adamic-Adar score."""
-    graph = Collaborations(Library(spark, data_dir).authorships)
-    degrees, shared = graph.degrees.drop("strength"), F.col("shared_coauthors")
-    jaccard = shared / (F.col("degree") + F.col("partner_degree") - shared)
-    return (
-        _closest_strangers(graph, k)
-        .join(degrees, "scholar_id")
-        .join(degrees.toDF("partner_id", "partner_degree"), "partner_id")
-        .select("scholar_id", "rank", "partner_id", shared, jaccard.alias("jaccard"), "adamic_adar")
-    )
-
-
 def field_similar_scholars(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Each scholar's `k` colleagues at the same institution whose papers' fields have the highest cosine to theirs."""
     library = Library(spark, data_dir)
     graph = Collaborations(library.authorships)
-    similar = materialize(_similar_on_campus(graph, library.scholars, k))
     papers = graph.authors.select("scholar_id", "paper_id", F.lit(1))
-    together = pair_products(similar.select(*PAIR), papers, papers).select("query", "item", F.col("shared") > 0)
-    return similar.join(together.toDF(*PAIR, "already_coauthors"), PAIR).select(*similar.columns, "already_coauthors")
-
-
-def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """Each scholar's `k` best partners from other departments: close in the network, but far apart in field.
-
-    The score is the pair's Adamic-Adar `closeness` times one minus the `overlap` of their departments' fields.
-    """
-    library = Library(spark, data_dir)
-    graph, depts = Collaborations(library.authorships), library.scholars.select("scholar_id", "dept").dropna()
-    overlaps, bridges = materialize(_department_overlaps(library.authorships, depts)), _bridges(graph)
-    # A scholar searches each other department separately, with that department's discount in the weights.
-    search, feature = F.struct("scholar_id", "partner_dept"), F.struct("go_between", "partner_dept")
-    partners = bridges.join(depts.toDF("scholar_id", "partner_dept"), "scholar_id")
-    reachable = partners.select("go_between", "partner_dept").distinct()
-    wanted = (
-        join_totals(bridges.join(depts, "scholar_id"), reachable, "go_between")
-        .join(overlaps, ["dept", "partner_dept"])
-        .select(search, feature, F.col("weight") * (1 - F.col("overlap")))
-    )
-    linked = graph.neighbours.join(depts.toDF("partner_id", "partner_dept"), "partner_id").select(search, "partner_id")
-    found = top_matches(wanted, partners.select("scholar_id", feature, F.lit(1.0)), k, exclude=linked)
-    found = found.select("query.scholar_id", F.col("item").alias("partner_id"), "score")
-    best = materialize(top_k(found, ["scholar_id"], [comparable("score").desc(), "partner_id"], k))
-    closeness = pair_products(best.select(*PAIR), bridges, bridges.withColumn("weight", F.lit(1.0)))
-    return (
-        best.join(closeness.drop("shared").toDF(*PAIR, "closeness"), PAIR)
-        .join(depts, "scholar_id")
-        .join(depts.toDF("partner_id", "partner_dept"), "partner_id")
-        .join(overlaps, ["dept", "partner_dept"])
-        .select("scholar_id", "rank", "partner_id", "dept", "partner_dept", "closeness", "overlap", "score")
-    )
+    similar = with_products(_similar_on_campus(graph, library.scholars, k), PAIR, papers, papers, "shared_papers")
+    return similar.withColumn("already_coauthors", F.col("shared_papers") > 0).drop("shared_papers")
 
 
 def research_partner_recommendations(
@@ -87,39 +41,23 @@ def research_partner_recommendations(
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
     past, later = split_by_year(library.authorships, last_year)
-    out.replace("collaborations", past.links)
-    eligible = past.degrees.join(library.scholars, "scholar_id")
-    steps = [
+    eligible, fields = past.degrees.join(library.scholars, "scholar_id"), unit_length(past.fields)
+    model, nodes, candidates, _ = side_by_side(
+        spark,
         lambda: train_link_model(past, library.scholars, last_year, out.path("link_model")),
-        lambda: materialize(_candidates(past, eligible, k)),
-    ]
-    model, candidates = concurrently(spark, lambda step: step(), steps)
-
-    fields = unit_length(past.fields)
-    similarity = pair_products(candidates, fields, fields).drop("shared").toDF(*PAIR, "similarity")
+        lambda: encoded(past, library.scholars),
+        lambda: materialize(with_products(_candidates(past, eligible, k), PAIR, fields, fields, "similarity")),
+        lambda: out.replace("collaborations", past.listed_pairs),
+    )
     score = comparable((1 - FIELD_WEIGHT) * F.col("probability") + FIELD_WEIGHT * F.col("similarity"))
-    scored = with_link_probability(similarity, past, library.scholars, model).withColumn("score", score)
-    best = materialize(top_k(scored, ["scholar_id"], [F.desc("score"), "partner_id"], k))
-    shared = pair_products(best.select(*PAIR), past.neighbours, past.neighbours).drop("score")
-    listed = best.join(shared.toDF(*PAIR, "shared_coauthors"), PAIR)
-    partners = out.replace("research_partners", listed.select("scholar_id", "rank", "partner_id", "score", "shared_coauthors"))
+    scored = with_link_probability(candidates, nodes, model).withColumn("score", score)
+    best = top_k(scored, ["scholar_id"], [F.desc("score"), "partner_id"], k)
+    listed = with_shared_coauthors(best.select("scholar_id", "rank", "partner_id", "score"), past)
+    partners = out.replace("research_partners", listed)
     out.replace("research_partner_hits", hit_rate(partners, later.neighbours, PAIR))
     return partners
 
 
-def _bridges(graph: Collaborations) -> DataFrame:
-    """(scholar_id, go_between, weight) for each co-author who has others too; a busy go-between weighs less."""
-    weights = graph.degrees.where(F.col("degree") > 1).select("scholar_id", 1 / F.log("degree"))
-    bridged = graph.neighbours.join(weights.toDF("partner_id", "weight"), "partner_id")
-    return bridged.select("scholar_id", F.col("partner_id").alias("go_between"), "weight")
-
-
-def _closest_strangers(graph: Collaborations, k: int) -> DataFrame:
-    bridges = _bridges(graph)
-    matches = top_matches(bridges, bridges.withColumn("weight", F.lit(1.0)), k, exclude=graph.circles.select(*PAIR))
-    return matches.toDF("scholar_id", "rank", "partner_id", "adamic_adar", "shared_coauthors")
-
-
 def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> DataFrame:
     """The `k` nearest colleagues by field.
 
@@ -127,7 +65,8 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
     the first k + 1 can be found: with k others, that is enough for anyone.
     """
     located = graph.fields.join(scholars.where(F.col("inst").isNotNull()), "scholar_id")
-    vectors = materialize(unit_length(located.select("scholar_id", F.struct("inst", "field").alias("feature"), "papers")))
+    counts = located.select("scholar_id", F.struct("inst", "field").alias("feature"), "papers")
+    vectors = materialize(unit_length(counts))
     profile = F.sort_array(F.collect_list(F.struct("feature", comparable("papers", LEVEL_DECIMALS))))
     profiles = vectors.groupBy("scholar_id").agg(profile.alias("profile"))
     leading = materialize(top_k(profiles, ["profile"], ["scholar_id"], k + 1))
@@ -135,8 +74,9 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
     matches = top_matches(
         vectors.join(searchers, "scholar_id", "left_semi"), vectors.join(leading, "scholar_id", "left_semi"), k + 1
     )
-    found = profiles.join(searchers.toDF("query", "profile"), "profile").join(matches, "query")
-    return top_k(found.where(F.col("item") != F.col("scholar_id")), ["scholar_id"], ["rank"], k).select(
+    found = profiles.join(searchers.toDF("query", "profile"), "profile")
+    others = join_totals(found, matches, "query").where(F.col("item") != F.col("scholar_id"))
+    return top_k(others, ["scholar_id"], ["rank"], k).select(
         "scholar_id",
         "rank",
         F.col("item").alias("partner_id"),
@@ -145,27 +85,22 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
     )
 
 
-def _department_overlaps(authorships: DataFrame, depts: DataFrame) -> DataFrame:
-    """The cosine of the field profiles of every two different departments: a small matrix over their labels."""
-    papers = authorships.where(F.col("field").isNotNull()).join(depts, "scholar_id")
-    vectors = materialize(unit_length(papers.groupBy("dept", "field").agg(F.count_distinct("paper_id").alias("papers"))))
-    names = depts.select("dept").distinct()
-    pairs = names.withColumn("partner_dept", F.explode(F.lit(categories_of(names, "dept")).cast("array<string>")))
-    cosines = pair_products(pairs.where(F.col("dept") != F.col("partner_dept")), vectors, vectors)
-    return cosines.select("query", "item", F.least("score", F.lit(1.0))).toDF("dept", "partner_dept", "overlap")
-
-
 def _candidates(graph: Collaborations, eligible: DataFrame, k: int) -> DataFrame:
     """Distinct pairs of `eligible` scholars who are not co-authors; at least `k` per scholar if there are so many."""
-    ids, circles = eligible.select("scholar_id"), graph.circles.select(*PAIR)
-    by_degree = with_rank(eligible.select("scholar_id", "degree"), [], [-F.col("degree"), F.col("scholar_id")])
-    by_degree = materialize(by_degree.toDF("partner_id", "degree", "place"))
-    stand_ins = first_unseen(ids.toDF("user_id"), by_degree, circles.toDF("user_id", "partner_id"), [], "partner_id", k)
-    sources = [
-        _closest_strangers(graph, 2 * k),
-        _similar_on_campus(graph, eligible, k),
-        stand_ins.withColumnRenamed("user_id", "scholar_id"),
-    ]
+    ids = eligible.select("scholar_id")
+    sources = side_by_side(
+        eligible.sparkSession,
+        lambda: closest_strangers(graph, 2 * k),
+        lambda: _similar_on_campus(graph, eligible, k),
+        lambda: _best_connected_strangers(graph, eligible, k),
+    )
     pairs = reduce(DataFrame.union, [source.select(*PAIR) for source in sources]).distinct()
     allowed = pairs.join(ids, "scholar_id", "left_semi").join(ids.toDF("partner_id"), "partner_id", "left_semi")
-    return allowed.join(circles, PAIR, "left_anti").select(*PAIR)
+    return graph.strangers(allowed, *map(F.col, PAIR))
+
+
+def _best_connected_strangers(graph: Collaborations, eligible: DataFrame, k: int) -> DataFrame:
+    partners = eligible.select(F.col("scholar_id").alias("partner_id"), "degree")
+    by_degree = materialize(with_rank(partners, [], [-F.col("degree"), F.col("partner_id")], "place"))
+    known = graph.neighbours.select(*PAIR).union(eligible.select("scholar_id", "scholar_id"))
+    return first_unseen(eligible.select("scholar_id"), by_degree, known, [], k)

@@ -1,12 +1,12 @@
 """Copies of the record tables in which a keyed pseudonym stands for the user."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.pseudonyms import DEMO_KEY, pseudonym
-from carrel.session import concurrently
+from carrel.session import side_by_side
 from carrel.sources import Library, Output
 
 # The tables that hold a user_id, each with the column that dates its rows.
@@ -31,7 +31,7 @@ def pseudonymised_records(spark: SparkSession, data_dir: str, out_dir: str | Non
         return copied.select(F.lit(table).alias("table_name"), "pseudo_id", time.alias("time"))
 
     return (
-        reduce(DataFrame.union, concurrently(spark, copy, DATED_BY))
+        reduce(DataFrame.union, side_by_side(spark, *[partial(copy, table) for table in DATED_BY]))
         .where(F.col("pseudo_id").isNotNull())
         .groupBy("table_name", "pseudo_id")
         .agg(F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))

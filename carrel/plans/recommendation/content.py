@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.numbers import comparable, total
 from carrel.operators.joins import join_totals
 from carrel.operators.keywords import keywords
-from carrel.operators.matching import top_matches, unit_length
+from carrel.operators.matching import excluding, top_matches, unit_length
 from carrel.operators.ordered import with_rank
 from carrel.operators.ranking import first_unseen, top_k
 from carrel.plans.recommendation.profiles import FACETS, by_facet, strengths
@@ -31,7 +31,7 @@ def matching_own_profile(loans: DataFrame, books: DataFrame, k: int) -> DataFram
     shelved = lent.select("book_id", F.struct(*FACETS).alias("shelf"), F.coalesce("count", F.lit(0)).alias("loans"))
     shelved = materialize(with_rank(shelved, ["shelf"], [-F.col("loans"), F.col("book_id")], "place"))
     read = materialize(strengths(loans).join(shelved.select("book_id", "shelf"), "book_id"))
-    candidates = first_unseen(_best_shelves(read, shelved, k), shelved, read, ["shelf"], "book_id", k)
+    candidates = first_unseen(_best_shelves(read, shelved, k), shelved, read.select("user_id", "book_id"), ["shelf"], k)
     ranked = top_k(candidates, ["user_id"], [comparable("score").desc(), F.desc("loans"), "book_id"], k)
     return ranked.select("user_id", "rank", "book_id", "score")
 
@@ -75,7 +75,7 @@ def content_article_recommendations(
     vectors = materialize(unit_length(weighted))
     read = materialize(valid_visits(library.raw("access_log")).select("user_id", "article_id").dropna().distinct())
     profiles = read.join(vectors, "article_id").groupBy("user_id", "term").agg(F.sum("score").alias("score"))
-    matches = top_matches(unit_length(profiles), vectors, k, exclude=read)
+    matches = top_matches(unit_length(profiles), vectors, k, allowed=excluding(read))
     return matches.drop("shared").toDF("user_id", "rank", "article_id", "score")
 
 

@@ -31,10 +31,11 @@ def semester_adjusted_recommendations(spark: SparkSession, data_dir: str, *, as_
         )
     )
     lists, interests = _category_lists(read), materialize(_interests(read))
-    candidates = materialize(first_unseen(interests, lists, read, ["doc_type"], "book_id", k, "depth"))
+    seen = read.select("user_id", "book_id")
+    candidates = materialize(first_unseen(interests, lists, seen, ["doc_type"], k, "depth"))
     tied = _lists_with_deeper_ties(candidates, lists, k)
     deeper = interests.join(tied, ["user_id", "doc_type"]).join(lists, "doc_type").where(F.col("place") > F.col("last"))
-    unread = deeper.drop("last").join(read, ["user_id", "book_id"], "left_anti")
+    unread = deeper.drop("last").join(seen, seen.columns, "left_anti")
     best = _best(candidates.drop("depth").unionByName(unread), k)
     return best.select("user_id", "rank", "book_id", "doc_type", "boost", "score")
 

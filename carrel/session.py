@@ -2,16 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # No result depends on these settings; they help speed, housekeeping and secrecy.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,8 +79,8 @@ def laid_out(frame: DataFrame, key: str) -> DataFrame:
     return materialize(spread(frame, key).sortWithinPartitions(key))
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark jobs of a few independent pieces of work side by side; results keep the items' order."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Submit the Spark jobs of a few independent `steps` at the same time, and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

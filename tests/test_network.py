@@ -1,12 +1,26 @@
-"""Communities and learned partner suggestions, against the network itself and later collaborations."""
+"""Very large papers, communities and learned partner suggestions, against the network itself and later collaborations."""
+
+from random import Random
 
 import numpy as np
 import pytest
 
 from carrel.plans.dates import LAST_TRAINING_YEAR
-from carrel.plans.network import gnn_link_prediction, research_communities, research_partner_recommendations
+from carrel.plans.network import (
+    coauthor_network,
+    gnn_link_prediction,
+    interdisciplinary_partners,
+    potential_collaborations,
+    research_communities,
+    research_partner_recommendations,
+    scholar_feature_propagation,
+    scholar_influence,
+    scholar_triangles,
+)
+from carrel.plans.network.graph import CROWD_SIZE, Collaborations
+from carrel.sources import Library
 from tests.awkward_library import awkward_tables
-from tests.support import assert_same_columns, query, smallest_connected, table
+from tests.support import assert_as_defined, assert_same_columns, query, smallest_connected, table, write_library
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -24,6 +38,44 @@ def coauthors(data_dir: str, comparison: str) -> dict[int, set[int]]:
     return {scholar: others - {scholar} for scholar, others in pairs.groupby("scholar_id")["other"].agg(set).items()}
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """Two overlapping papers with hundreds of authors, and small papers inside, between and outside them."""
+    dice = Random(0)
+    teams = [range(CROWD_SIZE + 10), range(CROWD_SIZE + 7, 2 * CROWD_SIZE + 7)]
+    teams += [dice.sample(range(CROWD_SIZE - 20, 2 * CROWD_SIZE + 120, 3), 3) for _ in range(120)]
+    return write_library(
+        tmp_path_factory.mktemp("crowded"),
+        scholars=[{"scholar_id": scholar, "dept": dice.choice("xyz")} for scholar in range(3 * CROWD_SIZE)],
+        authorships=[
+            {"paper_id": str(paper), "scholar_id": scholar, "field": dice.choice("abcdefg")}
+            for paper, team in enumerate(teams)
+            for scholar in team
+        ],
+    )
+
+
+def test_the_links_within_a_crowd_are_not_listed(spark, crowded):
+    graph = Collaborations(Library(spark, crowded).authorships)
+    assert graph.neighbours.count() < len(query(crowded, "FROM link")) / 20
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        coauthor_network,
+        interdisciplinary_partners,
+        potential_collaborations,
+        scholar_feature_propagation,
+        scholar_influence,
+        scholar_triangles,
+    ],
+)
+def test_crowds_change_no_result(spark, crowded, job):
+    assert_as_defined(job, job(spark, crowded), crowded)
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "crowded", "large"], indirect=True)
 def test_communities(spark, data_dir, large):
     members, links = table(research_communities(spark, data_dir)), query(data_dir, "FROM link")
     assert list(members["scholar_id"]) == list(query(data_dir, "SELECT DISTINCT scholar_id FROM author")["scholar_id"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.components import connected_components
 from carrel.operators.dbscan import dbscan
-from carrel.operators.matching import top_matches
+from carrel.operators.matching import excluding, top_matches
 from carrel.operators.mondrian import mondrian
 from carrel.operators.near_duplicates import similar_groups
 from carrel.operators.ordered import with_previous, with_rank, with_running_total
@@ -113,8 +113,8 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut(spark, weights):
         cells = [(owner, *cell) for owner, held in enumerate(vectors) for cell in held.items()]
         return spark.createDataFrame(cells, "owner long, feature long, weight double")
 
-    exclude = spark.createDataFrame(sorted(excluded), "query long, item long")
-    assert rows(top_matches(frame(queries), frame(items), k, exclude, short_list=10)) == expected
+    allowed = excluding(spark.createDataFrame(sorted(excluded)))
+    assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10)) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
