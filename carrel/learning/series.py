@@ -81,7 +81,11 @@ def _additive(known: np.ndarray, length: int, changepoint_days: int) -> dict:
     penalties = np.r_[0.0, np.full(len(changepoints), 0.5), np.full(weekly.shape[1], 0.1)]
     weights = _ridge(design, known, penalties)
     trend_weights, weekly_weights = np.split(weights, [trend.shape[1]])
-    return {"trend": trend @ trend_weights, "weekly": weekly @ weekly_weights, "error": np.std(known - design @ weights)}
+    return {
+        "trend": trend @ trend_weights,
+        "weekly": weekly @ weekly_weights,
+        "error": np.std(known - design @ weights),
+    }
 
 
 def _arima(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 PLACES_PER_ROW = 4096
 
 
-def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
+def top_k(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so even a huge group sends only `k` rows per input partition.

@@ -127,4 +127,6 @@ def _ends_overlong_stay() -> Column:
 
 
 def _finding(reason: str, events: Column, first: Column, last: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), events.alias("events"), first.alias("first_day"), last.alias("last_day"))
+    return F.struct(
+        F.lit(reason).alias("reason"), events.alias("events"), first.alias("first_day"), last.alias("last_day")
+    )

@@ -4,7 +4,8 @@ WITH period AS (
     GROUP BY ALL
 ),
 taken AS (
-    SELECT room, isodow(hour_start) AS weekday, hour(hour_start) AS hour, sum(micros) AS micros FROM sit_hour GROUP BY ALL
+    SELECT room, isodow(hour_start) AS weekday, hour(hour_start) AS hour, sum(micros) AS micros
+    FROM sit_hour GROUP BY ALL
 ),
 grid AS (
     SELECT room, weekday::INT AS weekday, hour::INT AS hour, coalesce(micros / 3600e6 / days, 0) AS mean_occupancy,

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT kind, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM resource_use GROUP BY kind
+    SELECT kind, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM resource_use GROUP BY kind
 ),
 series AS (
     SELECT kind, resource, day, coalesce(sum(amount), 0) AS demand

@@ -37,4 +37,6 @@ def category_demand(loans: DataFrame, as_of: date) -> DataFrame:
     growth = clipped_ratio(
         loans_between(running, whole_months_end), loans_between(year_before(running), year_before(whole_months_end))
     )
-    return loans.groupBy("doc_type").agg((loans_between(year_before(coming), running) * growth).alias("category_demand"))
+    return loans.groupBy("doc_type").agg(
+        (loans_between(year_before(coming), running) * growth).alias("category_demand")
+    )

@@ -9,7 +9,9 @@ point AS (
     ] AS position
     FROM logs
 ),
-near AS (SELECT a.user_id, b.user_id AS other FROM point a JOIN point b ON list_distance(a.position, b.position) <= 0.3),
+near AS (
+    SELECT a.user_id, b.user_id AS other FROM point a JOIN point b ON list_distance(a.position, b.position) <= 0.3
+),
 core AS (SELECT user_id FROM near GROUP BY user_id HAVING count(*) >= 5),
 reached(user_id, cluster_id) USING KEY (user_id) AS (
     SELECT user_id, user_id FROM core

@@ -6,5 +6,6 @@ FROM (
     SELECT visit.*, ts::DATE AS day, coalesce(column_name, 'unknown') AS column_name
     FROM visit LEFT JOIN article USING (article_id)
 )
-GROUP BY GROUPING SETS ((column_name, article_id, day), (column_name, article_id), (column_name, day), (column_name), ())
+GROUP BY GROUPING SETS ((column_name, article_id, day), (column_name, article_id), (column_name, day), (column_name),
+    ())
 HAVING count(*) > 0

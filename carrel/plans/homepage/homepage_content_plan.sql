@@ -8,5 +8,6 @@ SELECT article_id, column_name, heat,
     row_number() OVER (PARTITION BY column_name ORDER BY round(heat, 9) DESC, article_id)::INT AS article_rank,
     dense_rank() OVER (ORDER BY column_heat DESC, column_name)::INT AS column_rank,
     CASE WHEN active AND article_rank <= 5 THEN 'feature'
-        WHEN NOT active AND (published_at IS NULL OR published_at < '2025-03-04') THEN 'retire' ELSE 'keep' END AS advice
+        WHEN NOT active AND (published_at IS NULL OR published_at < '2025-03-04') THEN 'retire' ELSE 'keep' END
+            AS advice
 FROM heated JOIN (SELECT column_name, round(avg(heat), 9) AS column_heat FROM heated GROUP BY ALL) USING (column_name)

@@ -1,7 +1,8 @@
 WITH RECURSIVE shingle AS (
     SELECT *, count(*) OVER (PARTITION BY article_id) AS size
     FROM (
-        SELECT DISTINCT article_id, unnest([concat_ws(' ', terms[i], terms[i + 1], terms[i + 2]) FOR i IN range(1, len(terms) - 1)]) AS triple
+        SELECT DISTINCT article_id,
+            unnest([concat_ws(' ', terms[i], terms[i + 1], terms[i + 2]) FOR i IN range(1, len(terms) - 1)]) AS triple
         FROM article_text WHERE part = 'content'
     )
 ),

@@ -12,7 +12,8 @@ from carrel.sources import Output
 from carrel.sources.folders import Folder
 from carrel.sources.schemas import check_schema
 
-DELIVERY_SCHEMA = "book_id bigint, title string, doc_type string, language string, subject string, content string, copies int"
+DELIVERY_SCHEMA = """book_id bigint, title string, doc_type string, language string, subject string, content string,
+    copies int"""
 
 # How each format is written and read. CSV follows RFC 4180, and keeps line breaks and outer spaces in a field.
 FORMAT_OPTIONS = {

@@ -18,7 +18,9 @@ def entry_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Loads add up by record_id, so a delivery may overlap earlier ones or be run again. Returns both tables together.
     """
     library = Library(spark, data_dir)
-    return _store(classify_gate_records(library.raw("entry_records"), library.patrons), Output(spark, out_dir), "passages")
+    return _store(
+        classify_gate_records(library.raw("entry_records"), library.patrons), Output(spark, out_dir), "passages"
+    )
 
 
 def seat_log_ingest(

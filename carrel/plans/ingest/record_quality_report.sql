@@ -22,6 +22,7 @@ SELECT table_name, column_name, row_count, row_count - distinct_rows AS repeated
     count(DISTINCT cell.value) AS distinct_count,
     min(try_cast(cell.value AS TIMESTAMP)) FILTER (data_type = 'TIMESTAMP') AS min_time,
     max(try_cast(cell.value AS TIMESTAMP)) FILTER (data_type = 'TIMESTAMP') AS max_time,
-    if(column_name IN ('user_id', 'book_id', 'article_id'), count(cell.value) - count(known.value), NULL) AS orphan_count
+    if(column_name IN ('user_id', 'book_id', 'article_id'), count(cell.value) - count(known.value), NULL)
+        AS orphan_count
 FROM described LEFT JOIN cell USING (table_name, column_name) LEFT JOIN known USING (column_name, value)
 GROUP BY table_name, column_name, data_type, row_count, distinct_rows

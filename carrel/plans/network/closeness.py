@@ -1,7 +1,7 @@
 """Scholars who have not worked together but share co-authors.
 
 Their closeness is the score of Adamic and Adar (2003): each shared co-author adds 1 over the logarithm of their
-degree, so a busy go-between counts less. It is an inner product, so the best matches need no list of all two-step paths.
+degree, so a busy go-between counts less. It is an inner product, so the best are found without listing all paths.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,7 +101,9 @@ def _go_betweens(graph: Collaborations, weight: Column) -> tuple[DataFrame, Data
 def _department_overlaps(authorships: DataFrame, depts: DataFrame) -> DataFrame:
     """The cosine of the field profiles of every two different departments: a small matrix over their labels."""
     papers = authorships.where(F.col("field").isNotNull()).join(depts, "scholar_id")
-    vectors = unit_length(materialize(papers.groupBy("dept", "field").agg(F.count_distinct("paper_id").alias("papers"))))
+    vectors = unit_length(
+        materialize(papers.groupBy("dept", "field").agg(F.count_distinct("paper_id").alias("papers")))
+    )
     names = F.lit(categories_of(depts, "dept")).cast("array<string>")
     pairs = depts.select("dept").distinct().withColumn("partner_dept", F.explode(F.array_remove(names, F.col("dept"))))
     cosines = with_products(pairs, pairs.columns, vectors, vectors, "overlap")

@@ -8,6 +8,7 @@ compared AS (
     FROM vector a JOIN vector b USING (inst, field) WHERE a.scholar_id <> b.scholar_id
     GROUP BY a.scholar_id, b.scholar_id, a.norm, b.norm
 )
-SELECT scholar_id, row_number() OVER (PARTITION BY scholar_id ORDER BY round(similarity, 9) DESC, partner_id)::INT AS rank,
+SELECT scholar_id,
+    row_number() OVER (PARTITION BY scholar_id ORDER BY round(similarity, 9) DESC, partner_id)::INT AS rank,
     partner_id, similarity, shared_fields, papers IS NOT NULL AS already_coauthors
 FROM compared LEFT JOIN link USING (scholar_id, partner_id) QUALIFY rank <= 5

@@ -1,9 +1,13 @@
 WITH vector AS (
     SELECT dept, field, papers / sqrt(sum(papers ^ 2) OVER (PARTITION BY dept)) AS weight
-    FROM (SELECT dept, field, count(DISTINCT paper_id) AS papers FROM author_field JOIN scholar USING (scholar_id) GROUP BY ALL)
+    FROM (
+        SELECT dept, field, count(DISTINCT paper_id) AS papers
+        FROM author_field JOIN scholar USING (scholar_id) GROUP BY ALL
+    )
 ),
 cosine AS (
-    SELECT a.dept, b.dept AS partner_dept, sum(a.weight * b.weight) AS value FROM vector a JOIN vector b USING (field) GROUP BY ALL
+    SELECT a.dept, b.dept AS partner_dept, sum(a.weight * b.weight) AS value
+    FROM vector a JOIN vector b USING (field) GROUP BY ALL
 ),
 candidate AS (
     SELECT a.scholar_id, b.partner_id, own.dept, other.dept AS partner_dept, sum(1 / ln(b.degree)) AS closeness

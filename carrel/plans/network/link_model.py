@@ -74,7 +74,9 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
     earlier, recent = split_by_year(graph.authorships, last_year - LABEL_YEARS)
     pools = F.array(F.lit(0), F.xxhash64("inst"), F.xxhash64("inst", "dept", F.lit(1)))
     pooled = _linked(earlier).join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
-    shuffled = with_previous(pooled.withColumn("draw", F.xxhash64("pool", "scholar_id")), ["pool"], ["draw", "scholar_id"])
+    shuffled = with_previous(
+        pooled.withColumn("draw", F.xxhash64("pool", "scholar_id")), ["pool"], ["draw", "scholar_id"]
+    )
     pairs = _labelled(earlier, recent, shuffled.select("previous.scholar_id", "scholar_id"))
     examples = _with_features(pairs, encoded(earlier, scholars))
     target = F.array(1 - F.col("label"), "label")
@@ -103,7 +105,7 @@ def _linked(graph: Collaborations) -> DataFrame:
 
 
 def _labelled(before: Collaborations, after: Collaborations, others: DataFrame) -> DataFrame:
-    """Label 1 for the new links of `after` among scholars linked `before`; 0 for those of `others` linked in neither."""
+    """Label 1 for the new links of `after` among scholars linked `before`; 0 for the `others` linked in neither."""
     known = _linked(before)
     formed = after.neighbours.where(F.col("scholar_id") < F.col("partner_id")).select(*PAIR, F.lit(1).alias("label"))
     formed = formed.join(known, "scholar_id", "left_semi").join(known.toDF("partner_id"), "partner_id", "left_semi")

@@ -4,7 +4,8 @@ WITH candidate AS (
 )
 SELECT scholar_id,
     row_number() OVER (PARTITION BY scholar_id ORDER BY round(adamic_adar, 9) DESC, partner_id)::INT AS rank,
-    partner_id, shared_coauthors, shared_coauthors / (degree + partner_degree - shared_coauthors) AS jaccard, adamic_adar
+    partner_id, shared_coauthors, shared_coauthors / (degree + partner_degree - shared_coauthors) AS jaccard,
+        adamic_adar
 FROM candidate ANTI JOIN link USING (scholar_id, partner_id)
 JOIN (SELECT partner_id, count(*) AS partner_degree FROM link GROUP BY ALL) USING (partner_id)
 QUALIFY rank <= 10

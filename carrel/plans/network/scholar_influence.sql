@@ -9,7 +9,8 @@ ranked AS (
     SELECT step + 1, scholar_id, degree, strength, n,
         0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(degree = 0, pagerank, 0)) OVER () / n)
     FROM ranked LEFT JOIN (
-        SELECT partner_id, sum(pagerank * papers / strength) AS received FROM ranked JOIN link USING (scholar_id) GROUP BY ALL
+        SELECT partner_id, sum(pagerank * papers / strength) AS received
+        FROM ranked JOIN link USING (scholar_id) GROUP BY ALL
     ) ON partner_id = scholar_id
     WHERE step < 20
 )

@@ -15,6 +15,7 @@ seats AS (
     FROM (SELECT user_id, sit_at::DATE AS day, room, sum(micros) AS micros FROM sit GROUP BY ALL)
     GROUP BY user_id, day
 )
-SELECT user_id, day, first_seen, last_seen, coalesce(entries, 0) AS entries, coalesce(inside, 0) / 60e6 AS inside_minutes,
+SELECT user_id, day, first_seen, last_seen, coalesce(entries, 0) AS entries,
+    coalesce(inside, 0) / 60e6 AS inside_minutes,
     coalesce(study, 0) / 60e6 AS study_minutes, coalesce(areas, 0)::INT AS areas, main_area
 FROM gates FULL JOIN seats USING (user_id, day)

@@ -1,4 +1,5 @@
-SELECT user_id, grain, bucket, count(*) AS entries, count(*) / sum(count(*)) OVER (PARTITION BY user_id, grain) AS share,
+SELECT user_id, grain, bucket, count(*) AS entries,
+    count(*) / sum(count(*)) OVER (PARTITION BY user_id, grain) AS share,
     count(DISTINCT ts::DATE) AS active_days, entries / active_days AS entries_per_active_day
 FROM (
     SELECT *, unnest(['hour', 'weekday', 'week']) AS grain,

@@ -1,5 +1,6 @@
 WITH class AS (
-    SELECT g::INT AS gender_level, c::INT AS college_level, i::INT AS identity_level, b::INT AS birth_level, count(*) AS size
+    SELECT g::INT AS gender_level, c::INT AS college_level, i::INT AS identity_level, b::INT AS birth_level,
+        count(*) AS size
     FROM patron_reading, range(2) AS g(g), range(2) AS c(c), range(2) AS i(i), range(3) AS b(b)
     GROUP BY g, c, i, b, if(g = 0, gender, '*'), if(c = 0, college, '*'), if(i = 0, identity, '*'),
         CASE b WHEN 0 THEN birth_year WHEN 1 THEN floor(birth_year / 10) END

@@ -28,7 +28,9 @@ def multidimensional_anonymisation(
         for dimension, prefix in DIMENSIONS.items()
         for end, extreme in (("low", F.min), ("high", F.max))
     }
-    boxes = cells.groupBy("box").agg(*[bound.alias(name) for name, bound in ranges.items()], F.sum("count").alias("class_size"))
+    boxes = cells.groupBy("box").agg(
+        *[bound.alias(name) for name, bound in ranges.items()], F.sum("count").alias("class_size")
+    )
     boxed_cells = cells.join(boxes.where(F.col("class_size") >= k), "box")
     placed = materialize(patrons.join(boxed_cells, list(DIMENSIONS)).select("user_id", *ranges, "class_size"))
     if too_small := placed.groupBy(*ranges).count().where(F.col("count") < k).count():

@@ -10,7 +10,13 @@ from carrel.session import side_by_side
 from carrel.sources import Library, Output
 
 # The tables that hold a user_id, each with the column that dates its rows.
-DATED_BY = {"patrons": None, "entry_records": "ts", "seat_records": "sit_at", "loans": "borrowed_at", "access_log": "ts"}
+DATED_BY = {
+    "patrons": None,
+    "entry_records": "ts",
+    "seat_records": "sit_at",
+    "loans": "borrowed_at",
+    "access_log": "ts",
+}
 DIRECT_IDENTIFIERS = ("card_no", "full_name")
 
 

@@ -3,7 +3,8 @@ WITH category AS (
 ),
 step AS (SELECT DISTINCT volume AS value, cume_dist() OVER (ORDER BY volume) AS overall FROM patron_reading),
 difference AS (
-    SELECT gender, college, identity, count(*) AS class_size, abs(avg((top_doc_type = value)::INT) - overall) AS in_category
+    SELECT gender, college, identity, count(*) AS class_size,
+        abs(avg((top_doc_type = value)::INT) - overall) AS in_category
     FROM patron_reading CROSS JOIN category GROUP BY gender, college, identity, value, overall
     UNION ALL BY NAME
     SELECT gender, college, identity, count(*) AS class_size, abs(avg((volume <= value)::INT) - overall) AS in_volume

@@ -8,7 +8,9 @@ profile AS (
     SELECT user_id, term, sum(weight) / sqrt(sum(sum(weight) ^ 2) OVER (PARTITION BY user_id)) AS interest
     FROM seen JOIN vector USING (article_id) GROUP BY user_id, term
 ),
-scored AS (SELECT user_id, article_id, sum(interest * weight) AS score FROM profile JOIN vector USING (term) GROUP BY ALL)
+scored AS (
+    SELECT user_id, article_id, sum(interest * weight) AS score FROM profile JOIN vector USING (term) GROUP BY ALL
+)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, article_id)::INT AS rank,
     article_id, score
 FROM scored ANTI JOIN seen USING (user_id, article_id) QUALIFY rank <= 5

@@ -12,7 +12,8 @@ scored AS (
     FROM profile JOIN feature USING (facet, label) GROUP BY user_id, book_id, user_norm, book_norm
 )
 SELECT user_id,
-    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, coalesce(lent, 0) DESC, book_id)::INT AS rank,
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, coalesce(lent, 0) DESC, book_id)::INT
+        AS rank,
     book_id, score
 FROM scored ANTI JOIN rating USING (user_id, book_id)
 LEFT JOIN (SELECT book_id, count(*) AS lent FROM loans GROUP BY book_id) USING (book_id)

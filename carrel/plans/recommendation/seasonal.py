@@ -17,7 +17,9 @@ from carrel.sources import Library
 from carrel.sources.records import loan_recency
 
 
-def semester_adjusted_recommendations(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, k: int = 10) -> DataFrame:
+def semester_adjusted_recommendations(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, k: int = 10
+) -> DataFrame:
     """Each user's `k` best unread books by recent interest in the category, its boost and the book's recent loans.
 
     A category's `boost` tells how much more it is borrowed in the kind of semester that follows `as_of`. Within a
@@ -27,7 +29,9 @@ def semester_adjusted_recommendations(spark: SparkSession, data_dir: str, *, as_
     in_season = is_autumn("borrowed_at") == is_autumn(F.lit(next_semester(as_of)))
     read = materialize(
         loans.groupBy("user_id", "doc_type", "book_id").agg(
-            F.sum(loan_recency(as_of)).alias("weight"), F.count("*").alias("loans"), F.count_if(in_season).alias("seasonal")
+            F.sum(loan_recency(as_of)).alias("weight"), F.count("*").alias("loans"), F.count_if(in_season).alias(
+                "seasonal"
+            )
         )
     )
     lists, interests = _category_lists(read), materialize(_interests(read))
@@ -43,8 +47,12 @@ def semester_adjusted_recommendations(spark: SparkSession, data_dir: str, *, as_
 def _interests(read: DataFrame) -> DataFrame:
     """Per user and category: its `boost`, and the `factor` by which the user scales a book's popularity."""
     categories = read.groupBy("doc_type").agg(F.sum("seasonal").alias("seasonal"), F.sum("loans").alias("loans"))
-    boosts = categories.select("doc_type", clipped_ratio(share_within("seasonal"), share_within("loans")).alias("boost"))
-    weights = read.where(F.col("user_id").isNotNull()).groupBy("user_id", "doc_type").agg(F.sum("weight").alias("weight"))
+    boosts = categories.select(
+        "doc_type", clipped_ratio(share_within("seasonal"), share_within("loans")).alias("boost")
+    )
+    weights = read.where(F.col("user_id").isNotNull()).groupBy("user_id", "doc_type").agg(
+        F.sum("weight").alias("weight")
+    )
     factor = share_within("weight", "user_id") * F.col("boost")
     return weights.join(boosts, "doc_type").select("user_id", "doc_type", "boost", factor.alias("factor"))
 
@@ -61,7 +69,7 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _lists_with_deeper_ties(candidates: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """The rare lists in which a less popular book, after the `last` candidate, still rounds to the user's k-th score."""
+    """The rare lists in which a less popular book, after the `last` candidate, still rounds to the k-th score."""
     levels = with_previous(lists.select("doc_type", "level").distinct(), ["doc_type"], ["level"])
     kth = _best(candidates, k).where(F.col("rank") == k).select("user_id", "score")
     ends = candidates.where(F.col("depth") == k).join(levels, ["doc_type", "level"]).join(kth, "user_id")

@@ -4,7 +4,8 @@ WITH counted AS (
     FROM book_loan WHERE borrowed_at < '2025-06-02'
 ),
 boosted AS (
-    SELECT doc_type, least(2, greatest(0.5, coalesce(avg(autumn) / nullif((SELECT avg(autumn) FROM counted), 0), 1))) AS boost
+    SELECT doc_type,
+        least(2, greatest(0.5, coalesce(avg(autumn) / nullif((SELECT avg(autumn) FROM counted), 0), 1))) AS boost
     FROM counted GROUP BY doc_type
 ),
 scored AS (

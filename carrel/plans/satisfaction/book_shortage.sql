@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, coalesce(returned_at, 'infinity') AS back FROM book_loan WHERE borrowed_at < '2025-06-02' AND back > borrowed_at
+    SELECT *, coalesce(returned_at, 'infinity') AS back
+    FROM book_loan WHERE borrowed_at < '2025-06-02' AND back > borrowed_at
 ),
 measured AS (
     SELECT book_id, category AS doc_type, copies, count(*) AS loan_count,

@@ -33,7 +33,9 @@ def renewal_satisfaction(spark: SparkSession, data_dir: str, *, quantile: float
     )
 
 
-def unreturned_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def unreturned_loans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Write the `unreturned_loans` of `as_of`: every loan still out, with its book and its days overdue."""
     library, days_late = Library(spark, data_dir), days_until(as_of, "due_at")
     status = F.when(days_late.isNull(), "no_due_date").when(days_late > 0, "overdue").otherwise("on_loan")
@@ -70,7 +72,9 @@ def book_shortage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ranked = with_rank(indexed, ["doc_type"], [-comparable("shortage_index"), F.col("book_id")])
     shortage = out.replace("book_shortage", ranked.withColumn("rank", F.col("rank").cast("int")))
     by_category = shortage.groupBy("doc_type").agg(
-        (F.sum("unreturned") / F.sum("loan_count")).alias("unreturned_share"), F.sum("extra_copies").alias("extra_copies")
+        (
+            F.sum("unreturned") / F.sum("loan_count")
+        ).alias("unreturned_share"), F.sum("extra_copies").alias("extra_copies")
     )
     out.replace("category_shortage", by_category)
     return shortage

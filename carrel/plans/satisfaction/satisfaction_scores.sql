@@ -10,7 +10,8 @@ sign AS (
 )
 SELECT user_id,
     if(lending IS NULL, NULL, coalesce(
-        (lending - min(lending) OVER ()) / nullif(max(lending) OVER () - min(lending) OVER (), 0), 0.5)) AS lending_part,
+        (lending - min(lending) OVER ()) / nullif(max(lending) OVER () - min(lending) OVER (), 0), 0.5))
+            AS lending_part,
     supply_part,
     if(pause IS NULL, NULL, coalesce(
         (pause - min(pause) OVER ()) / nullif(max(pause) OVER () - min(pause) OVER (), 0), 0.5)) AS seat_part,

@@ -5,5 +5,6 @@ WITH habit AS (
         (SELECT room FROM sit WHERE user_id = own.user_id GROUP BY 1 ORDER BY count(room) DESC, 1 LIMIT 1) AS main_room
     FROM sit own GROUP BY user_id
 )
-SELECT *, sits >= median(sits) OVER () AS frequent, coalesce(frequent AND median_away_minutes <= 15, false) AS possible_issue
+SELECT *, sits >= median(sits) OVER () AS frequent,
+    coalesce(frequent AND median_away_minutes <= 15, false) AS possible_issue
 FROM habit

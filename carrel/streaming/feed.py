@@ -32,7 +32,9 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     The watermark follows logged_at, the order of the feed, so no row is dropped for a late event time. A copy has
     its original's logged_at: either the original is still in the state, or the copy is behind the watermark.
     """
-    clocked = stream.withColumn("_logged", F.timestamp_micros(micros("logged_at"))).withWatermark("_logged", DELIVERY_SLACK)
+    clocked = stream.withColumn(
+        "_logged", F.timestamp_micros(micros("logged_at"))
+    ).withWatermark("_logged", DELIVERY_SLACK)
     return clocked.dropDuplicates(["record_id", "_logged"]).drop("_logged")
 
 
@@ -61,7 +63,9 @@ def replay(library: Library, consumer: Consumer, out: Output, name: str, deliver
     delivered = Folder(spark, out.path(f"_streams/{name}/delivered"))
 
     def catch_up() -> None:
-        start_merging(spark, consumer, inbox, out.path(f"_streams/{name}/checkpoint"), availableNow=True).awaitTermination()
+        start_merging(
+            spark, consumer, inbox, out.path(f"_streams/{name}/checkpoint"), availableNow=True
+        ).awaitTermination()
 
     marks = sorted(int(mark) for mark in delivered.names())
     pending = list(_slices(library.raw(consumer.table), marks[-1] if marks else None, deliveries))
@@ -74,7 +78,7 @@ def replay(library: Library, consumer: Consumer, out: Output, name: str, deliver
 
 
 def _slices(log: DataFrame, after: int | None, count: int) -> Iterator[tuple[int, DataFrame]]:
-    """The rows logged `after` an instant, in `count` equal stretches of time, each with the instant at which it ends."""
+    """The rows logged `after` an instant, in `count` equal stretches of time, each with its last instant."""
     logged_at = F.col("logged_at")
     if after is not None:
         log = log.where(logged_at > from_micros(F.lit(after)))

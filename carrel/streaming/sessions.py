@@ -10,7 +10,8 @@ from carrel.sources import Library, Output, VersionedTable
 from carrel.sources.records import valid_sits
 from carrel.streaming.feed import DELIVERIES, Consumer, first_deliveries, replay
 
-SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, sits bigint, seat_minutes double"
+SESSION_SCHEMA = """user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, sits bigint,
+    seat_minutes double"""
 SESSION_KEYS = ["user_id", "session_start", "session_end"]
 LONGEST_BREAK = 30 * MINUTE
 
@@ -35,9 +36,13 @@ def session_consumer(sessions: VersionedTable) -> Consumer:
     def merge(sits: DataFrame, batch: str) -> None:
         reach = from_micros(F.lit(sits.agg(F.min("start")).first()[0] - LONGEST_BREAK))
         stored = materialize(sessions.read().where(F.col("session_end") >= reach).join(sits, "user_id", "left_semi"))
-        pieces = sits.select("user_id", "start", "end", F.lit(1).alias("sits"), (F.col("duration") / MINUTE).alias("minutes"))
+        pieces = sits.select(
+            "user_id", "start", "end", F.lit(1).alias("sits"), (F.col("duration") / MINUTE).alias("minutes")
+        )
         reopened = stored.select("user_id", micros("session_start"), micros("session_end"), "sits", "seat_minutes")
-        merged = merge_close(reopened.toDF(*pieces.columns).union(pieces), ["user_id"], LONGEST_BREAK, ["sits", "minutes"])
+        merged = merge_close(
+            reopened.toDF(*pieces.columns).union(pieces), ["user_id"], LONGEST_BREAK, ["sits", "minutes"]
+        )
         times = {name: from_micros(F.col(name)) for name in ("start", "end")}
         sessions.upsert(batch, merged.withColumns(times).toDF(*sessions.columns), removed=stored)
 

@@ -21,7 +21,7 @@ MAX_DELAY = 24 * HOUR
 def stream_article_traffic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the access log into `column_traffic`: visits and heat per column for every hour that starts on a half hour.
+    """Stream the access log into `column_traffic`: visits and heat per column in hour-long windows, every half hour.
 
     Visits logged over a day late go to `late_visits` instead.
     """
@@ -50,4 +50,6 @@ def traffic_consumer(traffic: VersionedTable, late: VersionedTable, articles: Da
 def _window_counts(visits: DataFrame) -> DataFrame:
     latest = slot(micros("ts"), SLIDE) * SLIDE
     windowed = visits.withColumn("window_start", F.explode(F.array(from_micros(latest - SLIDE), from_micros(latest))))
-    return windowed.groupBy("window_start", "column_name").agg(F.count("*").alias("visits"), F.sum("weight").alias("heat"))
+    return windowed.groupBy("window_start", "column_name").agg(
+        F.count("*").alias("visits"), F.sum("weight").alias("heat")
+    )

@@ -18,10 +18,22 @@ DAYS += ["2025-05-03", "2025-05-05", "2025-05-19", "2025-05-26", "2025-06-02"]
 SECONDS = [-3600, -1e-6, 0, 0, 1e-6, 30, 60, 60.5, 1800, 9000, 5 * 3600, 9 * 3600, 12 * 3600, 16 * 3600, 20 * 3600]
 WORDS = ["alpha", "Beta", "GAMMA", "délta", "Ñandú", "x", "图书馆", "书", "数据分析", "𠀀𠀁𠀂", "ab图书cd", "it's", "a1bc", "zeta"]
 TEXTS = [None, "", "  ", ' outer, "quoted" \\ spaces ', "two\nlines\r\nand\rmore", '\\"', '""', "null", "# 42", "\ttab"]
-TARGETS = ["/article/{}", "/article/{}?x=1", "/read?id={}", "/read?a=1&id={}&id=5", "/read?id&id={}", "/read?id=x&id={}"]
+TARGETS = [
+    "/article/{}",
+    "/article/{}?x=1",
+    "/read?id={}",
+    "/read?a=1&id={}&id=5",
+    "/read?id&id={}",
+    "/read?id=x&id={}",
+]
 TARGETS += ["/article/{}/cover.png", "/Article/{}", "/read?ID={}", "/read?xid={}", "/read?a=?id={}", "/article/000{}"]
 TARGETS += ["/article/{}0000000", "/reader?id={}", "/read?id={}?", "/article/{}\n", "/article/٣", "/read?idx=1&id={}"]
-STAMPS = ["2025-03-09T02:30:00"] * 6 + ["2025-03-10T23:59:59", "2025-02-30T10:00:00", "2025-03-04T24:00:00", "2025-3-4T1:2:3"]
+STAMPS = ["2025-03-09T02:30:00"] * 6 + [
+    "2025-03-10T23:59:59",
+    "2025-02-30T10:00:00",
+    "2025-03-04T24:00:00",
+    "2025-3-4T1:2:3",
+]
 
 
 class Dice(Random):
@@ -63,7 +75,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "seat_records": dice.resent([_sit(dice, record_id) for record_id in range(500)]),
         "rooms": [
             {"room": room, "opens_hour": opens, "closes_hour": closes}
-            for room, opens, closes in [("hall", 8, 22), ("night", 0, 24), ("unused", 9, 17), ("shut", 20, 6), ("Annex", 1, 30)]
+            for room, opens, closes in [
+                ("hall", 8, 22),
+                ("night", 0, 24),
+                ("unused", 9, 17),
+                ("shut", 20, 6),
+                ("Annex", 1, 30),
+            ]
         ],
         "books": [_book(dice, book_id) for book_id in [*BOOKS, 3, 4]],
         "loans": loans,
@@ -165,7 +183,12 @@ def _article(dice: Dice, article_id: int) -> dict:
 
 def _hit(dice: Dice, record_id: int) -> dict:
     ts, action = dice.moment(), dice.label("view", "click", "ping")
-    return {**_logged(dice, record_id, ts), "ts": dice.or_null(ts), "article_id": dice.pointer(ARTICLES), "action": action}
+    return {
+        **_logged(dice, record_id, ts),
+        "ts": dice.or_null(ts),
+        "article_id": dice.pointer(ARTICLES),
+        "action": action,
+    }
 
 
 def _line(dice: Dice, line_id: int) -> dict:
@@ -173,7 +196,10 @@ def _line(dice: Dice, line_id: int) -> dict:
     target = dice.choice(TARGETS).format(dice.choice([*ARTICLES, STRANGER]))
     method, status = dice.choice(["GET"] * 8 + ["get", "POST"]), dice.choice(["200"] * 6 + ["304", "404", " 200"])
     line = f"{dice.choice(STAMPS)} 192.0.2.7 {user} {method} {target} {status}"
-    return {"line_id": line_id, "line": dice.choice([line, *[f"{line} Made Up/1.0"] * 9, line[:30], "# note", "", None])}
+    return {
+        "line_id": line_id,
+        "line": dice.choice([line, *[f"{line} Made Up/1.0"] * 9, line[:30], "# note", "", None]),
+    }
 
 
 def _paper(dice: Dice, number: int) -> list[dict]:

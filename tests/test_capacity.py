@@ -22,7 +22,9 @@ def test_spare_units_follow_demand(spark, demands, proposed):
 
 def test_the_plan_moves_seats_and_copies_without_adding_any(spark, data_dir):
     plan = table(resource_allocation_plan(spark, data_dir)).set_index("item")
-    assert list(plan["resource"]["seats"]) == list(plan["resource"]["opening_hours"]) == list(query(data_dir, "FROM rooms")["room"])
+    assert list(plan["resource"]["seats"]) == list(plan["resource"]["opening_hours"]) == list(
+        query(data_dir, "FROM rooms")["room"]
+    )
     assert plan["change"]["seats"].sum() == plan["change"]["copies"].sum() == 0
     assert plan["current"]["copies"].sum() == query(data_dir, "FROM book")["copies"].sum()
     assert (plan["proposed"] >= 0).all() and {"increase", "decrease"} <= set(plan["action"])
@@ -31,10 +33,12 @@ def test_the_plan_moves_seats_and_copies_without_adding_any(spark, data_dir):
 def test_reader_estimates_are_close(spark, data_dir):
     exact = query(
         data_dir,
-        """SELECT coalesce(column_name, 'unknown') AS column_name, grain, coalesce(period, min(ts))::DATE AS period_start,
+        """SELECT coalesce(column_name, 'unknown') AS column_name, grain,
+            coalesce(period, min(ts))::DATE AS period_start,
             count(*) AS visits, count(DISTINCT user_id) AS exact
         FROM (
-            SELECT *, unnest(['day', 'week', 'all']) AS grain, unnest([ts::DATE, date_trunc('week', ts), NULL]) AS period
+            SELECT *, unnest(['day', 'week', 'all']) AS grain,
+                unnest([ts::DATE, date_trunc('week', ts), NULL]) AS period
             FROM visit LEFT JOIN article USING (article_id) WHERE user_id IS NOT NULL
         ) GROUP BY 1, 2, period""",
     )
@@ -45,8 +49,11 @@ def test_reader_estimates_are_close(spark, data_dir):
 
 
 def test_duration_quantiles_are_within_a_point_of_rank(spark, data_dir):
-    minutes = "SELECT coalesce(room, 'unknown') AS room, date_trunc('month', sit_at)::DATE AS month, micros / 60e6 AS m FROM sit"
-    groups, estimates = query(data_dir, minutes).groupby(["room", "month"])["m"], table(approx_seat_duration_quantiles(spark, data_dir))
+    minutes = """SELECT coalesce(room, 'unknown') AS room, date_trunc('month', sit_at)::DATE AS month,
+        micros / 60e6 AS m FROM sit"""
+    groups, estimates = query(data_dir, minutes).groupby(["room", "month"])["m"], table(
+        approx_seat_duration_quantiles(spark, data_dir)
+    )
     assert len(estimates) == 3 * len(groups)
     for row in estimates.itertuples():
         durations = groups.get_group((row.room, row.month_start))

@@ -63,7 +63,9 @@ def test_arima_beats_the_training_mean(spark, large):
 
 
 def test_the_additive_forecast_beats_the_last_day(spark, large):
-    last = query(large, "SELECT room, sum(if(sit_at::DATE = '2025-05-18', micros, 0)) / 60e6 AS last FROM sit GROUP BY room")
+    last = query(
+        large, "SELECT room, sum(if(sit_at::DATE = '2025-05-18', micros, 0)) / 60e6 AS last FROM sit GROUP BY room"
+    )
     forecast = table(additive_seat_forecast(spark, large)).merge(last)
     assert mean_error(forecast["actual"], forecast["forecast"]) < mean_error(forecast["actual"], forecast["last"])
     assert forecast.groupby("room")["weekly"].sum().to_numpy() == pytest.approx(0, abs=1e-6)
@@ -90,7 +92,8 @@ def test_training_windows_equal_a_direct_count(spark, awkward, tmp_path):
                 (SELECT count(*) FROM entry WHERE user_id = u.user_id AND date_trunc('week', ts) = monday) AS e,
                 (SELECT count(*) FROM loans WHERE user_id = u.user_id AND date_trunc('week', borrowed_at) = monday) AS l
             FROM (SELECT DISTINCT user_id FROM entry) u,
-                (SELECT unnest(generate_series(date_trunc('week', min(ts)), max(ts), INTERVAL 7 DAY)) AS monday FROM entry)
+                (SELECT unnest(generate_series(date_trunc('week', min(ts)), max(ts), INTERVAL 7 DAY)) AS monday
+                    FROM entry)
         )
         SELECT user_id, monday::DATE AS target_start, if(monday < '2025-04-07', 'train', 'test') AS split,
             (list(e) OVER w)[:8] AS past_entries, (list(l) OVER w)[:8] AS past_loans,
@@ -111,7 +114,6 @@ def test_the_network_beats_the_mean(spark, large, tmp_path):
     forecast = table(neural_behaviour_forecast(spark, large, str(tmp_path)))
     assert_same_columns(forecast, query(large, PERIOD_TOTALS))
     reported = table(spark.read.parquet(str(tmp_path / "behaviour_errors"))).set_index("measure")
-    print(reported.to_string())
     for measure, rows in forecast.groupby("measure"):
         assert reported["mae"][measure] == pytest.approx(mean_error(rows["actual"], rows["predicted"]))
         assert reported["mae"][measure] < mean_error(rows["actual"], rows["actual"].mean())
@@ -122,7 +124,6 @@ def test_the_lstm_beats_the_mean(spark, large):
     for measure in ("entries", "loans"):
         actual, predicted = forecast[f"actual_{measure}"], forecast[f"predicted_{measure}"]
         assert list(actual.groupby(forecast["user_id"]).sum()) == list(totals[totals["measure"] == measure]["actual"])
-        print(measure, mean_error(actual, predicted), mean_error(actual, actual.mean()))
         assert (predicted >= 0).all() and mean_error(actual, predicted) < mean_error(actual, actual.mean())
 
 
@@ -131,7 +132,6 @@ def test_model_comparison_reports_true_errors(spark, request, data, tmp_path):
     data_dir = request.getfixturevalue(data)
     report, totals = table(prediction_model_comparison(spark, data_dir, str(tmp_path))), query(data_dir, PERIOD_TOTALS)
     predictions = table(spark.read.parquet(str(tmp_path / "model_predictions")))
-    print(report.to_string())
     assert len(report) == 6
     for line in report.itertuples():
         truth = totals[totals["measure"] == line.measure]
@@ -149,12 +149,12 @@ def test_category_prediction_keeps_up_with_the_previous_favourite(spark, large,
         SELECT user_id, first(doc_type ORDER BY earlier DESC, doc_type) AS previous_doc_type,
             first(doc_type ORDER BY later DESC, doc_type) FILTER (later > 0) AS actual_doc_type
         FROM (
-            SELECT user_id, doc_type, count(*) FILTER (borrowed_at < '2025-03-03') AS earlier, count(*) - earlier AS later
+            SELECT user_id, doc_type, count(*) FILTER (borrowed_at < '2025-03-03') AS earlier,
+                count(*) - earlier AS later
             FROM book_loan WHERE user_id IS NOT NULL AND doc_type IS NOT NULL GROUP BY user_id, doc_type
         ) GROUP BY user_id HAVING sum(earlier) > 0"""
     assert_same_columns(forecast, query(large, favourites))
     judged = forecast.dropna()
     accuracy = (judged["predicted_doc_type"] == judged["actual_doc_type"]).mean()
-    print(accuracy, (judged["previous_doc_type"] == judged["actual_doc_type"]).mean())
     assert accuracy >= 0.9 * (judged["previous_doc_type"] == judged["actual_doc_type"]).mean()
     assert spark.read.parquet(str(tmp_path / "category_scores")).first().accuracy == pytest.approx(accuracy)

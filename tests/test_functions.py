@@ -42,7 +42,9 @@ def test_labels(spark):
     assert cleaned == [("main", "main"), (None, "unknown"), (None, "unknown")]
 
 
-@pytest.mark.parametrize("moment", ["2025-03-09 02:30:00.000001", "2024-11-03 01:30", "1969-12-31 23:59:59.5", "9999-12-31"])
+@pytest.mark.parametrize(
+    "moment", ["2025-03-09 02:30:00.000001", "2024-11-03 01:30", "1969-12-31 23:59:59.5", "9999-12-31"]
+)
 def test_microseconds_ignore_daylight_saving(spark, moment):
     moment = datetime.fromisoformat(moment)
     expected, instant = (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1), micros(wall_clock(moment))

@@ -29,13 +29,22 @@ def test_a_late_delivery_joins_the_day_of_its_passages(spark, library, tmp_path)
     entry_log_ingest(spark, library(entry_records=first), str(tmp_path))
     late = [passage(3, 7, "2025-03-01 17:00", "out", logged_at="2025-03-04 08:00")] * 2
     loaded = entry_log_ingest(spark, library(entry_records=late), str(tmp_path))
-    assert rows(loaded.select("record_id", "deliveries", "status")) == [(1, 1, "clean"), (2, 1, "no_user"), (3, 2, "clean")]
+    assert rows(loaded.select("record_id", "deliveries", "status")) == [
+        (1, 1, "clean"),
+        (2, 1, "no_user"),
+        (3, 2, "clean"),
+    ]
     assert [day.name for day in (tmp_path / "passages").glob("day=*")] == ["day=2025-03-01"]
 
 
 def test_broken_log_lines_are_quarantined_and_visits_hold_no_address(spark, library, tmp_path):
     # Made-up log lines.
-    lines = ["2025-03-04T10:11:12 192.0.2.7 - GET /article/5 200 A", "2025-13-04T10:11:12 192.0.2.7 - GET / 200", "# x", None]
+    lines = [
+        "2025-03-04T10:11:12 192.0.2.7 - GET /article/5 200 A",
+        "2025-13-04T10:11:12 192.0.2.7 - GET / 200",
+        "# x",
+        None,
+    ]
     data_dir = library(server_lines=[{"line_id": number, "line": line} for number, line in enumerate(lines)])
     homepage_visit_extraction(spark, data_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "visits_quarantine")).select("line_id", "reason")

@@ -81,14 +81,18 @@ def test_the_additive_model_separates_trend_and_week(spark):
 
 def test_kmeans_finds_rare_points_among_many_equal_ones(spark):
     points = spark.range(2000).withColumn("point", F.array(F.when(F.col("id") < 4, 0.01 ** F.col("id")).otherwise(0.0)))
-    assert sorted(size for _, size in with_clusters(points, "id", 5, 0).groupBy("cluster").count().collect()) == [1, 1, 1, 1, 1996]
+    assert sorted(
+        size for _, size in with_clusters(points, "id", 5, 0).groupBy("cluster").count().collect()
+    ) == [1, 1, 1, 1, 1996]
 
 
 def test_the_forest_isolates_planted_outliers_whatever_the_row_order(spark):
     cloud = np.vstack([[[9, 9], [-8, 7]], np.random.default_rng(2).normal(size=(500, 2))])
     points = spark.createDataFrame(list(enumerate(cloud.tolist())), "id long, point array<double>")
     scores, reordered = (
-        dict(rows(with_isolation_score(frame, "id", 50, 128, 0).drop("point"))) for frame in (points, points.repartition(5))
+        dict(
+            rows(with_isolation_score(frame, "id", 50, 128, 0).drop("point"))
+        ) for frame in (points, points.repartition(5))
     )
     assert scores == reordered
     assert set(sorted(scores, key=scores.get)[-2:]) == {0, 1}
@@ -101,7 +105,9 @@ def test_best_items_are_exact_across_blocks(spark):
     expected = []
     for user, scores in enumerate(users @ items.T):
         unseen = [item for item in np.argsort(-scores) if (user, item) not in seen]
-        expected += [(user, rank, item, pytest.approx(scores[item], rel=1e-4)) for rank, item in enumerate(unseen[:3], 1)]
+        expected += [
+            (user, rank, item, pytest.approx(scores[item], rel=1e-4)) for rank, item in enumerate(unseen[:3], 1)
+        ]
     sides = [
         spark.createDataFrame(list(enumerate(factors.tolist())), f"{side} long, factors array<float>")
         for side, factors in (("user", users), ("item", items))

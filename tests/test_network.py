@@ -1,4 +1,4 @@
-"""Very large papers, communities and learned partner suggestions, against the network itself and later collaborations."""
+"""Very large papers, communities and learned partner suggestions, against the network and later collaborations."""
 
 from random import Random
 
@@ -91,7 +91,6 @@ def test_communities(spark, data_dir, large):
     shares = inside.groupby(links["scholar_id"]).sum() / weight.groupby(links["scholar_id"]).sum()
     assert np.allclose(members["inside_share"], members["scholar_id"].map(shares), equal_nan=True)
     if data_dir == large:
-        print(inside.sum() / weight.sum() - ((weight.groupby(own).sum() / weight.sum()) ** 2).sum())
         assert inside.sum() / weight.sum() - ((weight.groupby(own).sum() / weight.sum()) ** 2).sum() >= 0.5
 
 
@@ -107,7 +106,6 @@ def test_link_prediction(spark, data_dir, large, tmp_path):
     negatives, positives = (rows.to_numpy() for _, rows in tested.groupby("label")["probability"])
     auc = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
     assert spark.read.parquet(str(tmp_path / "link_report")).first().auc == pytest.approx(auc)
-    print(auc)
     assert data_dir != large or auc >= 0.7
 
 
@@ -124,7 +122,6 @@ def test_partner_recommendations(spark, data_dir, large):
         assert row.partner_id in eligible and row.partner_id not in old[row.scholar_id] | {row.scholar_id}
         assert row.shared_coauthors == len(old[row.scholar_id] & old[row.partner_id])
     if data_dir == large:
-        print(np.mean([row.partner_id in later.get(row.scholar_id, ()) for row in listed.itertuples()]))
         assert np.mean([row.partner_id in later.get(row.scholar_id, ()) for row in listed.itertuples()]) >= 0.02
 
 

@@ -61,11 +61,13 @@ def test_medians_and_thresholds_are_exact(skewed):
 
 
 def test_first_unseen_skips_any_number_of_seen_items(spark):
-    lists = spark.range(1, 5001).select(F.lit("a").alias("list"), (-F.col("id")).alias("item"), F.col("id").alias("place"))
+    lists = spark.range(1, 5001).select(
+        F.lit("a").alias("list"), (-F.col("id")).alias("item"), F.col("id").alias("place")
+    )
     seen = [(1, -place) for place in range(1, 5000) if place != 7] + [(2, -2)]
     requests = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (3, "b")], "user_id long, list string")
     seen = spark.createDataFrame(seen, "user_id long, item long")
-    found = first_unseen(requests, lists.checkpoint(), seen, ["list"], "item", 3).select("user_id", "place")
+    found = first_unseen(requests, lists.checkpoint(), seen, ["list"], 3).select("user_id", "place")
     assert rows(found) == [(1, 7), (1, 5000), (2, 1), (2, 3), (2, 4), (3, 1), (3, 2), (3, 3)]
 
 
@@ -107,7 +109,9 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut(spark, weights):
         shared = {item: asked.keys() & held.keys() for item, held in enumerate(items) if (query, item) not in excluded}
         scores = {item: sum(asked[f] * items[item][f] for f in common) for item, common in shared.items() if common}
         best = sorted(scores, key=lambda item, scores=scores: (-round(scores[item], 9), item))[:k]
-        expected += [(query, rank, item, pytest.approx(scores[item]), len(shared[item])) for rank, item in enumerate(best, 1)]
+        expected += [
+            (query, rank, item, pytest.approx(scores[item]), len(shared[item])) for rank, item in enumerate(best, 1)
+        ]
 
     def frame(vectors):
         cells = [(owner, *cell) for owner, held in enumerate(vectors) for cell in held.items()]

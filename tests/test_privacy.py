@@ -57,7 +57,8 @@ def test_a_release_that_breaks_its_guarantee_is_refused(spark):
 def test_boxes_are_tight_disjoint_and_cannot_be_cut(spark, request, data, tmp_path):
     data_dir, dimensions = request.getfixturevalue(data), ["birth", "enrol", "college"]
     placed = table(multidimensional_anonymisation(spark, data_dir, str(tmp_path)))
-    values = "coalesce(birth_year, 0) AS birth, coalesce(enrol_year, 0) AS enrol, coalesce(college, 'unknown') AS college"
+    values = """coalesce(birth_year, 0) AS birth, coalesce(enrol_year, 0) AS enrol,
+        coalesce(college, 'unknown') AS college"""
     patrons = query(data_dir, f"SELECT user_id, {values} FROM patron")
     assert_same_columns(placed, patrons[["user_id"]])
     ranges = [f"{dimension}_{end}" for dimension in dimensions for end in ("low", "high")]

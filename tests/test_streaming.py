@@ -43,7 +43,9 @@ def test_a_late_passage_turns_an_earlier_arrival_into_a_double_swipe(spark, libr
     log = [passage(1, 7, "2025-01-06 09:00:40")]
     assert stream_gate_deduplication(spark, library(entry_records=log), str(tmp_path)).first().record_id == 1
     log.append(passage(2, 7, "2025-01-06 09:00:10", logged_at="2025-04-01 00:00"))
-    assert rows(stream_gate_deduplication(spark, library(entry_records=log), str(tmp_path)).select("record_id")) == [(2,)]
+    assert rows(
+        stream_gate_deduplication(spark, library(entry_records=log), str(tmp_path)).select("record_id")
+    ) == [(2,)]
 
 
 def test_an_alert_is_raised_in_silence_then_closed_then_withdrawn(spark, library, tmp_path):
@@ -67,4 +69,6 @@ def test_visits_logged_over_a_day_late_go_to_the_side_table(spark, library, tmp_
     ]
     traffic = stream_article_traffic(spark, library(access_log=log), str(tmp_path), deliveries=2)
     assert rows(traffic) == [(at("2025-01-06 08:30"), "unknown", 1, 2), (at("2025-01-06 09:00"), "unknown", 1, 2)]
-    assert rows(VersionedTable(spark, str(tmp_path / "late_visits"), "record_id bigint", ["record_id"]).read()) == [(2,)]
+    assert rows(
+        VersionedTable(spark, str(tmp_path / "late_visits"), "record_id bigint", ["record_id"]).read()
+    ) == [(2,)]
