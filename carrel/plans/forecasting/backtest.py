@@ -1,17 +1,19 @@
-"""The errors of simple forecasts, which any model has to beat."""
+"""The errors of simple forecasts, and whether the models beat them."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import stacked
 from carrel.functions.numbers import total
-from carrel.plans.dates import BACKTEST_CUT
-from carrel.plans.forecasting.demand import daily_series, gate_use
+from carrel.learning.series import additive, arima
+from carrel.plans.dates import BACKTEST_CUT, FORECAST_CUT
+from carrel.plans.forecasting.demand import RESOURCE, daily_series, gate_use, resource_use
 from carrel.sources import Library
 
 WEEKS_AVERAGED = 4
+BASELINE = "last_week"
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, *, cut: date = BACKTEST_CUT, weeks: int = 8) -> DataFrame:
@@ -22,22 +24,47 @@ def forecast_backtest(spark: SparkSession, data_dir: str, *, cut: date = BACKTES
     """
     first, end = cut - timedelta(weeks=WEEKS_AVERAGED), cut + timedelta(weeks=weeks)
     series = daily_series(gate_use(Library(spark, data_dir)), first, end - timedelta(days=1))
-    in_order = Window.partitionBy("resource").orderBy("day")
-    in_week = Window.partitionBy("resource", F.floor(F.datediff("day", F.lit(cut)) / 7)).orderBy("day")
+    in_order = Window.partitionBy("gate").orderBy("day")
+    in_week = Window.partitionBy("gate", F.floor(F.datediff("day", F.lit(cut)) / 7)).orderBy("day")
+    trailing_mean = F.avg("value").over(in_order.rowsBetween(-7 * WEEKS_AVERAGED, -1))
     same_weekday = [F.lag("value", 7 * back).over(in_order) for back in range(1, WEEKS_AVERAGED + 1)]
     forecasts = {
-        "last_week": same_weekday[0],
+        BASELINE: same_weekday[0],
         "weekday_mean": total(same_weekday) / WEEKS_AVERAGED,
         "recent_mean": F.first("trailing_mean").over(in_week),
     }
+    days = series.withColumnRenamed("resource", "gate").withColumn("trailing_mean", trailing_mean)
+    return _errors(days, ["gate"], forecasts, cut)
+
+
+def forecast_model_accuracy(
+    spark: SparkSession, data_dir: str, *, cut: date = FORECAST_CUT, days: int = 14
+) -> DataFrame:
+    """Per gate, room and book category, the errors of ARIMA and of the additive model on the `days` from `cut`.
+
+    A `relative_mae` below 1 means that the model beats repeating the last week before `cut`.
+    """
+    series = daily_series(resource_use(Library(spark, data_dir)), last=cut + timedelta(days=days - 1))
+    by_arima = arima(series, RESOURCE, cut).select(*RESOURCE, "day", "forecast")
+    fitted = additive(series, RESOURCE, cut).join(by_arima, [*RESOURCE, "day"], "left")
+    same_weekday = Window.partitionBy(*RESOURCE, F.weekday("day")).orderBy("day")
+    forecasts = {
+        BASELINE: F.last(F.when(F.col("day") < cut, F.col("value")), ignorenulls=True).over(same_weekday),
+        "arima": F.col("forecast"),
+        "additive": F.col("trend") + F.col("weekly"),
+    }
+    return _errors(fitted, RESOURCE, {name: F.greatest(value, F.lit(0.0)) for name, value in forecasts.items()}, cut)
+
+
+def _errors(days: DataFrame, keys: list[str], forecasts: dict[str, Column], cut: date) -> DataFrame:
+    """Per series and method, the errors from `cut` on. Days without demand are left out of the percentage error."""
     error = F.abs(F.col("value") - F.col("forecast"))
-    baseline = F.max(F.when(F.col("method") == "last_week", F.col("mae"))).over(Window.partitionBy("gate"))
+    baseline = F.max(F.when(F.col("method") == BASELINE, F.col("mae"))).over(Window.partitionBy(*keys))
     return (
-        series.withColumn("trailing_mean", F.avg("value").over(in_order.rowsBetween(-7 * WEEKS_AVERAGED, -1)))
-        .withColumns(forecasts)
+        days.withColumns(forecasts)
         .where(F.col("day") >= cut)
-        .select("resource", "value", stacked({name: F.col(name) for name in forecasts}, "method", "forecast"))
-        .groupBy(F.col("resource").alias("gate"), "method")
+        .select(*keys, "value", stacked({name: F.col(name) for name in forecasts}, "method", "forecast"))
+        .groupBy(*keys, "method")
         .agg(
             F.avg(error).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),

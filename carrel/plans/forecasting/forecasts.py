@@ -1,10 +1,11 @@
-"""Daily forecasts for gates and rooms. Each learns from the days before `cut` and shows the actual values beside."""
+"""Daily forecasts. Each learns from the days before `cut` and shows the actual values beside."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.labels import UNKNOWN
 from carrel.learning.series import additive, arima, with_interval
 from carrel.plans.dates import FORECAST_CUT
 from carrel.plans.forecasting.demand import RESOURCE, daily_series, gate_use, room_use
@@ -29,9 +30,23 @@ def additive_seat_forecast(
     return Output(spark, out_dir).replace("seat_forecast", seat_forecast(Library(spark, data_dir), cut, days))
 
 
+def college_study_forecast(
+    spark: SparkSession, data_dir: str, *, cut: date = FORECAST_CUT, days: int = 14
+) -> DataFrame:
+    """The daily study minutes of each college's patrons as trend plus weekly rhythm, with 95% intervals."""
+    library = Library(spark, data_dir)
+    colleges = library.patrons.select("user_id", F.col("college").alias("resource")).fillna(UNKNOWN)
+    use = room_use(library).drop("resource").join(colleges, "user_id")
+    return _additive_forecast(use, cut, days).withColumnRenamed("resource", "college")
+
+
 def seat_forecast(library: Library, cut: date, days: int) -> DataFrame:
     """The forecast of each room's study minutes for the `days` from `cut` on."""
-    series = daily_series(room_use(library), last=cut + timedelta(days=days - 1))
+    return _additive_forecast(room_use(library), cut, days).withColumnRenamed("resource", "room")
+
+
+def _additive_forecast(use: DataFrame, cut: date, days: int) -> DataFrame:
+    series = daily_series(use, last=cut + timedelta(days=days - 1))
     ahead = additive(series, RESOURCE, cut).where(F.col("day") >= cut)
     forecasts = ahead.withColumn("forecast", F.col("trend") + F.col("weekly")).drop("kind")
-    return with_interval(forecasts).withColumnsRenamed({"resource": "room", "value": "actual"})
+    return with_interval(forecasts).withColumnRenamed("value", "actual")

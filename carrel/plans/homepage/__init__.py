@@ -1,8 +1,9 @@
 """Traffic, keywords and themes of the homepage's articles, and what the homepage should show."""
 
 from carrel.plans.homepage.content import article_keywords, article_themes, hot_keywords, reposted_articles
+from carrel.plans.homepage.interests import reader_interest_points, reader_keyword_interests, user_column_interests
 from carrel.plans.homepage.popularity import article_popularity, homepage_content_plan, personal_homepage
-from carrel.plans.homepage.traffic import approx_unique_readers, column_article_traffic, reader_interest_points
+from carrel.plans.homepage.traffic import approx_unique_readers, column_article_traffic
 
 __all__ = [
     "approx_unique_readers",
@@ -14,5 +15,7 @@ __all__ = [
     "hot_keywords",
     "personal_homepage",
     "reader_interest_points",
+    "reader_keyword_interests",
     "reposted_articles",
+    "user_column_interests",
 ]

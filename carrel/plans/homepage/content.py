@@ -8,10 +8,10 @@ from carrel.functions.text import shingles, terms
 from carrel.functions.times import week_start
 from carrel.learning.topics import theme_sizes, with_themes
 from carrel.operators.joins import join_totals
-from carrel.operators.keywords import document_frequencies, keywords, rarity
+from carrel.operators.keywords import document_frequencies, keywords, rarity, title_terms
 from carrel.operators.near_duplicates import similar_groups
 from carrel.operators.ranking import top_k
-from carrel.session import materialize, spread
+from carrel.session import materialize_measured, spread
 from carrel.sources import Library, Output
 
 
@@ -32,14 +32,14 @@ def article_themes(
 def hot_keywords(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
     """Each week's `k` title terms that drew the most visits, weighted by how rare they are among titles."""
     library = Library(spark, data_dir)
-    title_terms = library.articles.select("article_id", F.explode(F.array_distinct(terms("title"))).alias("term"))
+    titles = title_terms(library.articles, "article_id")
     weekly = (
         library.visits.groupBy("article_id", week_start("ts").alias("week_start"))
         .count()
-        .join(title_terms, "article_id")
+        .join(titles, "article_id")
         .groupBy("week_start", "term")
         .agg(F.sum("count").alias("visits"), F.count("*").alias("article_count"))
-        .join(document_frequencies(title_terms), "term")
+        .join(document_frequencies(titles), "term")
         .withColumn("score", F.col("visits") * rarity(library.articles))
     )
     ranked = top_k(weekly, ["week_start"], [comparable("score").desc(), "term"], k)
@@ -51,7 +51,7 @@ def reposted_articles(spark: SparkSession, data_dir: str, *, similarity: float =
     texts = spread(Library(spark, data_dir).articles, "article_id").select(
         "article_id", terms("content").alias("terms")
     )
-    articles = materialize(texts.select("article_id", shingles("terms", 3).alias("shingles")))
+    articles = materialize_measured(texts.select("article_id", shingles("terms", 3).alias("shingles")))
     groups = similar_groups(articles.dropna(), similarity).toDF("article_id", "story_id")
     stories = articles.join(groups, "article_id", "left").withColumn("story_id", F.coalesce("story_id", "article_id"))
     sizes = stories.groupBy("story_id").agg(F.count("*").alias("story_size"))

@@ -10,27 +10,11 @@ from carrel.functions.labels import label
 from carrel.session import materialize
 from carrel.sources import Output
 from carrel.sources.folders import Folder
-from carrel.sources.schemas import check_schema
+from carrel.sources.formats import FORMAT_OPTIONS, read_declared
 
 DELIVERY_SCHEMA = """book_id bigint, title string, doc_type string, language string, subject string, content string,
     copies int"""
 
-# How each format is written and read. CSV follows RFC 4180, and keeps line breaks and outer spaces in a field.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "enforceSchema": False,
-        "multiLine": True,
-        "escape": '"',
-        "quoteAll": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-    "json": {},
-}
-
 
 def load_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a delivery, with folders `parquet`, `csv` and `json` in `data_dir`, into the table `catalogue`.
@@ -62,12 +46,10 @@ def read_delivery(spark: SparkSession, delivery_dir: str) -> DataFrame:
     formats = [name for name in Folder(spark, delivery_dir).names() if name in FORMAT_OPTIONS]
     if not formats:
         raise FileNotFoundError(f"{delivery_dir} has none of the folders {', '.join(FORMAT_OPTIONS)}")
-    return reduce(DataFrame.unionByName, [_read_format(spark, f"{delivery_dir}/{name}", name) for name in formats])
+    schema = StructType.fromDDL(DELIVERY_SCHEMA)
 
+    def read(file_format: str) -> DataFrame:
+        records = read_declared(spark, f"{delivery_dir}/{file_format}", file_format, schema, unreadable="raw_record")
+        return records.withColumn("file_format", F.lit(file_format))
 
-def _read_format(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if file_format == "parquet":
-        check_schema(spark.read.parquet(path).schema, StructType.fromDDL(DELIVERY_SCHEMA), path)
-    reader = spark.read.format(file_format).schema(f"{DELIVERY_SCHEMA}, raw_record string")
-    records = reader.options(columnNameOfCorruptRecord="raw_record", **FORMAT_OPTIONS[file_format]).load(path)
-    return records.withColumn("file_format", F.lit(file_format))
+    return reduce(DataFrame.unionByName, map(read, formats))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.numbers import comparable
-from carrel.operators.categories import categories_of
 from carrel.operators.joins import join_totals
 from carrel.operators.matching import top_matches, unit_length, with_products
 from carrel.operators.ranking import top_k
@@ -16,6 +15,8 @@ from carrel.plans.network.graph import PAIR, Collaborations
 from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
 
+DEPARTMENTS = ["dept", "partner_dept"]
+
 
 def potential_collaborations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Each scholar's `k` most likely new co-authors among their co-authors' co-authors, by Adamic-Adar score."""
@@ -37,16 +38,15 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
     """
     library = Library(spark, data_dir)
     graph, depts = Collaborations(library.authorships), library.scholars.select("scholar_id", "dept").dropna()
-    overlaps = materialize_measured(_department_overlaps(library.authorships, depts))
     asked, held = _go_betweens(graph, _adamic_adar())
+    partners = held.join(depts.toDF("scholar_id", "partner_dept"), "scholar_id")
+    leads_to = partners.select("feature", "partner_dept").distinct()
+    outward = join_totals(asked.join(depts, "scholar_id"), leads_to, "feature")
+    outward = materialize(outward.where(F.col("dept") != F.col("partner_dept")))
+    overlaps = materialize_measured(_with_overlap(outward.select(*DEPARTMENTS).distinct(), library.authorships, depts))
     # A scholar searches each other department separately, with that department's discount in the weights.
     search, feature = F.struct("scholar_id", "partner_dept"), F.struct("feature", "partner_dept")
-    partners = held.join(depts.toDF("scholar_id", "partner_dept"), "scholar_id")
-    wanted = (
-        join_totals(asked.join(depts, "scholar_id"), partners.select("feature", "partner_dept").distinct(), "feature")
-        .join(overlaps, ["dept", "partner_dept"])
-        .select(search, feature, F.col("weight") * (1 - F.col("overlap")))
-    )
+    wanted = outward.join(overlaps, DEPARTMENTS).select(search, feature, F.col("weight") * (1 - F.col("overlap")))
     found = top_matches(
         wanted,
         partners.select("scholar_id", feature, "weight"),
@@ -57,7 +57,7 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
     return (
         with_products(best, PAIR, asked, held, "closeness")
         .join(depts, "scholar_id")
-        .join(overlaps, ["dept", "partner_dept"])
+        .join(overlaps, DEPARTMENTS)
         .select("scholar_id", "rank", "partner_id", "dept", "partner_dept", "closeness", "overlap", "score")
     )
 
@@ -98,13 +98,10 @@ def _go_betweens(graph: Collaborations, weight: Column) -> tuple[DataFrame, Data
     return vectors(listed, into_crowds, members), vectors(listed.withColumn("weight", F.lit(1)), members, into_crowds)
 
 
-def _department_overlaps(authorships: DataFrame, depts: DataFrame) -> DataFrame:
-    """The cosine of the field profiles of every two different departments: a small matrix over their labels."""
+def _with_overlap(department_pairs: DataFrame, authorships: DataFrame, depts: DataFrame) -> DataFrame:
+    """Add the cosine of the two departments' numbers of papers per field."""
     papers = authorships.where(F.col("field").isNotNull()).join(depts, "scholar_id")
-    vectors = unit_length(
-        materialize(papers.groupBy("dept", "field").agg(F.count_distinct("paper_id").alias("papers")))
-    )
-    names = F.lit(categories_of(depts, "dept")).cast("array<string>")
-    pairs = depts.select("dept").distinct().withColumn("partner_dept", F.explode(F.array_remove(names, F.col("dept"))))
-    cosines = with_products(pairs, pairs.columns, vectors, vectors, "overlap")
+    counts = papers.groupBy("dept", "field").agg(F.count_distinct("paper_id").alias("papers"))
+    vectors = unit_length(materialize(counts))
+    cosines = with_products(department_pairs, DEPARTMENTS, vectors, vectors, "overlap")
     return cosines.withColumn("overlap", F.least("overlap", F.lit(1.0)))

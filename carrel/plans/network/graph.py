@@ -53,7 +53,7 @@ class Collaborations:
         large = self._bylines.where(F.col("authors") >= self.crowd_size)
         crowds = large.groupBy("scholar_id").agg(F.max_by("paper_id", F.struct("authors", "paper_id")).alias("crowd"))
         # A plan that is known to be empty lets Spark drop every step that deals with crowds.
-        return crowds.limit(0) if self.crowd_size is None or self._largest() < self.crowd_size else materialize(crowds)
+        return materialize(crowds) if self._has_crowds else crowds.limit(0)
 
     @property
     def listed_pairs(self) -> DataFrame:
@@ -94,14 +94,12 @@ class Collaborations:
     def gather(self, values: DataFrame, weight: str, own_weight: int = 0) -> DataFrame:
         """Sum `values` (scholar_id, any keys, value) over each author's co-authors, weighted by 'papers' or 'links'."""
         keys, summed = values.columns[1:-1], F.sum("value").alias("value")
-        # A crowd's sum includes the member's own value, which the loop from them to themselves takes out again.
-        authors = self.degrees.join(self.crowds, "scholar_id", "left")
-        loops = authors.select("scholar_id", "scholar_id", own_weight - F.col("crowd").isNotNull().cast("int"))
-        edges = self.neighbours.select(*PAIR, weight).union(loops)
-        listed = join_totals(edges, values.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
-        pooled = self.crowds.join(values, "scholar_id").groupBy("crowd", *keys).agg(summed)
-        implied = join_totals(self.crowds, pooled, "crowd").select(*values.columns)
-        messages = listed.withColumn("value", F.col(weight) * F.col("value")).select(*values.columns).union(implied)
+        factor = F.col(weight) + F.when(F.col("scholar_id") == F.col("partner_id"), own_weight).otherwise(0)
+        listed = join_totals(self._with_loops, values.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
+        messages = listed.select("scholar_id", *keys, (factor * F.col("value")).alias("value"))
+        if self._has_crowds:
+            pooled = self.crowds.join(values, "scholar_id").groupBy("crowd", *keys).agg(summed)
+            messages = messages.union(join_totals(self.crowds, pooled, "crowd").select(*values.columns))
         return messages.groupBy("scholar_id", *keys).agg(summed)
 
     def strangers(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -121,8 +119,17 @@ class Collaborations:
     def _bylines(self) -> DataFrame:
         return join_totals(self.authors, self._papers.where(F.col("authors") > 1), "paper_id")
 
-    def _largest(self) -> int:
-        return self._papers.agg(F.max("authors")).first()[0] or 0
+    @cached_property
+    def _has_crowds(self) -> bool:
+        return self.crowd_size is not None and not self._papers.where(F.col("authors") >= self.crowd_size).isEmpty()
+
+    @cached_property
+    def _with_loops(self) -> DataFrame:
+        """`neighbours` and a loop per author, which takes a member's own value out of their crowd's sum again."""
+        correction = -F.col("crowd").isNotNull().cast("int")
+        authors = self.degrees.join(self.crowds, "scholar_id", "left")
+        loops = authors.select("scholar_id", "scholar_id", correction, correction)
+        return self.neighbours.union(loops)
 
     def _with_same_crowd(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
         return (

@@ -1,7 +1,5 @@
 """Research partners to suggest: by field alone, and by field and network together."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,19 +87,19 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
 def _candidates(graph: Collaborations, eligible: DataFrame, k: int) -> DataFrame:
     """Distinct pairs of `eligible` scholars who are not co-authors; at least `k` per scholar if there are so many."""
     ids = eligible.select("scholar_id")
-    sources = side_by_side(
-        eligible.sparkSession,
-        lambda: closest_strangers(graph, 2 * k),
-        lambda: _similar_on_campus(graph, eligible, k),
-        lambda: _best_connected_strangers(graph, eligible, k),
+    close, similar = side_by_side(
+        eligible.sparkSession, lambda: closest_strangers(graph, 2 * k), lambda: _similar_on_campus(graph, eligible, k)
     )
-    pairs = reduce(DataFrame.union, [source.select(*PAIR) for source in sources]).distinct()
-    allowed = pairs.join(ids, "scholar_id", "left_semi").join(ids.toDF("partner_id"), "partner_id", "left_semi")
-    return graph.strangers(allowed, *map(F.col, PAIR))
+    pairs = close.select(*PAIR).union(graph.strangers(similar.select(*PAIR), *map(F.col, PAIR))).distinct()
+    pairs = pairs.join(ids, "scholar_id", "left_semi").join(ids.toDF("partner_id"), "partner_id", "left_semi")
+    pairs = materialize(pairs.select(*PAIR))
+    served = pairs.groupBy("scholar_id").count().where(F.col("count") >= k)
+    stand_ins = _best_connected_strangers(graph, ids.join(served, "scholar_id", "left_anti"), eligible, k)
+    return pairs.union(stand_ins.select(*PAIR)).distinct()
 
 
-def _best_connected_strangers(graph: Collaborations, eligible: DataFrame, k: int) -> DataFrame:
+def _best_connected_strangers(graph: Collaborations, scholars: DataFrame, eligible: DataFrame, k: int) -> DataFrame:
     partners = eligible.select(F.col("scholar_id").alias("partner_id"), "degree")
     by_degree = materialize(with_rank(partners, [], [-F.col("degree"), F.col("partner_id")], "place"))
-    known = graph.neighbours.select(*PAIR).union(eligible.select("scholar_id", "scholar_id"))
-    return first_unseen(eligible.select("scholar_id"), by_degree, known, [], k)
+    known = graph.neighbours.select(*PAIR).union(scholars.select("scholar_id", "scholar_id"))
+    return first_unseen(scholars, by_degree, known, [], k)

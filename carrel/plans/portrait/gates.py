@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.labels import stacked
 from carrel.functions.numbers import share_within
 from carrel.functions.times import calendar_buckets
-from carrel.operators.joins import join_totals
+from carrel.operators.lift import with_share_and_lift
 from carrel.sources import Library
 
 
@@ -39,14 +39,6 @@ def entry_location_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's entrances by share and rank; `lift` compares their share of a gate with everyone's."""
     entries = Library(spark, data_dir).entries
     used = entries.groupBy("user_id", "gate").agg(F.count("*").alias("entries")).where(F.col("gate").isNotNull())
-    gates = used.groupBy("gate").agg(F.sum("entries").alias("gate_entries"))
-    overall_share = F.col("gate_entries") / gates.agg(F.sum("gate_entries")).scalar()
-    share = share_within("entries", "user_id")
-    return join_totals(used, gates, "gate").select(
-        "user_id",
-        "gate",
-        "entries",
-        share.alias("share"),
-        F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("entries"), "gate")).alias("rank"),
-        (share / overall_share).alias("lift"),
-    )
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("entries"), "gate"))
+    compared = with_share_and_lift(used, ["user_id"], "gate", "entries")
+    return compared.select(*used.columns, "share", rank.alias("rank"), "lift")

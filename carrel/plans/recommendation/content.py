@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from carrel.functions.numbers import comparable, total
 from carrel.operators.joins import join_totals
 from carrel.operators.keywords import keywords
-from carrel.operators.matching import excluding, top_matches, unit_length
+from carrel.operators.matching import unit_length
 from carrel.operators.ordered import with_rank
 from carrel.operators.ranking import first_unseen, top_k
+from carrel.operators.tiled_matching import tiled_top_matches
 from carrel.plans.recommendation.profiles import FACETS, by_facet, strengths
 from carrel.session import materialize, materialize_measured, spread
 from carrel.sources import Library
@@ -72,11 +73,12 @@ def content_article_recommendations(
     """Each user's `k` unread articles whose keywords have the highest cosine to those of the articles they read."""
     library = Library(spark, data_dir)
     weighted = keywords(library.articles, "article_id", keywords_per_article).select("article_id", "term", "score")
-    vectors = materialize(unit_length(weighted))
+    vectors = materialize(unit_length(materialize(weighted)))
     read = materialize(valid_visits(library.raw("access_log")).select("user_id", "article_id").dropna().distinct())
-    profiles = read.join(vectors, "article_id").groupBy("user_id", "term").agg(F.sum("score").alias("score"))
-    matches = top_matches(unit_length(profiles), vectors, k, allowed=excluding(read))
-    return matches.drop("shared").toDF("user_id", "rank", "article_id", "score")
+    read_terms = spread(read, "user_id", "article_id").join(vectors, "article_id")
+    profiles = read_terms.groupBy("user_id", "term").agg(F.sum("score").alias("score"))
+    matches = tiled_top_matches(unit_length(materialize(profiles)), vectors, k, excluded=read)
+    return matches.toDF("user_id", "rank", "article_id", "score")
 
 
 def course_recommendations(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:

@@ -55,7 +55,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_measured(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but the rows pass through the cache, which gives the result its measured size.
 
-    A checkpoint otherwise inherits an estimate that multiplies with every join, and so explodes in a loop.
+    A checkpoint otherwise inherits its plan's estimate. That multiplies with every join, and so runs away in a loop,
+    and it ignores exploded arrays, so that a large table could be taken for one to broadcast.
     """
     cached = frame.select("*").persist()
     try:

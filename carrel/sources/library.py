@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.functions.labels import label
+from carrel.sources.folders import Folder
+from carrel.sources.formats import FORMAT_OPTIONS, read_declared
 from carrel.sources.records import once_each, valid_passages, valid_sits, valid_visits
-from carrel.sources.schemas import check_schema, declared_schema
+from carrel.sources.schemas import declared_schema
 
 
 class Library:
-    """The tables in `data_dir`, each a Parquet file or folder named `<table>.parquet`.
+    """The tables in `data_dir`, each a file or folder named `<table>.parquet`, `<table>.csv` or `<table>.json`.
 
     `raw` gives a table as stored. The properties give cleaned views, in which labels are trimmed, lower-cased and
     null if blank. All are lazy, so a job reads only the columns that it uses.
@@ -16,16 +18,16 @@ class Library:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = str(data_dir)
         self._tables: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """The declared columns of `table`; raises `SchemaMismatch` if the files do not have them."""
+        """The declared columns of `table`; fails if the files do not fit them."""
         if table not in self._tables:
-            path, declared = f"{self.data_dir}/{table}.parquet", declared_schema(table)
-            stored = self.spark.read.parquet(path)
-            check_schema(stored.schema, declared, path)
-            self._tables[table] = stored.select(*declared.names)
+            present = Folder(self.spark, self.data_dir).names()
+            file_format = next((suffix for suffix in FORMAT_OPTIONS if f"{table}.{suffix}" in present), "parquet")
+            path = f"{self.data_dir}/{table}.{file_format}"
+            self._tables[table] = read_declared(self.spark, path, file_format, declared_schema(table))
         return self._tables[table]
 
     def _labelled(self, table: str, *labels: str) -> DataFrame:

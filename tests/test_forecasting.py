@@ -5,7 +5,12 @@ import pytest
 
 from carrel.plans.anomalies import forecast_residual_anomalies
 from carrel.plans.dates import BORROWING_CUT, FORECAST_CUT, PREDICTION_CUT
-from carrel.plans.forecasting import additive_seat_forecast, arima_entry_forecast
+from carrel.plans.forecasting import (
+    additive_seat_forecast,
+    arima_entry_forecast,
+    college_study_forecast,
+    forecast_model_accuracy,
+)
 from carrel.plans.prediction import (
     behaviour_training_windows,
     borrow_category_prediction,
@@ -41,6 +46,7 @@ def assert_sound_intervals(forecast) -> None:
     [
         (arima_entry_forecast, FORECAST_CUT),
         (additive_seat_forecast, FORECAST_CUT),
+        (college_study_forecast, FORECAST_CUT),
         (neural_behaviour_forecast, PREDICTION_CUT),
         (lstm_behaviour_forecast, PREDICTION_CUT),
         (borrow_category_prediction, BORROWING_CUT),
@@ -73,6 +79,22 @@ def test_the_additive_forecast_beats_the_last_day(spark, large):
     assert_sound_intervals(forecast)
 
 
+def test_the_college_forecast_covers_all_patrons_sits(spark, large):
+    forecast = table(college_study_forecast(spark, large))
+    sits = query(large, "FROM sit SEMI JOIN patrons USING (user_id) WHERE sit_at >= '2025-05-19'")
+    assert forecast["actual"].sum() == pytest.approx(sits["micros"].sum() / 60e6)
+    assert_sound_intervals(forecast)
+
+
+def test_model_accuracy_is_measured_against_the_last_known_week(spark, large):
+    report = table(forecast_model_accuracy(spark, large)).set_index(["kind", "method", "resource"]).sort_index()
+    entries = query(large, "SELECT coalesce(gate, 'unknown') AS gate, ts::DATE AS day FROM entry")
+    days = entries.value_counts().unstack(fill_value=0).to_numpy()[:, -21:]
+    repeated = np.abs(days[:, 7:] - np.tile(days[:, :7], 2)).mean(axis=1)
+    assert report["mae"]["gate", "last_week"].to_numpy() == pytest.approx(repeated)
+    assert (report["relative_mae"].groupby("method").mean()[["additive", "arima"]] < 1).all()
+
+
 def test_few_days_are_anomalous_and_the_busiest_is_one(spark, large):
     days = table(forecast_residual_anomalies(spark, large))
     assert (days["anomaly"] != "none").mean() <= 0.05

@@ -19,6 +19,7 @@ from carrel.operators.ordered import with_previous, with_rank, with_running_tota
 from carrel.operators.pairs import member_pairs
 from carrel.operators.quantiles import medians, thresholds
 from carrel.operators.ranking import first_unseen
+from carrel.operators.tiled_matching import tiled_top_matches
 from tests.support import rows, smallest_connected
 
 
@@ -94,7 +95,7 @@ WEIGHTS = {
 
 
 @pytest.mark.parametrize("weights", WEIGHTS)
-def test_top_matches_equal_the_full_join_when_lists_are_cut(spark, weights):
+def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weights):
     dice, k = Random(1), 3
 
     def vector(weight) -> dict:
@@ -119,6 +120,8 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut(spark, weights):
 
     allowed = excluding(spark.createDataFrame(sorted(excluded)))
     assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10)) == expected
+    tiled = tiled_top_matches(frame(queries), frame(items), k, spark.createDataFrame(sorted(excluded)), 500)
+    assert rows(tiled) == [match[:4] for match in expected if match[3] != 0]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

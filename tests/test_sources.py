@@ -9,8 +9,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from carrel.session import materialize, scratch_folder
 from carrel.sources import Library, Output, VersionedTable
+from carrel.sources.formats import FORMAT_OPTIONS
 from carrel.sources.schemas import SchemaMismatch
-from tests.support import Stopped, rows, stopping_at
+from tests.support import Stopped, assert_same_table, rows, stopping_at
 
 
 @pytest.mark.parametrize("stored", ["line_id int, line string", "line_id long, text string"])
@@ -20,6 +21,19 @@ def test_a_table_with_another_schema_is_refused(spark, tmp_path, stored):
         Library(spark, str(tmp_path)).raw("server_lines")
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_log_gives_the_same_passages_in_a_text_format(spark, awkward, tmp_path, file_format):
+    original, path = Library(spark, awkward), tmp_path / f"entry_records.{file_format}"
+    original.raw("entry_records").write.save(str(path), file_format, **FORMAT_OPTIONS[file_format])
+    assert_same_table(Library(spark, str(tmp_path)).passages.toArrow(), original.passages.toArrow())
+
+
+def test_a_text_record_of_another_type_fails_the_job(spark, tmp_path):
+    (tmp_path / "server_lines.json").write_text('{"line_id": "seven"}')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Library(spark, str(tmp_path)).raw("server_lines").collect()
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     computed = spark.sparkContext.accumulator(0)
 
