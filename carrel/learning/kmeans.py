@@ -55,4 +55,4 @@ def with_clusters(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
 def by_cluster(figures: DataFrame) -> Column:
     """The figure of each row's `cluster`, looked up in the k rows (cluster, figure) of `figures`."""
     in_order = [figure for _, figure in sorted(figures.collect())]
-    return F.from_json(F.lit(json.dumps(in_order)), ArrayType(figures.schema[1].dataType))[F.col("cluster")]
+    return F.get(F.from_json(F.lit(json.dumps(in_order)), ArrayType(figures.schema[1].dataType)), "cluster")

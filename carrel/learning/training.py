@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import SCORE_DECIMALS
 from carrel.learning.networks import Lstm, Network, Perceptron
-from carrel.session import laid_out
+from carrel.session import laid_out, materialize, shuffle_width
 from carrel.sources.folders import Folder
 
 ARCHITECTURES = {architecture.__name__: architecture for architecture in (Perceptron, Lstm)}
 LEARNING_RATE = 0.02
 BATCH_SIZE = 128
+# Copies that were fitted to fewer examples than about this overfit, and average badly.
+MIN_EXAMPLES_PER_TASK = 1000
 # A task with few examples goes over them again until it has made this many steps.
 MIN_STEPS = 60
 EPOCH_FILE = "epoch-{:04d}.json"
@@ -69,8 +71,9 @@ def train(network: Network, examples: DataFrame, path: str, epochs: int, seed: i
     """
     spark, identity = examples.sparkSession, F.xxhash64(*examples.drop("features", "target").columns, F.lit(seed))
     arrays = [F.col(name).cast("array<float>") for name in ("features", "target")]
-    shuffled = laid_out(examples.select(identity.alias("example"), *arrays), "example")
-    count, digest = shuffled.agg(F.count("*"), F.bit_xor(F.xxhash64(*shuffled.columns))).first()
+    examples = materialize(examples.select(identity.alias("example"), *arrays))
+    count, digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64(*examples.columns))).first()
+    shuffled = laid_out(examples, "example", tasks=min(count // MIN_EXAMPLES_PER_TASK + 1, shuffle_width(spark)))
     run = Folder(spark, f"{path}/{hashlib.sha256(repr((network, count, digest)).encode()).hexdigest()[:16]}")
     model = load_model(spark, run.path) or Model(network, network.initial_weights(seed))
     while model.epochs < epochs:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import squared_distance, total
 from carrel.operators.components import connected_components
+from carrel.operators.joins import join_totals
 from carrel.session import materialize, materialize_measured
 
 # Two boxes are compared point by point once either holds at most this many points.
@@ -93,7 +94,7 @@ class _Grid:
 def _core_sites(sites: DataFrame, grid: _Grid, min_points: int) -> DataFrame:
     full_cells = sites.groupBy("cell").agg(F.sum("weight").alias("points")).where(F.col("points") >= min_points)
     lonely = (
-        grid.neighbours(sites.join(full_cells, "cell", "left_anti"), sites)
+        grid.neighbours(join_totals(sites, full_cells, "cell", "left_anti"), sites)
         .groupBy("site")
         .agg(F.sum("other.weight").alias("points"))
         .where(F.col("points") < min_points)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import label
-from carrel.functions.times import MINUTE
+from carrel.functions.times import MINUTE, month_start
 from carrel.session import materialize
 from carrel.sources import Library, Output
 from carrel.sources.records import once_each, sit_duration
@@ -18,9 +18,8 @@ def entry_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Loads add up by record_id, so a delivery may overlap earlier ones or be run again. Returns both tables together.
     """
     library = Library(spark, data_dir)
-    return _store(
-        classify_gate_records(library.raw("entry_records"), library.patrons), Output(spark, out_dir), "passages"
-    )
+    records = classify_gate_records(library.raw("entry_records"), library.patrons)
+    return _store(records, Output(spark, out_dir), "passages").drop("logged_at")
 
 
 def seat_log_ingest(
@@ -32,7 +31,7 @@ def seat_log_ingest(
     """
     library = Library(spark, data_dir)
     records = classify_seat_records(library.raw("seat_records"), library.rooms, max_minutes)
-    return _store(records, Output(spark, out_dir), "sits").drop("seat_id", "sit_at", "leave_at")
+    return _store(records, Output(spark, out_dir), "sits").drop("seat_id", "sit_at", "leave_at", "logged_at")
 
 
 def classify_gate_records(entry_records: DataFrame, patrons: DataFrame) -> DataFrame:
@@ -43,8 +42,8 @@ def classify_gate_records(entry_records: DataFrame, patrons: DataFrame) -> DataF
         .when(F.col("direction").isin("in", "out"), CLEAN)
         .otherwise("bad_direction")
     )
-    records = entry_records.groupBy("record_id", "user_id", "ts", label("gate"), label("direction")).count()
-    return records.join(patrons.select("user_id", F.lit(True).alias("found")), "user_id", "left").select(
+    records = entry_records.groupBy("record_id", "user_id", "ts", label("gate"), label("direction"), "logged_at")
+    return records.count().join(patrons.select("user_id", F.lit(True).alias("found")), "user_id", "left").select(
         "record_id",
         "user_id",
         "ts",
@@ -54,6 +53,7 @@ def classify_gate_records(entry_records: DataFrame, patrons: DataFrame) -> DataF
         F.col("found").isNotNull().alias("registered"),
         F.col("count").alias("deliveries"),
         status.alias("status"),
+        "logged_at",
     )
 
 
@@ -80,11 +80,14 @@ def classify_seat_records(seat_records: DataFrame, rooms: DataFrame, max_minutes
         F.when(status == CLEAN, minutes).alias("minutes"),
         F.when(status == CLEAN, F.least(minutes, F.lit(max_minutes))).alias("bounded_minutes"),
         status.alias("status"),
+        "logged_at",
     )
 
 
 def _store(records: DataFrame, out: Output, table: str) -> DataFrame:
     records, is_clean = materialize(records), F.col("status") == CLEAN
     clean = out.merge(table, records.where(is_clean), key="record_id", partition="day")
-    rejected = out.merge(f"{table}_quarantine", records.where(~is_clean), key="record_id", partition="status")
-    return clean.unionByName(rejected)
+    # A rejected row may have no day, but it always has a time of logging.
+    rejected = records.where(~is_clean).withColumn("logged_month", month_start("logged_at"))
+    quarantine = out.merge(f"{table}_quarantine", rejected, key="record_id", partition="logged_month")
+    return clean.unionByName(quarantine.drop("logged_month"))

@@ -1,21 +1,18 @@
 """Keeping per-user totals current without rereading old records."""
 
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.times import MINUTE, before, month_start, wall_clock
+from carrel.functions.times import BEGINNING, MINUTE, micros, month_start
 from carrel.sources import Library, Output, VersionedTable
-from carrel.sources.records import valid_passages, valid_sits
+from carrel.sources.records import logged_between, valid_passages, valid_sits
 
 # `entry_days` holds the dates themselves, at most one per day of the calendar, so that a date whose entries arrive
 # in two batches counts once.
 TOTALS_SCHEMA = """user_id bigint, entry_count bigint, entry_days array<date>, first_entry timestamp_ntz,
     last_entry timestamp_ntz, sit_count bigint, duration double"""
-# A batch is named after the last logged_at in it.
-BATCH_NAME = "%Y%m%dT%H%M%S.%f"
 
 
 def portrait_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,11 +21,10 @@ def portrait_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: st
     A rerun starts after the last record that it has merged, also within a month. Returns the current totals.
     """
     library = Library(spark, data_dir)
-    gate_log, seat_log = library.raw("entry_records"), library.raw("seat_records")
+    logs = library.raw("entry_records"), library.raw("seat_records")
     table = VersionedTable(spark, Output(spark, out_dir).path("user_totals"), TOTALS_SCHEMA, keys=["user_id"])
-    logged = gate_log.select("logged_at").union(seat_log.select("logged_at"))
-    for batch, in_batch in _pending_batches(logged, table.batches()):
-        table.replace(batch, merged_totals(table.read(), gate_log.where(in_batch), seat_log.where(in_batch)))
+    for batch, records in _pending_batches(logs, table.batches()):
+        table.replace(batch, merged_totals(table.read(), *records))
     return table.read().select(
         "user_id",
         "entry_count",
@@ -72,9 +68,16 @@ def merged_totals(stored: DataFrame, entry_records: DataFrame, seat_records: Dat
     )
 
 
-def _pending_batches(logged: DataFrame, merged: list[str]) -> Iterator[tuple[str, Column]]:
-    """For each month with unmerged records, oldest first: the batch's name and the condition that selects them."""
-    is_new = F.col("logged_at") > wall_clock(datetime.strptime(merged[-1], BATCH_NAME)) if merged else F.lit(True)
-    months = logged.where(is_new).groupBy(month_start("logged_at")).agg(F.max("logged_at"))
-    for month, last in sorted(months.collect()):
-        yield last.strftime(BATCH_NAME), is_new & ~before("logged_at", month) & (F.col("logged_at") <= wall_clock(last))
+def _pending_batches(logs: Sequence[DataFrame], merged: list[str]) -> Iterator[tuple[str, list[DataFrame]]]:
+    """For each month with unmerged records, oldest first: the batch's name and its rows of each log.
+
+    The name lists how far each log is then merged, as a logged_at in microseconds, so one log may lag behind the other.
+    """
+    marks = [int(mark) for mark in merged[-1].split("_")] if merged else [BEGINNING] * len(logs)
+    month_ends = [
+        dict(logged_between(log, mark).groupBy(month_start("logged_at")).agg(micros(F.max("logged_at"))).collect())
+        for log, mark in zip(logs, marks, strict=True)
+    ]
+    for month in sorted(set().union(*month_ends)):
+        earlier, marks = marks, [ends.get(month, mark) for ends, mark in zip(month_ends, marks, strict=True)]
+        yield "_".join(map(str, marks)), list(map(logged_between, logs, earlier, marks))

@@ -36,5 +36,5 @@ def multidimensional_anonymisation(
     if too_small := placed.groupBy(*ranges).count().where(F.col("count") < k).count():
         raise PrivacyViolation(f"{too_small} boxes hold fewer than {k} patrons")
     # Sorting by box keeps the rows' positions from revealing the ids; the id only spreads a large box over tasks.
-    Output(spark, out_dir).replace("box_release", placed.orderBy(*ranges, "user_id").drop("user_id"))
+    Output(spark, out_dir).replace("box_release", placed.orderBy(*ranges, "user_id").select(*ranges))
     return placed

@@ -10,7 +10,7 @@ from carrel.operators.matching import unit_length
 from carrel.operators.ordered import with_rank
 from carrel.operators.ranking import first_unseen, top_k
 from carrel.operators.tiled_matching import tiled_top_matches
-from carrel.plans.recommendation.profiles import FACETS, by_facet, strengths
+from carrel.plans.recommendation.profiles import FACETS, by_facet, label_profiles, strengths
 from carrel.session import materialize, materialize_measured, spread
 from carrel.sources import Library
 from carrel.sources.records import valid_visits
@@ -43,18 +43,11 @@ def _best_shelves(read: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
     shelves = materialize_measured(shelves)
     labels = total(F.col(facet).isNotNull().cast("int") for facet in FACETS)
     shelf_vectors = by_facet(shelves.select("*", "shelf.*"), "shelf_id", "books", F.pow(labels, -0.5).alias("part"))
-    profiles = (
-        by_facet(read.select("*", "shelf.*"), "user_id", "strength")
-        .groupBy("user_id", "facet", "label")
-        .agg(F.sum("strength").alias("strength"), F.count("*").alias("read"))
-    )
-    length = F.sqrt(F.sum(F.col("strength") ** 2).over(Window.partitionBy("user_id")))
     # Nobody has read more books of a shelf than they have read with any one of its labels.
     surely_unread = F.greatest(F.min("books") - F.min("read"), F.lit(0))
     best_first, level = Window.partitionBy("user_id").orderBy(F.desc("level")), F.col("level")
     return (
-        spread(profiles, "user_id")
-        .withColumn("weight", F.col("strength") / length)
+        label_profiles(read.select("*", "shelf.*"))
         .join(shelf_vectors, ["facet", "label"])
         .groupBy("user_id", "shelf_id")
         .agg(F.sum(F.col("weight") * F.col("part")).alias("score"), surely_unread.alias("unread"))

@@ -75,9 +75,9 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(shuffle_width(frame.sparkSession), *columns)
 
 
-def laid_out(frame: DataFrame, key: str) -> DataFrame:
+def laid_out(frame: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """`frame` materialised in an order that depends on `key` alone, so that seeded fits ignore the input's order."""
-    return materialize(spread(frame, key).sortWithinPartitions(key))
+    return materialize(frame.repartition(tasks or shuffle_width(frame.sparkSession), key).sortWithinPartitions(key))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import label
-from carrel.functions.times import days_until, decay, micros
+from carrel.functions.times import days_until, decay, from_micros, micros
 
 # The heat that each kind of visit adds to an article. Other actions, such as keep-alives, are no visits.
 ACTION_WEIGHTS = {"view": 1, "click": 2}
@@ -21,6 +21,12 @@ def once_each(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
+def logged_between(log: DataFrame, after: int, until: int | None = None) -> DataFrame:
+    """The rows stored later than `after` and no later than `until`, both in microseconds."""
+    later = log.where(F.col("logged_at") > from_micros(F.lit(after)))
+    return later if until is None else later.where(F.col("logged_at") <= from_micros(F.lit(until)))
+
+
 def valid_passages(entry_records: DataFrame) -> DataFrame:
     """Gate records with a user, a time and the direction 'in' or 'out', which `is_entry` repeats as a flag."""
     return (

@@ -38,11 +38,12 @@ class VersionedTable:
     table has one writer at a time. Superseded folders stay for readers that are still at work.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = 32):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.max_folders = max_folders
         self.columns = StructType.fromDDL(schema).names
         self._markers = Folder(spark, f"{path}/_commits")
 
@@ -52,12 +53,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last commit. Filters on key columns reach the Parquet scans."""
-        commits = self._commits()
+        commits = self._commits_in_force()
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        base = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        rows = reduce(DataFrame.unionByName, map(self._rows_of, commits[base:]))
-        if base < len(commits) - 1:
+        rows = reduce(DataFrame.unionByName, map(self._rows_of, commits))
+        if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), F.asc_nulls_first(REMOVED))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(F.col(REMOVED).isNull()).select(*self.columns)
@@ -69,13 +69,15 @@ class VersionedTable:
     def upsert(self, batch: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Set `rows` by key and drop the other keys in `removed`, unless `batch` is merged already.
 
-        Only the changes are written; `compact` folds them together when reads get slow.
+        Only the changes are written, until reads would have to merge more than `max_folders` folders.
         """
         changes = rows.select(*self.columns)
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(batch, CHANGES, changes)
+        if len(self._commits_in_force()) > self.max_folders:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reads skip all earlier folders."""
@@ -84,6 +86,11 @@ class VersionedTable:
     def _commits(self) -> list[Commit]:
         return [Commit.parse(name) for name in self._markers.names()]
 
+    def _commits_in_force(self) -> list[Commit]:
+        """The last full version and the changes since."""
+        commits = self._commits()
+        return commits[max((commit.version for commit in commits if commit.kind == FULL), default=0) :]
+
     def _rows_of(self, commit: Commit) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean").parquet(f"{self.path}/{commit.name}")
         return rows.withColumn("_version", F.lit(commit.version))

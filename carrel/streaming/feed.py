@@ -1,16 +1,18 @@
 """Reading a log as a stream, and replaying a stored log as one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrel.functions.times import from_micros, micros
+from carrel.functions.times import BEGINNING, micros
 from carrel.session import materialize
 from carrel.sources import Library, Output
 from carrel.sources.folders import Folder
+from carrel.sources.records import logged_between
 from carrel.sources.schemas import declared_schema
 
 DELIVERIES = 3
@@ -59,31 +61,27 @@ def replay(library: Library, consumer: Consumer, out: Output, name: str, deliver
 
     The inbox and the checkpoint lie under `_streams/<name>`. A rerun delivers only what was logged since.
     """
-    spark, inbox = library.spark, out.path(f"_streams/{name}/inbox")
-    delivered = Folder(spark, out.path(f"_streams/{name}/delivered"))
+    spark, log = library.spark, library.raw(consumer.table)
+    inbox, checkpoint, receipts = (out.path(f"_streams/{name}/{part}") for part in ("inbox", "checkpoint", "delivered"))
+    delivered = Folder(spark, receipts)
 
     def catch_up() -> None:
-        start_merging(
-            spark, consumer, inbox, out.path(f"_streams/{name}/checkpoint"), availableNow=True
-        ).awaitTermination()
-
-    marks = sorted(int(mark) for mark in delivered.names())
-    pending = list(_slices(library.raw(consumer.table), marks[-1] if marks else None, deliveries))
-    for number, (mark, rows) in enumerate(pending, start=len(marks)):
-        rows.write.mode("overwrite").parquet(f"{inbox}/{number:08d}")
-        delivered.mark(str(mark))
+        start_merging(spark, consumer, inbox, checkpoint, availableNow=True).awaitTermination()
+
+    marks = [int(mark) for mark in delivered.names()]
+    pending = _stretches(log, max(marks, default=BEGINNING), deliveries)
+    for number, (after, until) in enumerate(pending, start=len(marks)):
+        logged_between(log, after, until).write.mode("overwrite").parquet(f"{inbox}/{number:08d}")
+        delivered.mark(str(until))
         catch_up()
     if marks and not pending:
         catch_up()
 
 
-def _slices(log: DataFrame, after: int | None, count: int) -> Iterator[tuple[int, DataFrame]]:
-    """The rows logged `after` an instant, in `count` equal stretches of time, each with its last instant."""
-    logged_at = F.col("logged_at")
-    if after is not None:
-        log = log.where(logged_at > from_micros(F.lit(after)))
-    first, last = log.agg(micros(F.min(logged_at)), micros(F.max(logged_at))).first()
-    if first is not None:
-        ends = sorted({first + (last - first) * part // count for part in range(1, count + 1)})
-        for start, end in zip([first - 1, *ends], ends, strict=False):
-            yield end, log.where((logged_at > from_micros(F.lit(start))) & (logged_at <= from_micros(F.lit(end))))
+def _stretches(log: DataFrame, after: int, count: int) -> list[tuple[int, int]]:
+    """The time in which rows were logged `after` an instant, cut into `count` equal stretches (after, until)."""
+    first, last = logged_between(log, after).agg(micros(F.min("logged_at")), micros(F.max("logged_at"))).first()
+    if first is None:
+        return []
+    ends = {first + (last - first) * part // count for part in range(1, count + 1)}
+    return list(pairwise([after, *sorted(ends)]))

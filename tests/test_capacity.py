@@ -22,9 +22,8 @@ def test_spare_units_follow_demand(spark, demands, proposed):
 
 def test_the_plan_moves_seats_and_copies_without_adding_any(spark, data_dir):
     plan = table(resource_allocation_plan(spark, data_dir)).set_index("item")
-    assert list(plan["resource"]["seats"]) == list(plan["resource"]["opening_hours"]) == list(
-        query(data_dir, "FROM rooms")["room"]
-    )
+    rooms = sorted(query(data_dir, "FROM rooms")["room"])
+    assert sorted(plan["resource"]["seats"]) == sorted(plan["resource"]["opening_hours"]) == rooms
     assert plan["change"]["seats"].sum() == plan["change"]["copies"].sum() == 0
     assert plan["current"]["copies"].sum() == query(data_dir, "FROM book")["copies"].sum()
     assert (plan["proposed"] >= 0).all() and {"increase", "decrease"} <= set(plan["action"])

@@ -51,7 +51,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return VersionedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
+        return VersionedTable(spark, str(tmp_path), "id bigint, value string", ["id"], max_folders=2)
 
     @pytest.fixture
     def batch(self, spark):
@@ -63,7 +63,7 @@ class TestVersionedTable:
         table.upsert("second", batch(2, 4, "new"), removed=batch(1, 3, "gone"))
         expected = [(0, "old"), (2, "new"), (3, "new")]
         assert rows(table.read()) == expected
-        table.compact()
+        table.upsert("third", batch(3, 4, "new"))
         assert rows(table.read()) == expected
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
