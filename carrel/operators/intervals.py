@@ -39,9 +39,8 @@ def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the `peak` number of intervals that run at one instant. A null `end` never comes."""
     events = intervals.select(*keys, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "change"))
     net = events.where(F.col("instant").isNotNull()).groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
-    return with_running_total(net, keys, ["instant"], F.col("change")).groupBy(*keys).agg(
-        F.max("running").alias("peak")
-    )
+    counted = with_running_total(net, keys, ["instant"], F.col("change"))
+    return counted.groupBy(*keys).agg(F.max("running").alias("peak"))
 
 
 def merge_close(intervals: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:

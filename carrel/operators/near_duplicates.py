@@ -6,7 +6,7 @@ equal sets are merged at once, and the sets that share an element are compared w
 that these steps leave in different groups are still compared with each other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.numbers import comparable
@@ -22,13 +22,15 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     Returns every id as `node`, with the smallest id of its group as `component`.
     """
     sets = sets.toDF("id", "elements")
-    fingerprints = sets.select("id", F.sha2(F.col("elements").cast("string"), 256).alias("fingerprint"))
+    fingerprints = materialize(sets.select("id", F.sha2(F.col("elements").cast("string"), 256).alias("fingerprint")))
     originals = fingerprints.groupBy("fingerprint").agg(F.min("id").alias("b"))
     copies = materialize(join_totals(fingerprints, originals, "fingerprint").select(F.col("id").alias("a"), "b"))
     distinct = sets.join(copies.where(F.col("a") == F.col("b")).toDF("id", "b"), "id", "left_semi")
 
     prefixes = materialize(_prefixes(distinct, threshold))
-    pivots = prefixes.groupBy("element").agg(F.min("id").alias("b"))
+    # The set with the fewest rarer elements is the likeliest original, and so matches the most of the others.
+    plainest = F.max_by("id", F.struct(F.col("left") / F.col("size"), "id"))
+    pivots = prefixes.groupBy("element").agg(plainest.alias("b"))
     to_pivots = join_totals(prefixes, pivots, "element").select(F.col("id").alias("a"), "b")
     groups = materialize(connected_components(copies.union(_verified(to_pivots, distinct, threshold))))
     missed = materialize(_verified(_across_groups(prefixes, groups, threshold), distinct, threshold))
@@ -46,17 +48,27 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _across_groups(prefixes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The pairs from different groups that share a prefix element with enough elements left after it to match."""
+    """The pairs from different groups that share a prefix element with enough elements left after it to match.
+
+    The test is first put to each group's most favourable figures, so hopeless groups are never expanded.
+    """
+
+    def can_match(one: str, other: str) -> Column:
+        x, y = F.col(one), F.col(other)
+        return F.least(x["left"], y["left"]) >= comparable((x["size"] + y["size"]) * threshold / (1 + threshold))
+
     grouped = prefixes.join(groups.toDF("id", "group"), "id")
-    present = grouped.select("element", "group").distinct()
-    contested = present.groupBy("element").count().where(F.col("count") > 1)
-    rivals = member_pairs(join_totals(present, contested, "element"), "element", "group", "count")
+    at_best = F.struct("group", F.max("left").alias("left"), F.min("size").alias("size"))
+    present = grouped.groupBy("element", "group").agg(at_best.alias("best")).drop("group")
+    contested = join_totals(present, present.groupBy("element").count().where(F.col("count") > 1), "element")
+    rivals = member_pairs(contested, "element", "best", "count", passive=~can_match("best", "best"))
     members = grouped.select("element", "group", F.struct("id", "size", "left"))
-    needed = comparable((F.col("x.size") + F.col("y.size")) * threshold / (1 + threshold))
     return (
-        rivals.join(members.toDF("element", "a", "x"), ["element", "a"])
-        .join(members.toDF("element", "b", "y"), ["element", "b"])
-        .where(F.least("x.left", "y.left") >= needed)
+        rivals.where(can_match("a", "b"))
+        .select("element", F.col("a.group").alias("x_group"), F.col("b.group").alias("y_group"))
+        .join(members.toDF("element", "x_group", "x"), ["element", "x_group"])
+        .join(members.toDF("element", "y_group", "y"), ["element", "y_group"])
+        .where(can_match("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
 

@@ -28,9 +28,8 @@ def resource_allocation_plan(
     coming semester. `leading_group` is the behaviour group that a change would affect most.
     """
     library = Library(spark, data_dir)
-    forecast = seat_forecast(library, as_of, days).groupBy("room").agg(
-        (F.sum("forecast") / 60).alias("predicted_demand")
-    )
+    seat_hours = (F.sum("forecast") / 60).alias("predicted_demand")
+    forecast = seat_forecast(library, as_of, days).groupBy("room").agg(seat_hours)
     rooms = materialize(library.rooms.select("room").join(forecast, "room", "left").fillna(0))
     plan = (
         _lines(_seats(library, rooms), "seats", "room")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import UNKNOWN
@@ -30,13 +30,12 @@ def category_demand(loans: DataFrame, as_of: date) -> DataFrame:
     """Per doc_type: its loans a year before the coming semester, times the running semester's growth on the year."""
     running, coming = semester_start(as_of), next_semester(as_of)
 
-    def loans_between(first: date, end: date):
+    def loans_between(first: date, end: date) -> Column:
         return F.count_if(between("borrowed_at", first, end))
 
     whole_months_end = as_of.replace(day=1)
     growth = clipped_ratio(
         loans_between(running, whole_months_end), loans_between(year_before(running), year_before(whole_months_end))
     )
-    return loans.groupBy("doc_type").agg(
-        (loans_between(year_before(coming), running) * growth).alias("category_demand")
-    )
+    last_time = loans_between(year_before(coming), running)
+    return loans.groupBy("doc_type").agg((last_time * growth).alias("category_demand"))

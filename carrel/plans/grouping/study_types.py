@@ -8,7 +8,7 @@ from carrel.functions.numbers import comparable
 from carrel.learning.kmeans import with_clusters
 from carrel.operators.quantiles import thresholds
 from carrel.operators.scaling import z_scores
-from carrel.plans.portrait.totals import entry_totals, seat_totals
+from carrel.plans.portrait.totals import entries_during, entry_totals, seat_totals
 from carrel.session import materialize
 from carrel.sources import Library, Output
 
@@ -37,9 +37,10 @@ def study_type_clusters(
     A cluster is named after the trait in which it lies furthest above average, or 'regular' if in none.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
-    totals = entry_totals(library.entries).join(seat_totals(library.sits), "user_id", "left").fillna(0, "seat_hours")
+    hourly = F.array(*[entries_during([hour]) for hour in range(24)]).alias("hourly_entries")
+    totals = entry_totals(library.entries, hourly).join(seat_totals(library.sits), "user_id", "left")
     shown = ["user_id", "early_share", "night_share", "active_days", "seat_hours"]
-    users = materialize(totals.select(*shown, "hourly_entries"))
+    users = materialize(totals.select(*shown, "hourly_entries").fillna(0, "seat_hours"))
     traits = {
         "early_bird": F.col("early_share"),
         "night_owl": F.col("night_share"),

@@ -48,14 +48,10 @@ def hot_keywords(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFram
 
 def reposted_articles(spark: SparkSession, data_dir: str, *, similarity: float = 0.8) -> DataFrame:
     """Group articles into stories by the Jaccard `similarity` of their contents' term triples; no match is missed."""
-    texts = spread(Library(spark, data_dir).articles, "article_id").select(
-        "article_id", terms("content").alias("terms")
-    )
+    texts = spread(Library(spark, data_dir).articles, "article_id").withColumn("terms", terms("content"))
     articles = materialize_measured(texts.select("article_id", shingles("terms", 3).alias("shingles")))
     groups = similar_groups(articles.dropna(), similarity).toDF("article_id", "story_id")
     stories = articles.join(groups, "article_id", "left").withColumn("story_id", F.coalesce("story_id", "article_id"))
     sizes = stories.groupBy("story_id").agg(F.count("*").alias("story_size"))
-    is_repost = F.col("article_id") != F.col("story_id")
-    return join_totals(stories, sizes, "story_id").select(
-        "article_id", "story_id", "story_size", is_repost.alias("is_repost")
-    )
+    is_repost = (F.col("article_id") != F.col("story_id")).alias("is_repost")
+    return join_totals(stories, sizes, "story_id").select("article_id", "story_id", "story_size", is_repost)

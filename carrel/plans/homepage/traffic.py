@@ -20,9 +20,8 @@ SKETCH_BITS = 14
 
 def with_column(visits: DataFrame, articles: DataFrame) -> DataFrame:
     """Add the `column_name` of each visit's article; 'unknown' if the article or its column is not known."""
-    return visits.join(
-        articles.select("article_id", "column_name"), "article_id", "left"
-    ).fillna(UNKNOWN, "column_name")
+    columns = articles.select("article_id", "column_name")
+    return visits.join(columns, "article_id", "left").fillna(UNKNOWN, "column_name")
 
 
 def column_article_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

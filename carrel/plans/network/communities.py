@@ -45,11 +45,8 @@ def research_communities(spark: SparkSession, data_dir: str, *, iterations: int
         join_totals(members, names, "community")
         .join(_ties_to_communities(graph, members), ["scholar_id", "community"])
         .join(graph.degrees.drop("strength"), "scholar_id")
-        .select(
-            "scholar_id", "degree", "community_id", "community_size", F.try_divide("tie", "strength").alias(
-                "inside_share"
-            )
-        )
+        .withColumn("inside_share", F.try_divide("tie", "strength"))
+        .select("scholar_id", "degree", "community_id", "community_size", "inside_share")
     )
 
 
@@ -83,8 +80,7 @@ def _after_best_moves(graph: Collaborations, members: DataFrame, whole_weight: i
     weight_of_others = F.col("weight") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("tie") - F.col("strength") * (weight_of_others / whole_weight)
     ties = _ties_to_communities(graph, members).where(has_turn)
-    options = join_totals(ties, weights, "community").join(
-        members.withColumnRenamed("community", "current"), "scholar_id"
-    )
+    current = members.withColumnRenamed("community", "current")
+    options = join_totals(ties, weights, "community").join(current, "scholar_id")
     moved = top_k(options, ["scholar_id"], [gain.desc(), stays.desc(), "community"], 1)
     return moved.select(*members.columns).union(members.where(~has_turn)).hint("rebalance")

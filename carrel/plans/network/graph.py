@@ -106,9 +106,8 @@ class Collaborations:
         """The rows of `pairs` whose two scholars are different and not linked."""
         listed = self.neighbours.select(*PAIR).toDF("_one", "_other")
         unlisted = pairs.join(listed, (one == F.col("_one")) & (other == F.col("_other")), "left_anti")
-        return self._with_same_crowd(unlisted, one, other).where(
-            (one != other) & ~F.col("same_crowd")
-        ).drop("same_crowd")
+        compared = self._with_same_crowd(unlisted.where(one != other), one, other)
+        return compared.where(~F.col("same_crowd")).drop("same_crowd")
 
     @property
     def _papers(self) -> DataFrame:
@@ -135,7 +134,6 @@ class Collaborations:
         return (
             pairs.join(self.crowds.toDF("_one", "_crowd"), one == F.col("_one"), "left")
             .join(self.crowds.toDF("_other", "_other_crowd"), other == F.col("_other"), "left")
-            .select(
-                *pairs.columns, F.coalesce(F.col("_crowd") == F.col("_other_crowd"), F.lit(False)).alias("same_crowd")
-            )
+            .withColumn("same_crowd", F.coalesce(F.col("_crowd") == F.col("_other_crowd"), F.lit(False)))
+            .select(*pairs.columns, "same_crowd")
         )

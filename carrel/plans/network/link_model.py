@@ -74,9 +74,8 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
     earlier, recent = split_by_year(graph.authorships, last_year - LABEL_YEARS)
     pools = F.array(F.lit(0), F.xxhash64("inst"), F.xxhash64("inst", "dept", F.lit(1)))
     pooled = _linked(earlier).join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
-    shuffled = with_previous(
-        pooled.withColumn("draw", F.xxhash64("pool", "scholar_id")), ["pool"], ["draw", "scholar_id"]
-    )
+    drawn = pooled.withColumn("draw", F.xxhash64("pool", "scholar_id"))
+    shuffled = with_previous(drawn, ["pool"], ["draw", "scholar_id"])
     pairs = _labelled(earlier, recent, shuffled.select("previous.scholar_id", "scholar_id"))
     examples = _with_features(pairs, encoded(earlier, scholars))
     target = F.array(1 - F.col("label"), "label")

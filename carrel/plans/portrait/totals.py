@@ -4,6 +4,8 @@ Each table is reduced to one row per user before anything is joined. Callers sel
 Spark computes only those.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,13 @@ LATE_HOURS = (*range(20, 24), *SMALL_HOURS)
 BANDS = {"morning": range(5, 12), "afternoon": range(12, 18), "evening": (*range(18, 24), *SMALL_HOURS)}
 
 
-def entry_totals(entries: DataFrame) -> DataFrame:
-    """Per user with an entry: how often, on how many days, when and where they come in."""
+def entries_during(hours: Iterable[int]) -> Column:
+    """Aggregate: the number of entries in these hours of the day."""
+    return F.count_if(F.hour("ts").isin(*hours))
 
-    def entries_during(hours) -> Column:
-        return F.count_if(F.hour("ts").isin(*hours))
 
+def entry_totals(entries: DataFrame, *further: Column) -> DataFrame:
+    """Per user with an entry: how often, on how many days, when and where they come in, and `further` aggregates."""
     return entries.groupBy("user_id").agg(
         F.count("*").alias("entry_count"),
         distinct_days("ts").alias("active_days"),
@@ -37,8 +40,8 @@ def entry_totals(entries: DataFrame) -> DataFrame:
         (entries_during(EARLY_HOURS) / F.count("*")).alias("early_share"),
         (entries_during(LATE_HOURS) / F.count("*")).alias("night_share"),
         name_of_largest({band: entries_during(hours) for band, hours in BANDS.items()}).alias("usual_band"),
-        F.array(*[entries_during([hour]) for hour in range(24)]).alias("hourly_entries"),
         commonest("gate").alias("top_gate"),
+        *further,
     )
 
 

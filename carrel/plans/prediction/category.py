@@ -67,9 +67,8 @@ def _histories(counts: DataFrame, origins: list[int], names: Column) -> DataFram
         return F.min_by("doc_type", F.when(F.col(loans) > 0, F.struct(-F.col(loans), "doc_type")))
 
     shares = {f"{loans}_share": share_within(loans, "user_id", "origin") for loans in ("earlier", "recent")}
-    features = F.concat(
-        *[vector_over(names, "doc_type", share) for share in shares], F.array(F.log10(F.sum("earlier")))
-    )
+    mixes = [vector_over(names, "doc_type", share) for share in shares]
+    features = F.concat(*mixes, F.array(F.log10(F.sum("earlier"))))
     return (
         by_category.withColumns(shares)
         .groupBy("user_id", "origin")

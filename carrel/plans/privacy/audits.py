@@ -43,17 +43,15 @@ def k_anonymity_l_diversity_audit(
         F.sum(F.col("class_size") * (~F.col(f"{test}_ok")).cast("int")).alias(f"patrons_failing_{test}")
         for test in ("k", "distinct_l", "entropy_l")
     ]
-    Output(spark, out_dir).replace(
-        "anonymity_summary", audit.agg(F.min("class_size").alias("smallest_class"), *exposed)
-    )
+    summary = audit.agg(F.min("class_size").alias("smallest_class"), *exposed)
+    Output(spark, out_dir).replace("anonymity_summary", summary)
     return audit
 
 
 def t_closeness_audit(spark: SparkSession, data_dir: str, *, t: float = MAX_DISTANCE) -> DataFrame:
     """Each class's earth mover's distance from all patrons, in favourite category and in number of loans."""
-    counts = materialize(
-        reading_habits(Library(spark, data_dir)).groupBy(*QUASI_IDENTIFIERS, SENSITIVE, "volume").count()
-    )
+    patrons = reading_habits(Library(spark, data_dir))
+    counts = materialize(patrons.groupBy(*QUASI_IDENTIFIERS, SENSITIVE, "volume").count())
     is_close = comparable(F.greatest("category_distance", "volume_distance")) <= t
     return (
         class_measures(counts, QUASI_IDENTIFIERS)

@@ -119,9 +119,8 @@ def _generalised(rows: DataFrame) -> DataFrame:
     labels = {name: F.when(F.col(f"{name}_level") == 0, F.col(name)).otherwise(HIDDEN) for name in QUASI_IDENTIFIERS}
     level, year = F.col("birth_level"), F.col("birth_year")
     shown = F.when(level == 0, year).otherwise(F.floor(year / 10) * 10).cast("string")
-    return rows.withColumns(
-        {**labels, "birth_year": F.when(level == 2, HIDDEN).otherwise(F.coalesce(shown, F.lit(UNKNOWN)))}
-    )
+    birth = F.when(level == 2, HIDDEN).otherwise(F.coalesce(shown, F.lit(UNKNOWN)))
+    return rows.withColumns({**labels, "birth_year": birth})
 
 
 def _lowest_scheme(classes: DataFrame, guarantee: Guarantee, max_suppressed: float) -> DataFrame:

@@ -29,9 +29,9 @@ def semester_adjusted_recommendations(
     in_season = is_autumn("borrowed_at") == is_autumn(F.lit(next_semester(as_of)))
     read = materialize(
         loans.groupBy("user_id", "doc_type", "book_id").agg(
-            F.sum(loan_recency(as_of)).alias("weight"), F.count("*").alias("loans"), F.count_if(in_season).alias(
-                "seasonal"
-            )
+            F.sum(loan_recency(as_of)).alias("weight"),
+            F.count("*").alias("loans"),
+            F.count_if(in_season).alias("seasonal"),
         )
     )
     lists, interests = _category_lists(read), materialize(_interests(read))
@@ -47,12 +47,9 @@ def semester_adjusted_recommendations(
 def _interests(read: DataFrame) -> DataFrame:
     """Per user and category: its `boost`, and the `factor` by which the user scales a book's popularity."""
     categories = read.groupBy("doc_type").agg(F.sum("seasonal").alias("seasonal"), F.sum("loans").alias("loans"))
-    boosts = categories.select(
-        "doc_type", clipped_ratio(share_within("seasonal"), share_within("loans")).alias("boost")
-    )
-    weights = read.where(F.col("user_id").isNotNull()).groupBy("user_id", "doc_type").agg(
-        F.sum("weight").alias("weight")
-    )
+    boost = clipped_ratio(share_within("seasonal"), share_within("loans"))
+    boosts = categories.select("doc_type", boost.alias("boost"))
+    weights = read.dropna(subset="user_id").groupBy("user_id", "doc_type").agg(F.sum("weight").alias("weight"))
     factor = share_within("weight", "user_id") * F.col("boost")
     return weights.join(boosts, "doc_type").select("user_id", "doc_type", "boost", factor.alias("factor"))
 

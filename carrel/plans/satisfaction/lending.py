@@ -72,9 +72,8 @@ def book_shortage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ranked = with_rank(indexed, ["doc_type"], [-comparable("shortage_index"), F.col("book_id")])
     shortage = out.replace("book_shortage", ranked.withColumn("rank", F.col("rank").cast("int")))
     by_category = shortage.groupBy("doc_type").agg(
-        (
-            F.sum("unreturned") / F.sum("loan_count")
-        ).alias("unreturned_share"), F.sum("extra_copies").alias("extra_copies")
+        (F.sum("unreturned") / F.sum("loan_count")).alias("unreturned_share"),
+        F.sum("extra_copies").alias("extra_copies"),
     )
     out.replace("category_shortage", by_category)
     return shortage

@@ -22,26 +22,24 @@ def satisfaction_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     their loans whose book is not short, and how long their breaks from the seat are.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
-    patrons = library.patrons.select("user_id")
-    signs = materialize(
-        patrons.join(_lending(library), "user_id", "left").join(breaks(library.sits), "user_id", "left")
-    )
+    patrons = library.patrons.select("user_id").join(_lending(library), "user_id", "left")
+    signs = materialize(patrons.join(breaks(library.sits), "user_id", "left"))
     measures = {"lending_part": F.col("lending"), "seat_part": F.col("median_away_minutes")}
     known_parts = total(F.col(part).isNotNull().cast("int") for part in PARTS)
     score = F.try_divide(total(F.coalesce(part, F.lit(0.0)) for part in PARTS), known_parts)
     scaled = signs.withColumns(min_max(signs, measures, constant=0.5))
     scores = out.replace("satisfaction", scaled.select("user_id", *PARTS, score.alias("score")))
-
-    for resource, records in {
-        "doc_type": library.catalogued_loans,
-        "room": valid_sits(library.raw("seat_records")),
-    }.items():
-        users = records.fillna(UNKNOWN, resource).select("user_id", resource).distinct().join(scores, "user_id")
-        means = users.groupBy(resource).agg(F.count("*").alias("patrons"), F.avg("score").alias("mean_score"))
-        out.replace(f"satisfaction_by_{resource}", means)
+    out.replace("satisfaction_by_doc_type", _mean_scores(scores, library.catalogued_loans, "doc_type"))
+    out.replace("satisfaction_by_room", _mean_scores(scores, valid_sits(library.raw("seat_records")), "room"))
     return scores
 
 
+def _mean_scores(scores: DataFrame, records: DataFrame, resource: str) -> DataFrame:
+    """The mean score of the patrons who have used each value of `resource`."""
+    users = records.fillna(UNKNOWN, resource).select("user_id", resource).distinct().join(scores, "user_id")
+    return users.groupBy(resource).agg(F.count("*").alias("patrons"), F.avg("score").alias("mean_score"))
+
+
 def _lending(library: Library) -> DataFrame:
     """Per borrower: loans plus renewals, and the share of their loans whose book has a copy on the shelf."""
     out_now = library.loans.where(F.col("returned_at").isNull()).groupBy("book_id").count()

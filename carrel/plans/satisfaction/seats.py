@@ -16,19 +16,16 @@ def seat_environment_issues(
 ) -> DataFrame:
     """Flag frequent seat users whose breaks are short, and write their number per main room to `room_issues`."""
     sits = materialize(Library(spark, data_dir).sits.select("record_id", "user_id", "room", "start", "end", "duration"))
-    stays = medians(sits, ["user_id"], "duration").select(
-        "user_id", (F.col("median") / MINUTE).alias("median_stay_minutes")
-    )
     users = materialize(
         seat_totals(sits)
-        .join(stays, "user_id")
+        .join(medians(sits, ["user_id"], "duration"), "user_id")
         .join(breaks(sits), "user_id", "left")
         .select(
             "user_id",
             F.col("sit_count").alias("sits"),
             F.coalesce("breaks", F.lit(0)).alias("breaks"),
             "median_away_minutes",
-            "median_stay_minutes",
+            (F.col("median") / MINUTE).alias("median_stay_minutes"),
             F.col("top_room").alias("main_room"),
         )
     )
@@ -46,13 +43,11 @@ def seat_environment_issues(
 
 def breaks(sits: DataFrame) -> DataFrame:
     """Per user who has left a seat and sat down again on the same day: how often, and the median minutes away."""
-    sequenced = with_previous(
-        sits.select("user_id", "start", "record_id", "end"), ["user_id"], ["start", "record_id"], ["end"]
-    )
+    order = ["start", "record_id"]
+    sequenced = with_previous(sits.select("user_id", *order, "end"), ["user_id"], order, ["end"])
     left, back = F.col("previous.end"), F.col("start")
-    away = sequenced.where((back > left) & (slot(back, DAY) == slot(left, DAY))).select(
-        "user_id", (back - left).alias("away")
-    )
+    is_break = (back > left) & (slot(back, DAY) == slot(left, DAY))
+    away = sequenced.where(is_break).select("user_id", (back - left).alias("away"))
     return medians(materialize(away), ["user_id"], "away").select(
         "user_id", F.col("observations").alias("breaks"), (F.col("median") / MINUTE).alias("median_away_minutes")
     )

@@ -14,6 +14,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if the folder does not exist."""
         path = self._hadoop_path(self.path)

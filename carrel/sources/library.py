@@ -24,7 +24,7 @@ class Library:
     def raw(self, table: str) -> DataFrame:
         """The declared columns of `table`; fails if the files do not fit them."""
         if table not in self._tables:
-            present = Folder(self.spark, self.data_dir).names()
+            present = Folder(self.spark, self.data_dir)
             file_format = next((suffix for suffix in FORMAT_OPTIONS if f"{table}.{suffix}" in present), "parquet")
             path = f"{self.data_dir}/{table}.{file_format}"
             self._tables[table] = read_declared(self.spark, path, file_format, declared_schema(table))

@@ -45,8 +45,7 @@ def absence_consumer(spells: VersionedTable) -> Consumer:
         returned = F.lead("start").over(Window.partitionBy("user_id").orderBy("start"))
         status = F.when(returned.isNotNull(), "closed").when(clock > due, "open")
         times = map(from_micros, (F.col("start"), F.col("end"), due, returned))
-        spells.replace(
-            batch, merge_close(seen, ["user_id"], SILENCE).select("user_id", *times, status).toDF(*spells.columns)
-        )
+        merged = merge_close(seen, ["user_id"], SILENCE)
+        spells.replace(batch, merged.select("user_id", *times, status).toDF(*spells.columns))
 
     return Consumer("entry_records", lambda log: valid_passages(log).select("user_id", "ts"), merge)

@@ -34,10 +34,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     The watermark follows logged_at, the order of the feed, so no row is dropped for a late event time. A copy has
     its original's logged_at: either the original is still in the state, or the copy is behind the watermark.
     """
-    clocked = stream.withColumn(
-        "_logged", F.timestamp_micros(micros("logged_at"))
-    ).withWatermark("_logged", DELIVERY_SLACK)
-    return clocked.dropDuplicates(["record_id", "_logged"]).drop("_logged")
+    clocked = stream.withColumn("_logged", F.timestamp_micros(micros("logged_at")))
+    return clocked.withWatermark("_logged", DELIVERY_SLACK).dropDuplicates(["record_id", "_logged"]).drop("_logged")
 
 
 def start_merging(spark: SparkSession, consumer: Consumer, inbox: str, checkpoint: str, **trigger) -> StreamingQuery:

@@ -36,14 +36,16 @@ def session_consumer(sessions: VersionedTable) -> Consumer:
     def merge(sits: DataFrame, batch: str) -> None:
         reach = from_micros(F.lit(sits.agg(F.min("start")).first()[0] - LONGEST_BREAK))
         stored = materialize(sessions.read().where(F.col("session_end") >= reach).join(sits, "user_id", "left_semi"))
-        pieces = sits.select(
-            "user_id", "start", "end", F.lit(1).alias("sits"), (F.col("duration") / MINUTE).alias("minutes")
-        )
-        reopened = stored.select("user_id", micros("session_start"), micros("session_end"), "sits", "seat_minutes")
-        merged = merge_close(
-            reopened.toDF(*pieces.columns).union(pieces), ["user_id"], LONGEST_BREAK, ["sits", "minutes"]
-        )
-        times = {name: from_micros(F.col(name)) for name in ("start", "end")}
-        sessions.upsert(batch, merged.withColumns(times).toDF(*sessions.columns), removed=stored)
+        sessions.upsert(batch, extended_sessions(stored, sits), removed=stored)
 
     return Consumer("seat_records", lambda log: first_deliveries(valid_sits(log)), merge)
+
+
+def extended_sessions(sessions: DataFrame, sits: DataFrame) -> DataFrame:
+    """The sessions that result from earlier `sessions` and further `sits`."""
+    reopened = sessions.withColumns({"start": micros("session_start"), "end": micros("session_end")})
+    single = sits.withColumns({"sits": F.lit(1), "seat_minutes": F.col("duration") / MINUTE})
+    pieces = reopened.unionByName(single, allowMissingColumns=True)
+    merged = merge_close(pieces, ["user_id"], LONGEST_BREAK, ["sits", "seat_minutes"])
+    times = {"session_start": from_micros(F.col("start")), "session_end": from_micros(F.col("end"))}
+    return merged.withColumns(times).select(*sessions.columns)

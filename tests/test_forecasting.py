@@ -1,5 +1,7 @@
 """Forecasts of demand and predictions of behaviour: held-out accuracy, and no leakage from later records."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 
@@ -19,7 +21,7 @@ from carrel.plans.prediction import (
     prediction_model_comparison,
 )
 from tests.awkward_library import awkward_tables
-from tests.support import assert_same_columns, query, table, without_later
+from tests.support import assert_same_columns, passage, query, table, without_later
 
 PERIOD_TOTALS = """
     SELECT user_id, measure, coalesce(sum(amount) FILTER (day BETWEEN '2025-04-07' AND '2025-05-04'), 0) AS previous,
@@ -106,6 +108,16 @@ def test_few_days_are_anomalous_and_the_busiest_is_one(spark, large):
     assert busiest["anomaly"][busiest["actual"].idxmax()] == "high"
 
 
+def test_a_planted_surge_and_a_closed_day_are_the_only_anomalies(spark, library):
+    days = [date(2025, 1, 6) + timedelta(days=offset) for offset in range(70)]
+    entries = {day: 8 if day.weekday() >= 5 else 20 for day in days} | {days[22]: 45, days[44]: 0}
+    times = [f"{day} 09:00" for day in days for _ in range(entries[day])]
+    log = [passage(number, 7, time) for number, time in enumerate(times)]
+    odd = [*log[:1] * 50, passage(-1, None, times[0]), {**passage(-2, 7, "2020-01-01 09:00"), "gate": " "}]
+    flagged = forecast_residual_anomalies(spark, library(entry_records=log + odd)).where("anomaly <> 'none'")
+    assert dict(flagged.select("day", "anomaly").collect()) == {days[22]: "high", days[44]: "low"}
+
+
 def test_training_windows_equal_a_direct_count(spark, awkward, tmp_path):
     expected = query(
         awkward,
