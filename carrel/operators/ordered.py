@@ -10,7 +10,7 @@ The input is read three times. `order` names non-null columns that sort ascendin
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carrel.session import materialize, shuffle_width
@@ -29,8 +29,11 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def with_running_total(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add `running`, the sum of `value` up to and including the row, and `total`, its sum over the whole group."""
-    blocked = _with_blocks(frame, keys, order)
+    """Add `running`, the sum of `value` up to and including the row, and `total`, its sum over the whole group.
+
+    The input is materialised, so that an order by sums of floats is the same on each of the three reads.
+    """
+    blocked = _with_blocks(materialize(frame), keys, order)
     across, within = _across_blocks(keys), _within_block(keys, order)
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     carried = _summarise(blocked, keys, F.sum(value)).withColumns(
@@ -45,12 +48,9 @@ def with_running_total(frame: DataFrame, keys: Sequence[str], order: Sequence[st
 
 
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1 by the ascending `order` expressions; negate one to descend.
-
-    The input is materialised, so that scores summed from floats are the same on each of the three reads.
-    """
+    """Number all rows of each group from 1 by the ascending `order` expressions; negate one to descend."""
     positions = {f"_order{i}": column for i, column in enumerate(order)}
-    counted = with_running_total(materialize(frame.withColumns(positions)), keys, list(positions), F.lit(1))
+    counted = with_running_total(frame.withColumns(positions), keys, list(positions), F.lit(1))
     return counted.select(*frame.columns, F.col("running").alias(name))
 
 
@@ -62,7 +62,8 @@ def _with_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # Drawing on all columns keeps the three reads of a narrow input alike, so that they share its last shuffle.
     draw = F.xxhash64(*frame.columns)
     sample = frame.groupBy(F.pmod(draw, F.lit(2**bits - 1))).agg(
-        F.min_by(group, draw).alias("_group"), *[F.min_by(name, draw).alias(name) for name in order]
+        F.coalesce(F.min_by(group, draw), F.lit(0)).alias("_group"),
+        *[F.min_by(name, draw).alias(name) for name in order],
     )
     cuts = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
     if keys:
@@ -90,9 +91,9 @@ def _join_summary(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -
     return blocked.withColumn("_address", address).join(F.broadcast(addressed), "_address", "left")
 
 
-def _across_blocks(keys: Sequence[str]):
+def _across_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_block")
 
 
-def _within_block(keys: Sequence[str], order: Sequence[str]):
+def _within_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy(*order)

@@ -56,10 +56,11 @@ def abnormal_passages(
 
     An hour is unusual for a user with at least `habit_entries` entries if under `rare_share` of them fall in it.
     """
-    library = Library(spark, data_dir)
+    passages = Library(spark, data_dir).passages
     all_entries = F.sum("count").over(Window.partitionBy("user_id"))
     rare_hours = (
-        library.entries.groupBy("user_id", F.hour("ts").alias("hour"))
+        passages.where("is_entry")
+        .groupBy("user_id", F.hour("ts").alias("hour"))
         .count()
         .withColumn("is_rare", (all_entries >= habit_entries) & (F.col("count") / all_entries < rare_share))
         .where("is_rare")
@@ -72,7 +73,7 @@ def abnormal_passages(
         "unusual_hour": is_entry & F.col("is_rare"),
     }
     return (
-        in_sequence(library.passages)
+        in_sequence(passages)
         .withColumn("hour", F.hour("ts"))
         .join(rare_hours, ["user_id", "hour"], "left")
         .select("*", stacked(reasons, "reason", "applies"))

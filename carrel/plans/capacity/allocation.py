@@ -15,7 +15,7 @@ from carrel.plans.forecasting.reading_need import category_demand
 from carrel.plans.grouping.comparison import demand_by_group
 from carrel.session import materialize
 from carrel.sources import Library, Output
-from carrel.sources.records import copies_held
+from carrel.sources.records import copies_held, valid_sits
 
 
 def resource_allocation_plan(
@@ -64,7 +64,8 @@ def apportioned(holders: DataFrame) -> DataFrame:
 
 
 def _seats(library: Library, rooms: DataFrame) -> DataFrame:
-    seats = rooms.join(seats_per_room(library.sits).withColumnRenamed("seats", "current"), "room", "left").fillna(0)
+    held = seats_per_room(valid_sits(library.raw("seat_records"))).withColumnRenamed("seats", "current")
+    seats = rooms.join(held, "room", "left").fillna(0)
     return apportioned(seats.withColumn("minimum", F.least("current", F.lit(1))))
 
 

@@ -8,6 +8,7 @@ from carrel.functions.times import DAY, HOUR, MINUTE, from_micros, month_start,
 from carrel.operators.intervals import fold_into_cycle, peak_overlap, split_into_slots
 from carrel.session import materialize
 from carrel.sources import Library, Output
+from carrel.sources.records import valid_sits
 
 HOURS_PER_WEEK = 7 * 24
 PERCENTS = (50, 90, 99)
@@ -41,14 +42,16 @@ def room_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = F.least(F.greatest("closes_hour", opens), F.lit(24))
     rooms = library.rooms.select("room", opens.alias("opens"), closes.alias("closes"))
 
-    first, last = _period(library.sits)
+    # Resent rows change neither extremes nor distinct counts, so these two skip the shuffle that removes them.
+    delivered = valid_sits(library.raw("seat_records"))
+    first, last = _period(delivered)
     months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
     days = F.datediff(F.least(F.last_day("month_start"), last), F.greatest("month_start", first)) + 1
     offered = rooms.withColumn("month_start", F.explode(months)).withColumn(
         "open_hours", (F.col("closes") - F.col("opens")) * days
     )
     return (
-        offered.join(seats_per_room(library.sits), "room", "left")
+        offered.join(seats_per_room(delivered), "room", "left")
         .join(_monthly_use(library.sits, rooms), ["room", "month_start"], "left")
         .fillna(0)
         .select("room", "month_start", "seats", "open_hours", "used_hours", "after_hours")

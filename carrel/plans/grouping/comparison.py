@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import name_of_largest
-from carrel.functions.numbers import comparable, share_within
+from carrel.functions.numbers import comparable, share_within, sum_if
 from carrel.functions.times import HOUR
 from carrel.operators.quantiles import medians
 from carrel.plans.forecasting.demand import resource_use
-from carrel.plans.portrait.totals import ACTIVITY, patron_activity
+from carrel.plans.portrait.totals import ACTIVITY, for_patrons, loan_totals, patron_activity
+from carrel.session import materialize
 from carrel.sources import Library
 
 # The group of those who stand out in each total, and of those who stand out in none.
@@ -16,9 +17,8 @@ GROUP_NAMES = {"entry_count": "frequent_visitor", "loan_count": "borrower", "sea
 LIGHT_USER = "light_user"
 
 
-def behaviour_groups(library: Library) -> DataFrame:
-    """Every patron's totals and `group_name`, after the total that most exceeds its mean over patrons."""
-    totals = patron_activity(library)
+def behaviour_groups(totals: DataFrame) -> DataFrame:
+    """Add to every patron's `ACTIVITY` totals a `group_name`, after the one that most exceeds its mean over patrons."""
     means = totals.agg(*[F.avg(total).alias(total) for total in ACTIVITY]).first()
     ratios = {GROUP_NAMES[total]: comparable(F.col(total) / (means[total] or 1.0)) for total in ACTIVITY}
     return totals.withColumn("group_name", name_of_largest({LIGHT_USER: F.lit(1.0), **ratios}))
@@ -26,7 +26,7 @@ def behaviour_groups(library: Library) -> DataFrame:
 
 def group_behaviour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each behaviour group's mean, median and share of every total, and its `lift` over the mean of all patrons."""
-    groups, keys = behaviour_groups(Library(spark, data_dir)), ["group_name", "feature"]
+    groups, keys = behaviour_groups(patron_activity(Library(spark, data_dir))), ["group_name", "feature"]
     values = groups.unpivot("group_name", list(ACTIVITY), "feature", "value")
     sums = values.groupBy(*keys).agg(F.count("*").alias("patron_count"), F.sum("value").alias("sum"))
     share = share_within("sum", "feature")
@@ -48,9 +48,15 @@ def group_resource_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_by_group(library: Library) -> DataFrame:
     """Per behaviour group and resource: the demand, the patrons behind it, and its share of group and resource."""
     use = resource_use(library, seat_unit=HOUR)
-    by_user = use.groupBy("user_id", "kind", "resource").agg(F.sum("value").alias("value"))
+    by_user = materialize(use.groupBy("user_id", "kind", "resource").agg(F.sum("value").alias("value")))
+    # The gate and seat totals follow from the use per resource, which saves a second pass over those logs.
+    logged = by_user.groupBy("user_id").agg(
+        sum_if(F.col("kind") == "gate", F.col("value")).alias("entry_count"),
+        sum_if(F.col("kind") == "room", F.col("value")).alias("seat_hours"),
+    )
+    totals = materialize(for_patrons(library.patrons, logged, loan_totals(library.loans)).select("user_id", *ACTIVITY))
     return (
-        by_user.join(behaviour_groups(library), "user_id")
+        by_user.join(behaviour_groups(totals), "user_id")
         .groupBy("group_name", "kind", "resource")
         .agg(F.sum("value").alias("demand"), F.count("*").alias("users"))
         .withColumn("share_of_group", share_within("demand", "group_name", "kind"))

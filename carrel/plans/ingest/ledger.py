@@ -50,7 +50,7 @@ def merge_changes(ledger: VersionedTable, batch: str, changes: DataFrame) -> Non
     latest = top_k(known, ["loan_id"], [F.desc("changed_at"), F.desc("change_id")], 1)
     stored = (
         ledger.read()
-        .join(known, "loan_id", "left_semi")
+        .join(known.select("loan_id").distinct(), "loan_id", "left_semi")
         .select("loan_id", F.struct("updated_at", "change_id", "origin").alias("stored"))
     )
     changed_at, stored_at = F.col("changed_at"), F.col("stored.updated_at")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.times import MINUTE, from_micros, micros
 from carrel.operators.intervals import merge_close
+from carrel.operators.joins import join_totals
 from carrel.session import materialize
 from carrel.sources import Library, Output, VersionedTable
 from carrel.sources.records import valid_sits
@@ -35,7 +36,8 @@ def session_consumer(sessions: VersionedTable) -> Consumer:
 
     def merge(sits: DataFrame, batch: str) -> None:
         reach = from_micros(F.lit(sits.agg(F.min("start")).first()[0] - LONGEST_BREAK))
-        stored = materialize(sessions.read().where(F.col("session_end") >= reach).join(sits, "user_id", "left_semi"))
+        within_reach, users = sessions.read().where(F.col("session_end") >= reach), sits.select("user_id").distinct()
+        stored = materialize(join_totals(within_reach, users, "user_id", "left_semi"))
         sessions.upsert(batch, extended_sessions(stored, sits), removed=stored)
 
     return Consumer("seat_records", lambda log: first_deliveries(valid_sits(log)), merge)

@@ -1,6 +1,6 @@
 """The gate stream without resent rows and double swipes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.times import SECOND, micros, slot
@@ -42,7 +42,7 @@ def swipe_consumer(swipes: VersionedTable) -> Consumer:
 
     def merge(passages: DataFrame, batch: str) -> None:
         arrived = passages.withColumns({"slot": slot(micros("ts"), DOUBLE_SWIPE), "last_ts": F.col("ts")})
-        touched = arrived.select(F.explode(F.array(*map(_address, (-1, 0, 1)))).alias("touched"))
+        touched = arrived.select(F.explode(F.array(*map(_address, (-1, 0, 1)))).alias("touched")).distinct()
         recent = swipes.read().where(F.col("slot") >= arrived.agg(F.min("slot")).first()[0] - 1)
         stored = recent.join(touched, _address(0) == F.col("touched"), "left_semi")
         slots = materialize(
@@ -64,6 +64,6 @@ def swipe_consumer(swipes: VersionedTable) -> Consumer:
     return Consumer("entry_records", lambda log: valid_passages(log).drop("logged_at", "is_entry"), merge)
 
 
-def _address(slots_later: int):
+def _address(slots_later: int) -> Column:
     """A slot's key as one struct, in which null gates are equal."""
     return F.struct("user_id", "gate", "direction", (F.col("slot") + slots_later).alias("slot"))
