@@ -21,12 +21,12 @@ def homepage_visit_extraction(spark: SparkSession, data_dir: str, out_dir: str |
     gives no doubles.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
-    parsed = parse_lines(library.raw("server_lines"))
-    is_visit, is_broken = F.col("article_id").isNotNull(), F.col("reason").isNotNull()
-    lines = materialize(parsed.where(is_visit | is_broken).dropDuplicates(["line_id"]))
-    out.merge("visits_quarantine", lines.where(is_broken).select("line_id", "line", "reason"), "line_id", "reason")
+    lines = materialize(parse_lines(library.raw("server_lines")))
+    broken = lines.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").distinct()
+    out.merge("visits_quarantine", broken, key="line_id", partition="reason")
     visits = (
-        lines.where(is_visit)
+        lines.where(F.col("article_id").isNotNull())
+        .dropDuplicates(["line_id"])
         .join(library.articles, "article_id", "left")
         .select("line_id", "ts", "user_id", "article_id", "column_name", "title", F.to_date("ts").alias("day"))
     )
