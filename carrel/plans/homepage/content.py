@@ -23,10 +23,10 @@ def article_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
 def article_themes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, themes: int = 12, seed: int = 0
 ) -> DataFrame:
-    """Each article's mix of learned themes; the themes, with their terms and sizes, are written to `article_themes`."""
-    themed = with_themes(Library(spark, data_dir).articles, "article_id", themes, seed)
-    Output(spark, out_dir).replace("article_themes", theme_sizes(themed))
-    return themed
+    """Write each article's mix of learned themes to `article_themes`, and their terms and sizes to `themes`."""
+    themed, out = with_themes(Library(spark, data_dir).articles, "article_id", themes, seed), Output(spark, out_dir)
+    out.replace("themes", theme_sizes(themed))
+    return out.replace("article_themes", themed)
 
 
 def hot_keywords(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:

@@ -40,14 +40,14 @@ def column_article_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_readers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write `reader_sketches`, a HyperLogLog summary per column and day, and estimate unique readers from it."""
-    library = Library(spark, data_dir)
+    """Write `reader_sketches`, a HyperLogLog summary per column and day, and `unique_readers` derived from it."""
+    library, out = Library(spark, data_dir), Output(spark, out_dir)
     sketches = (
         with_column(library.visits.where(F.col("user_id").isNotNull()), library.articles)
         .groupBy("column_name", F.to_date("ts").alias("day"))
         .agg(F.count("*").alias("visits"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     )
-    return readers_by_period(Output(spark, out_dir).replace("reader_sketches", sketches))
+    return out.replace("unique_readers", readers_by_period(out.replace("reader_sketches", sketches)))
 
 
 def readers_by_period(sketches: DataFrame) -> DataFrame:

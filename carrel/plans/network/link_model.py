@@ -39,7 +39,7 @@ def gnn_link_prediction(
 ) -> DataFrame:
     """Train `link_model` on the papers up to `last_year`, and test it on later ones; its AUC goes to `link_report`.
 
-    The test pairs are the new links between scholars who had a link before (label 1), and the never linked pairs of
+    `link_tests` holds the new links between scholars who had a link before (label 1), and the never linked pairs of
     such scholars who are adjacent in id order (label 0).
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
@@ -51,10 +51,10 @@ def gnn_link_prediction(
         lambda: encoded(past, library.scholars),
         lambda: _labelled(past, later, in_id_order),
     )
-    tested = with_link_probability(pairs, nodes, model)
-    tested = materialize(tested.select(*PAIR, "label", "probability"))
+    scored = with_link_probability(pairs, nodes, model).select(*PAIR, "label", "probability")
+    tested = out.replace("link_tests", scored.toDF("scholar_a", "scholar_b", "label", "probability"))
     out.replace("link_report", area_under_roc(tested, "label", "probability"))
-    return tested.toDF("scholar_a", "scholar_b", "label", "probability")
+    return tested
 
 
 def split_by_year(authorships: DataFrame, last_year: int) -> tuple[Collaborations, Collaborations]:

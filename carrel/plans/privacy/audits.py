@@ -28,7 +28,7 @@ class PrivacyViolation(RuntimeError):
 def k_anonymity_l_diversity_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = MIN_CLASS_SIZE, l: int = MIN_DIVERSITY
 ) -> DataFrame:
-    """Each class's size and diversity, and whether they reach `k` and `l`; a summary goes to `anonymity_summary`."""
+    """Write `anonymity_audit`, whether each class reaches the size `k` and diversity `l`, and `anonymity_summary`."""
     counts = reading_habits(Library(spark, data_dir)).groupBy(*QUASI_IDENTIFIERS, SENSITIVE).count()
     audit = class_measures(materialize(counts), QUASI_IDENTIFIERS).select(
         *QUASI_IDENTIFIERS,
@@ -44,8 +44,9 @@ def k_anonymity_l_diversity_audit(
         for test in ("k", "distinct_l", "entropy_l")
     ]
     summary = audit.agg(F.min("class_size").alias("smallest_class"), *exposed)
-    Output(spark, out_dir).replace("anonymity_summary", summary)
-    return audit
+    out = Output(spark, out_dir)
+    out.replace("anonymity_summary", summary)
+    return out.replace("anonymity_audit", audit)
 
 
 def t_closeness_audit(spark: SparkSession, data_dir: str, *, t: float = MAX_DISTANCE) -> DataFrame:

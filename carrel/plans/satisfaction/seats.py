@@ -14,7 +14,8 @@ from carrel.sources import Library, Output
 def seat_environment_issues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, short_minutes: float = 15.0
 ) -> DataFrame:
-    """Flag frequent seat users whose breaks are short, and write their number per main room to `room_issues`."""
+    """Write `seat_issues`, which flags frequent seat users with short breaks, and its summary `room_issues`."""
+    out = Output(spark, out_dir)
     sits = materialize(Library(spark, data_dir).sits.select("record_id", "user_id", "room", "start", "end", "duration"))
     users = materialize(
         seat_totals(sits)
@@ -31,13 +32,14 @@ def seat_environment_issues(
     )
     frequent = F.col("sits") >= medians(users, [], "sits").first()["median"]
     is_restless = (F.col("breaks") > 0) & (F.col("median_away_minutes") <= short_minutes)
-    flagged = users.withColumns({"frequent": frequent, "possible_issue": frequent & is_restless})
+    flags = {"frequent": frequent, "possible_issue": frequent & is_restless}
+    flagged = out.replace("seat_issues", users.withColumns(flags))
     by_room = flagged.groupBy("main_room").agg(
         F.count("*").alias("users"),
         F.count_if("possible_issue").alias("flagged_users"),
         (F.count_if("possible_issue") / F.count("*")).alias("flagged_share"),
     )
-    Output(spark, out_dir).replace("room_issues", by_room)
+    out.replace("room_issues", by_room)
     return flagged
 
 

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # No result depends on these settings; they help speed, housekeeping and secrecy.
 SETTINGS = {
@@ -46,6 +47,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/carrel-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty, so that it costs no tasks."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that later steps reuse it and survive a lost executor."""
     shared_folder(frame.sparkSession)

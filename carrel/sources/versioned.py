@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carrel.session import no_rows
 from carrel.sources.folders import Folder
 
 FULL, CHANGES = "full", "changes"
@@ -55,7 +56,7 @@ class VersionedTable:
         """The rows as of the last commit. Filters on key columns reach the Parquet scans."""
         commits = self._commits_in_force()
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         rows = reduce(DataFrame.unionByName, map(self._rows_of, commits))
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), F.asc_nulls_first(REMOVED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel.functions.times import BEGINNING, micros
-from carrel.session import materialize
+from carrel.session import materialize, no_rows
 from carrel.sources import Library, Output
 from carrel.sources.folders import Folder
 from carrel.sources.records import logged_between
@@ -45,7 +45,8 @@ def start_merging(spark: SparkSession, consumer: Consumer, inbox: str, checkpoin
     """
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        rows = materialize(rows)
+        # A stateful stream's own session has adaptive execution off; the union moves the batch back into ours.
+        rows = materialize(no_rows(spark, rows.schema).union(rows))
         if not rows.isEmpty():
             consumer.merge(rows, str(batch_id))
 

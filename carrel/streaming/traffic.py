@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.times import HOUR, from_micros, micros, slot, wall_clock
+from carrel.functions.times import HOUR, micros, wall_clock
 from carrel.plans.homepage.traffic import with_column
 from carrel.session import materialize
 from carrel.sources import Library, Output, VersionedTable
@@ -12,8 +12,8 @@ from carrel.sources.schemas import TABLES
 from carrel.streaming.feed import DELIVERIES, Consumer, first_deliveries, replay
 
 TRAFFIC_SCHEMA = "window_start timestamp_ntz, column_name string, visits bigint, heat bigint"
-# Windows start this far apart and are twice as long.
-SLIDE = HOUR // 2
+WINDOW = "1 hour"
+SLIDE = "30 minutes"
 # A visit that is logged more than this after it happened no longer changes the figures.
 MAX_DELAY = 24 * HOUR
 
@@ -48,8 +48,5 @@ def traffic_consumer(traffic: VersionedTable, late: VersionedTable, articles: Da
 
 
 def _window_counts(visits: DataFrame) -> DataFrame:
-    latest = slot(micros("ts"), SLIDE) * SLIDE
-    windowed = visits.withColumn("window_start", F.explode(F.array(from_micros(latest - SLIDE), from_micros(latest))))
-    return windowed.groupBy("window_start", "column_name").agg(
-        F.count("*").alias("visits"), F.sum("weight").alias("heat")
-    )
+    windows = visits.groupBy(F.window("ts", WINDOW, SLIDE).start.alias("window_start"), "column_name")
+    return windows.agg(F.count("*").alias("visits"), F.sum("weight").alias("heat"))

@@ -21,7 +21,7 @@ def spark():
         # Any step that plans a cross join fails.
         "spark.sql.crossJoin.enabled": "false",
         # Tests run thousands of tiny stages, for which the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("carrel tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

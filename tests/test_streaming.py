@@ -2,14 +2,14 @@
 
 import pytest
 
-from carrel.sources import Library, VersionedTable
+from carrel.sources import Library, Output, VersionedTable
 from carrel.streaming import (
     stream_absence_alerts,
     stream_article_traffic,
     stream_gate_deduplication,
     stream_study_sessions,
 )
-from carrel.streaming.feed import start_merging
+from carrel.streaming.feed import Consumer, first_deliveries, replay, start_merging
 from carrel.streaming.sessions import SESSION_KEYS, SESSION_SCHEMA, session_consumer
 from tests.support import assert_as_defined, at, passage, rows, sit, stopping_at
 
@@ -39,6 +39,17 @@ def test_a_late_sit_joins_two_sessions_and_a_resent_one_counts_once(spark, libra
     assert deliver(morning, bridge) == [(3, 120.0)]
 
 
+def test_batches_of_a_stateful_stream_are_merged_with_adaptive_execution(spark, awkward, tmp_path):
+    settings = []
+
+    def merge(batch, _):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    consumer = Consumer("seat_records", first_deliveries, merge)
+    replay(Library(spark, awkward), consumer, Output(spark, str(tmp_path)), "probe", deliveries=2)
+    assert settings == ["true", "true"]
+
+
 def test_a_late_passage_turns_an_earlier_arrival_into_a_double_swipe(spark, library, tmp_path):
     log = [passage(1, 7, "2025-01-06 09:00:40")]
     assert stream_gate_deduplication(spark, library(entry_records=log), str(tmp_path)).first().record_id == 1
