@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import squared_distance, total
 from carrel.operators.components import connected_components
-from carrel.operators.joins import join_totals
+from carrel.operators.joins import join_totals, never_broadcast
 from carrel.session import materialize, materialize_measured
 
 # Two boxes are compared point by point once either holds at most this many points.
@@ -63,7 +63,8 @@ class _Grid:
         """Repeat each row with every `cell` that can hold a neighbour of a point in its own."""
         offsets = F.from_json(F.lit(str(self.offsets)), "array<array<long>>")
         shifted = F.array(*[F.col("cell")[axis] + F.col("_offset")[axis] for axis in self.axes])
-        return frame.withColumn("_offset", F.explode(offsets)).withColumn("cell", shifted).drop("_offset")
+        repeated = frame.withColumn("_offset", F.explode(offsets))
+        return never_broadcast(repeated.withColumn("cell", shifted).drop("_offset"))
 
     def are_close(self, left: str, right: str) -> Column:
         ends = [[F.col(point)[axis] for axis in self.axes] for point in (left, right)]

@@ -1,4 +1,4 @@
-"""Joining rows back to figures that were aggregated from them."""
+"""Two kinds of join that Spark plans badly on its own."""
 
 from collections.abc import Sequence
 
@@ -12,3 +12,8 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | Sequence[str], h
     aggregate a stage of its own: it is then broadcast if it measures small, and joined with skew handling if not.
     """
     return rows.join(totals.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark one side of a join that comes from a large `explode`, whose growth Spark's size estimates leave out."""
+    return exploded.hint("merge")

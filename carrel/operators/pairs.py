@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.joins import never_broadcast
+
 TILE = 256
 
 
@@ -21,7 +23,8 @@ def member_pairs(
     left = members.where(~F.col("_passive")).drop("_passive").select("*", own.alias("_row"), other.alias("_column"))
     right = members.select(group, F.col(member).alias("_other"), "_passive", other.alias("_row"), own.alias("_column"))
     return (
-        left.join(right, [group, "_row", "_column"])
+        never_broadcast(left)
+        .join(right, [group, "_row", "_column"])
         .where(F.col("_passive") | (F.col(member) < F.col("_other")))
         .withColumns({"a": F.least(member, "_other"), "b": F.greatest(member, "_other")})
         .drop(member, "_other", "_passive", "_row", "_column")

@@ -36,5 +36,6 @@ def first_unseen(
     first = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW)))
     place = F.explode(F.sequence("_first", F.least(F.col("_first") + PLACES_PER_ROW - 1, depth)))
     places = requests.join(passed, request, "left").withColumn("_first", first).withColumn("place", place)
-    unseen = places.drop("count", "_first").join(lists, [*keys, "place"]).join(seen, [user, item], "left_anti")
-    return top_k(unseen, request, ["place"], k, name)
+    # As the kept side of an outer join the exploded places cannot be broadcast, while a small list still can.
+    listed = places.drop("count", "_first").join(lists, [*keys, "place"], "left")
+    return top_k(listed.join(seen, [user, item], "left_anti"), request, ["place"], k, name).dropna(subset=item)

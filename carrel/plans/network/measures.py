@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.numbers import share_within
-from carrel.operators.joins import join_totals
+from carrel.operators.joins import join_totals, never_broadcast
 from carrel.plans.network.graph import PAIR, Collaborations
 from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
@@ -75,7 +75,7 @@ def _listed_triangles(listed: DataFrame, degrees: DataFrame) -> DataFrame:
     upward = both.where(F.array("degree", "scholar_id") < F.array("partner_degree", "partner_id"))
     lists = materialize(upward.groupBy("scholar_id").agg(F.collect_list("partner_id").alias("above")))
     closed = (
-        lists.withColumn("partner_id", F.explode("above"))
+        never_broadcast(lists.withColumn("partner_id", F.explode("above")))
         .join(lists.toDF("partner_id", "above_partner"), "partner_id")
         .select(*PAIR, F.explode(F.array_intersect("above", "above_partner")).alias("third"))
     )

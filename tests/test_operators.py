@@ -94,8 +94,8 @@ WEIGHTS = {
 }
 
 
-@pytest.mark.parametrize("weights", WEIGHTS)
-def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weights):
+@pytest.mark.parametrize(("weights", "row_cost"), [("all tied", 0), ("tied after rounding", 0), ("steep", 15)])
+def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weights, row_cost):
     dice, k = Random(1), 3
 
     def vector(weight) -> dict:
@@ -118,10 +118,10 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weig
         cells = [(owner, *cell) for owner, held in enumerate(vectors) for cell in held.items()]
         return spark.createDataFrame(cells, "owner long, feature long, weight double")
 
-    allowed = excluding(spark.createDataFrame(sorted(excluded)))
-    assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10)) == expected
-    tiled = tiled_top_matches(frame(queries), frame(items), k, spark.createDataFrame(sorted(excluded)), 500)
-    assert rows(tiled) == [match[:4] for match in expected if match[3] != 0]
+    left_out = spark.createDataFrame(sorted(excluded))
+    allowed = excluding(left_out)
+    assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10, row_cost=row_cost)) == expected
+    assert rows(tiled_top_matches(frame(queries), frame(items), k, left_out, rows_per_side=500)) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
