@@ -43,6 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_totals(groups, smallest, "group").select("node", "component")
 
 
+def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `size` - 1 of one task, the smallest node that the edges (left, right) connect each to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str):
         return F.xxhash64(node, F.lit(seed))
@@ -66,10 +76,4 @@ def _contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         priorities = np.concatenate([edges["a_priority"], edges["b_priority"]])
         _, first_seen, position = np.unique(priorities, return_index=True, return_inverse=True)
         nodes = np.concatenate([edges["a"], edges["b"]])[first_seen]
-        left, right = np.split(position, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[union_find(len(nodes), *np.split(position, 2))]})
