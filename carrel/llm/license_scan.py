@@ -156,8 +156,9 @@ class TemplateIndex:
                 if not held[hits[oldest][1]]:
                     del held[hits[oldest][1]]
                 oldest += 1
-            if len(held) > best.found:
-                best = Match(template, len(held), len(wanted), hits[oldest][0], place + SHINGLE_WORDS - 1)
+            last = place + SHINGLE_WORDS - 1
+            if len(held) > best.found or (len(held) == best.found and last == best.last + 1):
+                best = Match(template, len(held), len(wanted), hits[oldest][0], last)
         return best
 
     @staticmethod
