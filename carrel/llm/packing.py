@@ -8,12 +8,12 @@ leaves well under a percent of padding, so nothing is shuffled, and a mix made b
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carrel.llm.frames import or_empty
 from carrel.llm.texts import Ragged, binary_array, offsets_of, ranges, text_slices
@@ -34,13 +34,13 @@ def pack_documents(
     Null and empty texts are `end_id` alone. Every row is packed, also a repeated one or one without a doc_id. Rows are
     ordered by a hash within their partition, which breaks ties and makes a retried task give the same sequences.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = next_id = None
         for pool in _pools(batches, pool_bytes):
             if encoder is None:
-                encoder, next_id = BatchEncoder(definition.value), pool["task"][0].as_py() << 32
+                encoder, next_id = BatchEncoder(tokenizer.value), pool["task"][0].as_py() << 32
             pieces = _pack_pool(pool["doc_id"], encoder.encode(pool["text"]), window, end_id, next_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
@@ -106,14 +106,16 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into pools of about `size` bytes of text. The last of a batch waits, so that none is tiny."""
-    waiting = []
+    """Regroup rows into pools of about `size` bytes."""
+    pool, held = [], 0
     for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        *full, last = (rows[part] for part in text_slices(rows["text"], size))
-        yield from full
-        waiting = [last]
-    yield from waiting
+        for part in text_slices(batch["text"], size // 8 + 1):
+            pool.append(batch[part])
+            if (held := held + pool[-1].nbytes) >= size:
+                yield pa.concat_batches(pool)
+                pool, held = [], 0
+    if pool:
+        yield pa.concat_batches(pool)
 
 
 def _pack_pool(doc_ids: pa.Array, tokens: Ragged, window: int, end_id: int, first_id: int) -> pa.RecordBatch:

@@ -1,76 +1,97 @@
-"""Token ids for a batch of texts, from a tokenizer of the `tokenizers` library."""
+"""Token ids for batches of texts, from a tokenizer of the `tokenizers` library."""
 
-import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from carrel.llm.texts import Ragged, binary_array, is_any_of, offsets_of, ranges, text_slices, utf8
+from carrel.llm.texts import Ragged, binary_array, is_any_of, offsets_of, text_slices, utf8
 
 # Control characters, the space, and the first bytes in UTF-8 of all other white space.
 MAY_BE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Text handed to the library at once; its encodings take about a hundred times as much.
-ENCODE_BYTES = 2**17
+ENCODE_BYTES = 2**16
+# An encoder stops learning new words by heart once it holds this many bytes of them.
+REMEMBERED_BYTES = 2**22
+ID = np.dtype("<u4")
 
 
 class BatchEncoder:
-    """Gives exactly the ids of the tokenizer whose JSON is `definition`, with nothing added, padded or truncated.
+    """Gives exactly the ids of `tokenizer`, with nothing added, padded or truncated.
 
     A byte-level tokenizer never merges across the space before a word. Texts are therefore cut there, and each distinct
-    cut of a batch is encoded once, which is several times faster. Other tokenizers get whole texts.
+    word is encoded once, which is several times faster. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        settings = json.loads(definition)
-        self.by_words = _splits_before_words(settings)
-        self.no_cut_before = MAY_BE_SPACE + bytes(token["content"].encode()[0] for token in settings["added_tokens"])
-        vocabulary = self.tokenizer.get_vocab()
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark runs a task per core already; threads of the library's own would only add work and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.tokenizer, self.by_words = tokenizer, _splits_before_words(tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.no_cut_before = MAY_BE_SPACE + bytes(token.content.encode()[0] for token in added)
+        vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each of `texts`, which holds no null."""
-        return self._encode_by_words(utf8(texts)) if self.by_words else self._encode_whole(texts)
+        if not self.by_words:
+            return self._encode_whole(texts)
+        texts = utf8(texts)
+        is_cut = self._spaces_before_words(texts)
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(Ragged(texts.values, cuts)).dictionary_encode()
+        ids = utf8(self._ids_of(words.dictionary).take(words.indices))
+        return Ragged(ids.values.view(ID), ids.offsets[np.searchsorted(cuts, texts.offsets)] // ID.itemsize)
 
     def _encode_whole(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [np.empty(0, "<u4")], []
+        ids, lengths = [np.empty(0, ID)], []
         for part in text_slices(texts, ENCODE_BYTES):
             strings = [text.tobytes().decode() for text in utf8(texts[part])]
             rows = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(rows), "<u4"))
+            ids.append(np.fromiter(chain.from_iterable(rows), ID))
             lengths += map(len, rows)
         return Ragged(np.concatenate(ids), offsets_of(lengths))
 
-    def _encode_by_words(self, texts: Ragged) -> Ragged:
-        is_cut = np.zeros(len(texts.values) + 1, bool)
-        is_cut[:-2] = (texts.values[:-1] == ord(" ")) & ~is_any_of(texts.values[1:], self.no_cut_before)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = binary_array(Ragged(texts.values, cuts)).dictionary_encode()
-        words, vocabulary = coded.indices.to_numpy(), utf8(coded.dictionary)
-        first_words = np.searchsorted(cuts, texts.offsets)
+    def _spaces_before_words(self, texts: Ragged) -> np.ndarray:
+        is_space = np.zeros(len(texts.values) + 1, bool)
+        is_space[:-2] = (texts.values[:-1] == ord(" ")) & ~is_any_of(texts.values[1:], self.no_cut_before)
+        is_space[texts.offsets - 1] = False
+        return is_space
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `words` as one binary value, from memory where possible."""
+        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._encode_words(utf8(words.take(new)))])
+        if self.known_words.total_values_length < REMEMBERED_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, words.take(new)]), ids
+        return ids.take(places)
 
-        # The distinct words are encoded in runs. One that opens a text has no space before it, so it opens a run.
-        openers = np.unique(words[first_words[first_words < len(words)]])
-        runs = Ragged(vocabulary.values, vocabulary.offsets[np.append(openers, len(vocabulary))])
-        ids = self._encode_whole(binary_array(runs)).values
-        starts = np.searchsorted(offsets_of(self.token_bytes[ids]), vocabulary.offsets)
-        lengths = np.diff(starts)[words]
-        return Ragged(ids[ranges(starts[words], lengths)], offsets_of(lengths)[first_words])
+    def _encode_words(self, words: Ragged) -> pa.Array:
+        """Encode `words` in runs and cut the ids apart again. One that opened a text, without a space, opens a run."""
+        opens_run = ~self._spaces_before_words(words)[words.offsets]
+        opens_run[::1024] = True
+        ids = self._encode_whole(binary_array(Ragged(words.values, words.offsets[opens_run]))).values
+        return binary_array(Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), words.offsets)))
 
 
-def _splits_before_words(settings: dict) -> bool:
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    changes_text = settings["normalizer"] or splitter.get("add_prefix_space")
-    marks_tokens = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-    plain_additions = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-        for token in settings["added_tokens"]
+def _splits_before_words(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if not (isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and isinstance(model, models.BPE)):
+        return False
+    changes_text = tokenizer.normalizer is not None or splitter.add_prefix_space
+    marks_tokens = model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix
+    odd_additions = any(
+        not token.content.isascii() or " " in token.content or token.lstrip or token.rstrip
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return bool(is_byte_level and plain_additions and not changes_text and not marks_tokens)
+    return not (changes_text or marks_tokens or odd_additions)
