@@ -24,6 +24,8 @@ NGRAM_BYTES = (2, 4)
 BUCKET_BITS = 17
 # ASCII characters other than letters become 0. N-grams of nothing else fall into bucket 0, which carries no weight.
 LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else 0 for byte in range(256))
+# Each task returns its own n-gram counts, so it should have counted many texts.
+TEXTS_PER_TASK = 2000
 # The share of a language's probability that is spread evenly over all buckets.
 SMOOTHING = 0.05
 # Turns losses into scores: a text typical of one language scores about 0.98, an even blend of two about 0.5.
@@ -70,7 +72,8 @@ def fit_languages(labelled: DataFrame, *, sample_rows: int = 5000, max_languages
     if len(rows) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     is_drawn = F.pmod(F.xxhash64("text"), _look_up(rows, F.col("lang"))) < sample_rows
-    sample = materialize(labelled.where(is_drawn & has_letter("text")).distinct())
+    tasks = sum(min(count, sample_rows) for count in rows.values()) // TEXTS_PER_TASK + 1
+    sample = materialize(labelled.where(is_drawn & has_letter("text")).distinct().coalesce(tasks))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     numbers = {language: number for number, language in enumerate(languages)}
     sample = sample.select(_look_up(numbers, F.col("lang")).alias("number"), "text")
