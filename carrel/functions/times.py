@@ -16,8 +16,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = date(1970, 1, 1)
-# An instant before any record, in microseconds from the epoch.
-BEGINNING = (date.min - EPOCH).days * DAY - 1
 
 
 def wall_clock(moment: date) -> Column:

@@ -50,7 +50,7 @@ def resource_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_use(library: Library) -> DataFrame:
     """One row (kind, resource, user_id, day, value) per entry."""
-    return _use(library.entries, "gate", "ts", F.lit(1.0))
+    return _use(library.gate_entries, "gate", "ts", F.lit(1.0))
 
 
 def room_use(library: Library, seat_unit: int = MINUTE) -> DataFrame:

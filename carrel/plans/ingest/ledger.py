@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carrel.functions.times import between, week_start
 from carrel.operators.ranking import top_k
 from carrel.sources import Library, Output, VersionedTable
+from carrel.sources.receipts import fingerprint
 from carrel.sources.schemas import TABLES
 
 # `change_id` is the change that set a row, null for an exported one. Voided loans stay as `deleted` rows, so that
@@ -19,17 +20,17 @@ OPERATIONS = ("upsert", "delete")
 def loan_ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start `ledger` from the exported loans and merge the change feed into it, week by week.
 
-    Changes with an unknown operation go to `loan_changes_set_aside`. A rerun skips the weeks that it has merged,
-    unless they have grown. Returns the loans that remain.
+    Changes with an unknown operation go to `loan_changes_set_aside`. A rerun skips a week only if it has merged
+    exactly those changes. Returns the loans that remain.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
     ledger = open_ledger(spark, out.path("ledger"))
     start_ledger(ledger, library.loans)
     changes, is_known = library.raw("loan_changes"), F.col("op").isin(*OPERATIONS)
     out.replace("loan_changes_set_aside", changes.where(~is_known).dropDuplicates(["change_id"]))
-    for monday, size in sorted(changes.groupBy(week_start("changed_at")).count().collect()):
+    for monday, content in sorted(changes.groupBy(week_start("changed_at")).agg(fingerprint("change_id")).collect()):
         week = changes.where(between("changed_at", monday, monday + timedelta(weeks=1)))
-        merge_changes(ledger, f"{monday}_{size}", week)
+        merge_changes(ledger, f"{monday}_{content}", week)
     return current_loans(ledger)
 
 

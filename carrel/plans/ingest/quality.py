@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
+from carrel.functions.numbers import sum_if
 from carrel.sources import Library, Output
 
 RECORD_TABLES = ("entry_records", "seat_records", "loans", "access_log")
@@ -24,44 +25,34 @@ def record_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def profile(table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """One row of exact figures per column of `table`. `parents` maps id columns to the tables that they point to."""
-    figures = [_column_figures(field) for field in table.schema]
-    summary = table.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*table.columns)).alias("distinct_rows"),
-        F.array(*figures).alias("figures"),
-    )
-    orphans = [
-        F.when(F.col("column_name") == column, _orphan_count(table, column, parent))
-        for column, parent in parents.items()
-        if column in table.columns
-    ]
-    return summary.select("*", F.inline("figures")).select(
-        "column_name",
-        "row_count",
-        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-        "null_count",
-        "blank_count",
-        "distinct_count",
-        "min_time",
-        "max_time",
-        F.coalesce(*orphans, F.lit(None).cast("long")).alias("orphan_count"),
-    )
+    """One row of exact figures per column of `table`. `parents` maps id columns to the tables that they point to.
 
+    Each column is read on its own and reduced to a count per value. Rows that agree in the first column are copies.
+    """
+    by_column = [_column_figures(table, field, parents.get(field.name)) for field in table.schema]
+    figures = reduce(DataFrame.union, by_column)
+    repeats = F.when(F.col("column_name") == table.columns[0], F.col("row_count") - F.col("distinct_count"))
+    repeated_rows = F.max(repeats).over(Window.partitionBy()).alias("repeated_rows")
+    return figures.select(*figures.columns[:2], repeated_rows, *figures.columns[2:])
 
-def _column_figures(field: StructField) -> Column:
-    column, no_time = F.col(field.name), F.lit(None).cast("timestamp_ntz")
-    is_text, is_time = isinstance(field.dataType, StringType), isinstance(field.dataType, TimestampNTZType)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count_if(column.isNull()).alias("null_count"),
-        (F.count_if(F.trim(column) == "") if is_text else F.lit(None).cast("long")).alias("blank_count"),
-        F.count_distinct(column).alias("distinct_count"),
-        (F.min(column) if is_time else no_time).alias("min_time"),
-        (F.max(column) if is_time else no_time).alias("max_time"),
-    )
 
+def _column_figures(table: DataFrame, field: StructField, parent: DataFrame | None) -> DataFrame:
+    values, value = table.groupBy(field.name).count(), F.col(field.name)
+    if parent is not None:
+        values = values.join(parent.select(field.name, F.lit(True).alias("found")), field.name, "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(sum_if(condition, F.col("count")), F.lit(0))
 
-def _orphan_count(table: DataFrame, column: str, parent: DataFrame) -> Column:
-    uses = table.where(F.col(column).isNotNull()).groupBy(column).count()
-    return uses.join(parent, column, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    no_count, is_text = F.lit(None).cast("long"), isinstance(field.dataType, StringType)
+    time = value if isinstance(field.dataType, TimestampNTZType) else F.lit(None).cast("timestamp_ntz")
+    return values.agg(
+        F.lit(field.name).alias("column_name"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        (rows_where(F.trim(value) == "") if is_text else no_count).alias("blank_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
+        (no_count if parent is None else rows_where(value.isNotNull() & F.col("found").isNull())).alias("orphan_count"),
+    )

@@ -12,13 +12,16 @@ SERVED = ("200", "304")
 TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 NUMBER = r"([0-9]{1,18})\z"
 ID_PARAMETER = r"(?:\A/read\?|&)id(?:=([^&]*))?(?:&|\z)"
+CLIENT_FIELD = r"\A(\S* )\S+"
+# IPv4 and IPv6 addresses, which may stand anywhere in a line whose fields have slipped.
+ADDRESS = r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\p{XDigit}{0,4}(?:(?::\p{XDigit}{0,4}){3,7}|::\p{XDigit}{1,4})"
 
 
 def homepage_visit_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load who read which article into `visits`, by day and without client addresses.
 
-    Lines that cannot be parsed go to `visits_quarantine`, by line_id and reason. Loads add up by line_id, so a rerun
-    gives no doubles.
+    Lines that cannot be parsed go to `visits_quarantine`, by line_id and reason and with addresses masked. Loads add
+    up by line_id, so a rerun gives no doubles.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
     lines = materialize(parse_lines(library.raw("server_lines")))
@@ -40,13 +43,14 @@ def parse_lines(server_lines: DataFrame) -> DataFrame:
     timed = fields.withColumn("ts", F.when(F.col("time").rlike(TIME), F.col("time").try_cast("timestamp_ntz")))
     reason = F.when(F.col("status").isNull(), "too_few_fields").when(F.col("ts").isNull(), "invalid_time")
     was_served = reason.isNull() & (F.col("method") == "GET") & F.col("status").isin(*SERVED)
+    masked = F.regexp_replace(F.regexp_replace("line", CLIENT_FIELD, "$1*"), ADDRESS, "*")
     return timed.select(
         "line_id",
         "ts",
         _number(F.col("user")).alias("user_id"),
         F.when(was_served, _article_named_by(F.col("target"))).alias("article_id"),
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        F.when(reason.isNotNull(), masked).alias("line"),
     )
 
 

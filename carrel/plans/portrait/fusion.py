@@ -25,9 +25,8 @@ def panoramic_portrait(spark: SparkSession, data_dir: str, out_dir: str | None =
     Preferences are null for a patron without records of that kind. Names and card numbers are left out.
     """
     library = Library(spark, data_dir)
-    portrait = for_patrons(
-        library.patrons, entry_totals(library.entries), reading_totals(library), seat_totals(library.sits)
-    ).select(
+    at_the_gates = entry_totals(library.gate_entries, commonest("gate").alias("top_gate"))
+    portrait = for_patrons(library.patrons, at_the_gates, reading_totals(library), seat_totals(library.sits)).select(
         "user_id",
         *DIMENSIONS,
         "entry_count",

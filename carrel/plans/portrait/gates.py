@@ -37,7 +37,7 @@ def entry_time_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_location_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's entrances by share and rank; `lift` compares their share of a gate with everyone's."""
-    entries = Library(spark, data_dir).entries
+    entries = Library(spark, data_dir).gate_entries
     used = entries.groupBy("user_id", "gate").agg(F.count("*").alias("entries")).where(F.col("gate").isNotNull())
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("entries"), "gate"))
     compared = with_share_and_lift(used, ["user_id"], "gate", "entries")

@@ -1,14 +1,20 @@
-"""Keeping per-user totals current without rereading old records."""
+"""Keeping per-user totals current without adding up old records again."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.times import BEGINNING, MINUTE, micros, month_start
+from carrel.functions.times import MINUTE, between, month_start
+from carrel.operators.joins import join_totals
+from carrel.session import side_by_side
 from carrel.sources import Library, Output, VersionedTable
-from carrel.sources.records import logged_between, valid_passages, valid_sits
+from carrel.sources.receipts import Receipts, fingerprint
+from carrel.sources.records import valid_passages, valid_sits
 
+LOGS = ("entry_records", "seat_records")
 # `entry_days` holds the dates themselves, at most one per day of the calendar, so that a date whose entries arrive
 # in two batches counts once.
 TOTALS_SCHEMA = """user_id bigint, entry_count bigint, entry_days array<date>, first_entry timestamp_ntz,
@@ -18,13 +24,16 @@ TOTALS_SCHEMA = """user_id bigint, entry_count bigint, entry_days array<date>, f
 def portrait_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge gate and seat records into the stored table `user_totals`, one batch per month of logging.
 
-    A rerun starts after the last record that it has merged, also within a month. Returns the current totals.
+    A rerun reads only the ids of a month that is unchanged, merges the new records of the others, and writes just
+    the users that those concern. Returns the current totals.
     """
-    library = Library(spark, data_dir)
-    logs = library.raw("entry_records"), library.raw("seat_records")
-    table = VersionedTable(spark, Output(spark, out_dir).path("user_totals"), TOTALS_SCHEMA, keys=["user_id"])
-    for batch, records in _pending_batches(logs, table.batches()):
-        table.replace(batch, merged_totals(table.read(), *records))
+    library, out = Library(spark, data_dir), Output(spark, out_dir)
+    table = VersionedTable(spark, out.path("user_totals"), TOTALS_SCHEMA, keys=["user_id"], max_folders=6)
+    receipts = [Receipts(spark, out.path(f"_receipts/user_totals/{log}")) for log in LOGS]
+    for batch, months in _monthly_batches([library.raw(log) for log in LOGS]):
+        if batch not in (merged := set(table.batches())):
+            steps = [partial(own.admit, batch, month, merged) for own, month in zip(receipts, months, strict=True)]
+            table.upsert(batch, merged_totals(table.read(), *side_by_side(spark, *steps)))
     return table.read().select(
         "user_id",
         "entry_count",
@@ -37,12 +46,11 @@ def portrait_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def merged_totals(stored: DataFrame, entry_records: DataFrame, seat_records: DataFrame) -> DataFrame:
-    """`stored` totals with a batch of raw records added. Each record is treated as a total of its own."""
+    """The new totals of the users in a batch of distinct records. Each record is treated as a total of its own."""
     entries = (
         valid_passages(entry_records)
         .where("is_entry")
         .select(
-            "record_id",
             "user_id",
             F.lit(1).alias("entry_count"),
             F.array(F.to_date("ts")).alias("entry_days"),
@@ -50,11 +58,11 @@ def merged_totals(stored: DataFrame, entry_records: DataFrame, seat_records: Dat
             F.col("ts").alias("last_entry"),
         )
     )
-    sits = valid_sits(seat_records).select("record_id", "user_id", F.lit(1).alias("sit_count"), "duration")
-    # Copies of a record share their logged_at, and so their batch.
-    records = entries.unionByName(sits, allowMissingColumns=True).distinct()
+    sits = valid_sits(seat_records).select("user_id", F.lit(1).alias("sit_count"), "duration")
+    records = entries.unionByName(sits, allowMissingColumns=True)
     return (
-        stored.unionByName(records.drop("record_id"))
+        join_totals(stored, records.select("user_id").distinct(), "user_id", "left_semi")
+        .unionByName(records)
         .groupBy("user_id")
         .agg(
             F.sum("entry_count").alias("entry_count"),
@@ -68,16 +76,10 @@ def merged_totals(stored: DataFrame, entry_records: DataFrame, seat_records: Dat
     )
 
 
-def _pending_batches(logs: Sequence[DataFrame], merged: list[str]) -> Iterator[tuple[str, list[DataFrame]]]:
-    """For each month with unmerged records, oldest first: the batch's name and its rows of each log.
-
-    The name lists how far each log is then merged, as a logged_at in microseconds, so one log may lag behind the other.
-    """
-    marks = [int(mark) for mark in merged[-1].split("_")] if merged else [BEGINNING] * len(logs)
-    month_ends = [
-        dict(logged_between(log, mark).groupBy(month_start("logged_at")).agg(micros(F.max("logged_at"))).collect())
-        for log, mark in zip(logs, marks, strict=True)
-    ]
-    for month in sorted(set().union(*month_ends)):
-        earlier, marks = marks, [ends.get(month, mark) for ends, mark in zip(month_ends, marks, strict=True)]
-        yield "_".join(map(str, marks)), list(map(logged_between, logs, earlier, marks))
+def _monthly_batches(logs: Sequence[DataFrame]) -> Iterator[tuple[str, list[DataFrame]]]:
+    """For each month of logging, oldest first: a name that changes with its records, and its rows of each log."""
+    ids = [log.select("record_id", "logged_at", F.lit(number).alias("log")) for number, log in enumerate(logs)]
+    months = reduce(DataFrame.union, ids).groupBy(month_start("logged_at")).agg(fingerprint("log", "record_id"))
+    for month, content in sorted(months.collect()):
+        in_month = between("logged_at", month, (month + timedelta(days=31)).replace(day=1))
+        yield f"{month}_{content}", [log.where(in_month) for log in logs]

@@ -32,7 +32,7 @@ def entries_during(hours: Iterable[int]) -> Column:
 
 
 def entry_totals(entries: DataFrame, *further: Column) -> DataFrame:
-    """Per user with an entry: how often, on how many days, when and where they come in, and `further` aggregates."""
+    """Per user with an entry: how often, on how many days and when they come in, and `further` aggregates."""
     return entries.groupBy("user_id").agg(
         F.count("*").alias("entry_count"),
         distinct_days("ts").alias("active_days"),
@@ -40,7 +40,6 @@ def entry_totals(entries: DataFrame, *further: Column) -> DataFrame:
         (entries_during(EARLY_HOURS) / F.count("*")).alias("early_share"),
         (entries_during(LATE_HOURS) / F.count("*")).alias("night_share"),
         name_of_largest({band: entries_during(hours) for band, hours in BANDS.items()}).alias("usual_band"),
-        commonest("gate").alias("top_gate"),
         *further,
     )
 

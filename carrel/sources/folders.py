@@ -1,6 +1,7 @@
 """Folders on whatever file system Spark is set up for: local disk, HDFS or an object store."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,29 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create the small file `name`, which gets its name only once it is complete."""
-        draft = self._hadoop_path(self.path, f"_draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._hadoop_path(self.path, draft), False)) as stream:
             stream.write(text.encode())
-        if not self._files.rename(draft, self._hadoop_path(self.path, name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self._rename(draft, name)
+
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill a new folder, and only then call it `name`.
+
+        A folder that had the name is kept under `_superseded`, so a write that fails or is stopped destroys nothing.
+        """
+        version = uuid.uuid4().hex
+        write(f"{self.path}/_draft-{version}")
+        if name in self:
+            self._rename(name, f"_superseded/{version}/{name}")
+        self._rename(f"_draft-{version}", name)
 
     def read_text(self, name: str) -> str:
         """The content of the small file `name`."""
         with closing(self._files.open(self._hadoop_path(self.path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+    def _rename(self, old: str, new: str) -> None:
+        target = self._hadoop_path(self.path, new)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(self.path, old), target):
+            raise OSError(f"could not create {self.path}/{new}")

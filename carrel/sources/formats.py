@@ -7,14 +7,12 @@ from carrel.sources.schemas import check_schema
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-# How each format is written and read. CSV follows RFC 4180, and keeps line breaks and outer spaces in a field;
-# it cannot tell empty text from null.
+# How each format is written. CSV is quoted as in RFC 4180, and keeps line breaks and outer spaces in a field; it
+# cannot tell empty text from null.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
-        "enforceSchema": False,
-        "multiLine": True,
         "escape": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
@@ -23,6 +21,8 @@ FORMAT_OPTIONS = {
     },
     "json": {"timestampNTZFormat": TIME_FORMAT},
 }
+# Only these columns may hold line breaks. A CSV file with one of them is read by one task; all others are split.
+FREE_TEXT = {"title", "content", "full_name"}
 
 
 def read_declared(
@@ -31,11 +31,16 @@ def read_declared(
     """The columns of `schema` from the files at `path`.
 
     Parquet files that lack them raise `SchemaMismatch` at once. A text record that does not parse fails the job,
-    unless `unreadable` names an extra column to hold its raw text.
+    unless `unreadable` names an extra column to hold its raw text. Each CSV file may end its lines with LF or with
+    CRLF; inside a field, its own line end is read as LF.
     """
+    options = FORMAT_OPTIONS[file_format]
     if file_format == "parquet":
         check_schema(spark.read.parquet(path).schema, schema, path)
-    reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    elif file_format == "csv":
+        options = {name: value for name, value in options.items() if name != "lineSep"}
+        options |= {"enforceSchema": False, "multiLine": bool(FREE_TEXT & set(schema.names))}
+    reader = spark.read.format(file_format).options(**options)
     if unreadable is None:
         return reader.load(path, schema=schema, mode="FAILFAST")
     with_raw_text = StructType([*schema, StructField(unreadable, StringType())])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.functions.labels import label
+from carrel.functions.labels import label, label_or_unknown
 from carrel.sources.folders import Folder
 from carrel.sources.formats import FORMAT_OPTIONS, read_declared
 from carrel.sources.records import once_each, valid_passages, valid_sits, valid_visits
@@ -40,19 +40,34 @@ class Library:
 
     @property
     def passages(self) -> DataFrame:
-        """Entries and exits at the gates."""
-        return once_each(valid_passages(self.raw("entry_records")))
+        """Entries and exits, told apart by `is_entry`."""
+        return once_each(valid_passages(self.raw("entry_records")).drop("gate", "direction"))
 
     @property
     def entries(self) -> DataFrame:
         """Passages into the library."""
-        return once_each(valid_passages(self.raw("entry_records")).where("is_entry"))
+        return once_each(valid_passages(self.raw("entry_records")).where("is_entry").drop("gate", "direction"))
+
+    @property
+    def gate_entries(self) -> DataFrame:
+        """`entries` with their `gate`."""
+        return once_each(valid_passages(self.raw("entry_records")).where("is_entry").drop("direction"))
 
     @property
     def sits(self) -> DataFrame:
         """Finished sits at reading seats."""
         return once_each(valid_sits(self.raw("seat_records")))
 
+    @property
+    def seats(self) -> DataFrame:
+        """The reading seats. One that was not checked counts as usable."""
+        return self._labelled("seat_inventory", "room").fillna(True, "usable")
+
+    @property
+    def calendar(self) -> DataFrame:
+        """The university's periods of term, exams and vacation."""
+        return self.raw("academic_calendar").withColumn("phase", label_or_unknown("phase"))
+
     @property
     def rooms(self) -> DataFrame:
         """The reading rooms and their opening hours."""
@@ -81,7 +96,7 @@ class Library:
     @property
     def visits(self) -> DataFrame:
         """Views of and clicks on articles."""
-        return once_each(valid_visits(self.raw("access_log")))
+        return once_each(valid_visits(self.raw("access_log")).drop("action"))
 
     @property
     def scholars(self) -> DataFrame:

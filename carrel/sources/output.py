@@ -27,8 +27,8 @@ class Output:
         return f"{self.root}/{name}"
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table. A name such as 'plan/as_of=2025-06-02' replaces just that partition."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        """Make `rows` the whole table, once all are written. A name such as 'plan/day=1' replaces that partition."""
+        Folder(self.spark, self.root).publish(name, rows.write.partitionBy(*partition_by).parquet)
         return self._read_like(rows, self.path(name))
 
     def merge(self, name: str, rows: DataFrame, key: str, partition: str) -> DataFrame:

@@ -17,8 +17,12 @@ INTEREST_HALF_LIFE_DAYS = 180
 
 
 def once_each(records: DataFrame) -> DataFrame:
-    """Drop resent rows: in every log, rows with one record_id are copies of each other."""
-    return records.dropDuplicates(["record_id"])
+    """Drop resent rows: in every log, rows with one record_id are copies of each other.
+
+    Spark would have to sort the log to carry a string along, so strings join the key. Drop those that are not needed
+    first; other columns are pruned as usual.
+    """
+    return records.dropDuplicates(["record_id", *(name for name, kind in records.dtypes if kind == "string")])
 
 
 def logged_between(log: DataFrame, after: int, until: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ TABLES = {
     "seat_records": """record_id bigint, user_id bigint, room string, seat_id bigint, sit_at timestamp_ntz,
         leave_at timestamp_ntz, logged_at timestamp_ntz""",
     "rooms": "room string, building string, opens_hour int, closes_hour int",
+    "seat_inventory": "seat_id bigint, room string, usable boolean",
+    "academic_calendar": "period_id bigint, semester string, phase string, first_day date, last_day date",
     "books": """book_id bigint, title string, doc_type string, language string, subject string, content string,
         copies int, course_codes array<string>""",
     "loans": """loan_id bigint, user_id bigint, book_id bigint, borrowed_at timestamp_ntz, due_at timestamp_ntz,

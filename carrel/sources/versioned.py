@@ -53,14 +53,20 @@ class VersionedTable:
         return [commit.batch for commit in self._commits()]
 
     def read(self) -> DataFrame:
-        """The rows as of the last commit. Filters on key columns reach the Parquet scans."""
-        commits = self._commits_in_force()
-        if not commits:
+        """The rows as of the last commit. Filters on key columns reach the Parquet scans.
+
+        Only the changes are sorted; the version that they build on is just checked against their keys.
+        """
+        if not (commits := self._commits_in_force()):
             return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, map(self._rows_of, commits))
-        if len(commits) > 1:
+        rows, *later = map(self._rows_of, commits)
+        if later:
+            changes = reduce(DataFrame.union, later)
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), F.asc_nulls_first(REMOVED))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+            changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+            same_key = [F.equal_null(key, f"_{key}") for key in self.keys]
+            rows = rows.join(changed, same_key, "left_anti").union(newest)
         return rows.where(F.col(REMOVED).isNull()).select(*self.columns)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
@@ -100,5 +106,5 @@ class VersionedTable:
         merged = self.batches()
         if batch not in merged:
             commit = Commit(len(merged), kind, batch)
-            rows.write.mode("overwrite").parquet(f"{self.path}/{commit.name}")
+            Folder(self.spark, self.path).publish(commit.name, rows.write.parquet)
             self._markers.mark(commit.name)

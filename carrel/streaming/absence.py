@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from carrel.functions.times import DAY, from_micros, micros
 from carrel.operators.intervals import merge_close
+from carrel.operators.joins import join_totals
+from carrel.session import materialize
 from carrel.sources import Library, Output, VersionedTable
 from carrel.sources.records import valid_passages
 from carrel.streaming.feed import DELIVERIES, Consumer, replay
@@ -33,19 +35,24 @@ def absence_alerts(spells: VersionedTable) -> DataFrame:
 
 
 def absence_consumer(spells: VersionedTable) -> Consumer:
-    """Merges each batch into the spells and holds all of them against the clock, the latest passage of anyone.
+    """Rewrites the spells of the users in a batch, and of those whose silence has just outlasted the clock.
 
-    Alerts are therefore raised for users who send nothing, and withdrawn when a late passage fills the silence.
+    The clock is the latest passage of anyone. Alerts are therefore raised for users who send nothing, and withdrawn
+    when a late passage fills the silence.
     """
 
     def merge(passages: DataFrame, batch: str) -> None:
-        stored = spells.read().select("user_id", micros("first_seen").alias("start"), micros("last_seen").alias("end"))
-        seen = stored.union(passages.select("user_id", micros("ts"), micros("ts")))
-        clock, due = seen.agg(F.max("end")).scalar(), F.col("end") + SILENCE
+        stored = spells.read().withColumns({"start": micros("first_seen"), "end": micros("last_seen")})
+        arrived = passages.select("user_id", micros("ts").alias("start"), micros("ts").alias("end"))
+        (clock,) = stored.select("end").union(arrived.select("end")).agg(F.max("end")).first()
+        due = F.col("end") + SILENCE
+        newly_due = stored.where(F.col("status").isNull() & (due < clock))
+        users = arrived.select("user_id").union(newly_due.select("user_id")).distinct()
+        reopened = materialize(join_totals(stored, users, "user_id", "left_semi"))
         returned = F.lead("start").over(Window.partitionBy("user_id").orderBy("start"))
-        status = F.when(returned.isNotNull(), "closed").when(clock > due, "open")
+        status = F.when(returned.isNotNull(), "closed").when(due < clock, "open")
         times = map(from_micros, (F.col("start"), F.col("end"), due, returned))
-        merged = merge_close(seen, ["user_id"], SILENCE)
-        spells.replace(batch, merged.select("user_id", *times, status).toDF(*spells.columns))
+        merged = merge_close(arrived.union(reopened.select(*arrived.columns)), ["user_id"], SILENCE)
+        spells.upsert(batch, merged.select("user_id", *times, status).toDF(*spells.columns), removed=reopened)
 
     return Consumer("entry_records", lambda log: valid_passages(log).select("user_id", "ts"), merge)

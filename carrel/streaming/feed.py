@@ -1,5 +1,6 @@
 """Reading a log as a stream, and replaying a stored log as one."""
 
+import uuid
 from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,34 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrel.functions.times import BEGINNING, micros
+from carrel.functions.times import micros
 from carrel.session import materialize, no_rows
 from carrel.sources import Library, Output
 from carrel.sources.folders import Folder
+from carrel.sources.receipts import Receipts
 from carrel.sources.records import logged_between
 from carrel.sources.schemas import declared_schema
 
 DELIVERIES = 3
-# How far a delivery may stray from the order of logged_at.
-DELIVERY_SLACK = "7 days"
 
 
 class Consumer(NamedTuple):
-    """What a stream does: the `table` it reads, its streaming `prepare` step, and `merge(rows, batch name)`."""
+    """What a stream does: the `table` it reads, its streaming `prepare` step, and `merge(rows, batch name)`.
+
+    A consumer that `adds_up` its rows gets each record only once, however late it or a copy arrives.
+    """
 
     table: str
     prepare: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, str], None]
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop resent rows, with bounded state.
-
-    The watermark follows logged_at, the order of the feed, so no row is dropped for a late event time. A copy has
-    its original's logged_at: either the original is still in the state, or the copy is behind the watermark.
-    """
-    clocked = stream.withColumn("_logged", F.timestamp_micros(micros("logged_at")))
-    return clocked.withWatermark("_logged", DELIVERY_SLACK).dropDuplicates(["record_id", "_logged"]).drop("_logged")
+    adds_up: bool = False
 
 
 def start_merging(spark: SparkSession, consumer: Consumer, inbox: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -43,10 +37,13 @@ def start_merging(spark: SparkSession, consumer: Consumer, inbox: str, checkpoin
 
     After a stop Spark repeats the unfinished batch under the same number, which a versioned table takes only once.
     """
+    receipts = Receipts(spark, f"{checkpoint}/receipts")
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off; the union moves the batch back into ours.
         rows = materialize(no_rows(spark, rows.schema).union(rows))
+        if consumer.adds_up:
+            rows = receipts.admit(str(batch_id), rows)
         if not rows.isEmpty():
             consumer.merge(rows, str(batch_id))
 
@@ -58,29 +55,27 @@ def start_merging(spark: SparkSession, consumer: Consumer, inbox: str, checkpoin
 def replay(library: Library, consumer: Consumer, out: Output, name: str, deliveries: int = DELIVERIES) -> None:
     """Feed the stored log to `consumer` in order of logged_at, restarting the stream for each of some `deliveries`.
 
-    The inbox and the checkpoint lie under `_streams/<name>`. A rerun delivers only what was logged since.
+    The inbox and the checkpoint lie under `_streams/<name>`. A rerun delivers only the records that the inbox lacks.
     """
-    spark, log = library.spark, library.raw(consumer.table)
-    inbox, checkpoint, receipts = (out.path(f"_streams/{name}/{part}") for part in ("inbox", "checkpoint", "delivered"))
-    delivered = Folder(spark, receipts)
+    spark, pending = library.spark, library.raw(consumer.table)
+    inbox, checkpoint = (out.path(f"_streams/{name}/{part}") for part in ("inbox", "checkpoint"))
 
     def catch_up() -> None:
         start_merging(spark, consumer, inbox, checkpoint, availableNow=True).awaitTermination()
 
-    marks = [int(mark) for mark in delivered.names()]
-    pending = _stretches(log, max(marks, default=BEGINNING), deliveries)
-    for number, (after, until) in enumerate(pending, start=len(marks)):
-        logged_between(log, after, until).write.mode("overwrite").parquet(f"{inbox}/{number:08d}")
-        delivered.mark(str(until))
+    if Folder(spark, inbox).names():
         catch_up()
-    if marks and not pending:
+        delivered = spark.read.schema("record_id bigint").parquet(inbox, recursiveFileLookup=True)
+        pending = materialize(pending.join(delivered, "record_id", "left_anti"))
+    for after, until in _stretches(pending, deliveries):
+        logged_between(pending, after, until).write.parquet(f"{inbox}/{uuid.uuid4().hex}")
         catch_up()
 
 
-def _stretches(log: DataFrame, after: int, count: int) -> list[tuple[int, int]]:
-    """The time in which rows were logged `after` an instant, cut into `count` equal stretches (after, until)."""
-    first, last = logged_between(log, after).agg(micros(F.min("logged_at")), micros(F.max("logged_at"))).first()
+def _stretches(log: DataFrame, count: int) -> list[tuple[int, int]]:
+    """The time in which the rows were logged, cut into `count` equal stretches (after, until)."""
+    first, last = log.agg(micros(F.min("logged_at")), micros(F.max("logged_at"))).first()
     if first is None:
         return []
     ends = {first + (last - first) * part // count for part in range(1, count + 1)}
-    return list(pairwise([after, *sorted(ends)]))
+    return list(pairwise([first - 1, *sorted(ends)]))

@@ -9,7 +9,7 @@ from carrel.operators.joins import join_totals
 from carrel.session import materialize
 from carrel.sources import Library, Output, VersionedTable
 from carrel.sources.records import valid_sits
-from carrel.streaming.feed import DELIVERIES, Consumer, first_deliveries, replay
+from carrel.streaming.feed import DELIVERIES, Consumer, replay
 
 SESSION_SCHEMA = """user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, sits bigint,
     seat_minutes double"""
@@ -40,7 +40,7 @@ def session_consumer(sessions: VersionedTable) -> Consumer:
         stored = materialize(join_totals(within_reach, users, "user_id", "left_semi"))
         sessions.upsert(batch, extended_sessions(stored, sits), removed=stored)
 
-    return Consumer("seat_records", lambda log: first_deliveries(valid_sits(log)), merge)
+    return Consumer("seat_records", valid_sits, merge, adds_up=True)
 
 
 def extended_sessions(sessions: DataFrame, sits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from carrel.session import materialize
 from carrel.sources import Library, Output, VersionedTable
 from carrel.sources.records import valid_visits
 from carrel.sources.schemas import TABLES
-from carrel.streaming.feed import DELIVERIES, Consumer, first_deliveries, replay
+from carrel.streaming.feed import DELIVERIES, Consumer, replay
 
 TRAFFIC_SCHEMA = "window_start timestamp_ntz, column_name string, visits bigint, heat bigint"
 WINDOW = "1 hour"
@@ -44,7 +44,7 @@ def traffic_consumer(traffic: VersionedTable, late: VersionedTable, articles: Da
             sums = F.sum("visits").alias("visits"), F.sum("heat").alias("heat")
             traffic.upsert(batch, stored.unionByName(added).groupBy(*traffic.keys).agg(*sums))
 
-    return Consumer("access_log", lambda log: first_deliveries(valid_visits(log)), merge)
+    return Consumer("access_log", valid_visits, merge, adds_up=True)
 
 
 def _window_counts(visits: DataFrame) -> DataFrame:

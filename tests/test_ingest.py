@@ -44,19 +44,28 @@ def test_broken_log_lines_are_quarantined_and_visits_hold_no_address(spark, libr
         "2025-13-04T10:11:12 192.0.2.7 - GET / 200",
         "# x",
         None,
+        "192.0.2.7 - 2001:db8::7",
     ]
     data_dir = library(server_lines=[{"line_id": number, "line": line} for number, line in enumerate(lines)])
     homepage_visit_extraction(spark, data_dir, str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "visits_quarantine")).select("line_id", "reason")
-    assert rows(quarantine) == [(1, "invalid_time"), (2, "too_few_fields"), (3, "too_few_fields")]
+    quarantine = spark.read.parquet(str(tmp_path / "visits_quarantine"))
+    reasons = rows(quarantine.select("line_id", "reason"))
+    assert reasons == [(1, "invalid_time"), (2, "too_few_fields"), (3, "too_few_fields"), (4, "too_few_fields")]
     (visit,) = rows(spark.read.parquet(str(tmp_path / "visits")))
     assert "192.0.2.7" not in str(visit)
+    assert [line for _, line in rows(quarantine.select("line_id", "line"))] == [
+        "2025-13-04T10:11:12 * - GET / 200",
+        "# *",
+        None,
+        "* * *",
+    ]
 
 
-def test_catalogue_files_are_loaded_and_unreadable_records_kept(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_catalogue_files_are_loaded_and_unreadable_records_kept(spark, tmp_path, line_end):
     def deliver(file: Path, text: str) -> None:
         file.parent.mkdir(parents=True)
-        file.write_text(text, encoding="utf-8")
+        file.write_text(text, encoding="utf-8", newline=line_end)
 
     # Made-up records, some of them corrupted on purpose.
     header = "book_id,title,doc_type,language,subject,content,copies\n"
@@ -100,3 +109,23 @@ def test_totals_resume_after_a_stop_and_follow_a_growing_log(spark, library, tmp
     )
     totals = portrait_incremental_refresh(spark, grown, str(tmp_path))
     assert rows(totals) == [(7, 3, 2, at("2025-01-31 09:00"), at("2025-02-10 09:00"), 1, 50.0)]
+
+
+def test_two_feeds_of_equal_size_in_one_week_are_both_merged(spark, library, tmp_path):
+    loans = [{"loan_id": loan_id, "updated_at": at("2025-05-01")} for loan_id in (3, 4, 5)]
+    for day in (3, 4):
+        change = {"change_id": day, "loan_id": day, "op": "delete", "changed_at": at(f"2025-06-0{day}")}
+        ledger = loan_ledger_upsert(spark, library(loans=loans, loan_changes=[change]), str(tmp_path))
+    assert rows(ledger.select("loan_id")) == [(5,)]
+
+
+def test_totals_take_rows_logged_at_and_before_the_last_merged_time(spark, library, tmp_path):
+    log = [passage(1, 7, "2025-01-20 09:00")]
+    portrait_incremental_refresh(spark, library(entry_records=log), str(tmp_path))
+    log += [passage(2, 8, "2025-01-20 09:00")]
+    with stopping_at("00000001"):
+        portrait_incremental_refresh(spark, library(entry_records=log), str(tmp_path))
+    grown = library(entry_records=[*log, passage(3, 8, "2025-01-10 09:00")])
+    assert_as_defined(portrait_incremental_refresh, portrait_incremental_refresh(spark, grown, str(tmp_path)), grown)
+    (last,) = (tmp_path / "user_totals/_commits").glob("00000001-*")
+    assert rows(spark.read.parquet(str(tmp_path / "user_totals" / last.name)).select("user_id")) == [(8,)]

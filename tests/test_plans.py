@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
 from carrel.functions.pseudonyms import pseudonym
 from carrel.plans.anomalies import abnormal_passages, long_absence
+from carrel.plans.ingest.quality import profile
 from carrel.plans.portrait import entry_time_frequency
 from carrel.plans.recommendation import course_recommendations
+from carrel.sources import Library
 
 
 def final_plan(result: DataFrame, capsys) -> str:
@@ -38,3 +41,14 @@ def test_printed_plans_do_not_show_the_padded_key(spark, capsys):
     # The key is made up for the test.
     plan = final_plan(spark.range(3).select(pseudonym("id", "not-a-real-key")), capsys)
     assert "redacted" in plan and "3636" not in plan and "5C5C" not in plan
+
+
+@pytest.mark.parametrize("records", ["passages", "entries", "gate_entries", "sits", "visits"])
+def test_resent_rows_are_dropped_without_sorting(spark, small, capsys, records):
+    assert "Sort" not in final_plan(getattr(Library(spark, small), records), capsys)
+
+
+def test_profiling_reads_each_column_once_and_expands_no_rows(spark, small, capsys):
+    log = Library(spark, small).raw("entry_records")
+    plan = final_plan(profile(log, {}), capsys)
+    assert "Expand" not in plan and re.findall(r"FileScan parquet \[(\w+)#\d+L?\]", plan) == log.columns

@@ -107,3 +107,19 @@ class TestPartitionMerge:
             patched.setattr(DataFrameWriter, "partitionBy", stop_after_clearing_the_partition)
             load((2, "a", 0))
         assert load((2, "a", 0)) == [(1, "a", 0), (2, "a", 0)]
+
+
+def test_a_log_in_csv_is_split_over_tasks(spark, tmp_path):
+    lines = ["record_id,user_id,ts,gate,direction,logged_at", *(f"{n},7,,{'g' * 60},in," for n in range(150_000))]
+    (tmp_path / "entry_records.csv").write_text("\r\n".join(lines))
+    tasks = Library(spark, str(tmp_path)).raw("entry_records").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(size for _, size in tasks) == 150_000
+
+
+def test_a_failed_rerun_keeps_the_old_report(spark, tmp_path):
+    out = Output(spark, str(tmp_path))
+    out.replace("report", spark.range(2))
+    with pytest.raises(Exception, match="on purpose"):
+        out.replace("report", spark.range(1).select(F.raise_error("on purpose").cast("long").alias("id")))
+    assert rows(spark.read.parquet(out.path("report"))) == [(0,), (1,)]
+    assert rows(out.replace("report", spark.range(5, 6))) == [(5,)]

@@ -9,14 +9,14 @@ from carrel.streaming import (
     stream_gate_deduplication,
     stream_study_sessions,
 )
-from carrel.streaming.feed import Consumer, first_deliveries, replay, start_merging
+from carrel.streaming.feed import Consumer, replay, start_merging
 from carrel.streaming.sessions import SESSION_KEYS, SESSION_SCHEMA, session_consumer
 from tests.support import assert_as_defined, at, passage, rows, sit, stopping_at
 
+STREAMS = [stream_absence_alerts, stream_article_traffic, stream_gate_deduplication, stream_study_sessions]
 
-@pytest.mark.parametrize(
-    "job", [stream_absence_alerts, stream_article_traffic, stream_gate_deduplication, stream_study_sessions]
-)
+
+@pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_stopped_in_mid_batch_ends_with_the_same_result(spark, awkward, tmp_path, job):
     with stopping_at("00000001"):
         job(spark, awkward, str(tmp_path), deliveries=5)
@@ -37,6 +37,23 @@ def test_a_late_sit_joins_two_sessions_and_a_resent_one_counts_once(spark, libra
     bridge = sit(3, 7, "2025-01-06 10:30", "2025-01-06 11:00", logged_at="2025-05-01 00:00")
     assert deliver(morning, bridge) == [(3, 120.0)]
     assert deliver(morning, bridge) == [(3, 120.0)]
+    delayed_file = [sit(4, 7, "2025-01-10 09:00", "2025-01-10 09:05"), morning]
+    assert deliver(*delayed_file) == deliver(*delayed_file) == [(1, 5.0), (3, 120.0)]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_rerun_takes_rows_logged_at_and_before_the_last_merged_time(spark, library, tmp_path, job):
+    def logs(*times: str) -> str:
+        visit, numbered = {"article_id": 5, "action": "view"}, list(enumerate(times))
+        return library(
+            entry_records=[passage(n, n, "2024-06-01 09:00" if n else time, logged_at=time) for n, time in numbered],
+            seat_records=[sit(n, n, "2025-01-09 09:00", time) for n, time in numbered],
+            access_log=[{**visit, "record_id": n, "ts": at(time), "logged_at": at(time)} for n, time in numbered],
+        )
+
+    job(spark, logs("2025-01-20 09:00"), str(tmp_path), deliveries=1)
+    grown = logs("2025-01-20 09:00", "2025-01-20 09:00", "2025-01-10 09:00")
+    assert_as_defined(job, job(spark, grown, str(tmp_path), deliveries=1), grown)
 
 
 def test_batches_of_a_stateful_stream_are_merged_with_adaptive_execution(spark, awkward, tmp_path):
@@ -45,7 +62,7 @@ def test_batches_of_a_stateful_stream_are_merged_with_adaptive_execution(spark,
     def merge(batch, _):
         settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    consumer = Consumer("seat_records", first_deliveries, merge)
+    consumer = Consumer("seat_records", lambda log: log.dropDuplicates(["record_id"]), merge)
     replay(Library(spark, awkward), consumer, Output(spark, str(tmp_path)), "probe", deliveries=2)
     assert settings == ["true", "true"]
 
@@ -83,3 +100,11 @@ def test_visits_logged_over_a_day_late_go_to_the_side_table(spark, library, tmp_
     assert rows(
         VersionedTable(spark, str(tmp_path / "late_visits"), "record_id bigint", ["record_id"]).read()
     ) == [(2,)]
+
+
+def test_a_batch_rewrites_only_its_users_and_those_who_fall_due(spark, library, tmp_path):
+    log = [passage(1, 6, "2025-01-01 09:00"), passage(2, 7, "2025-01-20 09:00")]
+    for records in (log, [*log, passage(3, 8, "2025-02-05 09:00")]):
+        stream_absence_alerts(spark, library(entry_records=records), str(tmp_path), deliveries=1)
+    (second,) = (tmp_path / "presence").glob("00000001-*")
+    assert rows(spark.read.parquet(str(second)).select("user_id").distinct()) == [(6,), (8,)]
