@@ -34,9 +34,13 @@ class Network:
         return self._activate(self._forward(self._layers(weights), features)[0])
 
     def gradient(self, weights: np.ndarray, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean loss. Under both losses it is prediction less target at the outputs."""
+        """The gradient of the mean loss. Under both losses it is prediction less target at the outputs.
+
+        A target that is NaN is unknown, and teaches nothing.
+        """
         scores, backward = self._forward(self._layers(weights), features)
-        return np.concatenate(backward((self._activate(scores) - targets) / len(targets)), axis=None)
+        misses = np.where(np.isnan(targets), 0, self._activate(scores) - targets)
+        return np.concatenate(backward(misses / len(targets)), axis=None)
 
     def _activate(self, scores: np.ndarray) -> np.ndarray:
         if self.predicts == RATES:

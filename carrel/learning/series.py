@@ -1,4 +1,4 @@
-"""ARIMA and additive models of daily series.
+"""ARIMA, additive and multiplicative models of daily series.
 
 Spark reduces the records to one value per series and day, and then fits the series side by side. A task sees one
 series at a time, whose length is bounded by the calendar and not by the number of records.
@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 WEEK = 7
 # Half the width of a 95% interval, in standard errors.
 Z_95 = 1.96
+# ARIMA's weights are drawn towards zero with the force of this many days, which matters only to short series.
+PRIOR_DAYS = 4
+# The multiplicative model's trend may bend every so many days, and in that time is expected to move by this share.
+BEND_DAYS, DRIFT = 28, 0.05
 
 
 def arima(
@@ -46,6 +50,15 @@ def additive(series: DataFrame, keys: Sequence[str], cut: date = date.max, chang
     return _fit_each(series, keys, cut, model, "trend double, weekly double, error double")
 
 
+def multiplicative(series: DataFrame, keys: Sequence[str], cut: date) -> DataFrame:
+    """Add to every day a `forecast`, as trend times weekday times the day's `phase`, and its standard `error`.
+
+    This is a Poisson regression with Gaussian priors, learned from the days before `cut`. The trend is a random walk,
+    so it is carried forward level. A phase that never occurred before `cut` counts as an average one.
+    """
+    return _fit_each(series, keys, cut, _multiplicative, "forecast double, error double", "phase")
+
+
 def with_interval(forecasts: DataFrame) -> DataFrame:
     """Floor `forecast` at 0, since demand cannot be negative, and turn `error` into a 95% interval around it."""
     forecast, margin = F.greatest("forecast", F.lit(0.0)), Z_95 * F.col("error")
@@ -53,14 +66,18 @@ def with_interval(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumns({"forecast": forecast, **bounds}).drop("error")
 
 
-def _fit_each(series: DataFrame, keys: Sequence[str], cut: date, model: Callable, outputs: str) -> DataFrame:
-    """Apply `model` to each series that has a non-zero value before `cut`; the others give no rows."""
+def _fit_each(
+    series: DataFrame, keys: Sequence[str], cut: date, model: Callable, outputs: str, *inputs: str
+) -> DataFrame:
+    """Apply `model`, with the columns `inputs`, to each series with a non-zero value before `cut`; drop the others."""
     schema = StructType([*series.schema, *StructType.fromDDL(outputs)])
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("day")
         known = days.loc[days["day"] < cut, "value"].to_numpy(float)
-        return days.assign(**model(known, len(days))) if known.any() else pd.DataFrame(columns=schema.names)
+        if not known.any():
+            return pd.DataFrame(columns=schema.names)
+        return days.assign(**model(known, len(days), *(days[name].to_numpy() for name in inputs)))
 
     return series.groupBy(*keys).applyInPandas(fit, schema)
 
@@ -88,12 +105,30 @@ def _additive(known: np.ndarray, length: int, changepoint_days: int) -> dict:
     }
 
 
+def _multiplicative(known: np.ndarray, length: int, phases: np.ndarray) -> dict:
+    day = np.arange(length)[:, None]
+    steps = np.clip((day - np.arange(len(known) - BEND_DAYS, -BEND_DAYS, -BEND_DAYS)) / BEND_DAYS, 0, 1)
+    effects = np.hstack([day % WEEK == np.arange(WEEK), phases[:, None] == np.unique(phases)])
+    design = np.hstack([np.ones((length, 1)), steps, effects])
+    precisions = np.r_[0.0, np.full(steps.shape[1], DRIFT**-2), np.ones(effects.shape[1])]
+    fitted, dispersion = np.full(len(known), known.mean()), max(known.var() / known.mean(), 1.0)
+    for _ in range(25):
+        root, working = np.sqrt(fitted), np.log(fitted) + known / fitted - 1
+        weights = _ridge(design[: len(known)] * root[:, None], working * root, dispersion * precisions)
+        # Early steps can overshoot on a series that is one spike.
+        forecast = np.exp(np.clip(design @ weights, -30, np.log(2 * known.max())))
+        fitted = forecast[: len(known)]
+        dispersion = max(np.sum((known - fitted) ** 2) / fitted.sum(), 1.0)
+    drift = DRIFT**2 * np.maximum(np.arange(length) - len(known) + BEND_DAYS, 0) / BEND_DAYS
+    return {"forecast": forecast, "error": np.sqrt(dispersion * forecast + drift * forecast**2)}
+
+
 def _arima(
     known: np.ndarray, length: int, differences: Sequence[int], ar_lags: Sequence[int], ma_lags: Sequence[int]
 ) -> dict:
-    if len(known) - sum(differences) < 6 * max([1, *ar_lags, *ma_lags]):
-        # Too short to estimate anything: a random walk, which carries the last value forward.
-        differences, ar_lags, ma_lags = (1,), (), ()
+    # The series is continued backwards with its own first days, so that one of any length can be differenced.
+    lead = sum(differences)
+    known, length = np.r_[np.resize(known, lead), known], length + lead
     differencing = np.ones(1)
     for lag in differences:
         differencing = np.convolve(differencing, _lag_polynomial([lag], [-1.0]))
@@ -107,14 +142,16 @@ def _arima(
     forecast = level + _solve_recurrence(integrated, np.convolve(all_shocks, ma)[:length], known - level)
     response = _solve_recurrence(integrated, np.r_[ma, np.zeros(horizon)][:horizon])
     variance = shocks @ shocks / max(len(shocks), 1)
-    return {"forecast": forecast, "error": np.r_[np.zeros(len(known)), np.sqrt(variance * np.cumsum(response**2))]}
+    error = np.r_[np.zeros(len(known)), np.sqrt(variance * np.cumsum(response**2))]
+    return {"forecast": forecast[lead:], "error": error[lead:]}
 
 
 def _hannan_rissanen(values: np.ndarray, ar_lags: Sequence[int], ma_lags: Sequence[int]) -> tuple[np.ndarray, ...]:
     """The AR and MA polynomials: a long autoregression estimates the shocks, a second regression the weights."""
     long_lags = _lagged(values, range(1, 2 * max([3, *ar_lags, *ma_lags]) + 1))
-    shocks = values - long_lags @ _ridge(long_lags, values)
-    weights = _ridge(np.hstack([_lagged(values, ar_lags), _lagged(shocks, ma_lags)]), values)
+    penalty = PRIOR_DAYS * np.mean(values**2)
+    shocks = values - long_lags @ _ridge(long_lags, values, penalty)
+    weights = _ridge(np.hstack([_lagged(values, ar_lags), _lagged(shocks, ma_lags)]), values, penalty)
     ar_weights, ma_weights = np.split(weights, [len(ar_lags)])
     return _damped(_lag_polynomial(ar_lags, -ar_weights)), _damped(_lag_polynomial(ma_lags, ma_weights))
 

@@ -7,6 +7,7 @@ averages are all deterministic, so a retried task or a resumed run arrives at th
 
 import hashlib
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import SCORE_DECIMALS
 from carrel.learning.networks import Lstm, Network, Perceptron
-from carrel.session import laid_out, materialize, shuffle_width
+from carrel.session import laid_out, materialize
 from carrel.sources.folders import Folder
 
 ARCHITECTURES = {architecture.__name__: architecture for architecture in (Perceptron, Lstm)}
 LEARNING_RATE = 0.02
 BATCH_SIZE = 128
-# Copies that were fitted to fewer examples than about this overfit, and average badly.
-MIN_EXAMPLES_PER_TASK = 1000
+# The number of shares is the square root of the examples over this, so shares get both more numerous and larger.
+SMALLEST_SHARE = 8192
 # A task with few examples goes over them again until it has made this many steps.
 MIN_STEPS = 60
 EPOCH_FILE = "epoch-{:04d}.json"
@@ -73,7 +74,7 @@ def train(network: Network, examples: DataFrame, path: str, epochs: int, seed: i
     arrays = [F.col(name).cast("array<float>") for name in ("features", "target")]
     examples = materialize(examples.select(identity.alias("example"), *arrays))
     count, digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64(*examples.columns))).first()
-    shuffled = laid_out(examples, "example", tasks=min(count // MIN_EXAMPLES_PER_TASK + 1, shuffle_width(spark)))
+    shuffled = laid_out(examples, "example", tasks=math.isqrt(count // SMALLEST_SHARE) + 1)
     run = Folder(spark, f"{path}/{hashlib.sha256(repr((network, count, digest)).encode()).hexdigest()[:16]}")
     model = load_model(spark, run.path) or Model(network, network.initial_weights(seed))
     while model.epochs < epochs:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carrel.functions.labels import name_of_largest
 from carrel.functions.numbers import comparable
 from carrel.learning.kmeans import distinct_points, fit_kmeans, prepared, with_clusters
-from carrel.operators.categories import categories_of
+from carrel.operators.categories import MAX_CATEGORIES, categories_of
 from carrel.operators.dbscan import dbscan
 from carrel.operators.joins import join_totals
 from carrel.operators.scaling import z_scores
@@ -30,14 +30,20 @@ def activity_points(library: Library) -> DataFrame:
 
 
 def user_groups_kmeans(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clusters: int = 5, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    clusters: int = 5,
+    seed: int = 0,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Cluster patrons by their activity and the categories they borrow; write `patron_groups` and `group_profiles`.
 
     A cluster is named after the activity in which it lies furthest above average, or 'light_user' if in none.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
-    categories = categories_of(library.books, "doc_type")
+    categories = categories_of(library.books, "doc_type", max_categories)
     mixes = category_mix(library.loans.join(library.books, "book_id", "left"), categories).select("user_id", "shares")
     shares = F.coalesce("shares", F.array_repeat(F.lit(0.0), len(categories)))
     points = activity_points(library).join(mixes, "user_id", "left").withColumn("point", F.concat("point", shares))

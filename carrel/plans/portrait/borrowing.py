@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.labels import UNKNOWN, stacked
 from carrel.functions.numbers import entropy, share_within
 from carrel.functions.times import calendar_buckets
-from carrel.operators.categories import categories_of, vector_over
+from carrel.operators.categories import MAX_CATEGORIES, categories_of, vector_over
 from carrel.sources import Library
 
 
@@ -36,11 +36,11 @@ def book_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def borrowing_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrowing_category_mix(spark: SparkSession, data_dir: str, *, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Each user's loans as shares over the catalogue's sorted categories, with the entropy of that mix."""
     library = Library(spark, data_dir)
     books = library.books.fillna(UNKNOWN, "doc_type")
-    return category_mix(library.loans.join(books, "book_id"), categories_of(books, "doc_type"))
+    return category_mix(library.loans.join(books, "book_id"), categories_of(books, "doc_type", max_categories))
 
 
 def category_mix(loans: DataFrame, categories: list[str]) -> DataFrame:

@@ -10,32 +10,35 @@ from carrel.functions.times import days_until, decay
 from carrel.learning.metrics import classification_scores
 from carrel.learning.networks import CLASSES, Perceptron
 from carrel.learning.training import train
-from carrel.operators.categories import categories_of, vector_over
+from carrel.operators.categories import MAX_CATEGORIES, categories_of, vector_over
 from carrel.plans.dates import BORROWING_CUT
 from carrel.session import materialize
 from carrel.sources import Library, Output
 
 QUARTER_DAYS = 91
-# Quarters are numbered from 0 at the cut. The model learns to predict each of these from the quarters before it.
-TRAINING_QUARTERS = [-4, -3, -2, -1]
 
 
 def borrow_category_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: date = BORROWING_CUT, epochs: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cut: date = BORROWING_CUT,
+    epochs: int = 5,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Write `category_forecast`: the category that each earlier borrower will borrow most from `cut` on.
 
-    A network, saved in `category_model`, reads the user's all-time and recent shares of categories. Its accuracy
-    and macro F1 on the later loans go to `category_scores`.
+    A network, saved in `category_model`, reads the user's all-time and recent shares of categories, and learns from
+    every earlier quarter. Its accuracy and macro F1 on the later loans go to `category_scores`.
     """
-    out, quarter = Output(spark, out_dir), F.floor(-days_until(cut, "borrowed_at") / QUARTER_DAYS)
-    loans = Library(spark, data_dir).catalogued_loans.dropna(subset=["user_id", "doc_type"])
-    counts = materialize(loans.groupBy("user_id", "doc_type", F.least(quarter, F.lit(0)).alias("quarter")).count())
-    categories = categories_of(counts.where(F.col("quarter") < 0), "doc_type")
+    out, counts = Output(spark, out_dir), quarterly_loans(Library(spark, data_dir), cut)
+    counts = counts.withColumn("quarter", F.least("quarter", F.lit(0)))
+    categories = categories_of(counts.where(F.col("quarter") < 0), "doc_type", max_categories)
     names = F.lit(categories).cast("array<string>")
 
     target = F.transform(names, lambda name: (name == F.col("actual_doc_type")).cast("float"))
-    labelled = _histories(counts, TRAINING_QUARTERS, names).dropna(subset="actual_doc_type")
+    labelled = _histories(counts, list(range(-past_quarters(counts), 0)), names).dropna(subset="actual_doc_type")
     examples = labelled.select("user_id", "origin", "features", target.alias("target"))
     network = Perceptron(2 * len(categories) + 1, 32, len(categories), CLASSES)
     model = train(network, examples, out.path("category_model"), epochs)
@@ -49,6 +52,18 @@ def borrow_category_prediction(
     return forecast
 
 
+def quarterly_loans(library: Library, cut: date) -> DataFrame:
+    """The `count` of loans per user, category and `quarter`; quarter 0 starts at `cut`."""
+    loans = library.catalogued_loans.dropna(subset=["user_id", "doc_type"])
+    quarter = F.floor(-days_until(cut, "borrowed_at") / QUARTER_DAYS).cast("int").alias("quarter")
+    return materialize(loans.groupBy("user_id", "doc_type", quarter).count())
+
+
+def past_quarters(counts: DataFrame) -> int:
+    """How many quarters the `quarterly_loans` reach back, and at least one."""
+    return counts.agg(F.greatest(-F.min("quarter"), F.lit(1))).first()[0]
+
+
 def _histories(counts: DataFrame, origins: list[int], names: Column) -> DataFrame:
     """Per user with loans before an `origin` quarter: their `features`, and their top category before and in it."""
     age, count = F.col("origin") - F.col("quarter"), F.col("count")

@@ -22,7 +22,7 @@ def lstm_behaviour_forecast(
     *,
     cut: date = PREDICTION_CUT,
     past_weeks: int = 24,
-    epochs: int = 5,
+    epochs: int = 2,
 ) -> DataFrame:
     """Write `weekly_forecast`: every patron's entries and loans in each of the four weeks from the Monday `cut`.
 
@@ -39,10 +39,11 @@ def lstm_behaviour_forecast(
 
 
 def _multiples(part: str) -> Column:
-    """The 'past' or 'next' weeks of all series in one array, each over its usual level."""
+    """The 'past' or 'next' weeks of all series in one array, each over its usual level; null where unknown."""
 
     def of(series: str) -> Column:
-        return F.transform(f"{part}_{series}", lambda count: count / F.col(f"usual_{series}"))
+        weeks = F.coalesce(f"{part}_{series}", F.array_repeat(F.lit(None), HORIZON_WEEKS))
+        return F.transform(weeks, lambda count: count / F.col(f"usual_{series}"))
 
     return F.concat(*map(of, SERIES))
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from carrel.learning.factors import best_items
@@ -13,6 +14,7 @@ from carrel.learning.kmeans import with_clusters
 from carrel.learning.metrics import area_under_roc, classification_scores
 from carrel.learning.networks import CLASSES, RATES, Lstm, Perceptron
 from carrel.learning.series import additive, arima
+from carrel.learning.topics import with_themes
 from carrel.learning.training import load_model, train
 from tests.support import rows
 
@@ -120,3 +122,28 @@ def test_metrics_on_worked_examples(spark):
     assert area_under_roc(scored, "label", "score").first().auc == 3.5 / 4
     classes = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "b"), (None, "a")], "y string, p string")
     assert tuple(classification_scores(classes, "y", "p").first()) == pytest.approx((0.5, (2 / 3 + 1 / 2 + 0) / 3))
+
+
+def test_a_short_series_keeps_its_weekly_rhythm(spark):
+    week = [9, 9, 9, 9, 9, 2, 1]
+    ahead = arima(series_of(spark, week * 3), ["key"], START + timedelta(days=14)).orderBy("day").collect()
+    assert [day.forecast for day in ahead] == pytest.approx(week)
+
+
+def test_all_documents_and_all_shared_terms_enter_the_topic_model(spark, monkeypatch):
+    def word(number: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05d}")
+
+    # Made-up texts: every two of them share ten words of their own, 10,000 words in all.
+    texts = [(n, None, " ".join(word(n // 2 * 10 + place) for place in range(10))) for n in range(2000)]
+    fit, seen = LDA.fit, []
+
+    def watched_fit(estimator, documents):
+        occurrences = sum(row.features.values.sum() for row in documents.collect())
+        seen.append((estimator.getSubsamplingRate(), documents.count(), occurrences))
+        return fit(estimator, documents)
+
+    monkeypatch.setattr(LDA, "fit", watched_fit)
+    documents = spark.createDataFrame(texts, "id long, title string, content string")
+    assert with_themes(documents, "id", 2, seed=0, iterations=1).count() == 2000
+    assert seen == [(1.0, 2000, 20_000)]
