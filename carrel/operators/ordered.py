@@ -29,22 +29,32 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def with_running_total(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add `running`, the sum of `value` up to and including the row, and `total`, its sum over the whole group.
+    """Add `running`, the sum of `value` up to and including the row, and `total`, its sum over the whole group."""
+    return with_running_totals(frame, keys, order, {"running": value}).withColumnRenamed("running_total", "total")
+
+
+def with_running_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Column]
+) -> DataFrame:
+    """Add each of `values` summed up to and including the row under its name, and over the group as `<name>_total`.
 
     The input is materialised, so that an order by sums of floats is the same on each of the three reads.
     """
     blocked = _with_blocks(materialize(frame), keys, order)
     across, within = _across_blocks(keys), _within_block(keys, order)
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    carried = _summarise(blocked, keys, F.sum(value)).withColumns(
-        {
-            "_before": F.sum("_summary").over(across.rowsBetween(first, -1)),
-            "_total": F.sum("_summary").over(across.rowsBetween(first, last)),
-        }
-    )
-    running = F.sum(value).over(within.rowsBetween(first, 0)) + F.coalesce("_before", F.lit(0))
-    total = F.coalesce("_total", F.sum(value).over(within.rowsBetween(first, last)))
-    return _join_summary(blocked, carried, keys).select(*frame.columns, running.alias("running"), total.alias("total"))
+
+    def over_blocks(until: int) -> Column:
+        blocks = across.rowsBetween(first, until)
+        return F.struct(*(F.sum(f"_summary.{name}").over(blocks).alias(name) for name in values))
+
+    summary = _summarise(blocked, keys, F.struct(*(F.sum(value).alias(name) for name, value in values.items())))
+    carried = summary.withColumns({"_before": over_blocks(-1), "_total": over_blocks(last)})
+    sums = {}
+    for name, value in values.items():
+        sums[name] = F.sum(value).over(within.rowsBetween(first, 0)) + F.coalesce(f"_before.{name}", F.lit(0))
+        sums[f"{name}_total"] = F.coalesce(f"_total.{name}", F.sum(value).over(within.rowsBetween(first, last)))
+    return _join_summary(blocked, carried, keys).select(*frame.columns, *(x.alias(name) for name, x in sums.items()))
 
 
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrel.session import shuffle_width
+
 PLACES_PER_ROW = 4096
 
 
@@ -19,6 +22,14 @@ def top_k(
     return frame.withColumn(name, position).where(F.col(name) <= k)
 
 
+def among_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Inside a task: whether each of `scores` is among the `k` largest of its row, ties going to the earliest."""
+    k = min(k, scores.shape[1])
+    last = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, tied = scores > last, scores == last
+    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+
+
 def first_unseen(
     requests: DataFrame, lists: DataFrame, seen: DataFrame, keys: Sequence[str], k: int, name: str = "rank"
 ) -> DataFrame:
@@ -36,6 +47,10 @@ def first_unseen(
     first = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW)))
     place = F.explode(F.sequence("_first", F.least(F.col("_first") + PLACES_PER_ROW - 1, depth)))
     places = requests.join(passed, request, "left").withColumn("_first", first).withColumn("place", place)
+    # Everyone asks for the first places of a single list, so those have copies, and a user is sent to one of them.
+    copies = F.lit(1) if keys else F.ceil(shuffle_width(lists.sparkSession) * k / F.greatest("place", F.lit(k)))
+    copied = lists.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    places = places.drop("count", "_first").withColumn("_copy", F.pmod(F.xxhash64(user), copies))
     # As the kept side of an outer join the exploded places cannot be broadcast, while a small list still can.
-    listed = places.drop("count", "_first").join(lists, [*keys, "place"], "left")
+    listed = places.join(copied, [*keys, "place", "_copy"], "left").drop("_copy")
     return top_k(listed.join(seen, [user, item], "left_anti"), request, ["place"], k, name).dropna(subset=item)

@@ -1,17 +1,17 @@
 """Recommending books, articles and courses from what they are about."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.numbers import comparable, total
+from carrel.functions.numbers import comparable
 from carrel.operators.joins import join_totals
 from carrel.operators.keywords import keywords
 from carrel.operators.matching import unit_length
-from carrel.operators.ordered import with_rank
-from carrel.operators.ranking import first_unseen, top_k
+from carrel.operators.ranking import top_k
 from carrel.operators.tiled_matching import tiled_top_matches
-from carrel.plans.recommendation.profiles import FACETS, by_facet, label_profiles, strengths
-from carrel.session import materialize, materialize_measured, spread
+from carrel.plans.recommendation.profiles import strengths
+from carrel.plans.recommendation.shelves import Shelves
+from carrel.session import materialize, spread
 from carrel.sources import Library
 from carrel.sources.records import valid_visits
 
@@ -19,45 +19,7 @@ from carrel.sources.records import valid_visits
 def content_book_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Each user's `k` unread books whose category, language and subject best match their borrowing."""
     library = Library(spark, data_dir)
-    return matching_own_profile(library.loans, library.books, k)
-
-
-def matching_own_profile(loans: DataFrame, books: DataFrame, k: int) -> DataFrame:
-    """The books with the highest cosine to each user's profile of labels; ties go to the most borrowed.
-
-    Books with the same three labels form a shelf and score alike, so users are matched with shelves, whose number
-    does not grow with the catalogue. Only the top of each user's best shelves is then looked at.
-    """
-    lent = books.join(loans.groupBy("book_id").count(), "book_id", "left")
-    shelved = lent.select("book_id", F.struct(*FACETS).alias("shelf"), F.coalesce("count", F.lit(0)).alias("loans"))
-    shelved = materialize(with_rank(shelved, ["shelf"], [-F.col("loans"), F.col("book_id")], "place"))
-    read = materialize(strengths(loans).join(shelved.select("book_id", "shelf"), "book_id"))
-    candidates = first_unseen(_best_shelves(read, shelved, k), shelved, read.select("user_id", "book_id"), ["shelf"], k)
-    ranked = top_k(candidates, ["user_id"], [comparable("score").desc(), F.desc("loans"), "book_id"], k)
-    return ranked.select("user_id", "rank", "book_id", "score")
-
-
-def _best_shelves(read: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
-    """Per user, the best shelves with their `score`, down to those that are sure to complete `k` unread books."""
-    shelves = shelved.groupBy("shelf").agg(F.min("book_id").alias("shelf_id"), F.count("*").alias("books"))
-    shelves = materialize_measured(shelves)
-    labels = total(F.col(facet).isNotNull().cast("int") for facet in FACETS)
-    shelf_vectors = by_facet(shelves.select("*", "shelf.*"), "shelf_id", "books", F.pow(labels, -0.5).alias("part"))
-    # Nobody has read more books of a shelf than they have read with any one of its labels.
-    surely_unread = F.greatest(F.min("books") - F.min("read"), F.lit(0))
-    best_first, level = Window.partitionBy("user_id").orderBy(F.desc("level")), F.col("level")
-    return (
-        label_profiles(read.select("*", "shelf.*"))
-        .join(shelf_vectors, ["facet", "label"])
-        .groupBy("user_id", "shelf_id")
-        .agg(F.sum(F.col("weight") * F.col("part")).alias("score"), surely_unread.alias("unread"))
-        .withColumn("level", comparable("score"))
-        .withColumn("enough", F.when(F.sum("unread").over(best_first) >= k, level))
-        .withColumn("lowest", F.max("enough").over(best_first))
-        .where(level >= F.coalesce("lowest", level))
-        .join(shelves, "shelf_id")
-        .select("user_id", "shelf", "score")
-    )
+    return Shelves(strengths(library.loans), library.loans, library.books).best_matches(k)
 
 
 def content_article_recommendations(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.components import connected_components
 from carrel.operators.dbscan import dbscan
-from carrel.operators.matching import excluding, top_matches
+from carrel.operators.matching import Excluding, top_matches
 from carrel.operators.mondrian import mondrian
 from carrel.operators.near_duplicates import similar_groups
 from carrel.operators.ordered import with_previous, with_rank, with_running_total
@@ -119,8 +119,8 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weig
         return spark.createDataFrame(cells, "owner long, feature long, weight double")
 
     left_out = spark.createDataFrame(sorted(excluded))
-    allowed = excluding(left_out)
-    assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10, row_cost=row_cost)) == expected
+    for allowed in (Excluding(left_out), lambda pairs: Excluding(left_out)(pairs)):
+        assert rows(top_matches(frame(queries), frame(items), k, allowed, short_list=10, row_cost=row_cost)) == expected
     assert rows(tiled_top_matches(frame(queries), frame(items), k, left_out, rows_per_side=500)) == expected
 
 
