@@ -38,7 +38,7 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
     """
     library = Library(spark, data_dir)
     graph, depts = Collaborations(library.authorships), library.scholars.select("scholar_id", "dept").dropna()
-    asked, held = _go_betweens(graph, _adamic_adar())
+    asked, held = closeness_vectors(graph)
     partners = held.join(depts.toDF("scholar_id", "partner_dept"), "scholar_id")
     leads_to = partners.select("feature", "partner_dept").distinct()
     outward = join_totals(asked.join(depts, "scholar_id"), leads_to, "feature")
@@ -64,7 +64,7 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
 
 def closest_strangers(graph: Collaborations, k: int) -> DataFrame:
     """Each scholar's `k` closest among those they are not linked to: (scholar_id, rank, partner_id, adamic_adar)."""
-    asked, held = _go_betweens(graph, _adamic_adar())
+    asked, held = closeness_vectors(graph)
     matches = top_matches(asked, held, k, allowed=lambda pairs: graph.strangers(pairs, F.col("query"), F.col("item")))
     return matches.drop("shared").toDF("scholar_id", "rank", "partner_id", "adamic_adar")
 
@@ -74,8 +74,9 @@ def with_shared_coauthors(strangers: DataFrame, graph: Collaborations) -> DataFr
     return with_products(strangers, PAIR, *_go_betweens(graph, F.lit(1)), "shared_coauthors")
 
 
-def _adamic_adar() -> Column:
-    return 1 / F.log("degree")
+def closeness_vectors(graph: Collaborations) -> tuple[DataFrame, DataFrame]:
+    """Two sets of vectors (scholar_id, feature, weight) whose inner product is the closeness of two strangers."""
+    return _go_betweens(graph, 1 / F.log("degree"))
 
 
 def _go_betweens(graph: Collaborations, weight: Column) -> tuple[DataFrame, DataFrame]:

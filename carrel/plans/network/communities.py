@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.operators.components import connected_components
 from carrel.operators.joins import join_totals
 from carrel.operators.ranking import top_k
-from carrel.plans.network.graph import PAIR, Collaborations
+from carrel.plans.network.graph import Collaborations
 from carrel.session import materialize, materialize_measured
 from carrel.sources import Library
 
@@ -51,17 +51,12 @@ def research_communities(spark: SparkSession, data_dir: str, *, iterations: int
 
 
 def _around_strongest_partner(graph: Collaborations) -> DataFrame:
-    """A first division (scholar_id, community, strength): crowds stay whole, others join their busiest co-author."""
-    strengths = graph.degrees.drop("degree")
-    circles = graph.neighbours.select(*PAIR).union(strengths.select("scholar_id", "scholar_id"))
-    busiest = (
-        circles.join(strengths.toDF("partner_id", "strength"), "partner_id")
-        .groupBy("scholar_id")
-        .agg(F.max_by("partner_id", F.struct("strength", "partner_id")).alias("busiest"))
-    )
-    crowds = join_totals(graph.crowds, graph.crowds.groupBy("crowd").agg(F.min("scholar_id").alias("first")), "crowd")
-    authors = strengths.join(busiest, "scholar_id").join(crowds, "scholar_id", "left")
-    return authors.select("scholar_id", F.coalesce("first", "busiest").alias("community"), "strength")
+    """A first division (scholar_id, community, strength): everyone joins the busiest author of any of their papers."""
+    strengths, authors = graph.degrees.drop("degree"), graph.authors
+    busiest = F.max(F.struct("strength", "scholar_id")).alias("busiest")
+    by_paper = authors.join(strengths, "scholar_id").groupBy("paper_id").agg(busiest)
+    by_author = join_totals(authors, by_paper, "paper_id").groupBy("scholar_id")
+    return by_author.agg(F.max("busiest")["scholar_id"].alias("community")).join(strengths, "scholar_id")
 
 
 def _ties_to_communities(graph: Collaborations, members: DataFrame) -> DataFrame:

@@ -20,27 +20,40 @@ def coauthor_network(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     `fractional_weight` counts a paper as 1/(authors - 1), so that one large team does not outweigh many close ties.
     """
-    graph = Collaborations(Library(spark, data_dir).authorships, crowd_size=None)
-    return Output(spark, out_dir).replace("collaborations", graph.listed_pairs)
+    links = (
+        member_pairs(Collaborations(Library(spark, data_dir).authorships).bylines, "paper_id", "scholar_id", "authors")
+        .groupBy(F.col("a").alias("scholar_a"), F.col("b").alias("scholar_b"))
+        .agg(
+            F.count("*").alias("papers"),
+            F.sum(1 / (F.col("authors") - 1)).alias("fractional_weight"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+    return Output(spark, out_dir).replace("collaborations", links)
 
 
 class Collaborations:
     """Views of the network that `authorships` spans. The cached ones are materialised on first use.
 
     A paper with n authors makes n(n-1)/2 links. So the authors whose largest paper is the same one of at least
-    `crowd_size` authors form a crowd: the links of that paper among them are implied, and are summed per crowd. All
-    other links are listed. With `crowd_size` None all are, which only jobs that return the pairs themselves need.
+    CROWD_SIZE authors form a crowd. The links among them are implied, however often they publish together, and are
+    summed per crowd; the weight of large papers is summed per paper. All other links are listed.
     """
 
-    def __init__(self, authorships: DataFrame, crowd_size: int | None = CROWD_SIZE):
+    def __init__(self, authorships: DataFrame):
         self.authorships = authorships
-        self.crowd_size = crowd_size
 
     @property
     def authors(self) -> DataFrame:
         """Distinct (paper_id, scholar_id), without unmatched authors."""
         return self.authorships.select("paper_id", "scholar_id").dropna().distinct()
 
+    @property
+    def bylines(self) -> DataFrame:
+        """The `authors` of papers that have several, with the paper's number of `authors` and its `year`."""
+        return join_totals(self.authors, self._papers.where(F.col("authors") > 1), "paper_id")
+
     @cached_property
     def fields(self) -> DataFrame:
         """Each author's number of `papers` per academic `field`."""
@@ -50,39 +63,28 @@ class Collaborations:
     @cached_property
     def crowds(self) -> DataFrame:
         """(scholar_id, crowd) for the members of crowds, each named after its paper."""
-        large = self._bylines.where(F.col("authors") >= self.crowd_size)
-        crowds = large.groupBy("scholar_id").agg(F.max_by("paper_id", F.struct("authors", "paper_id")).alias("crowd"))
-        # A plan that is known to be empty lets Spark drop every step that deals with crowds.
-        return materialize(crowds) if self._has_crowds else crowds.limit(0)
-
-    @property
-    def listed_pairs(self) -> DataFrame:
-        """One row per listed link, scholar_a being the smaller."""
-        bylines, in_crowd = self._bylines.join(self.crowds, "scholar_id", "left"), F.equal_null("paper_id", "crowd")
-        return (
-            member_pairs(bylines, "paper_id", "scholar_id", "authors", passive=in_crowd)
-            .groupBy(F.col("a").alias("scholar_a"), F.col("b").alias("scholar_b"))
-            .agg(
-                F.count("*").alias("papers"),
-                F.sum(1 / (F.col("authors") - 1)).alias("fractional_weight"),
-                F.min("year").alias("first_year"),
-                F.max("year").alias("last_year"),
-            )
-        )
+        largest = F.max_by("paper_id", F.struct("authors", "paper_id")).alias("crowd")
+        crowds = self._large_bylines.groupBy("scholar_id").agg(largest)
+        return materialize(crowds) if self._has_crowds else crowds
 
     @cached_property
     def neighbours(self) -> DataFrame:
-        """The listed links in both directions, with their `papers`; `links` is 1, or 0 if a crowd implies it too."""
-        pairs = self._with_same_crowd(self.listed_pairs, F.col("scholar_a"), F.col("scholar_b"))
-        ends = F.stack(F.lit(2), "scholar_a", "scholar_b", "scholar_b", "scholar_a").alias(*PAIR)
+        """The listed links in both directions, with their small `papers`; `links` is 1, or 0 if a crowd implies it."""
+        is_large = F.col("authors") >= CROWD_SIZE
+        pairs = self._pairs_outside_crowds(self.bylines, self._large_bylines).groupBy("a", "b")
+        pairs = self._with_same_crowd(pairs.agg(F.count_if(~is_large).alias("papers")), F.col("a"), F.col("b"))
+        ends = F.stack(F.lit(2), "a", "b", "b", "a").alias(*PAIR)
         return materialize_measured(pairs.select(ends, "papers", (~F.col("same_crowd")).cast("int").alias("links")))
 
     @cached_property
     def degrees(self) -> DataFrame:
         """Every author's `degree`, their number of links, and `strength`, the papers summed over those."""
-        implied = self.crowd_mates.select("scholar_id", "mates", "mates")
-        unlinked = self.authorships.select("scholar_id", F.lit(0), F.lit(0)).where(F.col("scholar_id").isNotNull())
-        parts = self.neighbours.drop("partner_id").union(implied).union(unlinked)
+        parts = (
+            self.neighbours.drop("partner_id")
+            .union(self.crowd_mates.select("scholar_id", F.lit(0), "mates"))
+            .union(self._large_bylines.select("scholar_id", F.col("authors") - 1, F.lit(0)))
+            .union(self.authorships.select("scholar_id", F.lit(0), F.lit(0)).where(F.col("scholar_id").isNotNull()))
+        )
         sums = F.sum("links").alias("degree"), F.sum("papers").alias("strength")
         return materialize_measured(parts.groupBy("scholar_id").agg(*sums))
 
@@ -98,8 +100,10 @@ class Collaborations:
         listed = join_totals(self._with_loops, values.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
         messages = listed.select("scholar_id", *keys, (factor * F.col("value")).alias("value"))
         if self._has_crowds:
-            pooled = self.crowds.join(values, "scholar_id").groupBy("crowd", *keys).agg(summed)
-            messages = messages.union(join_totals(self.crowds, pooled, "crowd").select(*values.columns))
+            pools = self.crowds if weight == "links" else self._large_bylines.drop("authors")
+            pools = pools.toDF("scholar_id", "pool")
+            pooled = pools.join(values, "scholar_id").groupBy("pool", *keys).agg(summed)
+            messages = messages.union(join_totals(pools, pooled, "pool").select(*values.columns))
         return messages.groupBy("scholar_id", *keys).agg(summed)
 
     def strangers(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -109,27 +113,41 @@ class Collaborations:
         compared = self._with_same_crowd(unlisted.where(one != other), one, other)
         return compared.where(~F.col("same_crowd")).drop("same_crowd")
 
+    def new_links(self, later: "Collaborations") -> DataFrame:
+        """The pairs, smaller id first, whom `later` links and this network does not."""
+        pairs = self._pairs_outside_crowds(later.bylines, later.bylines).select("a", "b").distinct().toDF(*PAIR)
+        return self.strangers(pairs, *map(F.col, PAIR))
+
     @property
     def _papers(self) -> DataFrame:
         figures = F.count_distinct("scholar_id").alias("authors"), F.min("pub_year").alias("year")
         return self.authorships.groupBy("paper_id").agg(*figures)
 
-    @property
-    def _bylines(self) -> DataFrame:
-        return join_totals(self.authors, self._papers.where(F.col("authors") > 1), "paper_id")
-
     @cached_property
     def _has_crowds(self) -> bool:
-        return self.crowd_size is not None and not self._papers.where(F.col("authors") >= self.crowd_size).isEmpty()
+        return not self._papers.where(F.col("authors") >= CROWD_SIZE).isEmpty()
+
+    @cached_property
+    def _large_bylines(self) -> DataFrame:
+        large = self.bylines.where(F.col("authors") >= CROWD_SIZE).select("scholar_id", "paper_id", "authors")
+        # A plan that is known to be empty lets Spark drop every step that deals with crowds.
+        return materialize_measured(large) if self._has_crowds else large.limit(0)
 
     @cached_property
     def _with_loops(self) -> DataFrame:
-        """`neighbours` and a loop per author, which takes a member's own value out of their crowd's sum again."""
-        correction = -F.col("crowd").isNotNull().cast("int")
-        authors = self.degrees.join(self.crowds, "scholar_id", "left")
-        loops = authors.select("scholar_id", "scholar_id", correction, correction)
+        """`neighbours` and a loop per author, which takes their own value out of their papers' and crowd's sums."""
+        authors = self.degrees.join(self._large_bylines.groupBy("scholar_id").count(), "scholar_id", "left").fillna(0)
+        loops = authors.select("scholar_id", "scholar_id", -F.col("count"), -F.least("count", F.lit(1)))
         return self.neighbours.union(loops)
 
+    def _pairs_outside_crowds(self, bylines: DataFrame, among: DataFrame) -> DataFrame:
+        """Each paper's pairs (a, b). Those of the papers in `among` lack the pairs within their commonest crowd."""
+        shares = among.join(self.crowds, "scholar_id").groupBy("paper_id", "crowd").count()
+        commonest = shares.groupBy("paper_id").agg(F.max_by("crowd", F.struct("count", "crowd")).alias("commonest"))
+        marked = join_totals(bylines.join(self.crowds, "scholar_id", "left"), commonest, "paper_id", "left")
+        passive = F.coalesce(F.col("crowd") == F.col("commonest"), F.lit(False))
+        return member_pairs(marked, "paper_id", "scholar_id", "authors", passive)
+
     def _with_same_crowd(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
         return (
             pairs.join(self.crowds.toDF("_one", "_crowd"), one == F.col("_one"), "left")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carrel.learning.metrics import area_under_roc
 from carrel.learning.networks import CLASSES, Perceptron
 from carrel.learning.training import Model, train
+from carrel.operators.joins import join_totals
 from carrel.operators.ordered import with_previous
 from carrel.plans.dates import LAST_TRAINING_YEAR
 from carrel.plans.network.graph import PAIR, Collaborations
@@ -58,25 +59,31 @@ def gnn_link_prediction(
 
 
 def split_by_year(authorships: DataFrame, last_year: int) -> tuple[Collaborations, Collaborations]:
-    """The networks of the rows up to `last_year` and of those after it. Rows without a year are in neither.
-
-    Their links are the examples that the model learns from and is tested on, so all are listed.
-    """
+    """The networks of the rows up to `last_year` and of those after it. Rows without a year are in neither."""
     is_past = F.col("pub_year") <= last_year
-    return tuple(Collaborations(authorships.where(rows), crowd_size=None) for rows in (is_past, ~is_past))
+    return Collaborations(authorships.where(is_past)), Collaborations(authorships.where(~is_past))
 
 
-def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int, path: str, epochs: int = 4) -> Model:
-    """Teach the decoder to tell the links that formed in the last years of `graph` from pairs that stayed apart.
+def training_pairs(graph: Collaborations, scholars: DataFrame, last_year: int) -> tuple[Collaborations, DataFrame]:
+    """The network before the last years of `graph`, and pairs with the `label` 1 if they became linked in those.
 
-    The pairs that stayed apart are drawn by hash, in equal numbers from everyone, one institution and one department.
+    Scholars are lined up by hash, and each is paired with the one before: among everyone, within their institution,
+    within their department, and on each of their recent papers. So a paper gives no more pairs than it has authors.
     """
     earlier, recent = split_by_year(graph.authorships, last_year - LABEL_YEARS)
-    pools = F.array(F.lit(0), F.xxhash64("inst"), F.xxhash64("inst", "dept", F.lit(1)))
-    pooled = _linked(earlier).join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
-    drawn = pooled.withColumn("draw", F.xxhash64("pool", "scholar_id"))
-    shuffled = with_previous(drawn, ["pool"], ["draw", "scholar_id"])
-    pairs = _labelled(earlier, recent, shuffled.select("previous.scholar_id", "scholar_id"))
+    known, pools = _linked(earlier), F.array(F.lit(0), F.xxhash64("inst"), F.xxhash64("inst", "dept", F.lit(1)))
+    pooled = known.join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
+    papers = recent.authors.join(known, "scholar_id").select("scholar_id", F.xxhash64("paper_id", F.lit(2)))
+    drawn = materialize(pooled.union(papers).withColumn("draw", F.xxhash64("pool", "scholar_id")))
+    lined_up = with_previous(drawn, ["pool"], ["draw", "scholar_id"]).select("previous.scholar_id", "scholar_id")
+    pairs = materialize(earlier.strangers(_ordered(lined_up), *map(F.col, PAIR)))
+    apart = recent.strangers(pairs, *map(F.col, PAIR)).withColumn("label", F.lit(0))
+    return earlier, materialize(pairs.join(apart, PAIR, "left").fillna(1, "label"))
+
+
+def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int, path: str, epochs: int = 4) -> Model:
+    """Teach the decoder to tell the links that formed in the last years of `graph` from pairs that stayed apart."""
+    earlier, pairs = training_pairs(graph, scholars, last_year)
     examples = _with_features(pairs, encoded(earlier, scholars))
     target = F.array(1 - F.col("label"), "label")
     return train(Perceptron(PAIR_FEATURES, 16, 2, CLASSES), examples.withColumn("target", target), path, epochs)
@@ -84,10 +91,9 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
 
 def encoded(graph: Collaborations, scholars: DataFrame) -> DataFrame:
     """Every author's `degree` and `encoding`: their own features, then those after each hop."""
-    adjacency, layers = _normalised_adjacency(graph), [materialize(_node_features(graph, scholars))]
+    layers = [materialize(_node_features(graph, scholars))]
     for _ in range(HOPS):
-        messages = adjacency.join(layers[-1].toDF("partner_id", "vector"), "partner_id")
-        layers.append(materialize(messages.groupBy("scholar_id").agg(_weighted_sum())))
+        layers.append(materialize(_next_layer(graph, layers[-1])))
     hops = [f"hop_{hop}" for hop in range(HOPS + 1)]
     named = [layer.toDF("scholar_id", hop) for layer, hop in zip(layers, hops, strict=True)]
     nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, graph.degrees)
@@ -103,14 +109,16 @@ def _linked(graph: Collaborations) -> DataFrame:
     return graph.degrees.where(F.col("degree") > 0).select("scholar_id")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF(*PAIR).dropna().select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
+
+
 def _labelled(before: Collaborations, after: Collaborations, others: DataFrame) -> DataFrame:
     """Label 1 for the new links of `after` among scholars linked `before`; 0 for the `others` linked in neither."""
-    known = _linked(before)
-    formed = after.neighbours.where(F.col("scholar_id") < F.col("partner_id")).select(*PAIR, F.lit(1).alias("label"))
-    formed = formed.join(known, "scholar_id", "left_semi").join(known.toDF("partner_id"), "partner_id", "left_semi")
-    ordered = others.toDF(*PAIR).dropna().select(F.least(*PAIR), F.greatest(*PAIR), F.lit(0)).toDF(*PAIR, "label")
-    pairs = formed.unionByName(ordered).groupBy(*PAIR).agg(F.max("label").alias("label"))
-    return materialize(pairs.join(before.neighbours, PAIR, "left_anti"))
+    formed = before.new_links(Collaborations(after.authorships.join(_linked(before), "scholar_id")))
+    apart = before.strangers(_ordered(others), *map(F.col, PAIR))
+    pairs = formed.withColumn("label", F.lit(1)).union(apart.withColumn("label", F.lit(0)))
+    return materialize(pairs.groupBy(*PAIR).agg(F.max("label").alias("label")))
 
 
 def _with_features(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -128,12 +136,20 @@ def _with_features(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _normalised_adjacency(graph: Collaborations) -> DataFrame:
-    """The links and self-loops, each with a `weight` of 1 over the geometric mean of its ends' circle sizes."""
-    sizes = graph.degrees.select("scholar_id", (F.col("degree") + 1).alias("size"))
-    circles = graph.neighbours.select(*PAIR).union(sizes.select("scholar_id", "scholar_id"))
-    both = circles.join(sizes, "scholar_id").join(sizes.toDF("partner_id", "partner_size"), "partner_id")
-    return both.select(*PAIR, (1 / F.sqrt(F.col("size") * F.col("partner_size"))).alias("weight"))
+def _next_layer(graph: Collaborations, layer: DataFrame) -> DataFrame:
+    """Sum the vectors of each author and their co-authors, over the geometric mean of the two circles' sizes.
+
+    The members of a crowd all get one message, their crowd's sum, which includes their own vector.
+    """
+    damping = graph.degrees.select("scholar_id", F.pow(F.col("degree") + 1, -0.5).alias("weight"))
+    sent = layer.join(damping, "scholar_id")
+    listed = graph.neighbours.where("links > 0").join(sent.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
+    pooled = graph.crowds.join(sent, "scholar_id").groupBy("crowd").agg(_weighted_sum(), F.lit(1.0).alias("weight"))
+    ways = listed, join_totals(graph.crowds, pooled, "crowd"), sent.join(graph.crowds, "scholar_id", "left_anti")
+    messages = reduce(DataFrame.union, [way.select(*sent.columns) for way in ways])
+    received = messages.groupBy("scholar_id").agg(_weighted_sum()).join(damping, "scholar_id")
+    damped = F.transform("vector", lambda value: (value * F.col("weight")).cast("float"))
+    return received.select("scholar_id", damped.alias("vector"))
 
 
 def _node_features(graph: Collaborations, scholars: DataFrame) -> DataFrame:

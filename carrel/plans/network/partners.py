@@ -1,23 +1,30 @@
 """Research partners to suggest: by field alone, and by field and network together."""
 
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.numbers import comparable
 from carrel.learning.metrics import hit_rate
-from carrel.operators.joins import join_totals
+from carrel.operators.joins import join_totals, never_broadcast
 from carrel.operators.matching import LEVEL_DECIMALS, top_matches, unit_length, with_products
 from carrel.operators.ordered import with_rank
-from carrel.operators.ranking import first_unseen, top_k
+from carrel.operators.ranking import top_k
 from carrel.plans.dates import LAST_TRAINING_YEAR
-from carrel.plans.network.closeness import closest_strangers, with_shared_coauthors
+from carrel.plans.network.closeness import closeness_vectors, with_shared_coauthors
 from carrel.plans.network.graph import PAIR, Collaborations
-from carrel.plans.network.link_model import encoded, split_by_year, train_link_model, with_link_probability
-from carrel.session import materialize, side_by_side
+from carrel.plans.network.link_model import split_by_year, training_pairs
+from carrel.session import laid_out, materialize, side_by_side
 from carrel.sources import Library, Output
 
-# The part of a partner's score that comes from the similarity of fields; the link model gives the rest.
-FIELD_WEIGHT = 0.2
+# What a partner's score adds up. Each is an inner product of sparse vectors.
+CHANNELS = ("closeness", "circle_fields", "own_fields")
+# Training may not switch a channel off.
+LEAST_WEIGHT = 0.1
 
 
 def field_similar_scholars(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
@@ -34,26 +41,32 @@ def research_partner_recommendations(
 ) -> DataFrame:
     """Write `research_partners`: `k` new partners for every scholar with a paper up to `last_year`.
 
-    A scholar's closest strangers in the network and most similar colleagues on campus are ranked by the link model
-    and by the cosine of their fields; the best connected scholars stand in for those who have too few of either.
-    The network goes to `collaborations`, and `research_partner_hits` counts the pairs that later wrote together.
+    The score comes from a one-layer graph network with a trained linear decoder. It weighs shared co-authors, and on
+    one campus the cosine of the two scholars' fields, before and after these are passed along the links. That makes it
+    one inner product, whose best among all strangers are found exactly; at a score of 0, the best connected stand in.
+
+    The network goes to `collaborations` and `crowds`, the decoder to `partner_weights`, and `research_partner_hits`
+    counts the pairs that later wrote together.
     """
     library, out = Library(spark, data_dir), Output(spark, out_dir)
     past, later = split_by_year(library.authorships, last_year)
-    eligible, fields = past.degrees.join(library.scholars, "scholar_id"), unit_length(past.fields)
-    model, nodes, candidates, _ = side_by_side(
-        spark,
-        lambda: train_link_model(past, library.scholars, last_year, out.path("link_model")),
-        lambda: encoded(past, library.scholars),
-        lambda: materialize(with_products(_candidates(past, eligible, k), PAIR, fields, fields, "similarity")),
-        lambda: out.replace("collaborations", past.listed_pairs),
+    weights, vectors = side_by_side(
+        spark, lambda: _learned_weights(past, library.scholars, last_year), lambda: _vectors(past, library.scholars)
     )
-    score = comparable((1 - FIELD_WEIGHT) * F.col("probability") + FIELD_WEIGHT * F.col("similarity"))
-    scored = with_link_probability(candidates, nodes, model).withColumn("score", score)
-    best = top_k(scored, ["scholar_id"], [F.desc("score"), "partner_id"], k)
-    listed = with_shared_coauthors(best.select("scholar_id", "rank", "partner_id", "score"), past)
-    partners = out.replace("research_partners", listed)
-    out.replace("research_partner_hits", hit_rate(partners, later.neighbours, PAIR))
+    eligible = materialize(past.degrees.join(library.scholars, "scholar_id", "left_semi"))
+    scored = materialize(_best_scoring(past, vectors, weights, eligible, k))
+    served = scored.groupBy("scholar_id").count().where(F.col("count") >= k)
+    stand_ins = _best_connected_strangers(past, eligible.join(served, "scholar_id", "left_anti"), eligible, k)
+    listed = scored.unionByName(stand_ins.join(scored, PAIR, "left_anti"), allowMissingColumns=True).fillna(0)
+    best = top_k(listed, ["scholar_id"], [F.desc("score"), "place", "partner_id"], k)
+    best = materialize(best.select("scholar_id", "rank", "partner_id", "score"))
+
+    partners = out.replace("research_partners", with_shared_coauthors(best, past))
+    out.replace("collaborations", past.neighbours.where("scholar_id < partner_id AND links > 0").select(*PAIR))
+    out.replace("crowds", past.crowds)
+    out.replace("partner_weights", spark.range(1).select(*(F.lit(x).alias(name) for name, x in weights.items())))
+    met_later = best.join(later.strangers(best, *map(F.col, PAIR)), PAIR, "left_anti")
+    out.replace("research_partner_hits", hit_rate(partners, met_later, PAIR))
     return partners
 
 
@@ -84,22 +97,65 @@ def _similar_on_campus(graph: Collaborations, scholars: DataFrame, k: int) -> Da
     )
 
 
-def _candidates(graph: Collaborations, eligible: DataFrame, k: int) -> DataFrame:
-    """Distinct pairs of `eligible` scholars who are not co-authors; at least `k` per scholar if there are so many."""
-    ids = eligible.select("scholar_id")
-    close, similar = side_by_side(
-        eligible.sparkSession, lambda: closest_strangers(graph, 2 * k), lambda: _similar_on_campus(graph, eligible, k)
-    )
-    pairs = close.select(*PAIR).union(graph.strangers(similar.select(*PAIR), *map(F.col, PAIR))).distinct()
-    pairs = pairs.join(ids, "scholar_id", "left_semi").join(ids.toDF("partner_id"), "partner_id", "left_semi")
-    pairs = materialize(pairs.select(*PAIR))
-    served = pairs.groupBy("scholar_id").count().where(F.col("count") >= k)
-    stand_ins = _best_connected_strangers(graph, ids.join(served, "scholar_id", "left_anti"), eligible, k)
-    return pairs.union(stand_ins.select(*PAIR)).distinct()
+def _vectors(graph: Collaborations, scholars: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """For each of the CHANNELS, the vectors (scholar_id, feature, weight) of those who ask and of those found."""
+
+    def on_campus(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+        located = fields.toDF("scholar_id", "field", "weight").join(scholars.dropna(subset="inst"), "scholar_id")
+        vectors = located.select("scholar_id", F.struct("inst", "field").alias("feature"), "weight")
+        return (materialize(unit_length(materialize(vectors))),) * 2
+
+    passed_on = graph.gather(graph.fields.withColumnRenamed("papers", "value"), "links", own_weight=1)
+    return dict(zip(CHANNELS, (closeness_vectors(graph), on_campus(passed_on), on_campus(graph.fields)), strict=True))
+
+
+def _learned_weights(graph: Collaborations, scholars: DataFrame, last_year: int) -> dict[str, float]:
+    """The channels' weights that best tell which strangers became co-authors; equal if there is nothing to tell."""
+    earlier, pairs = training_pairs(graph, scholars, last_year)
+    if pairs.select("label").distinct().count() < 2:
+        return dict.fromkeys(CHANNELS, 1.0)
+    for channel, sides in _vectors(earlier, scholars).items():
+        pairs = with_products(pairs, PAIR, *sides, channel)
+    features = array_to_vector(F.array(*map(comparable, CHANNELS))).alias("features")
+    examples = laid_out(pairs.select(F.xxhash64(*PAIR).alias("pair"), "label", features), "pair")
+    least = Matrices.dense(1, len(CHANNELS), [LEAST_WEIGHT] * len(CHANNELS))
+    model = LogisticRegression(regParam=0.01, maxIter=30, lowerBoundsOnCoefficients=least).fit(examples)
+    return dict(zip(CHANNELS, model.coefficients.toArray().round(2).tolist(), strict=True))
+
+
+def _best_scoring(
+    graph: Collaborations, vectors: dict[str, tuple], weights: dict[str, float], eligible: DataFrame, k: int
+) -> DataFrame:
+    """Each `eligible` scholar's `k` best eligible strangers, among those with whom they share any feature."""
+
+    def side(number: int, factors: dict[str, float]) -> DataFrame:
+        feature, weight = F.to_json("feature"), F.col("weight")
+        parts = [
+            sides[number].select("scholar_id", F.xxhash64(F.lit(name), feature), weight * factors[name])
+            for name, sides in vectors.items()
+        ]
+        return reduce(DataFrame.union, parts).join(eligible, "scholar_id", "left_semi")
+
+    asked, held = side(0, weights), side(1, dict.fromkeys(CHANNELS, 1.0))
+    matches = top_matches(asked, held, k, allowed=lambda pairs: graph.strangers(pairs, F.col("query"), F.col("item")))
+    return matches.select("query", "item", comparable("score")).toDF(*PAIR, "score")
 
 
 def _best_connected_strangers(graph: Collaborations, scholars: DataFrame, eligible: DataFrame, k: int) -> DataFrame:
-    partners = eligible.select(F.col("scholar_id").alias("partner_id"), "degree")
-    by_degree = materialize(with_rank(partners, [], [-F.col("degree"), F.col("partner_id")], "place"))
-    known = graph.neighbours.select(*PAIR).union(scholars.select("scholar_id", "scholar_id"))
-    return first_unseen(scholars, by_degree, known, [], k)
+    """At least `k` strangers for each of `scholars`, if there are so many, with their `place` in one common list.
+
+    Every crowd stands together in that list, so its members skip it in one step.
+    """
+    order = [F.coalesce(F.concat(F.lit("+"), "crowd"), F.lit("")), -F.col("degree"), F.col("scholar_id")]
+    listed = materialize(with_rank(eligible.join(graph.crowds, "scholar_id", "left"), [], order, "place"))
+    stretches = listed.groupBy("crowd").agg(F.min("place").alias("start"), F.count("*").alias("members"))
+    depth = F.coalesce("count", F.lit(0)) + k + 1
+    asking = (
+        join_totals(listed.join(scholars, "scholar_id", "left_semi"), stretches, "crowd", "left")
+        .join(graph.neighbours.groupBy("scholar_id").count(), "scholar_id", "left")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), depth)))
+    )
+    place = F.col("turn") + F.when(F.col("turn") >= F.col("start"), F.col("members")).otherwise(0)
+    partners = listed.select("place", F.col("scholar_id").alias("partner_id"))
+    met = never_broadcast(asking.select("scholar_id", place.alias("place"))).join(partners, "place")
+    return graph.strangers(met, *map(F.col, PAIR))

@@ -1,5 +1,7 @@
 """Very large papers, communities and learned partner suggestions, against the network and later collaborations."""
 
+import math
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -17,7 +19,9 @@ from carrel.plans.network import (
     scholar_influence,
     scholar_triangles,
 )
+from carrel.plans.network import graph as network
 from carrel.plans.network.graph import CROWD_SIZE, Collaborations
+from carrel.plans.network.link_model import encoded
 from carrel.sources import Library
 from tests.awkward_library import awkward_tables
 from tests.support import assert_as_defined, assert_same_columns, query, smallest_connected, table, write_library
@@ -40,9 +44,10 @@ def coauthors(data_dir: str, comparison: str) -> dict[int, set[int]]:
 
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
-    """Two overlapping papers with hundreds of authors, and small papers inside, between and outside them."""
+    """Two overlapping teams of hundreds that publish repeatedly, and small papers inside, between and outside them."""
     dice = Random(0)
     teams = [range(CROWD_SIZE + 10), range(CROWD_SIZE + 7, 2 * CROWD_SIZE + 7)]
+    teams += [range(2, CROWD_SIZE + 2), [*range(CROWD_SIZE + 8, 2 * CROWD_SIZE + 7), 2 * CROWD_SIZE + 50]]
     teams += [dice.sample(range(CROWD_SIZE - 20, 2 * CROWD_SIZE + 120, 3), 3) for _ in range(120)]
     return write_library(
         tmp_path_factory.mktemp("crowded"),
@@ -130,3 +135,57 @@ def test_later_papers_and_row_order_change_no_partner(spark, awkward, library):
     earlier = [row for row in tables["authorships"] if row["pub_year"] and row["pub_year"] <= LAST_TRAINING_YEAR]
     truncated = library(scholars=tables["scholars"], authorships=earlier[::-1] * 2)
     assert_same_columns(*(table(research_partner_recommendations(spark, data)) for data in (awkward, truncated)))
+
+
+def test_ten_papers_by_the_same_thousand_authors_list_no_pair(spark, library):
+    bylines = [{"paper_id": str(paper), "scholar_id": scholar} for paper in range(10) for scholar in range(1000)]
+    graph = Collaborations(Library(spark, library(authorships=bylines)).authorships)
+    assert graph.neighbours.isEmpty() and graph.new_links(graph).isEmpty()
+    assert [tuple(row) for row in graph.degrees.drop("scholar_id").distinct().collect()] == [(999, 9990)]
+
+
+def test_crowds_change_no_message(spark, crowded, monkeypatch):
+    tables = Library(spark, crowded)
+    pooled = table(encoded(Collaborations(tables.authorships), tables.scholars))
+    monkeypatch.setattr(network, "CROWD_SIZE", 10**6)
+    listed = table(encoded(Collaborations(tables.authorships), tables.scholars))
+    assert np.allclose(np.stack(pooled["encoding"]), np.stack(listed["encoding"]), atol=1e-4)
+
+
+def test_a_crowd_gets_the_only_strangers_there_are(spark, library):
+    ids = range(CROWD_SIZE + 2)
+    bylines = [{"paper_id": str(max(n - CROWD_SIZE, -1)), "scholar_id": n, "pub_year": 2020} for n in ids]
+    data_dir = library(scholars=[{"scholar_id": n} for n in ids], authorships=bylines)
+    partners = table(research_partner_recommendations(spark, data_dir)).groupby("scholar_id")["partner_id"].agg(list)
+    assert list(partners[:CROWD_SIZE]) == [list(ids[-2:])] * CROWD_SIZE and list(partners[-2:].map(len)) == [5, 5]
+
+
+def test_partners_are_the_best_of_all_strangers_even_behind_a_team_of_equals(spark, library, tmp_path):
+    dice = Random(1)
+    papers = [(range(7), "a", 2015)]
+    papers += [(dice.sample(range(7, 60), 2), dice.choice("abcd"), 2015 + n % 8) for n in range(70)]
+    bylines = [
+        {"paper_id": str(number), "scholar_id": scholar, "field": field, "pub_year": year}
+        for number, (team, field, year) in enumerate(papers)
+        for scholar in team
+    ]
+    data_dir = library(scholars=[{"scholar_id": n, "inst": "xy"[n // 40]} for n in range(60)], authorships=bylines)
+    listed = table(research_partner_recommendations(spark, data_dir, str(tmp_path)))
+    weights, old = spark.read.parquet(str(tmp_path / "partner_weights")).first(), coauthors(data_dir, "<=")
+    own = defaultdict(Counter)
+    for row in bylines:
+        own[row["scholar_id"]][row["field"]] += 1
+    circle = {scholar: sum((own[other] for other in others), own[scholar]) for scholar, others in old.items()}
+
+    def score(a: int, b: int) -> float:
+        closeness = sum(1 / math.log(len(old[between])) for between in old[a] & old[b])
+        cosines = [
+            sum(x[field] * y[field] for field in x) / math.hypot(*x.values()) / math.hypot(*y.values())
+            for x, y in ((circle[a], circle[b]), (own[a], own[b]))
+        ]
+        return np.dot(weights, [closeness, *np.multiply(cosines, a // 40 == b // 40)])
+
+    for scholar, partners in listed.groupby("scholar_id"):
+        best = sorted((score(scholar, other) for other in old.keys() - old[scholar] - {scholar}), reverse=True)[:5]
+        assert list(partners["score"]) == pytest.approx(best, abs=1e-8)
+        assert [score(scholar, other) for other in partners["partner_id"]] == pytest.approx(best, abs=1e-8)
