@@ -1,19 +1,20 @@
 """A plan that moves seats, opening hours and book copies to where the demand is expected."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import UNKNOWN
-from carrel.functions.numbers import comparable, share_within
-from carrel.operators.ranking import top_k
+from carrel.functions.numbers import clipped_ratio, comparable, share_within
+from carrel.functions.times import HOUR, before, micros, wall_clock
+from carrel.operators.intervals import peak_overlap
 from carrel.plans.capacity.rooms import hours_advice, seats_per_room
 from carrel.plans.dates import AS_OF
 from carrel.plans.forecasting.forecasts import seat_forecast
 from carrel.plans.forecasting.reading_need import category_demand
 from carrel.plans.grouping.comparison import demand_by_group
-from carrel.session import materialize
+from carrel.session import materialize, side_by_side
 from carrel.sources import Library, Output
 from carrel.sources.records import copies_held, valid_sits
 
@@ -21,67 +22,98 @@ from carrel.sources.records import copies_held, valid_sits
 def resource_allocation_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = AS_OF, days: int = 28
 ) -> DataFrame:
-    """Write `allocation_plan`: per room its seats and weekly opening hours, and per book category its copies.
+    """Write `allocation_plan`: per room its usable seats and weekly opening hours, and per book category its copies.
 
-    Seats and copies are redistributed, not bought: their totals stay the same, a room in use keeps a seat and every
-    title a copy. `predicted_demand` is a room's seat hours in the `days` from `as_of`, or a category's loans in the
-    coming semester. `leading_group` is the behaviour group that a change would affect most.
+    `predicted_demand` is a room's most readers at once (seats) or its seat hours (opening hours) in the `days` from
+    `as_of`, or a category's loans in the coming semester. Demand counts up to double where a behaviour group depends on
+    the resource: `reliance` is the largest share of any group's use that falls on it. Seats and copies are moved, not
+    bought, and no room goes below its recent or predicted peak, nor any title below one copy.
     """
     library = Library(spark, data_dir)
-    seat_hours = (F.sum("forecast") / 60).alias("predicted_demand")
-    forecast = seat_forecast(library, as_of, days).groupBy("room").agg(seat_hours)
-    rooms = materialize(library.rooms.select("room").join(forecast, "room", "left").fillna(0))
-    plan = (
-        _lines(_seats(library, rooms), "seats", "room")
-        .union(_lines(_opening_hours(library, rooms), "opening_hours", "room"))
-        .union(_lines(_copies(library, as_of), "copies", "doc_type"))
+    rooms, groups = side_by_side(
+        spark, lambda: materialize(_room_outlook(library, as_of, days)), lambda: materialize(_dependent_groups(library))
     )
-    leaders = top_k(demand_by_group(library), ["kind", "resource"], [comparable("demand").desc(), "group_name"], 1)
-    change = F.col("proposed") - F.col("current")
-    explained = plan.join(leaders, ["kind", "resource"], "left").select(
-        *plan.columns,
-        change.alias("change"),
-        F.when(change > 0, "increase").when(change < 0, "decrease").otherwise("keep").alias("action"),
-        F.col("group_name").alias("leading_group"),
-        F.col("share_of_resource").alias("leading_group_share"),
+
+    def lines(item: str, kind: str, holders: DataFrame) -> DataFrame:
+        named = holders.withColumns({"item": F.lit(item), "kind": F.lit(kind), "resource": F.col(kind)})
+        return named.join(groups, ["kind", "resource"], "left").fillna(0, "reliance")
+
+    parts = (
+        apportioned(lines("seats", "room", _seats(library, rooms))),
+        lines("opening_hours", "room", _opening_hours(library, rooms)),
+        apportioned(lines("copies", "doc_type", _copies(library, as_of))),
     )
-    return Output(spark, out_dir).replace("allocation_plan", explained)
+    change = F.col("proposed") - F.col("current")
+    action = F.when(change > 0, "increase").when(change < 0, "decrease").otherwise("keep")
+    shown = ["item", "kind", "resource", "predicted_demand", "current", "proposed", change.alias("change")]
+    seats, hours, copies = (part.select(*shown, action.alias("action"), *groups.columns[2:]) for part in parts)
+    return Output(spark, out_dir).replace("allocation_plan", seats.union(hours).union(copies))
 
 
 def apportioned(holders: DataFrame) -> DataFrame:
-    """Add `proposed`: each row's `minimum` plus its part of the spare units, by largest remainders of demand.
+    """Add `proposed`: each row's `minimum`, plus spare units as far as that falls short of its fair share.
 
-    `holders` has one row per room or category, so the windows are tiny. Without any demand nothing moves.
+    Fair shares follow `predicted_demand` times one plus `reliance`, and are made whole by largest remainders. `holders`
+    has one row per room or category, so the windows are tiny. Without any demand nothing moves.
     """
     everyone = Window.partitionBy()
-    spare = F.sum(F.col("current") - F.col("minimum")).over(everyone)
-    quotas = holders.withColumns({"spare": spare, "quota": comparable(spare * share_within("predicted_demand"))})
+    fair = F.sum("current").over(everyone) * share_within("claim")
+    shortfall = F.when(fair > F.col("minimum"), fair - F.col("minimum")).otherwise(0)
+    quotas = (
+        holders.withColumn("claim", F.col("predicted_demand") * (1 + F.col("reliance")))
+        .withColumns({"spare": F.sum(F.col("current") - F.col("minimum")).over(everyone), "shortfall": shortfall})
+        .withColumn("quota", comparable(F.col("spare") * share_within("shortfall")))
+    )
     whole = F.floor("quota")
     left_over = F.col("spare") - F.sum(whole).over(everyone)
-    turn = F.row_number().over(everyone.orderBy(whole - F.col("quota"), *holders.columns))
+    turn = F.row_number().over(everyone.orderBy(whole - F.col("quota"), "resource"))
     proposed = F.col("minimum") + whole + (turn <= left_over).cast("int")
     return quotas.select(*holders.columns, F.coalesce(proposed, "current").alias("proposed"))
 
 
+def _dependent_groups(library: Library) -> DataFrame:
+    """Per resource, the behaviour group that uses it most, and the most that any group relies on it."""
+    leading = F.struct(-comparable("demand"), "group_name")
+    figures = {
+        "leading_group": F.min_by("group_name", leading),
+        "leading_group_share": F.max("share_of_resource"),
+        "reliance": comparable(F.max("share_of_group")),
+    }
+    return demand_by_group(library).groupBy("kind", "resource").agg(*(x.alias(name) for name, x in figures.items()))
+
+
+def _room_outlook(library: Library, as_of: date, days: int) -> DataFrame:
+    """Per room: its `peak` in the last `days`, its forecast `seat_hours` in the next, and their `growth`."""
+    start, end = (micros(wall_clock(day)) for day in (as_of - timedelta(days=days), as_of))
+    recent = library.sits.where(before("sit_at", as_of) & (F.col("end") > start))
+    recent = recent.withColumns({"start": F.greatest("start", start), "end": F.least("end", end)})
+    used = recent.groupBy("room").agg(F.sum((F.col("end") - F.col("start")) / HOUR).alias("recent_hours"))
+    forecast = seat_forecast(library, as_of, days).groupBy("room").agg((F.sum("forecast") / 60).alias("seat_hours"))
+    rooms = library.rooms.select("room")
+    for figures in (peak_overlap(recent, ["room"]), used, forecast):
+        rooms = rooms.join(figures, "room", "left")
+    return rooms.fillna(0).withColumn("growth", clipped_ratio(F.col("seat_hours"), F.col("recent_hours")))
+
+
 def _seats(library: Library, rooms: DataFrame) -> DataFrame:
-    held = seats_per_room(valid_sits(library.raw("seat_records"))).withColumnRenamed("seats", "current")
-    seats = rooms.join(held, "room", "left").fillna(0)
-    return apportioned(seats.withColumn("minimum", F.least("current", F.lit(1))))
+    """A room that the inventory does not list is taken to have the seats that were ever sat on."""
+    listed = library.seats.groupBy("room").agg(F.count_if("usable").alias("listed"))
+    sat_on = seats_per_room(valid_sits(library.raw("seat_records")))
+    held = rooms.join(listed, "room", "left").join(sat_on, "room", "left")
+    current, predicted = F.coalesce("listed", "seats", F.lit(0)), comparable(F.col("peak") * F.col("growth"))
+    minimum = F.least(current, F.greatest("peak", F.ceil(predicted), F.lit(1)))
+    return held.withColumns({"predicted_demand": predicted, "current": current, "minimum": minimum})
 
 
 def _opening_hours(library: Library, rooms: DataFrame) -> DataFrame:
     will_open = F.col("is_open") == (F.col("advice") == "keep")
     counts = F.count_if("is_open").alias("current"), F.count_if(will_open).alias("proposed")
-    return rooms.join(hours_advice(library).groupBy("room").agg(*counts), "room")
+    advice = hours_advice(library.sits, library.rooms.join(rooms, "room"), growth=F.col("growth"))
+    return rooms.withColumnRenamed("seat_hours", "predicted_demand").join(advice.groupBy("room").agg(*counts), "room")
 
 
 def _copies(library: Library, as_of: date) -> DataFrame:
     books = library.books.fillna(UNKNOWN, "doc_type")
     held = books.groupBy("doc_type").agg(F.sum(copies_held()).alias("current"), F.count("*").alias("minimum"))
     demand = category_demand(library.loans.join(books, "book_id"), as_of).toDF("doc_type", "predicted_demand")
-    return apportioned(held.join(demand, "doc_type", "left").fillna(0))
-
-
-def _lines(plan: DataFrame, item: str, kind: str) -> DataFrame:
-    named = plan.withColumns({"item": F.lit(item), "kind": F.lit(kind), "resource": F.col(kind)})
-    return named.select("item", "kind", "resource", "predicted_demand", "current", "proposed")
+    return held.join(demand, "doc_type", "left").fillna(0)

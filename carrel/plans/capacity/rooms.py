@@ -81,14 +81,24 @@ def opening_hours_advice(
     extend_from: float = EXTEND_FROM,
 ) -> DataFrame:
     """Write `opening_hours_advice`: for each room and hour of the week, whether to close, extend into or keep it."""
-    advice = hours_advice(Library(spark, data_dir), close_below, extend_from)
+    library = Library(spark, data_dir)
+    advice = hours_advice(library.sits, library.rooms, close_below, extend_from)
     return Output(spark, out_dir).replace("opening_hours_advice", advice)
 
 
-def hours_advice(library: Library, close_below: float = CLOSE_BELOW, extend_from: float = EXTEND_FROM) -> DataFrame:
-    """Close the open hours that are nearly empty, and extend into closed hours next to a busy open one."""
+def hours_advice(
+    sits: DataFrame,
+    rooms: DataFrame,
+    close_below: float = CLOSE_BELOW,
+    extend_from: float = EXTEND_FROM,
+    growth: Column | float = 1.0,
+) -> DataFrame:
+    """Close the open hours that are nearly empty, and extend into closed hours next to a busy open one.
+
+    An hour's load is its share of the room's busiest so far, times the `growth` that is expected of the room.
+    """
     in_day = Window.partitionBy("room", "weekday").orderBy("hour")
-    load = F.try_divide("mean_occupancy", F.max("mean_occupancy").over(Window.partitionBy("room")))
+    load = growth * F.try_divide("mean_occupancy", F.max("mean_occupancy").over(Window.partitionBy("room")))
     is_open, is_busy = F.col("is_open"), F.col("is_open") & (F.col("relative_load") >= extend_from)
     advice = (
         F.when(is_open & (F.col("relative_load") < close_below), "close")
@@ -96,7 +106,7 @@ def hours_advice(library: Library, close_below: float = CLOSE_BELOW, extend_from
         .otherwise("keep")
     )
     return (
-        _weekly_occupancy(library.sits, library.rooms)
+        _weekly_occupancy(sits, rooms)
         .select(
             "room",
             "weekday",
@@ -110,7 +120,7 @@ def hours_advice(library: Library, close_below: float = CLOSE_BELOW, extend_from
 
 
 def seats_per_room(sits: DataFrame) -> DataFrame:
-    """No table lists the seats, so a room has as many `seats` as were ever sat on."""
+    """How many different `seats` of each room were ever sat on."""
     return sits.groupBy("room").agg(F.count_distinct("seat_id").alias("seats"))
 
 

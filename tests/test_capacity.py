@@ -1,11 +1,16 @@
 """The allocation plan, and the sketches against exact figures."""
 
+from datetime import date, timedelta
+from itertools import product
+
 import pytest
 
 from carrel.plans.capacity import approx_seat_duration_quantiles, resource_allocation_plan
 from carrel.plans.capacity.allocation import apportioned
+from carrel.plans.capacity.rooms import hours_advice
 from carrel.plans.homepage import approx_unique_readers
-from tests.support import query, rows, table
+from carrel.sources import Library
+from tests.support import query, rows, sit, table
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -13,11 +18,48 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("demands", "proposed"), [((5.0, 3.0, 0.0), [5, 4, 1]), ((0.0, 0.0, 0.0), [2, 2, 6])])
-def test_spare_units_follow_demand(spark, demands, proposed):
-    holders = list(zip("abc", demands, (2, 2, 6), (1, 1, 1), strict=True))
-    frame = spark.createDataFrame(holders, "name string, predicted_demand double, current long, minimum long")
-    assert [row[-1] for row in rows(apportioned(frame))] == proposed
+@pytest.mark.parametrize(
+    ("demands", "reliance", "proposed"),
+    [
+        ((5.0, 3.0, 0.0), (0.0, 0.0, 0.0), [6, 3, 1]),
+        ((3.0, 5.0, 0.0), (0.0, 0.0, 0.0), [3, 6, 1]),
+        ((5.0, 3.0, 0.0), (0.0, 1.0, 0.0), [4, 5, 1]),
+        ((0.0, 0.0, 0.0), (0.0, 0.0, 0.0), [2, 2, 6]),
+    ],
+)
+def test_spare_units_follow_demand_and_the_groups_that_rely_on_it(spark, demands, reliance, proposed):
+    holders = list(zip("abc", demands, reliance, (2, 2, 6), (1, 1, 1), strict=True))
+    schema = "resource string, predicted_demand double, reliance double, current long, minimum long"
+    assert [row[-1] for row in rows(apportioned(spark.createDataFrame(holders, schema)))] == proposed
+
+
+def test_a_full_room_with_short_hours_gains_from_a_half_empty_one_that_never_closes(spark, library):
+    use = [("short", seat, "09:00", "11:00") for seat in range(4)]
+    use += [("night", seat, "00:00", "23:00") for seat in (4, 5)]
+    days = [date(2025, 6, 1) - timedelta(days=back) for back in range(56)]
+    data_dir = library(
+        rooms=[
+            {"room": "short", "opens_hour": 9, "closes_hour": 11},
+            {"room": "night", "opens_hour": 0, "closes_hour": 24},
+        ],
+        seat_inventory=[{"seat_id": seat, "room": "night", "usable": seat < 9} for seat in range(4, 12)],
+        seat_records=[
+            sit(number, seat, f"{day} {start}", f"{day} {end}") | {"room": room, "seat_id": seat}
+            for number, (day, (room, seat, start, end)) in enumerate(product(days, use))
+        ],
+    )
+    seats = resource_allocation_plan(spark, data_dir).where("item = 'seats'")
+    assert rows(seats.select("resource", "predicted_demand", "current", "proposed")) == [
+        ("night", pytest.approx(2), 5, 3),
+        ("short", pytest.approx(4), 4, 6),
+    ]
+
+
+def test_expected_growth_changes_the_opening_hours(spark, library):
+    sits = [sit(1, 1, "2025-05-05 09:00", "2025-05-05 10:24")]
+    tables = Library(spark, library(rooms=[{"room": "hall", "opens_hour": 9, "closes_hour": 11}], seat_records=sits))
+    steady, growing = (hours_advice(tables.sits, tables.rooms, growth=x).where("advice = 'extend'") for x in (1, 1.5))
+    assert (rows(steady.select("hour")), rows(growing.select("hour"))) == ([(8,)], [(8,), (11,)])
 
 
 def test_the_plan_moves_seats_and_copies_without_adding_any(spark, data_dir):
