@@ -2,6 +2,7 @@
 
 from carrel.plans.anomalies.gates import abnormal_passages, campus_safety_alerts, long_absence
 from carrel.plans.anomalies.outliers import forecast_residual_anomalies, isolation_forest_outliers, kmeans_outliers
+from carrel.plans.anomalies.weeks import model_anomaly_alerts
 
 __all__ = [
     "abnormal_passages",
@@ -10,4 +11,5 @@ __all__ = [
     "isolation_forest_outliers",
     "kmeans_outliers",
     "long_absence",
+    "model_anomaly_alerts",
 ]

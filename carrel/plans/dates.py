@@ -10,6 +10,7 @@ FORECAST_CUT = AS_OF - timedelta(weeks=2)
 PREDICTION_CUT = AS_OF - timedelta(weeks=4)
 BACKTEST_CUT = AS_OF - timedelta(weeks=8)
 BORROWING_CUT = AS_OF - timedelta(weeks=13)
+SEMESTER_CUT = AS_OF - timedelta(weeks=26)
 
 # The last year of publications from which collaboration models learn.
 LAST_TRAINING_YEAR = 2022

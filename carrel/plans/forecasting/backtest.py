@@ -47,15 +47,20 @@ def forecast_model_accuracy(
     series = daily_series(resource_use(Library(spark, data_dir)), last=cut + timedelta(days=days - 1))
     by_arima = arima(series, RESOURCE, cut).select(*RESOURCE, "day", "forecast")
     fitted = additive(series, RESOURCE, cut).join(by_arima, [*RESOURCE, "day"], "left")
-    same_weekday = Window.partitionBy(*RESOURCE, F.weekday("day")).orderBy("day")
     forecasts = {
-        BASELINE: F.last(F.when(F.col("day") < cut, F.col("value")), ignorenulls=True).over(same_weekday),
+        BASELINE: last_known_week(cut),
         "arima": F.col("forecast"),
         "additive": F.col("trend") + F.col("weekly"),
     }
     return _errors(fitted, RESOURCE, {name: F.greatest(value, F.lit(0.0)) for name, value in forecasts.items()}, cut)
 
 
+def last_known_week(cut: date) -> Column:
+    """Over daily series, the baseline for days from `cut` on: the value on the same weekday just before `cut`."""
+    same_weekday = Window.partitionBy(*RESOURCE, F.weekday("day")).orderBy("day")
+    return F.last(F.when(F.col("day") < cut, F.col("value")), ignorenulls=True).over(same_weekday)
+
+
 def _errors(days: DataFrame, keys: list[str], forecasts: dict[str, Column], cut: date) -> DataFrame:
     """Per series and method, the errors from `cut` on. Days without demand are left out of the percentage error."""
     error = F.abs(F.col("value") - F.col("forecast"))

@@ -6,6 +6,7 @@ from carrel.plans.portrait.fusion import panoramic_portrait, patron_group_cube,
 from carrel.plans.portrait.gates import entry_location_preference, entry_time_frequency
 from carrel.plans.portrait.refresh import portrait_incremental_refresh
 from carrel.plans.portrait.seats import room_preference, seat_usage_portrait
+from carrel.plans.portrait.visits import library_visit_fusion
 
 __all__ = [
     "book_preferences",
@@ -13,6 +14,7 @@ __all__ = [
     "daily_behaviour_patterns",
     "entry_location_preference",
     "entry_time_frequency",
+    "library_visit_fusion",
     "loan_time_distribution",
     "panoramic_portrait",
     "patron_group_cube",

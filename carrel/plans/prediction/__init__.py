@@ -2,6 +2,7 @@
 
 from carrel.plans.prediction.category import borrow_category_prediction
 from carrel.plans.prediction.periods import neural_behaviour_forecast, prediction_model_comparison
+from carrel.plans.prediction.quarters import lstm_category_forecast
 from carrel.plans.prediction.sequences import lstm_behaviour_forecast
 from carrel.plans.prediction.weekly import behaviour_training_windows
 
@@ -9,6 +10,7 @@ __all__ = [
     "behaviour_training_windows",
     "borrow_category_prediction",
     "lstm_behaviour_forecast",
+    "lstm_category_forecast",
     "neural_behaviour_forecast",
     "prediction_model_comparison",
 ]

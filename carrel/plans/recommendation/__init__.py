@@ -5,6 +5,7 @@ from carrel.plans.recommendation.collaborative import (
     latent_factor_book_recommendations,
     user_based_book_recommendations,
 )
+from carrel.plans.recommendation.comparison import recommender_comparison
 from carrel.plans.recommendation.content import (
     content_article_recommendations,
     content_book_recommendations,
@@ -14,6 +15,7 @@ from carrel.plans.recommendation.evaluation import recommendation_evaluation
 from carrel.plans.recommendation.hybrid import hybrid_book_recommendations
 from carrel.plans.recommendation.profiles import book_theme_tags, reader_interest_profiles
 from carrel.plans.recommendation.seasonal import semester_adjusted_recommendations
+from carrel.plans.recommendation.themes import theme_book_recommendations
 
 __all__ = [
     "book_theme_tags",
@@ -25,6 +27,8 @@ __all__ = [
     "latent_factor_book_recommendations",
     "reader_interest_profiles",
     "recommendation_evaluation",
+    "recommender_comparison",
     "semester_adjusted_recommendations",
+    "theme_book_recommendations",
     "user_based_book_recommendations",
 ]

@@ -4,24 +4,29 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carrel.plans.anomalies import forecast_residual_anomalies
-from carrel.plans.dates import BORROWING_CUT, FORECAST_CUT, PREDICTION_CUT
+from carrel.plans.dates import BORROWING_CUT, FORECAST_CUT, PREDICTION_CUT, SEMESTER_CUT
 from carrel.plans.forecasting import (
     additive_seat_forecast,
     arima_entry_forecast,
     college_study_forecast,
     forecast_model_accuracy,
+    semester_demand_forecast,
 )
 from carrel.plans.prediction import (
     behaviour_training_windows,
     borrow_category_prediction,
     lstm_behaviour_forecast,
+    lstm_category_forecast,
     neural_behaviour_forecast,
     prediction_model_comparison,
 )
+from carrel.plans.prediction.weekly import training_and_test_windows
+from carrel.sources import Library
 from tests.awkward_library import awkward_tables
-from tests.support import assert_same_columns, passage, query, table, without_later
+from tests.support import assert_same_columns, at, passage, query, rows, table, without_later
 
 PERIOD_TOTALS = """
     SELECT user_id, measure, coalesce(sum(amount) FILTER (day BETWEEN '2025-04-07' AND '2025-05-04'), 0) AS previous,
@@ -52,6 +57,8 @@ def assert_sound_intervals(forecast) -> None:
         (neural_behaviour_forecast, PREDICTION_CUT),
         (lstm_behaviour_forecast, PREDICTION_CUT),
         (borrow_category_prediction, BORROWING_CUT),
+        (lstm_category_forecast, BORROWING_CUT),
+        (semester_demand_forecast, SEMESTER_CUT),
     ],
 )
 def test_later_records_change_no_prediction(spark, awkward, library, job, cut):
@@ -192,3 +199,59 @@ def test_category_prediction_keeps_up_with_the_previous_favourite(spark, large,
     accuracy = (judged["predicted_doc_type"] == judged["actual_doc_type"]).mean()
     assert accuracy >= 0.9 * (judged["previous_doc_type"] == judged["actual_doc_type"]).mean()
     assert spark.read.parquet(str(tmp_path / "category_scores")).first().accuracy == pytest.approx(accuracy)
+
+
+def test_every_window_is_trained_on_and_a_young_log_is_no_target_yet(spark, library):
+    loans = [{"loan_id": 1, "user_id": 7, "borrowed_at": at("2023-06-05 09:00")}]
+    data_dir = library(patrons=[{"user_id": 7}], loans=loans, entry_records=[passage(1, 7, "2025-01-06 09:00")])
+    training, _ = training_and_test_windows(Library(spark, data_dir), ["entries", "loans"], PREDICTION_CUT, 24)
+    figures = training.selectExpr("count(next_loans)", "count(next_entries)", "count_if(array_max(past_loans) = 1)")
+    # The loans go back 100 weeks and the entries 17; a window needs 8 weeks before its 4 target weeks.
+    assert rows(figures) == [(100 - 11, 17 - 11, 24 - 7)]
+
+
+def test_the_category_lstm_beats_the_mean_and_the_commonest_category(spark, large, tmp_path):
+    forecast = table(lstm_category_forecast(spark, large, str(tmp_path)))
+    counts = """
+        WITH own AS (
+            SELECT *, borrowed_at < '2025-03-03' AS is_past
+            FROM book_loan WHERE user_id IS NOT NULL AND doc_type IS NOT NULL
+        )
+        SELECT user_id, doc_type, count(*) FILTER (is_past) AS past_loans, count(*) FILTER (NOT is_past) AS actual_loans
+        FROM (SELECT DISTINCT user_id FROM own WHERE is_past)
+        CROSS JOIN (SELECT DISTINCT doc_type FROM own WHERE is_past)
+        LEFT JOIN own USING (user_id, doc_type) GROUP BY ALL"""
+    assert_same_columns(forecast, query(large, counts))
+    actual, by_category = forecast["actual_loans"], forecast.groupby("doc_type")["actual_loans"]
+    assert ((actual - forecast["predicted_loans"]) ** 2).mean() < ((actual - by_category.transform("mean")) ** 2).mean()
+    assert actual[forecast["rank"] == 1].sum() > by_category.sum().max()
+    assert (forecast["rank"] == forecast.groupby("user_id")["predicted_loans"].rank("first", ascending=False)).all()
+    assert spark.read.parquet(str(tmp_path / "category_loan_errors")).count() == by_category.ngroups
+
+
+def test_a_planted_vacation_is_foreseen(spark, library):
+    def period(period_id: int, phase: str, first: date, last: date) -> dict:
+        return {"period_id": period_id, "phase": phase, "first_day": first, "last_day": last}
+
+    calendar = [
+        period(1, " Vacation", date(2024, 8, 1), date(2024, 8, 31)),
+        period(2, "vacation", date(2025, 1, 1), date(2025, 1, 31)),
+        period(3, "exams", date(2025, 1, 31), date(2025, 1, 31)),
+    ]
+    days = [SEMESTER_CUT - timedelta(days=back) for back in range(1, 180)]
+    times = [f"{day} 09:00" for day in days for _ in range(4 if day.month == 8 else 40)]
+    log = [passage(number, 7, time) for number, time in enumerate(times)]
+    forecast = semester_demand_forecast(spark, library(entry_records=log, academic_calendar=calendar))
+    assert rows(forecast.groupBy("phase").agg(F.count("*"), F.avg("forecast"))) == [
+        ("term", 60, pytest.approx(40, rel=0.02)),
+        ("vacation", 31, pytest.approx(4, rel=0.05)),
+    ]
+
+
+def test_the_semester_forecast_clearly_beats_the_last_week(spark, large, tmp_path):
+    forecast = table(semester_demand_forecast(spark, large, str(tmp_path)))
+    errors = table(spark.read.parquet(str(tmp_path / "semester_forecast_errors"))).set_index("kind")
+    for kind, own in forecast.groupby("kind"):
+        mae, baseline = np.average(errors.loc[kind, ["mae", "baseline_mae"]], 0, errors["predictions"][kind])
+        assert mean_error(own["actual"], own["forecast"]) == pytest.approx(mae) and mae < 0.75 * baseline
+        assert_sound_intervals(own)
