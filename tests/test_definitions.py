@@ -2,8 +2,10 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carrel.cli import JOBS
 from carrel.definitions import sql_definition
@@ -13,6 +15,7 @@ from tests.support import assert_same_table, run_sql
 # The catalogue load reads a delivery of files, not a library's tables.
 TABLE_JOBS = [name for name in JOBS if name != "load_catalogue"]
 DEFINED = [name for name in TABLE_JOBS if sql_definition(JOBS[name])]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="module")
@@ -23,12 +26,9 @@ def results(request, spark):
         options = {"key": DEMO_KEY} if "key" in inspect.signature(JOBS[name]).parameters else {}
         return JOBS[name](spark, data_dir, **options).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["data"]): pool.submit(compute, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases, pool = dict.fromkeys((case["name"], case["data"]) for case in selected), ThreadPoolExecutor(max_workers=4)
+    yield {(name, data): pool.submit(compute, name, request.getfixturevalue(data)) for name, data in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -43,3 +43,10 @@ def test_job_matches_its_definition(request, results, name, data):
 @pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in DEFINED])
 def test_open_job_gives_no_rows_without_records(results, name, data):
     assert results[name, data].result().num_rows == 0
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_job_has_its_columns_and_types(results, name, data):
+    fields = from_arrow_schema(results[name, data].result().schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == COLUMNS[name]
