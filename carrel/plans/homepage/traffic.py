@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.labels import UNKNOWN, stacked
 from carrel.functions.times import week_start
 from carrel.sources import Library, Output
+from carrel.sources.records import ACTION_WEIGHTS
 
 LEVELS = {
     "article_day": ("column_name", "article_id", "day"),
@@ -30,7 +31,7 @@ def column_article_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = with_column(library.visits, library.articles).withColumn("day", F.to_date("ts"))
     counted = visits.groupingSets(list(LEVELS.values()), *keys).agg(
         F.count("*").alias("visits"),
-        F.count_if(F.col("action") == "click").alias("click_count"),
+        F.count_if(F.col("weight") == ACTION_WEIGHTS["click"]).alias("click_count"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous_visits"),
         F.count_distinct("user_id").alias("readers"),
     )
