@@ -4,7 +4,8 @@ The groups are those that comparing every two documents of every bucket would gi
 
 1. Each document is compared with the pivot that it shares most buckets with. This settles groups of copies, however
    large, in linear work.
-2. Buckets that still span several groups are compared in full, except within their largest group.
+2. Buckets that still span several groups are compared in full, except within their largest group. A passage that many
+   documents quote crowds a bucket with strangers; those are first ruled out by counting their shared shingles.
 
 Both steps deal their documents into tiles of bounded size. A task confirms the links of a tile and returns only a
 spanning forest of them.
@@ -30,6 +31,7 @@ from carrel.session import materialize, spread
 # A tile holds two hands. A document loads a hand with its shingles and DOCUMENT_LOAD more, which bounds both counts.
 HAND_LOAD = 2**19
 DOCUMENT_LOAD = 256
+CROWDED_LOAD = 2**14
 TILE = ["group", "first_hand", "second_hand"]
 
 
@@ -56,12 +58,14 @@ def near_duplicate_groups(
     sketches = materialize(_sketch(texts, shingle_words, bands, band_rows))
     buckets = materialize(_shared_buckets(sketches))
     candidates = materialize(texts.join(measured_side(buckets.select("doc_id").distinct(), 8), "doc_id", "left_semi"))
+    least = Fraction(str(threshold))
 
     def links_among(members: DataFrame) -> DataFrame:
-        return _confirm(_deal_tiles(materialize(members)), candidates, shingle_words, Fraction(str(threshold)))
+        return _confirm(_deal_tiles(materialize(members)), candidates, shingle_words, least)
 
     stars = materialize(connected_components(links_among(_around_pivots(buckets))))
-    further = links_among(_unsettled_buckets(_with_components(buckets, stars)))
+    unsettled = materialize(_unsettled_buckets(_with_components(buckets, stars)))
+    further = links_among(_without_strangers(unsettled, candidates, shingle_words, least))
     components = connected_components(further.union(stars.select("component", "node")))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return _with_components(sketches, components).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
@@ -112,14 +116,38 @@ def _unsettled_buckets(buckets: DataFrame) -> DataFrame:
     parts = buckets.groupBy("bucket", "component_id").agg(
         F.sum("load").alias("load"), F.sum(F.xxhash64("doc_id").cast("decimal(28)")).alias("roster")
     )
+    figures = {"largest": F.max_by("component_id", "load"), "is_crowded": F.sum("load") > CROWDED_LOAD}
     spans = parts.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.max_by("component_id", "load").alias("largest"), F.sum("roster").alias("roster")
+        F.count("*").alias("n"), F.sum("roster").alias("roster"), *(x.alias(name) for name, x in figures.items())
     )
     # Buckets with the same members need comparing only once.
-    unsettled = spans.where("n > 1").groupBy("roster").agg(*(F.min(name).alias(name) for name in ("bucket", "largest")))
-    passive = F.col("component_id") == F.col("largest")
+    unsettled = spans.where("n > 1").groupBy("roster").agg(*(F.min(name).alias(name) for name in ("bucket", *figures)))
+    passive = (F.col("component_id") == F.col("largest")).alias("passive")
     members = join_totals(buckets, never_broadcast(unsettled), "bucket")
-    return members.select("doc_id", F.col("bucket").alias("group"), "load", passive.alias("passive"))
+    return members.select("doc_id", F.col("bucket").alias("group"), "load", passive, "component_id", "is_crowded")
+
+
+def _without_strangers(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Drop from crowded buckets each document of which all other components together hold less than `threshold`.
+
+    No link is lost: a document shares at least that part of its shingles with any that it is similar to.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                sets = shingle_sets(batch["text"][part], shingle_words)
+                listed = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
+                yield batch[part].drop_columns("text").append_column("shingles", listed)
+
+    crowd = measured_side(members.where("is_crowded").select("doc_id", "component_id").distinct(), 16)
+    sets = texts.join(crowd, "doc_id").mapInArrow(list_shingles, "doc_id long, component_id long, shingles array<long>")
+    held = materialize(sets).withColumns({"size": F.size("shingles"), "shingle": F.explode("shingles")})
+    common = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
+    shares = join_totals(held, never_broadcast(common.where("is_common")), "shingle").groupBy("doc_id", "size").count()
+    hopeful = shares.where(F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator)
+    staying = members.where("is_crowded").join(measured_side(hopeful.select("doc_id"), 8), "doc_id", "left_semi")
+    return members.where(~F.col("is_crowded")).union(staying)
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
