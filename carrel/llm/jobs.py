@@ -6,7 +6,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm.chat import parse_turns, text_under_mask
+from carrel.llm.chat import format_conversations, parse_turns, text_under_mask
 from carrel.llm.exact_dedup import mark_exact_duplicates, normalised
 from carrel.llm.hamming_search import nearest_codes, sign_code
 from carrel.llm.language_id import fit_languages, identify_languages
@@ -32,6 +32,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def formatting_audit(turns: DataFrame) -> DataFrame:
+    """The `conversation_digests` of the formatted `turns`. They need each conversation whole, so one shuffle serves."""
+    return conversation_digests(format_conversations(turns.repartition("conv_id")))
+
+
 def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted `segments` back, and digest each conversation's turns and trained text to audit the template.
 
