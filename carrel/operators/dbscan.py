@@ -114,21 +114,21 @@ def _cluster_cells(core: DataFrame, grid: _Grid, few_points: int) -> DataFrame:
     in_order = F.col("left.node") <= F.col("right.node")
     pairs = materialize(pairs.where(in_order & grid.may_touch("left", "right")).drop("cell"))
     groups = materialize(connected_components(_links(pairs.where(grid.are_close("left.sample", "right.sample")))))
-    doubtful = (
+    doubtful = materialize(
         pairs.join(groups.toDF("a", "left_group"), F.col("left.node") == F.col("a"))
         .join(groups.toDF("b", "right_group"), F.col("right.node") == F.col("b"))
         .where(F.col("left_group") != F.col("right_group"))
         .select("left", "right")
     )
-    links = _confirm_links(doubtful, core, grid, few_points, known=groups.toDF("a", "b"))
-    return nodes.join(connected_components(links), "node").select("cell", F.col("component").alias("cluster_id"))
+    if not doubtful.isEmpty():
+        groups = connected_components(_confirm_links(doubtful, core, grid, few_points, known=groups.toDF("a", "b")))
+    return nodes.join(groups, "node").select("cell", F.col("component").alias("cluster_id"))
 
 
 def _confirm_links(pairs: DataFrame, core: DataFrame, grid: _Grid, few_points: int, known: DataFrame) -> DataFrame:
     """Add to `known` those pairs of boxes that hold two close points, halving boxes until one of the two is small."""
     is_small = F.least("left.sites", "right.sites") <= few_points
     level = 0
-    pairs = materialize(pairs)
     while not pairs.isEmpty():
         points = core.select(grid.cell(level), "point")
         compared = (
