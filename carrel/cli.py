@@ -44,16 +44,15 @@ SUBJECTS = (
     privacy,
     streaming,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+JOBS: Jobs = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the one of `jobs` that the command line names."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     name = options.pop("job")
-    run(build_session(f"carrel {name}"), JOBS[name], **options)
+    run(build_session(f"carrel {name}"), jobs[name], **options)
 
 
 def run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, out_dir: str, **options) -> None:
@@ -64,11 +63,11 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, out_d
         Output(spark, out_dir).replace(job.__name__, job(spark, data_dir, **options))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="carrel", description="Usage analytics for university libraries.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.splitlines()[0].replace("%", "%%"), description=manual)
         command.add_argument("--data", dest="data_dir", required=True, help="folder with the input tables")
