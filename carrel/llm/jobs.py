@@ -32,6 +32,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss covers."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def formatting_audit(turns: DataFrame) -> DataFrame:
     """The `conversation_digests` of the formatted `turns`. They need each conversation whole, so one shuffle serves."""
     return conversation_digests(format_conversations(turns.repartition("conv_id")))
@@ -122,14 +127,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "matches")
 
 
-def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def standard_packing(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """`docs` in sequences of 2048 byte-level tokens. `tokenizer_dir` defaults to the variable TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(docs, tokenizer_file, window=2048, end_id=1)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Where each piece of every document lies among the training sequences, with a checksum of its ids."""
     pieces = standard_packing(read_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        document_licenses,
+        exact_duplicates,
+        formatted_conversations,
+        near_duplicates,
+        nearest_embeddings,
+        packed_pieces,
+        page_texts,
+        source_mix,
+        texts_without_repeats,
+    )
+}

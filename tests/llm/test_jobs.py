@@ -7,8 +7,10 @@ from zlib import crc32
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from carrel.cli import main
 from carrel.llm import definitions, jobs
 from tests.llm.support import words_of
 from tests.llm.test_packing import ids_of
@@ -86,3 +88,11 @@ def test_pieces_have_the_checksums_of_their_ids(spark, small):
     ids = {doc_id: np.array([*own, 1], "<u4") for doc_id, own in zip(docs["doc_id"], ids_of(docs["text"]), strict=True)}
     assert pieces.groupby("doc_id")["length"].sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
     assert all(crc32(ids[row.doc_id][row.start :][: row.length]) == row.ids_crc32 for row in pieces.itertuples())
+
+
+@pytest.mark.parametrize("name", jobs.JOBS)
+def test_every_job_runs_from_the_command_line_on_empty_tables(spark, small, tmp_path, name):
+    for source in ("conversations", "documents", "embeddings", "pages"):
+        pq.write_table(pq.read_schema(f"{small}/{source}.parquet").empty_table(), tmp_path / f"{source}.parquet")
+    main([name, "--data", str(tmp_path), "--out", str(tmp_path / "out")], jobs.JOBS)
+    assert spark.read.parquet(str(tmp_path / "out" / name)).isEmpty()
