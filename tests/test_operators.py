@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carrel.operators import matching
 from carrel.operators.components import connected_components
 from carrel.operators.dbscan import dbscan
-from carrel.operators.matching import Excluding, top_matches
+from carrel.operators.matching import Excluding, top_matches, unit_length
 from carrel.operators.mondrian import mondrian
 from carrel.operators.near_duplicates import similar_groups
 from carrel.operators.ordered import with_previous, with_rank, with_running_total
@@ -124,6 +125,22 @@ def test_top_matches_equal_the_full_join_when_lists_are_cut_or_tiled(spark, weig
     assert rows(tiled_top_matches(frame(queries), frame(items), k, left_out, rows_per_side=500)) == expected
 
 
+def test_several_heavy_borrowers_cost_no_products_per_pair_of_their_books(spark, monkeypatch):
+    search, products = matching.shard_leaders, []
+
+    def counting(queries, items, k):
+        products.append(queries.join(items, "feature").count())
+        return search(queries, items, k)
+
+    monkeypatch.setattr(matching, "shard_leaders", counting)
+    # Each of four users has borrowed half of 60,000 books, by the bits of their ids.
+    loans = spark.range(60_000).withColumn("user", F.explode(F.lit([0, 1, 2, 3]))).where(F.getbit("id", "user") == 1)
+    books = unit_length(loans.withColumn("strength", F.lit(1.0)))
+    found = top_matches(books, books, 2, allowed=lambda pairs: pairs.where("query <> item"))
+    assert found.count() == found.where("item < 48 AND item % 16 = query % 16 AND score > 0.999").count() == 2 * 56_250
+    assert 0 < sum(products) < 2000
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_groups_miss_no_match(spark, threshold):
     dice = Random(2)
