@@ -42,6 +42,6 @@ def read_declared(
         options |= {"enforceSchema": False, "multiLine": bool(FREE_TEXT & set(schema.names))}
     reader = spark.read.format(file_format).options(**options)
     if unreadable is None:
-        return reader.load(path, schema=schema, mode="FAILFAST")
+        return reader.load(path, schema=schema, mode="FAILFAST").select(*schema.names)
     with_raw_text = StructType([*schema, StructField(unreadable, StringType())])
     return reader.load(path, schema=with_raw_text, columnNameOfCorruptRecord=unreadable)

@@ -8,31 +8,48 @@ from carrel.sources.formats import FORMAT_OPTIONS, read_declared
 from carrel.sources.records import once_each, valid_passages, valid_sits, valid_visits
 from carrel.sources.schemas import declared_schema
 
+# The clean tables that the ingest jobs make of these logs.
+INGESTED = {"entry_records": "passages", "seat_records": "sits"}
+
 
 class Library:
     """The tables in `data_dir`, each a file or folder named `<table>.parquet`, `<table>.csv` or `<table>.json`.
 
     `raw` gives a table as stored. The properties give cleaned views, in which labels are trimmed, lower-cased and
     null if blank. All are lazy, so a job reads only the columns that it uses.
+
+    Where the folder has an ingested table in place of a raw log, that one is read, and needs no deduplication.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir)
         self._tables: dict[str, DataFrame] = {}
+        self._ingested: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
         """The declared columns of `table`; fails if the files do not fit them."""
         if table not in self._tables:
             present = Folder(self.spark, self.data_dir)
             file_format = next((suffix for suffix in FORMAT_OPTIONS if f"{table}.{suffix}" in present), "parquet")
-            path = f"{self.data_dir}/{table}.{file_format}"
+            name = f"{table}.{file_format}"
+            if name not in present and table in INGESTED and INGESTED[table] in present:
+                name = INGESTED[table]
+                self._ingested.add(table)
+            path = f"{self.data_dir}/{name}"
             self._tables[table] = read_declared(self.spark, path, file_format, declared_schema(table))
         return self._tables[table]
 
     def _labelled(self, table: str, *labels: str) -> DataFrame:
         return self.raw(table).withColumns({name: label(name) for name in labels})
 
+    def _distinct(self, log: str, records: DataFrame) -> DataFrame:
+        return records if log in self._ingested else once_each(records)
+
+    @property
+    def _all_passages(self) -> DataFrame:
+        return valid_passages(self.raw("entry_records")).drop("direction")
+
     @property
     def patrons(self) -> DataFrame:
         """The reader registry, without the names and card numbers that no analysis needs."""
@@ -41,22 +58,22 @@ class Library:
     @property
     def passages(self) -> DataFrame:
         """Entries and exits, told apart by `is_entry`."""
-        return once_each(valid_passages(self.raw("entry_records")).drop("gate", "direction"))
+        return self._distinct("entry_records", self._all_passages.drop("gate"))
 
     @property
     def entries(self) -> DataFrame:
         """Passages into the library."""
-        return once_each(valid_passages(self.raw("entry_records")).where("is_entry").drop("gate", "direction"))
+        return self._distinct("entry_records", self._all_passages.where("is_entry").drop("gate"))
 
     @property
     def gate_entries(self) -> DataFrame:
         """`entries` with their `gate`."""
-        return once_each(valid_passages(self.raw("entry_records")).where("is_entry").drop("direction"))
+        return self._distinct("entry_records", self._all_passages.where("is_entry"))
 
     @property
     def sits(self) -> DataFrame:
         """Finished sits at reading seats."""
-        return once_each(valid_sits(self.raw("seat_records")))
+        return self._distinct("seat_records", valid_sits(self.raw("seat_records")))
 
     @property
     def seats(self) -> DataFrame:

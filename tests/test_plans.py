@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 
 from carrel.functions.pseudonyms import pseudonym
 from carrel.plans.anomalies import abnormal_passages, long_absence
+from carrel.plans.ingest import entry_log_ingest, seat_log_ingest
 from carrel.plans.ingest.quality import profile
 from carrel.plans.portrait import entry_time_frequency
 from carrel.plans.recommendation import course_recommendations
 from carrel.sources import Library
+from tests.support import assert_same_table
 
 
 def final_plan(result: DataFrame, capsys) -> str:
@@ -52,3 +54,11 @@ def test_profiling_reads_each_column_once_and_expands_no_rows(spark, small, caps
     log = Library(spark, small).raw("entry_records")
     plan = final_plan(profile(log, {}), capsys)
     assert "Expand" not in plan and re.findall(r"FileScan parquet \[(\w+)#\d+L?\]", plan) == log.columns
+
+
+@pytest.mark.parametrize(("ingest", "records"), [(entry_log_ingest, "gate_entries"), (seat_log_ingest, "sits")])
+def test_ingested_logs_give_the_same_records_without_a_shuffle(spark, awkward, tmp_path, capsys, ingest, records):
+    ingest(spark, awkward, str(tmp_path))
+    clean, raw = (getattr(Library(spark, data_dir), records) for data_dir in (str(tmp_path), awkward))
+    assert_same_table(clean.toArrow(), raw.toArrow())
+    assert "Exchange" not in final_plan(clean, capsys)
