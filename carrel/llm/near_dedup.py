@@ -112,19 +112,24 @@ def _around_pivots(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled_buckets(buckets: DataFrame) -> DataFrame:
-    """The buckets that span several components, as groups whose largest component is `passive`."""
-    parts = buckets.groupBy("bucket", "component_id").agg(
-        F.sum("load").alias("load"), F.sum(F.xxhash64("doc_id").cast("decimal(28)")).alias("roster")
-    )
-    figures = {"largest": F.max_by("component_id", "load"), "is_crowded": F.sum("load") > CROWDED_LOAD}
-    spans = parts.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.sum("roster").alias("roster"), *(x.alias(name) for name, x in figures.items())
+    """The members of the buckets that span several components. Those of a bucket's largest component are `passive`.
+
+    A large component meets the same outsiders in many bands. Its buckets therefore share a `group`, as many of them as
+    have one hand of outsiders together, and its texts travel once per group.
+    """
+    loads, load = buckets.groupBy("bucket", "component_id").agg(F.sum("load").alias("load")), F.col("load")
+    spans = loads.groupBy("bucket").agg(
+        F.max(F.struct(load, "component_id"))["component_id"].alias("largest"),
+        (F.sum(load) - F.max(load)).alias("outsiders"),
+        (F.sum(load) > CROWDED_LOAD).alias("is_crowded"),
     )
-    # Buckets with the same members need comparing only once.
-    unsettled = spans.where("n > 1").groupBy("roster").agg(*(F.min(name).alias(name) for name in ("bucket", *figures)))
+    spans = materialize(spans.where("outsiders > 0"))
+    groups = spans.groupBy("largest").agg(F.ceil(F.sum("outsiders") / HAND_LOAD).alias("groups"))
+    group = F.xxhash64("largest", F.pmod("bucket", "groups")).alias("group")
+    unsettled = join_totals(spans, never_broadcast(groups), "largest").select("bucket", "largest", "is_crowded", group)
+    members = buckets.join(measured_side(unsettled, 32), "bucket")
     passive = (F.col("component_id") == F.col("largest")).alias("passive")
-    members = join_totals(buckets, never_broadcast(unsettled), "bucket")
-    return members.select("doc_id", F.col("bucket").alias("group"), "load", passive, "component_id", "is_crowded")
+    return members.select("doc_id", "group", "load", passive, "component_id", "is_crowded").distinct()
 
 
 def _without_strangers(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -147,7 +152,7 @@ def _without_strangers(members: DataFrame, texts: DataFrame, shingle_words: int,
     shares = join_totals(held, never_broadcast(common.where("is_common")), "shingle").groupBy("doc_id", "size").count()
     hopeful = shares.where(F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator)
     staying = members.where("is_crowded").join(measured_side(hopeful.select("doc_id"), 8), "doc_id", "left_semi")
-    return members.where(~F.col("is_crowded")).union(staying)
+    return members.where(~F.col("is_crowded")).union(staying).drop("is_crowded").distinct()
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -88,3 +88,20 @@ def test_very_long_texts_and_repeated_or_missing_ids(spark):
 def test_an_empty_table(spark):
     groups = near_duplicate_groups(frame(spark, []))
     assert groups.columns == ["doc_id", "n_shingles", "component_id", "kept"] and groups.collect() == []
+
+
+def test_work_stays_linear_for_a_crowd_of_copies_and_a_much_quoted_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "HAND_LOAD", 2**15)
+    deal, seats = near_dedup._deal_tiles, []
+
+    def counting(members):
+        seats.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(near_dedup, "_deal_tiles", counting)
+    dice = Random(2)
+    base, passage = words(dice, 100), words(dice, 70)
+    texts = [*[base] * 1500, edited(dice, base, 4), *(passage + words(dice, 22) for _ in range(3000))]
+    groups = near_duplicate_groups(frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]))
+    assert groups.where("kept").count() == 3002
+    assert sum(seats) < 1.5 * len(texts)
