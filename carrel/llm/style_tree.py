@@ -127,13 +127,14 @@ def _weigh_tree(table: pa.Table) -> pa.Table:
         varies = 1 - (1 - novel / max(own_chars, 1)) * (1 - node["layout_entropy"])
         node["importance"] = max([varies, *(x["importance"] for x in below)])
         node["information"] = novel + sum(x["information"] for x in below)
-        node["prominence"] = 1.0
+        node["prominence"], node["is_prose"] = 1.0, 2 * novel > node["information"]
         children[node["parent"]].append(node)
     for node in nodes:
         below = children[node["node"]]
         enough = PROMINENT_SHARE * max((x["information"] for x in below), default=0) / node["pages"]
         for child in below:
-            own = child["information"] / child["pages"] / enough if enough else 1.0
+            # A list or table amid running text belongs to it, however small.
+            own = child["information"] / child["pages"] / enough if enough and not node["is_prose"] else 1.0
             child["prominence"] = min(own, node["prominence"])
     weighed = table.select(["host", "node", "parent", "pages"])
     for name in ("importance", "prominence"):

@@ -67,6 +67,13 @@ def test_markup_decides_on_a_lone_page_and_for_comments_that_vary(spark):
     assert extracted(spark, pages) == [f"Title {number}\nBody {number}.\nEnd" for number in range(20)]
 
 
+def test_a_short_list_amid_running_text_stays(spark):
+    dice = Random(2)
+    articles = [[prose(dice, count) for count in (300, 1, 80)] for _ in range(5)]
+    pages = [("//a.example/", "<div><p>{}<ul><li>{}</ul><ol><li>{}</ol></div>".format(*lines)) for lines in articles]
+    assert extracted(spark, pages) == ["\n".join(lines) for lines in articles]
+
+
 def test_a_box_that_all_articles_repeat_goes(spark):
     pages = [(f"//a.example/{n}", f"<article><p>Story {n}</p><div>{NOTICE}</div></article>") for n in range(40)]
     assert extracted(spark, pages) == [f"Story {n}" for n in range(40)]
