@@ -9,6 +9,7 @@ from carrel.session import materialize
 BROADCAST_BYTES = 64 * 2**20
 # What an entry of a broadcast hash table takes besides its values.
 ROW_OVERHEAD_BYTES = 40
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def measured_side(side: DataFrame, row_bytes: Column | int) -> DataFrame:
@@ -18,6 +19,15 @@ def measured_side(side: DataFrame, row_bytes: Column | int) -> DataFrame:
     return side.hint("broadcast" if size < BROADCAST_BYTES else "merge")
 
 
+def use_small_batches(frame: DataFrame) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a setting of its own.
+
+    Spark's default suits narrow rows. Of whole texts it makes batches that cost each task some hundred megabytes.
+    """
+    if frame.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def unused_names(frame: DataFrame, *names: str) -> list[str]:
     """`names` for working columns, under a prefix that no column of `frame` has."""
     prefix = "_"

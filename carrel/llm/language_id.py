@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.frames import or_empty, unused_names
+from carrel.llm.frames import or_empty, unused_names, use_small_batches
 from carrel.llm.texts import Ragged, text_slices, translate, utf8
 from carrel.session import materialize
 
@@ -67,6 +67,7 @@ def fit_languages(labelled: DataFrame, *, sample_rows: int = 5000, max_languages
     A hash of the text picks about `sample_rows` of them per language, or all if there are fewer, and a repeated text
     counts once. The model has a fixed size per language; more than `max_languages` raise ValueError.
     """
+    use_small_batches(labelled)
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     rows = dict(labelled.groupBy("lang").count().take(max_languages + 1))
     if len(rows) > max_languages:
@@ -96,6 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_lead: float
     less than `min_lead`; a tie goes to the first language by code point. Texts that are null or have no letter are
     'und' with score 0, and so are all texts if the model has learned no language.
     """
+    use_small_batches(docs)
     undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(False)}
     if not model.languages:
         return docs.withColumns(undetermined)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from carrel.llm.frames import or_empty
+from carrel.llm.frames import or_empty, use_small_batches
 from carrel.llm.license_templates import common_templates
 from carrel.llm.superminhash import band_keys, bands_needed
 from carrel.llm.texts import mix, ranges, salts, shingles, split_words, text_slices, utf8
@@ -50,6 +50,7 @@ def scan_licenses(
 
     A row's result depends on its text alone. Null and empty texts have no matches.
     """
+    use_small_batches(docs)
     index = TemplateIndex(common_templates() if templates is None else templates, min_containment, miss_probability)
 
     @F.arrow_udf(from_arrow_type(MATCHES))

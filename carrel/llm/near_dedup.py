@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.frames import measured_side, or_empty
+from carrel.llm.frames import measured_side, or_empty, use_small_batches
 from carrel.llm.superminhash import band_keys, bands_needed, overlaps, signatures
 from carrel.llm.texts import Ragged, distinct, shingles, split_words, text_slices, utf8
 from carrel.operators.components import connected_components, union_find
@@ -53,6 +53,7 @@ def near_duplicate_groups(
     Null and wordless texts are linked with nothing. Rows that share a doc_id are one document with the links of all of
     them. A row without a doc_id is kept, and has no component.
     """
+    use_small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     bands = bands_needed(threshold, band_rows, miss_probability)
     sketches = materialize(_sketch(texts, shingle_words, bands, band_rows))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carrel.llm.frames import or_empty
+from carrel.llm.frames import or_empty, use_small_batches
 from carrel.llm.texts import Ragged, binary_array, offsets_of, ranges, text_slices
 from carrel.llm.tokens import BatchEncoder
 
@@ -34,6 +34,7 @@ def pack_documents(
     Null and empty texts are `end_id` alone. Every row is packed, also a repeated one or one without a doc_id. Rows are
     ordered by a hash within their partition, which breaks ties and makes a retried task give the same sequences.
     """
+    use_small_batches(docs)
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.frames import measured_side, or_empty, unused_names
+from carrel.llm.frames import measured_side, or_empty, unused_names, use_small_batches
 from carrel.llm.texts import GOLDEN, Ragged, is_any_of, mix, offsets_of, ranges, split_words, text_slices, utf8
 from carrel.operators.joins import join_totals, never_broadcast
 from carrel.session import materialize
@@ -47,6 +47,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     A text without repeats, also a null or empty one, stays exactly as it is. Rows that share a doc_id do not count
     against each other, and those without one come last.
     """
+    use_small_batches(docs)
     rank, repeats, cut = unused_names(docs, "rank", "repeats", "cut")
     ranked = docs.withColumn(rank, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)))
 

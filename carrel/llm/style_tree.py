@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.frames import measured_side, or_empty, unused_names
+from carrel.llm.frames import measured_side, or_empty, unused_names, use_small_batches
 from carrel.llm.html_blocks import Page
 from carrel.llm.texts import text_slices
 from carrel.operators.joins import never_broadcast
@@ -37,6 +37,7 @@ def site_style_trees(pages: DataFrame, *, min_support: float = 0.01) -> DataFram
     branch. `prominence` falls from 1 to 0 where the branch, or one above it, says next to nothing beside a sibling.
     A node is listed if two pages and `min_support` of its host's pages have it; rarer ones count for their ancestor.
     """
+    use_small_batches(pages)
     hosted = pages.select(_host("url").alias("host"), or_empty("html").alias("html")).where("host != ''")
     sightings = hosted.mapInArrow(_sight_pages, ", ".join(["host string", *(f"{name} long" for name in SIGHTINGS)]))
     features = sightings.groupBy("host", *SIGHTINGS[:5]).agg(
