@@ -13,12 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.llm.frames import measured_side, or_empty, unused_names
 from carrel.llm.texts import mix, ranges, salts
-from carrel.operators.ordered import with_running_total
 from carrel.session import materialize, shuffle_width
 
 Source = str | None
@@ -27,6 +26,7 @@ MAX_SOURCES = 100_000
 # NumPy draws from under 10^9 items, so blocks grow where there would be more than this.
 MAX_BLOCKS = 5 * 10**8
 PLACES = 2**62
+BRANCHES = 4096
 
 
 def word_count(text: Column | str) -> Column:
@@ -82,19 +82,19 @@ class Mixer:
         mix, however the input is laid out. A block holds `block_size` on average, and a shard `shard_blocks` blocks.
         """
         spark = self.docs.sparkSession
-        plans = materialize(self._plan(targets, block_size))
-        quotas = [row.quota for row in sorted(plans.select("number", "quota").collect())]
-        shards = sum(quotas) // shard_blocks + 1
+        plans = self._plan(targets, block_size)
+        quotas = plans["quota"].to_numpy()
+        shards = int(quotas.sum()) // shard_blocks + 1
 
         working = plan, number, block, epoch, shard = unused_names(self.docs, "plan", "n", "block", "epoch", "shard")
         own = F.col(plan)
         last_share = F.round(own["last_share"]) if whole_documents else own["last_share"]
         is_last = self.place == own["last_place"]
         uses = own["passes"] + ((self.place < own["last_place"]) | (is_last & (last_share > 0))).cast("int")
-        plans = F.broadcast(plans.select(F.struct("*").alias(plan)))
+        plans = F.broadcast(spark.createDataFrame(plans).select(F.struct("*").alias(plan)))
         used = self.docs.join(plans, F.col("source").eqNullSafe(own["source"])).where(uses > 0)
         used = used.withColumn(epoch, F.explode(F.sequence(F.lit(0), uses - 1)))
-        in_block = F.col(epoch) * own["blocks"] + _block_of(self.place, own["blocks"])
+        in_block = F.col(epoch) * own["blocks"] + _part_of(self.place, F.lit(PLACES), own["blocks"])
         dealt = measured_side(_deal_blocks(spark, quotas, shards, self.seed).toDF(number, block, shard), 24)
         placed = used.withColumns({number: own["number"], block: in_block}).join(dealt, [number, block])
 
@@ -105,28 +105,45 @@ class Mixer:
         tasks = min(shards, shuffle_width(spark))
         return mixed.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", shuffled)
 
-    def _plan(self, targets: Mapping[Source, float], block_size: int) -> DataFrame:
+    def _plan(self, targets: Mapping[Source, float], block_size: int) -> pa.Table:
         """Per source: its whole `passes`, where the unfinished one stops, its `blocks` per pass and its `quota`."""
+        names = pa.array(list(self.source_sizes), pa.string())
         sizes = np.array(list(self.source_sizes.values()), np.int64)
         wanted = np.array([round(targets.get(source, 0)) for source in self.source_sizes], np.int64) * (sizes > 0)
         passes, rest = np.divmod(wanted, np.maximum(sizes, 1))
-        columns = {
-            "source": pa.array(list(self.source_sizes), pa.string()),
-            "number": np.arange(len(sizes)),
-            "passes": passes,
-            "rest": rest,
-            "blocks": sizes // max(block_size, wanted.sum() // MAX_BLOCKS + 1) + 1,
-        }
-        plan = self.docs.sparkSession.createDataFrame(pa.table(columns))
-        numbers = F.broadcast(plan.select(F.col("source").alias("name"), "number", "rest"))
-        places = self.sized.join(numbers, F.col("source").eqNullSafe(F.col("name")))
-        places = places.groupBy("number", "rest", "place").agg(F.sum("size").alias("size"))
-        fitting = F.col("rest") - (F.col("running") - F.col("size"))
-        last = with_running_total(places, ["number"], ["place"], F.col("size")).where(fitting.between(1, F.col("size")))
-        last = last.select("number", F.col("place").alias("last_place"), (fitting / F.col("size")).alias("last_share"))
-        started = F.when(F.col("rest") > 0, _block_of(F.col("last_place"), F.col("blocks")) + 1).otherwise(0)
-        plan = plan.join(F.broadcast(last), "number", "left")
-        return plan.withColumn("quota", F.col("passes") * F.col("blocks") + started).fillna({"last_place": -1})
+        last_place, last_share = self._stops(names, rest)
+        blocks = sizes // max(block_size, wanted.sum() // MAX_BLOCKS + 1) + 1
+        quota = passes * blocks + last_place // (PLACES // blocks + 1) + 1
+        columns = names, np.arange(len(names)), passes, last_place, last_share, blocks, quota
+        return pa.table(list(columns), ["source", "number", "passes", "last_place", "last_share", "blocks", "quota"])
+
+    def _stops(self, names: pa.Array, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per source, the place at which the sizes reach its `rest`, or -1, and the share of that place that fits.
+
+        Each step divides a range of places into BRANCHES and goes on with the part that holds the stop.
+        """
+        place, share = np.full(len(rest), -1), np.zeros(len(rest))
+        number = np.flatnonzero(rest)
+        rest, low, high = rest[number], np.zeros_like(number), np.full_like(number, PLACES)
+        while len(number):
+            sought = pa.table({"name": names.take(number), "number": number, "rest": rest, "low": low, "high": high})
+            found = self._narrowed(self.docs.sparkSession.createDataFrame(sought)).toArrow()
+            number, rest, low, high, size = (column.to_numpy() for column in found.columns)
+            place[number], share[number] = low, rest / size
+            number, rest, low, high = (values[low < high] for values in (number, rest, low, high))
+        return place, share
+
+    def _narrowed(self, sought: DataFrame) -> DataFrame:
+        inside = F.col("source").eqNullSafe(F.col("name")) & F.col("place").between(F.col("low"), F.col("high"))
+        branch = _part_of(F.col("place") - F.col("low"), F.col("high") - F.col("low"), F.lit(BRANCHES))
+        before = F.sum("size").over(Window.partitionBy("number").orderBy("low")) - F.col("size")
+        return (
+            self.sized.join(F.broadcast(sought), inside)
+            .groupBy("number", "rest", branch)
+            .agg(F.min("place").alias("low"), F.max("place").alias("high"), F.sum("size").alias("size"))
+            .select("number", (F.col("rest") - before).alias("rest"), "low", "high", "size")
+            .where(F.col("rest").between(1, F.col("size")))
+        )
 
 
 def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,13 +177,13 @@ def permute(slots: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarra
     return images.astype(np.int64)
 
 
-def _block_of(place: Column, blocks: Column) -> Column:
-    return F.least(F.floor(place / PLACES * blocks), blocks - 1)
+def _part_of(value: Column, highest: Column, parts: Column) -> Column:
+    """Which of so many equal `parts` of the integers from 0 to `highest` holds `value`."""
+    return F.call_function("div", value, F.call_function("div", highest, parts) + 1)
 
 
-def _deal_blocks(spark: SparkSession, quotas: list[int], shards: int, seed: int) -> DataFrame:
+def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     """The `shard` of every `block` in the quota of each source `number`."""
-    quotas = np.array(quotas, np.int64)
     keys = mix(salts(len(quotas)) + np.uint64(seed))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
