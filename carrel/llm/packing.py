@@ -3,7 +3,7 @@
 An overlong document is first cut into full windows. What is left of each document is then placed whole, longest first,
 into the open sequence that it fills best; a segment tree over the remaining capacities finds that one.
 
-Each task packs the documents that it reads, a pool of a few megabytes at a time. A pool of thousands of documents
+Each task packs the documents that it reads, a pool of a few million tokens at a time. So large a pool
 leaves well under a percent of padding, so nothing is shuffled, and a mix made beforehand stays as it was dealt.
 """
 
@@ -19,11 +19,13 @@ from carrel.llm.frames import or_empty, use_small_batches
 from carrel.llm.texts import Ragged, binary_array, offsets_of, ranges, text_slices
 from carrel.llm.tokens import BatchEncoder
 
-PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECES = "sequence long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
+# Text that is tokenized at a time.
+SLICE_BYTES = 2**21
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, *, window: int, end_id: int, pool_bytes: int = 2**23
+    docs: DataFrame, tokenizer_file: str, *, window: int, end_id: int, pool_tokens: int = 3 * 2**20
 ) -> DataFrame:
     """Pack `docs` (doc_id, text) into sequences of at most `window` tokens; one row per piece of a document.
 
@@ -38,17 +40,21 @@ def pack_documents(
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = next_id = None
-        for pool in _pools(batches, pool_bytes):
-            if encoder is None:
-                encoder, next_id = BatchEncoder(tokenizer.value), pool["task"][0].as_py() << 32
-            pieces = _pack_pool(pool["doc_id"], encoder.encode(pool["text"]), window, end_id, next_id)
-            next_id = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        encoder, opened = BatchEncoder(tokenizer.value), 0
+        slices = (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES))
+        pieces = (_cut(rows["doc_id"], encoder.encode(rows["text"]), window, end_id) for rows in slices)
+        for pool in _pools(pieces, pool_tokens):
+            sequence, offset = best_fit_decreasing(pool["length"].to_numpy(), window)
+            placed = pool.add_column(0, "sequence", opened + sequence).add_column(1, "offset", offset)
+            yield from map(placed.take, np.array_split(np.lexsort((offset, sequence)), len(pool) // 512 + 1))
+            opened += sequence.max() + 1
+            # Workers outlive their tasks, and Arrow would keep what tokenizing has freed.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "text")).withColumn("task", F.spark_partition_id())
-    return ordered.mapInArrow(pack, PIECES)
+    packed = texts.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(pack, PIECES)
+    sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence")
+    return packed.select(sequence_id.alias("sequence_id"), *packed.columns[1:])
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int, pad_id: int) -> DataFrame:
@@ -106,32 +112,23 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return sequences, offsets
 
 
-def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into pools of about `size` bytes."""
-    pool, held = [], 0
-    for batch in batches:
-        for part in text_slices(batch["text"], size // 8 + 1):
-            pool.append(batch[part])
-            if (held := held + pool[-1].nbytes) >= size:
-                yield pa.concat_batches(pool)
-                pool, held = [], 0
-    if pool:
-        yield pa.concat_batches(pool)
-
-
-def _pack_pool(doc_ids: pa.Array, tokens: Ragged, window: int, end_id: int, first_id: int) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, tokens: Ragged, window: int, end_id: int) -> pa.RecordBatch:
+    """End each document, and cut it into full windows and a rest."""
     ids, doc_tokens = np.insert(tokens.values, tokens.offsets[1:], end_id), tokens.lengths + 1
     cuts = -(-doc_tokens // window)
     doc, start = np.repeat(np.arange(len(cuts)), cuts), ranges(0, cuts) * window
     length = np.minimum(doc_tokens[doc] - start, window)
-    sequence, offset = best_fit_decreasing(length, window)
-    pieces = {
-        "sequence_id": first_id + sequence,
-        "offset": offset,
-        "doc_id": doc_ids.take(doc),
-        "start": start,
-        "length": length,
-        "doc_tokens": doc_tokens[doc],
-        "ids": binary_array(Ragged(ids, offsets_of(length))).cast(pa.binary()),
-    }
-    return pa.record_batch(pieces).take(np.lexsort((offset, sequence)))
+    pieces = {"doc_id": doc_ids.take(doc), "start": start, "length": length, "doc_tokens": doc_tokens[doc]}
+    return pa.record_batch({**pieces, "ids": binary_array(Ragged(ids, offsets_of(length))).cast(pa.binary())})
+
+
+def _pools(pieces: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """Gather `pieces` until they hold so many `tokens`."""
+    pool, held = [], 0
+    for batch in pieces:
+        pool.append(batch)
+        if (held := held + batch["length"].to_numpy().sum()) >= tokens:
+            yield pa.concat_batches(pool)
+            pool, held = [], 0
+    if pool:
+        yield pa.concat_batches(pool)

@@ -15,7 +15,7 @@ MAY_BE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Text handed to the library at once; its encodings take about a hundred times as much.
 ENCODE_BYTES = 2**16
 # An encoder stops learning new words by heart once it holds this many bytes of them.
-REMEMBERED_BYTES = 2**22
+REMEMBERED_BYTES = 2**21
 ID = np.dtype("<u4")
 
 

@@ -49,7 +49,7 @@ def test_all_ids_come_back_from_gapless_and_nearly_full_sequences(spark):
     dice = Random(1)
     texts = [prose(dice, dice.randrange(30)) for _ in range(3000)] + [None, "", prose(dice, 60_000), " the" * 127]
     docs = frame(spark, list(enumerate(texts))).repartition(2)
-    pieces = pack_documents(docs, tokenizer_file(), window=64, end_id=1, pool_bytes=100_000).checkpoint()
+    pieces = pack_documents(docs, tokenizer_file(), window=64, end_id=1, pool_tokens=50_000).checkpoint()
     documents, sequences = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         assert piece.start == len(documents[piece.doc_id]) and piece.length == min(64, piece.doc_tokens - piece.start)
