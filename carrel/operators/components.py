@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import join_totals
-from carrel.session import materialize, materialize_measured
+from carrel.session import materialize
 
 # Arrow batches that a task contracts together; a million edges at the default batch size.
 BATCHES_PER_CHUNK = 100
@@ -18,18 +18,17 @@ BATCHES_PER_CHUNK = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected `edges` (a, b), each endpoint as `node` with the smallest node of its `component`.
 
-    In a pass, every task contracts the edges that it happens to hold, each node joins the root with the lowest
-    random priority that it met, and the edges are rewritten between those roots. A constant share of the nodes
-    disappears each time, so the number of passes is logarithmic even for long chains.
+    In a pass, every task contracts the edges that it happens to hold, and each node joins the root with the lowest
+    random priority that it met. What remains are edges from its other roots to that one. Only such parents outlast
+    a second pass under the same priorities, so the number of passes is logarithmic even for long chains.
     """
-    edges = materialize(edges.select("a", "b"))
     contractions = []
     while True:
-        parents = materialize(_choose_parents(edges, seed=len(contractions)))
+        parents = materialize(_choose_parents(edges.select("a", "b"), seed=len(contractions) // 2))
         contractions.append(parents)
-        edges = materialize_measured(_between_parents(edges, parents))
-        if edges.isEmpty():
+        if parents.agg(F.count_if(F.size("others") > 0)).first()[0] == 0:
             break
+        edges = parents.select(F.explode("others").alias("a"), F.col("parent").alias("b")).distinct()
     # A parent's name means something only within its pass, so a finished group is known by both.
     groups = None
     for depth, parents in reversed(list(enumerate(contractions))):
@@ -60,13 +59,10 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     # Edges that meet at a node contract further together; rebalancing gathers them but still splits a hub's.
     ranked = edges.hint("rebalance", "a").withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
     roots = ranked.mapInPandas(_contract_chunks, "node long, root long")
-    return roots.groupBy("node").agg(F.min_by("root", priority("root")).alias("parent"))
-
-
-def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    ends = edges.join(parents.toDF("a", "left"), "a").join(parents.toDF("b", "right"), "b")
-    apart = ends.where(F.col("left") != F.col("right"))
-    return apart.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
+    # A node has at most one root per chunk.
+    parent = F.min_by("root", priority("root"))
+    others = F.array_remove(F.collect_set("root"), parent)
+    return roots.groupBy("node").agg(parent.alias("parent"), others.alias("others"))
 
 
 def _contract_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
