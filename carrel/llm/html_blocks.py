@@ -31,10 +31,13 @@ ENDED_BY = {
 FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright foot footer header login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo recommended related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "topbar".split()
 )
+# With one of these in its name, as inside an article, a header holds the headline.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as 'has-sidebar' or 'tag-social' describes an element without naming it.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Containers nested deeper than this belong to their ancestor's node.
@@ -99,9 +102,13 @@ class Page(HTMLParser):
         super().__init__()
         self.nodes, self.blocks = [Node(0)], []
         self._open, self._open_tags, self._runs = [Element("", self.nodes[0])], Counter(), []
+        self._around_article: tuple[Frame, ...] | None = None
         self.feed(html)
         self.close()
         self._end_block()
+        if self._around_article and not any(block.text(skip_frames=True) for block in self.blocks):
+            for frame in self._around_article:
+                frame.holds = False
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Read `<![...>` as a comment, as browsers do; the parser would raise on an unknown keyword."""
@@ -143,9 +150,11 @@ class Page(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         parent = self._open[-1]
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
+        if is_article and self._around_article is None:
+            self._around_article = parent.frames
         for frame in parent.frames:
             frame.holds &= not (is_main or (frame.tag == "form" and (is_article or tag == "h1")))
         marks = _frame_marks(tag, attributes.get("role"), names) - ({"header"} if parent.in_article else set())
@@ -176,7 +185,9 @@ class Page(HTMLParser):
 def _frame_marks(tag: str, role: str | None, names: list[str]) -> set[str]:
     marks = {tag} & FRAME_TAGS | {role} & FRAME_ROLES
     for name in names:
-        words = set(re.findall("[a-z]+", name))
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
         if not words & DESCRIBING_WORDS:
             marks |= words & FRAME_WORDS
+        if words & ARTICLE_WORDS:
+            marks -= {"header"}
     return marks

@@ -12,6 +12,7 @@ import pytest
 
 from carrel.cli import main
 from carrel.llm import definitions, jobs
+from carrel.llm.style_tree import extract_main_text
 from tests.llm.support import words_of
 from tests.llm.test_packing import ids_of
 from tests.support import assert_same_table, table
@@ -76,6 +77,8 @@ def test_pages_give_their_articles(spark, large):
     expected = pd.read_parquet(f"{large}/pages.parquet").sort_values("page_id")["html"].map(article)
     found = table(jobs.page_texts(spark, large))
     assert list(found["text"]) == list(expected) and list(found["n_chars"]) == list(expected.map(len))
+    by_tree_alone = extract_main_text(jobs.read_table(spark, large, "pages"), use_markup=False)
+    assert (table(by_tree_alone)["text"] == list(expected)).mean() > 0.99
 
 
 def test_licence_lines_are_found(spark, large, documents):

@@ -67,6 +67,12 @@ def test_markup_decides_on_a_lone_page_and_for_comments_that_vary(spark):
     assert extracted(spark, pages) == [f"Title {number}\nBody {number}.\nEnd" for number in range(20)]
 
 
+def test_names_that_only_sound_like_furniture_cost_no_article(spark):
+    wrapped = "<div class=content-sidebar><article>Story</article><div class=sidebar>More</div></div>"
+    headed = "<div id=siteHeader>Site</div><header class=entry-header><h1>Title</h1></header><p>Story"
+    assert extracted(spark, [(None, wrapped), (None, headed)]) == ["Story", "Title\nStory"]
+
+
 def test_a_short_list_amid_running_text_stays(spark):
     dice = Random(2)
     articles = [[prose(dice, count) for count in (300, 1, 80)] for _ in range(5)]
