@@ -13,6 +13,8 @@ from carrel.session import materialize
 
 # Arrow batches that a task contracts together; a million edges at the default batch size.
 BATCHES_PER_CHUNK = 100
+# So few left-over edges are not worth spreading: as one chunk they are finished in a single pass.
+FEW_EDGES = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,13 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     random priority that it met. What remains are edges from its other roots to that one. Only such parents outlast
     a second pass under the same priorities, so the number of passes is logarithmic even for long chains.
     """
-    contractions = []
+    # Edges that meet at a node contract further together; rebalancing gathers them but still splits a hub's.
+    edges, contractions = edges.select("a", "b").hint("rebalance", "a"), []
     while True:
-        parents = materialize(_choose_parents(edges.select("a", "b"), seed=len(contractions) // 2))
+        parents = materialize(_choose_parents(edges, seed=len(contractions) // 2))
         contractions.append(parents)
-        if parents.agg(F.count_if(F.size("others") > 0)).first()[0] == 0:
+        if not (left_over := parents.agg(F.sum(F.size("others"))).first()[0]):
             break
-        edges = parents.select(F.explode("others").alias("a"), F.col("parent").alias("b")).distinct()
+        edges = parents.select(F.explode("others").alias("a"), F.col("parent").alias("b"))
+        edges = edges.repartition(1) if left_over <= FEW_EDGES else edges.distinct().hint("rebalance", "a")
     # A parent's name means something only within its pass, so a finished group is known by both.
     groups = None
     for depth, parents in reversed(list(enumerate(contractions))):
@@ -56,8 +60,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str):
         return F.xxhash64(node, F.lit(seed))
 
-    # Edges that meet at a node contract further together; rebalancing gathers them but still splits a hub's.
-    ranked = edges.hint("rebalance", "a").withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
+    ranked = edges.withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
     roots = ranked.mapInPandas(_contract_chunks, "node long, root long")
     # A node has at most one root per chunk.
     parent = F.min_by("root", priority("root"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from carrel.operators import matching
+from carrel.operators import components, matching
 from carrel.operators.components import connected_components
 from carrel.operators.dbscan import dbscan
 from carrel.operators.matching import Excluding, top_matches, unit_length
@@ -88,6 +88,17 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert dict(rows(found)) == smallest_connected(edges)
 
 
+def test_a_chain_scattered_over_many_chunks_takes_few_passes(spark, monkeypatch):
+    scattered, choose, passes = spark.newSession(), components._choose_parents, []
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(components, "FEW_EDGES", 20)
+    monkeypatch.setattr(components, "_choose_parents", lambda edges, seed: passes.append(seed) or choose(edges, seed))
+    chain = Random(0).sample(range(3000), 3000)
+    edges = [pair for pair in zip(chain, chain[1:], strict=False) if pair[0] % 1000]
+    found = connected_components(scattered.createDataFrame(edges, "a long, b long"))
+    assert dict(rows(found)) == smallest_connected(edges) and 2 < len(passes) < 16
+
+
 WEIGHTS = {
     "all tied": lambda dice: 1.0,
     "tied after rounding": lambda dice: dice.choice([0.5, 1.0]) + dice.randrange(3) * 1e-11,
