@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.llm.exact_dedup import mark_exact_duplicates
 from tests.llm.support import ascii_lower, frame, unordered
 
-VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
+MARKS = ["doc_id", "keep_id", "group_size", "kept"]
 
 
 def grouped_by_text(records: list[tuple]) -> list[tuple]:
@@ -26,7 +26,7 @@ def test_texts_that_part_at_any_depth_and_odd_rows(spark, either_join):
     records += [(70, None), (71, ""), (72, " "), (73, "\0"), (None, base), (None, "x"), (None, "X"), (-5, "y")]
     records += [(80, "twice"), (80, "twice"), (80, "other"), (79, "TWICE")]
     marked = mark_exact_duplicates(frame(spark, records), first_digit=2, growth=4)
-    assert unordered(marked.select(*VERDICT)) == unordered(grouped_by_text(records))
+    assert unordered(marked.select(*MARKS)) == unordered(grouped_by_text(records))
     assert unordered(marked.select("text", "group", "`a.b`")) == unordered([(t, "extra", "extra") for _, t in records])
 
 
@@ -34,7 +34,7 @@ def test_very_long_texts_are_compared_to_their_last_byte(spark):
     long = "word " * 400_000
     records = [(1, long + "a"), (2, long + "b"), (3, long.upper() + "a")]
     marked = mark_exact_duplicates(frame(spark, records))
-    assert unordered(marked.select(*VERDICT)) == unordered(grouped_by_text(records))
+    assert unordered(marked.select(*MARKS)) == unordered(grouped_by_text(records))
 
 
 def test_a_third_of_all_rows_may_be_one_text(spark):
@@ -45,4 +45,4 @@ def test_a_third_of_all_rows_may_be_one_text(spark):
 
 
 def test_an_empty_table(spark):
-    assert mark_exact_duplicates(frame(spark, [])).select(*VERDICT).collect() == []
+    assert mark_exact_duplicates(frame(spark, [])).select(*MARKS).collect() == []
