@@ -205,4 +205,4 @@ def _similar_roots(sets: tuple[np.ndarray, ...], leading: int, threshold: Fracti
     sizes = np.array([len(elements) for elements in sets])
     # overlap / (size + size - overlap) >= threshold, in integers.
     needed = -(-threshold.numerator * np.add.outer(sizes[:leading], sizes) // sum(threshold.as_integer_ratio()))
-    return union_find(len(sets), *np.nonzero(np.triu(overlaps(sets, leading) >= needed, 1)))
+    return union_find(len(sets), *np.nonzero(np.triu(overlaps(sets, leading) >= np.maximum(needed, 1), 1)))

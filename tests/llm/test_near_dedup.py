@@ -80,9 +80,9 @@ def test_very_long_texts_and_repeated_or_missing_ids(spark):
     long = words(dice, 200_000)
     texts = [long, edited(dice, long, 2000), long[:150_000] + words(dice, 50_000)]
     records = [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
-    records += [(7, "a b"), (7, "a b"), (8, "a b"), (8, "a b"), (None, "a b")]
+    records += [(7, "a b"), (7, "a b"), (8, "a b"), (8, "a b"), (None, "a b"), (7, None), (8, None)]
     kept = drop_near_duplicates(frame(spark, records)).select("doc_id", "kept")
-    assert unordered(kept) == [(doc_id, "extra") for doc_id in (0, 2, 7, 7, None)]
+    assert unordered(kept) == [(doc_id, "extra") for doc_id in (0, 2, 7, 7, 7, None)]
 
 
 def test_an_empty_table(spark):
