@@ -2,6 +2,9 @@
 
 Every run of a few sentences is hashed, and the hashes are joined over the whole corpus. A span stays where it first
 occurs; everywhere else, the sentences that it covers are cut out.
+
+A passage that was pasted into the middle of long sentences may hold no whole span. Only there, spans with open ends
+are added, chosen by winnowing (Schleimer, Wilkerson and Aiken 2003) so that every copy of the passage gets the same.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.llm.frames import measured_side, or_empty, unused_names, use_small_batches
-from carrel.llm.texts import GOLDEN, Ragged, is_any_of, mix, offsets_of, ranges, split_words, text_slices, utf8
+from carrel.llm.texts import GOLDEN, Ragged, Words, distinct, is_any_of, offsets_of, split_words, text_slices, utf8
 from carrel.operators.joins import join_totals, never_broadcast
 from carrel.session import materialize
 
@@ -23,6 +26,7 @@ STOPS, CLOSERS = b".!?", b"\"')]"
 IDEOGRAPHS = bytes([*range(0xE3, 0xEA), 0xEF])
 IDEOGRAPHIC_STOPS = split_words(utf8(pa.array(["。 ！ ？"]))).hashes.values
 LAST_ID = 2**63 - 1
+GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,17 @@ class SpanRule:
     """A span has `sentences` sentences and `min_words` words at least, or `enough_words` words in fewer sentences.
 
     The first bound on words keeps short phrases that recur by chance; the second catches very long sentences.
+    Every run of `passage_words` words holds a span: if its whole sentences make none, `enough_words` of its words do.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int = 50
+
+    def __post_init__(self):
+        if not 0 < self.enough_words <= self.passage_words:
+            raise ValueError("enough_words must be from 1 to passage_words")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -44,6 +54,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     with A-Z lower-cased; they are compared by 64-bit hashes. The first occurrence is the earliest in the document with
     the smallest doc_id. A cut leaves a line break if it took one and a space if not, and nothing at a text's ends.
 
+    Each run of `rule.passage_words` words that an earlier document has, with the same line breaks, loses a span,
+    wherever it starts and ends. A span with open ends takes just its own words from the sentences at its ends, which
+    count as removed too; it is not cut for recurring within one text.
+
     A text without repeats, also a null or empty one, stays exactly as it is. Rows that share a doc_id do not count
     against each other, and those without one come last.
     """
@@ -54,7 +68,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                spans = _Spans(batch["text"][part], rule).hashes
+                spans = distinct(_Spans(batch["text"][part], rule).hashes)
                 listed = pa.ListArray.from_arrays(spans.offsets, spans.values.view(np.int64))
                 yield pa.record_batch({"rank": batch["rank"][part], "spans": listed})
 
@@ -76,61 +90,47 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class _Spans:
-    """The sentences of some texts, and the shortest span that starts and the shortest that ends with each."""
+    """The spans of some texts, in order: each covers the words from `starts` up to `ends`."""
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.texts = utf8(texts)
-        words = split_words(self.texts, openers=IDEOGRAPHS)
-        data, last = self.texts.values, words.ends - 1
-        last -= is_any_of(data[last], CLOSERS) & (last > words.starts)
-        opens = np.ones(len(last) + 1, bool)
-        opens[1:] = is_any_of(data[last], STOPS) | np.isin(words.hashes.values, IDEOGRAPHIC_STOPS)
-        opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
-        opens[words.hashes.offsets] = True
-
-        words_before = np.flatnonzero(opens)
-        self.words = np.diff(words_before)
-        self.starts, self.ends = words.starts[words_before[:-1]], words.ends[words_before[1:] - 1]
-        sentences = _hash_runs(words.hashes.values, words_before[:-1], self.words)
-        self.sentences = Ragged(sentences, np.searchsorted(words_before, words.hashes.offsets))
-        self.first, self.length = self._shortest_runs(words_before, rule)
-        hashes = _hash_runs(sentences, self.first, self.length)
-        self.hashes = Ragged(hashes, np.searchsorted(self.first, self.sentences.offsets))
-
-    def _shortest_runs(self, words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-        """The first sentence and the number of sentences of each span, in order."""
-        own, text, borders = np.arange(len(self.words)), self.sentences.rows, self.sentences.offsets
-        bounds = (rule.min_words, rule.enough_words)
-        least, enough = (np.searchsorted(words_before, words_before[:-1] + words) for words in bounds)
-        end = np.minimum(np.maximum(own + rule.sentences, least), enough)
-        least, enough = (np.searchsorted(words_before, words_before[1:] - words, "right") - 1 for words in bounds)
-        start = np.maximum(np.minimum(own + 1 - rule.sentences, least), enough)
-        forward = (own << 32 | end - own)[end <= borders[text + 1]]
-        backward = (start << 32 | own + 1 - start)[start >= borders[text]]
-        runs = np.sort(np.concatenate([forward, backward]))
-        return np.divmod(runs[np.diff(runs, prepend=-1) > 0], 2**32)
+        self.words = split_words(self.texts, openers=IDEOGRAPHS)
+        self.borders = _sentence_borders(self.texts.values, self.words)
+        runs = _RunHashes(self.words.hashes.values)
+        whole = _sentence_spans(self.borders, self.words.hashes.offsets, rule)
+        open_ended = _open_spans(self.words.hashes, runs, whole, rule)
+        spans = np.hstack([whole, open_ended])
+        order = np.argsort(spans[0], kind="stable")
+        (self.starts, self.ends), self.is_whole = spans[:, order], order < whole.shape[1]
+        self.hashes = Ragged(runs.of(self.starts, self.ends), np.searchsorted(self.starts, self.words.hashes.offsets))
 
     def cut(self, seen_before: pa.Array) -> pa.Array:
         """Cut the spans that each text has `seen_before` or repeats itself. The text is null where nothing is cut."""
-        earlier = seen_before.flatten().to_numpy().view(np.uint64)
-        owners = np.repeat(np.arange(len(seen_before)), pc.list_value_length(seen_before).fill_null(0).to_numpy())
-        owners, spans = np.concatenate([owners, self.hashes.rows]), np.concatenate([earlier, self.hashes.values])
-        is_repeat = np.ones(len(spans), bool)
-        is_repeat[np.unique(spans + owners.view(np.uint64) * GOLDEN, return_index=True)[1]] = False
-        is_repeat = is_repeat[len(earlier) :]
-        removed = np.zeros(len(self.words), bool)
-        removed[ranges(self.first[is_repeat], self.length[is_repeat])] = True
-
-        sentences, words = (np.diff(offsets_of(x)[self.sentences.offsets]) for x in (removed, removed * self.words))
-        texts = [self._without(row, removed) if count else None for row, count in enumerate(sentences.tolist())]
+        is_repeat, offsets = self._repeats(seen_before), self.words.hashes.offsets
+        removed = _covered(offsets[-1], self.starts[is_repeat], self.ends[is_repeat])
+        removed_before = offsets_of(removed)
+        words, is_touched = np.diff(removed_before[offsets]), np.diff(removed_before[self.borders]) > 0
+        sentences = np.diff(offsets_of(is_touched)[np.searchsorted(self.borders, offsets)])
+        texts = [self._without(row, removed) if count else None for row, count in enumerate(words.tolist())]
         names = ["text", "removed_sentences", "removed_words"]
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), sentences, words], names)
 
+    def _repeats(self, seen_before: pa.Array) -> np.ndarray:
+        def with_text(spans: Ragged) -> np.ndarray:
+            return spans.values + spans.rows.view(np.uint64) * GOLDEN
+
+        counts = pc.list_value_length(seen_before).fill_null(0).to_numpy()
+        earlier = with_text(Ragged(seen_before.flatten().to_numpy().view(np.uint64), offsets_of(counts)))
+        own, whole = with_text(self.hashes), np.flatnonzero(self.is_whole)
+        recurs = self.is_whole.copy()
+        recurs[whole[np.unique(own[whole], return_index=True)[1]]] = False
+        return recurs | np.isin(own, earlier)
+
     def _without(self, row: int, removed: np.ndarray) -> str:
-        first, last = self.sentences.offsets[row : row + 2]
+        first, last = self.words.hashes.offsets[row : row + 2]
         stretches = first + np.flatnonzero(np.diff(~removed[first:last], prepend=False, append=False)).reshape(-1, 2)
         data, pieces, previous_end = self.texts.values, [], None
-        for start, end in zip(self.starts[stretches[:, 0]], self.ends[stretches[:, 1] - 1], strict=True):
+        for start, end in zip(self.words.starts[stretches[:, 0]], self.words.ends[stretches[:, 1] - 1], strict=True):
             if pieces:
                 pieces.append(b"\n" if ord("\n") in data[previous_end:start] else b" ")
             pieces.append(data[start:end].tobytes())
@@ -138,8 +138,62 @@ class _Spans:
         return b"".join(pieces).decode(errors="replace")
 
 
-def _hash_runs(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One hash for each run of `hashes`, which depends on their order."""
-    places = ranges(0, lengths)
-    placed = mix(hashes[np.repeat(starts, lengths) + places] + places.view(np.uint64) * GOLDEN)
-    return np.add.reduceat(placed, offsets_of(lengths)[:-1])
+class _RunHashes:
+    """Polynomial hashes of any runs of `words`, from prefix sums."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.insert(np.cumsum(words * np.full(len(words), GOLDEN).cumprod()), 0, 0)
+        self.shifts = np.full(len(words), GOLDEN_INVERSE).cumprod()
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash per run, which depends on its words and their order but not on where it lies."""
+        return (self.sums[ends] - self.sums[starts]) * self.shifts[starts]
+
+
+def _sentence_borders(data: np.ndarray, words: Words) -> np.ndarray:
+    """The number of words before each sentence, and then the number of all."""
+    last = words.ends - 1
+    last -= is_any_of(data[last], CLOSERS) & (last > words.starts)
+    opens = np.ones(len(last) + 1, bool)
+    opens[1:] = is_any_of(data[last], STOPS) | np.isin(words.hashes.values, IDEOGRAPHIC_STOPS)
+    opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    opens[words.hashes.offsets] = True
+    return np.flatnonzero(opens)
+
+
+def _sentence_spans(borders: np.ndarray, text_borders: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """(starts, ends) of the shortest span that opens, and the shortest that closes, with each sentence."""
+    sentences = Ragged(np.arange(len(borders) - 1), np.searchsorted(borders, text_borders))
+    own, text, bounds = sentences.values, sentences.rows, (rule.min_words, rule.enough_words)
+    least, enough = (np.searchsorted(borders, borders[:-1] + words) for words in bounds)
+    end = np.minimum(np.maximum(own + rule.sentences, least), enough)
+    least, enough = (np.searchsorted(borders, borders[1:] - words, "right") - 1 for words in bounds)
+    start = np.maximum(np.minimum(own + 1 - rule.sentences, least), enough)
+    forward = (own << 32 | end)[end <= sentences.offsets[text + 1]]
+    backward = (start << 32 | own + 1)[start >= sentences.offsets[text]]
+    spans = np.sort(np.concatenate([forward, backward]))
+    return borders[np.array(np.divmod(spans[np.diff(spans, prepend=-1) > 0], 2**32))]
+
+
+def _open_spans(words: Ragged, runs: _RunHashes, whole: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """(starts, ends) of the run of `enough_words` with the least hash in each passage that holds no `whole` span.
+
+    A span counts only if it lies strictly inside, as the passage alone must show where its sentences begin and end.
+    """
+    count, size = len(words.values), rule.passage_words
+    is_served = _covered(count, np.maximum(whole[1] - size + 1, 0), whole[0])
+    fits = _covered(count, words.offsets[:-1], words.offsets[1:] - size + 1)
+    passages, choices = np.flatnonzero(fits & ~is_served), size - rule.enough_words + 1
+    candidates = np.flatnonzero(_covered(count, passages, passages + choices))
+    hashes, first = runs.of(candidates, candidates + rule.enough_words), np.searchsorted(candidates, passages)
+    least = first
+    for step in range(1, choices):
+        least = np.where(hashes[first + step] < hashes[least], first + step, least)
+    starts = candidates[least[np.diff(least, prepend=-1) > 0]]
+    return np.array([starts, starts + rule.enough_words])
+
+
+def _covered(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of `count` places lies in a range from `starts` up to `ends`. Reversed ranges are empty."""
+    opened, closed = (np.bincount(places[starts < ends], minlength=count + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:count] > 0

@@ -2,8 +2,10 @@
 
 from random import Random
 
+import pytest
+
 from carrel.llm.span_dedup import SpanRule, remove_repeated_spans
-from tests.llm.support import frame, prose, unordered
+from tests.llm.support import frame, prose, unordered, words
 
 RESULT = ["doc_id", "text", "removed_sentences", "removed_words"]
 
@@ -55,6 +57,38 @@ def test_passages_go_while_stock_phrases_and_layout_stay(spark):
     assert dict(cut.select("doc_id", "text").collect()) == {doc_id: left for doc_id, (_, left) in texts.items()}
 
 
+@pytest.mark.parametrize("stop_odds", [0, 0.02, 0.05, 0.2])
+def test_a_passage_is_cut_wherever_it_starts_and_ends(spark, stop_odds):
+    dice = Random(3)
+
+    def run_on(count: int) -> list[str]:
+        return [f"{word}{dice.randrange(10**9)}" + "." * (dice.random() < stop_odds) for word in words(dice, count)]
+
+    passages = [run_on(dice.choice([50, 51, 64, 300])) for _ in range(60)]
+    given = [run_on(dice.randrange(40)) + passage + run_on(dice.randrange(40)) for passage in passages * 3]
+    cut = remove_repeated_spans(frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(given)]))
+    for doc_id, text, removed_words in cut.select("doc_id", "text", "removed_words").collect():
+        passage, lost = passages[doc_id % 60], set(given[doc_id]) - set(text.split())
+        assert removed_words == len(lost)
+        if doc_id < 60:
+            assert text == " ".join(given[doc_id])
+        else:
+            assert lost <= set(passage)
+            assert all(len(lost.intersection(passage[i : i + 50])) >= 20 for i in range(len(passage) - 49))
+
+
+def test_a_shorter_run_inside_a_sentence_and_a_stutter_stay(spark):
+    dice = Random(4)
+    shared = prose(dice, 39)
+    records = [(doc_id, f"{prose(dice, 60)} {shared} {prose(dice, 60)}") for doc_id in range(20)] + [(20, "la " * 200)]
+    assert unordered(remove_repeated_spans(frame(spark, records)).select("doc_id", "text")) == unordered(records)
+
+
+def test_a_passage_must_have_room_for_a_span():
+    with pytest.raises(ValueError, match="passage_words"):
+        SpanRule(enough_words=60)
+
+
 def test_nulls_repeated_rows_and_the_end_of_a_very_long_text(spark):
     dice = Random(2)
     passage, long = sentences(dice, 20, 20, 20), sentences(dice, *[10] * 30_000)
