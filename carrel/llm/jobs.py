@@ -85,15 +85,18 @@ def standard_targets(source_sizes: dict[Source, int]) -> dict[Source, float]:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes from every document, beside its size and its source's size and target."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    """The words that the standard mix takes from every document, beside its size and its source's size and target.
+
+    Rows that share a doc_id, or lack one, are each reported with their own words.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    sized = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
     mixer = Mixer(sized, F.col("size"))
     targets = standard_targets(mixer.source_sizes)
-    taken = mixer.draw(targets).groupBy("doc_id").agg(F.sum("taken").alias("taken"))
+    taken = mixer.draw(targets).groupBy("row").agg(F.sum("taken").alias("taken"))
     sources = [(source, size, targets[source]) for source, size in mixer.source_sizes.items()]
     sources = F.broadcast(spark.createDataFrame(sources, "name string, source_size long, target double"))
-    report = sized.join(taken, "doc_id", "left").join(sources, F.col("source").eqNullSafe(F.col("name")))
+    report = sized.join(taken, "row", "left").join(sources, F.col("source").eqNullSafe(F.col("name")))
     return report.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

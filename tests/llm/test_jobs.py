@@ -13,7 +13,7 @@ import pytest
 from carrel.cli import main
 from carrel.llm import definitions, jobs
 from carrel.llm.style_tree import extract_main_text
-from tests.llm.support import words_of
+from tests.llm.support import frame, unordered, words_of
 from tests.llm.test_packing import ids_of
 from tests.support import assert_same_table, table
 
@@ -49,6 +49,13 @@ def test_the_mix_takes_each_target(spark, large, documents):
     assert (report["taken"] <= 3 * report["size"]).all()
 
 
+def test_the_mix_reports_each_of_the_rows_that_share_or_lack_an_id(spark, tmp_path):
+    records = [(1, "a b c", "web")] * 4 + [(1, "a", "web"), (None, "a b", "web"), (2, None, None)]
+    frame(spark, records, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.source_mix(spark, str(tmp_path)).select("doc_id", "taken")
+    assert unordered(report) == unordered([(doc_id, len(words_of(text))) for doc_id, text, _ in records])
+
+
 def test_held_out_languages_are_recognised(spark, large, documents):
     found = table(jobs.document_languages(spark, large))
     assert list(found["held_out"]) == [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in documents["doc_id"]]
@@ -57,15 +64,18 @@ def test_held_out_languages_are_recognised(spark, large, documents):
 
 
 def test_shared_passages_are_cut_and_other_documents_untouched(spark, large, documents):
-    first_holder, shares_passage, has_repeat = {}, [], []
+    first_holder, shares_passage, copies_passage, has_repeat = {}, [], [], []
     for number, text in enumerate(map(words_of, documents["text"])):
         runs = [hash(tuple(text[i : i + 20])) for i in range(len(text) - 19)]
         is_foreign = bytes(first_holder.setdefault(run, number) != number for run in runs)
         shares_passage.append(b"\1" * 32 in is_foreign)
+        passages = [hash(tuple(text[i : i + 50])) for i in range(len(text) - 49)]
+        copies_passage.append(sum(first_holder.setdefault(passage, number) != number for passage in passages) > 0)
         has_repeat.append(any(is_foreign) or len(set(runs)) < len(runs))
     cut = table(jobs.texts_without_repeats(spark, large))
-    # A passage that starts and ends within sentences may hold too few whole ones to be found.
-    assert (cut["removed_words"] > 0)[shares_passage].mean() > 0.9
+    assert (cut["removed_words"] > 0)[copies_passage].all()
+    # A chain of shorter runs need not occur as a whole in any one earlier text.
+    assert (cut["removed_words"] > 0)[shares_passage].mean() > 0.99
     assert (cut["text"] == documents["text"])[~np.array(has_repeat)].all()
 
 
