@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from zlib import crc32
 
+from carrel.llm.html_tags import END, START, scan_markup
+
 # HTML elements by what they mean for the text of a page.
 CONTAINERS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td "
@@ -95,35 +96,35 @@ class Block:
         return sum(length for length, in_link in lengths if in_link) / sum(length for length, _ in lengths)
 
 
-class Page(HTMLParser):
+class Page:
     """The `nodes` of `html`, parents first, and its non-empty `blocks` in page order. Any string is accepted."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.nodes, self.blocks = [Node(0)], []
         self._open, self._open_tags, self._runs = [Element("", self.nodes[0])], Counter(), []
         self._around_article: tuple[Frame, ...] | None = None
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in scan_markup(html):
+            if kind == START:
+                self._start_tag(value, attributes)
+            elif kind == END:
+                self._end_tag(value)
+            else:
+                self._add_text(value)
         self._end_block()
         if self._around_article and not any(block.text(skip_frames=True) for block in self.blocks):
             for frame in self._around_article:
                 frame.holds = False
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Read `<![...>` as a comment, as browsers do; the parser would raise on an unknown keyword."""
-        return self.parse_bogus_comment(start, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._end_block()
             while tag != "br" and ((last := self._block().tag) == "p" or last in ENDED_BY.get(tag, ())):
-                self.handle_endtag(last)
+                self._end_tag(last)
         if tag not in VOID and tag not in WHOLE_PAGE:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._element(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         # A stray inline end tag closes no block.
@@ -136,7 +137,7 @@ class Page(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._open[-1].hidden and (self._runs or data.strip()):
             self._runs.append((data, self._open[-1]))
 

@@ -72,6 +72,7 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, use_markup: b
 
     Null html gives the empty text. A page with no host, or alone on its host, has no tree and is judged by its markup;
     so are the pages of a host on which nothing varies. Repeated rows count as further pages and get equal texts.
+    A tag, comment or script that is never closed takes the rest of its page, as in a browser.
     """
     host, branches = unused_names(pages, "host", "branches")
     low = site_style_trees(pages).where(F.col("importance") * F.col("prominence") < threshold)
