@@ -4,8 +4,9 @@ The groups are those that comparing every two documents of every bucket would gi
 
 1. Each document is compared with the pivot that it shares most buckets with. This settles groups of copies, however
    large, in linear work.
-2. Buckets that still span several groups are compared in full, except within their largest group. A passage that many
-   documents quote crowds a bucket with strangers; those are first ruled out by counting their shared shingles.
+2. Buckets that still span several groups are compared in full, except within their largest group. A passage or a
+   template that many documents share crowds a bucket. Counting each one's private shingles first rules out those that
+   can be linked with nobody, and spares those that cannot be linked with each other their comparison.
 
 Both steps deal their documents into tiles of bounded size. A task confirms the links of a tile and returns only a
 spanning forest of them.
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.numbers import sum_if
 from carrel.llm.frames import measured_side, or_empty, use_small_batches
 from carrel.llm.superminhash import band_keys, bands_needed, overlaps, signatures
 from carrel.llm.texts import Ragged, distinct, shingles, split_words, text_slices, utf8
@@ -66,7 +68,8 @@ def near_duplicate_groups(
 
     stars = materialize(connected_components(links_among(_around_pivots(buckets))))
     unsettled = materialize(_unsettled_buckets(_with_components(buckets, stars)))
-    further = links_among(_without_strangers(unsettled, candidates, shingle_words, least))
+    hopeful = materialize(_without_strangers(unsettled, candidates, shingle_words, least))
+    further = links_among(_merged_groups(_aloof_apart(hopeful)))
     components = connected_components(further.union(stars.select("component", "node")))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return _with_components(sketches, components).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
@@ -137,6 +140,10 @@ def _without_strangers(members: DataFrame, texts: DataFrame, shingle_words: int,
     """Drop from crowded buckets each document of which all other components together hold less than `threshold`.
 
     No link is lost: a document shares at least that part of its shingles with any that it is similar to.
+
+    Of the others, those are `aloof` whose private shingles are more than (1 - threshold) / (1 + threshold) of all. Two
+    similar sets differ in no more than that part of their summed sizes, so no two aloof documents are similar unless
+    they are in one component already.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +158,28 @@ def _without_strangers(members: DataFrame, texts: DataFrame, shingle_words: int,
     held = materialize(sets).withColumns({"size": F.size("shingles"), "shingle": F.explode("shingles")})
     common = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
     shares = join_totals(held, never_broadcast(common.where("is_common")), "shingle").groupBy("doc_id", "size").count()
-    hopeful = shares.where(F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator)
-    staying = members.where("is_crowded").join(measured_side(hopeful.select("doc_id"), 8), "doc_id", "left_semi")
-    return members.where(~F.col("is_crowded")).union(staying).drop("is_crowded").distinct()
+    shared, size, (part, whole) = F.col("count"), F.col("size").cast("long"), threshold.as_integer_ratio()
+    is_aloof = (size - shared) * (whole + part) > size * (whole - part)
+    hopeful = shares.where(shared * whole >= size * part).groupBy("doc_id").agg(F.bool_and(is_aloof).alias("aloof"))
+    staying = members.join(measured_side(hopeful, 16), "doc_id", "left").where("aloof IS NOT NULL OR NOT is_crowded")
+    return staying.select("doc_id", "group", "load", "passive", "aloof").fillna({"aloof": False}).distinct()
+
+
+def _aloof_apart(members: DataFrame) -> DataFrame:
+    """Make `aloof` members passive too. They meet the other passive ones in a second group, whose larger side rests."""
+    aloof, passive, load = F.col("aloof"), F.col("passive"), F.col("load")
+    facing = members.where(aloof != passive)
+    sides = facing.groupBy("group").agg(sum_if(aloof, load).alias("aloof_load"), sum_if(passive, load).alias("rest"))
+    facing = join_totals(facing, never_broadcast(sides.where("aloof_load > 0 AND rest > 0")), "group")
+    second = facing.select("doc_id", F.xxhash64("group"), load, aloof == (F.col("aloof_load") > F.col("rest")))
+    return members.select("doc_id", "group", load, (passive | aloof).alias("passive")).union(second)
+
+
+def _merged_groups(members: DataFrame) -> DataFrame:
+    """Name each group after its active members, so that those with the same merge and those with none go."""
+    names = members.where(~F.col("passive")).groupBy("group").agg(F.bit_xor(F.xxhash64("doc_id", "load")).alias("name"))
+    named = join_totals(members, never_broadcast(names), "group")
+    return named.select("doc_id", F.col("name").alias("group"), "load", "passive").distinct()
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:

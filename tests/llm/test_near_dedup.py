@@ -90,18 +90,34 @@ def test_an_empty_table(spark):
     assert groups.columns == ["doc_id", "n_shingles", "component_id", "kept"] and groups.collect() == []
 
 
-def test_work_stays_linear_for_a_crowd_of_copies_and_a_much_quoted_passage(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each step sends to tiles, which are made small."""
     monkeypatch.setattr(near_dedup, "HAND_LOAD", 2**15)
-    deal, seats = near_dedup._deal_tiles, []
+    deal, counts = near_dedup._deal_tiles, []
 
     def counting(members):
-        seats.append(deal(members).count())
+        counts.append(deal(members).count())
         return deal(members)
 
     monkeypatch.setattr(near_dedup, "_deal_tiles", counting)
+    return counts
+
+
+def test_work_stays_linear_for_a_crowd_of_copies_and_a_much_quoted_passage(spark, seats):
     dice = Random(2)
     base, passage = words(dice, 100), words(dice, 70)
     texts = [*[base] * 1500, edited(dice, base, 4), *(passage + words(dice, 22) for _ in range(3000))]
     groups = near_duplicate_groups(frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]))
     assert groups.where("kept").count() == 3002
     assert sum(seats) < 1.5 * len(texts)
+
+
+def test_work_stays_linear_for_pages_of_one_template_that_just_miss_each_other(spark, seats):
+    dice = Random(3)
+    template = words(dice, 84)
+    # Most pairs share 80 of 106 shingles. Only the first two pages reach 80 of 100.
+    texts = [template + words(dice, count) for count in (8, 12, *[13] * 3000)]
+    groups = near_duplicate_groups(frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]))
+    assert unordered(groups.where("NOT kept").select("doc_id", "component_id")) == [(1, 0)]
+    assert sum(seats) < 5 * len(texts)
