@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from zlib import crc32
+from hashlib import blake2b
 
 from carrel.llm.html_tags import END, START, scan_markup
 
@@ -179,7 +179,9 @@ class Page:
         if (tag not in CONTAINERS and not names) or parent.depth == MAX_DEPTH:
             return parent
         place = parent.children[label] = parent.children.get(label, 0) + 1
-        self.nodes.append(Node(crc32(f"/{label}[{place}]".encode(), parent.key), parent, parent.depth + 1, is_article))
+        # 64 bits keep apart the millions of nodes that a large host can have.
+        key = blake2b(f"{parent.key}/{label}[{place}]".encode(), digest_size=8).digest()
+        self.nodes.append(Node(int.from_bytes(key, signed=True), parent, parent.depth + 1, is_article))
         return self.nodes[-1]
 
 

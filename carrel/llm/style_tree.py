@@ -3,70 +3,54 @@
 The pages of a host are merged into one tree of layout nodes. A branch matters if its presentation or its content
 varies from page to page, as measured by entropy; a branch that is always alike is the site's template.
 
-The merging is an aggregation, so a host of any size is counted by many tasks. Only nodes that a fixed share of the
-host's pages have enter its tree, which bounds the tree by the size of an average page.
+Merging and weighing are aggregations, so a host of any size is counted by many tasks and no task holds its tree.
+A page is handed only the nodes that it has itself.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import prod
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carrel.llm.frames import measured_side, or_empty, unused_names, use_small_batches
 from carrel.llm.html_blocks import Page
 from carrel.llm.texts import text_slices
-from carrel.operators.joins import never_broadcast
+from carrel.operators.joins import join_totals, never_broadcast
 from carrel.session import materialize
 
 # A page tells three things of a node: that it has it, how its children are laid out, and each block of text in it.
-PRESENCE, LAYOUT, TEXT = range(3)
-SIGHTINGS = ("node", "parent", "depth", "kind", "feature", "chars", "plain_chars")
+# Its outline, the list of all its nodes, travels with these, which spares parsing the page once more.
+PRESENCE, LAYOUT, TEXT, OUTLINE = range(4)
+SIGHTINGS = pa.schema(
+    {"host": pa.string(), "page": pa.int64(), "nodes": pa.list_(pa.int64())}
+    | dict.fromkeys(("kind", "feature", "chars", "plain_chars"), pa.int64())
+)
 # A branch is fully prominent from this share of its richest sibling's information on.
 PROMINENT_SHARE = 0.1
 # How much more headlines and the parts of a marked article weigh, so that only plain template goes from them.
 ARTICLE_WEIGHT = 4
 
 
-def site_style_trees(pages: DataFrame, *, min_support: float = 0.01) -> DataFrame:
-    """The trees of the hosts of `pages` (url, html), as (host, node, parent, pages, importance, prominence).
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """The trees of the hosts of `pages` (url, html), as (host, node, parent, pages, importance, information, is_prose).
 
     `importance`, from 0 to 1, is how much the layout or the text outside links varies, at its most anywhere in the
-    branch. `prominence` falls from 1 to 0 where the branch, or one above it, says next to nothing beside a sibling.
-    A node is listed if two pages and `min_support` of its host's pages have it; rarer ones count for their ancestor.
+    branch. `information` counts the branch's novel characters, and a node `is_prose` if most of them are its own.
+    Every node that two different pages share is listed; the nodes of one page and its copies count for their ancestor.
     """
-    use_small_batches(pages)
-    hosted = pages.select(_host("url").alias("host"), or_empty("html").alias("html")).where("host != ''")
-    sightings = hosted.mapInArrow(_sight_pages, ", ".join(["host string", *(f"{name} long" for name in SIGHTINGS)]))
-    features = sightings.groupBy("host", *SIGHTINGS[:5]).agg(
-        F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "plain_chars"))
-    )
-
-    def total(kind: int, value: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
-
-    n, seen_on = F.col("n"), total(PRESENCE, F.col("n"))
-    # Entropies are taken to the base of the node's pages, plus two so that a very few pages prove little.
-    base = F.ln(seen_on + 2)
-    nodes = features.groupBy("host", "node", "parent", "depth").agg(
-        seen_on.alias("pages"),
-        *(total(PRESENCE, F.col(name)).alias(name) for name in ("chars", "plain_chars")),
-        ((F.ln(seen_on) - total(LAYOUT, n * F.ln(n)) / seen_on) / base).alias("layout_entropy"),
-        (total(TEXT, F.col("plain_chars") * F.ln(n)) / base).alias("repeated_chars"),
-    )
-    nodes = materialize(nodes.where("pages > 1"))
-    roots = nodes.where("depth = 0").select("host", (F.col("pages") * min_support).alias("min_pages"))
-    frequent = materialize(nodes.join(never_broadcast(roots), "host").where("pages >= min_pages"))
-    weighed = "host string, node long, parent long, pages long, importance double, prominence double"
-    return frequent.groupBy("host").applyInArrow(_weigh_tree, weighed)
+    return _weighed(_count_nodes(pages)[0])
 
 
 def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, use_markup: bool = True) -> DataFrame:
     """Every row of `pages` (url, html, ...) with its main `text`: blocks in page order, one per line.
 
-    Branches whose importance times prominence is below `threshold` are removed. With `use_markup`, what the page says
+    Branches whose importance times prominence is below `threshold` are removed. Prominence falls from 1 to 0 where the
+    branch, or one above it, says next to nothing beside a sibling on that page. With `use_markup`, what the page says
     of itself weighs in: parts marked as menus, adverts, comments and the like, and all that lies outside a marked
     article, count for nothing, however much they vary. Without it, the tree decides alone.
 
@@ -74,19 +58,79 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, use_markup: b
     so are the pages of a host on which nothing varies. Repeated rows count as further pages and get equal texts.
     A tag, comment or script that is never closed takes the rest of its page, as in a browser.
     """
-    host, branches = unused_names(pages, "host", "branches")
-    low = site_style_trees(pages).where(F.col("importance") * F.col("prominence") < threshold)
-    low = low.groupBy("host").agg(F.collect_list(F.struct("node", "importance", "prominence"))).toDF(host, branches)
+    host, page, shape, branches = unused_names(pages, "host", "page", "shape", "branches")
+    nodes, outlines = _count_nodes(pages)
+    # Pages with the same nodes have one shape, and share one list of branches.
+    outlines = outlines.withColumn("shape", F.xxhash64("nodes"))
+    members = outlines.drop("page").distinct().select("host", "shape", F.explode("nodes").alias("node"))
+    weighed = never_broadcast(members).join(materialize(_weighed(nodes)), ["host", "node"])
+    branch = F.struct("node", "pages", "importance", "information", "is_prose")
+    listed = weighed.groupBy("host", "shape").agg(F.collect_list(branch)).toDF(host, shape, branches)
+    shapes = outlines.select("host", "page", "shape").toDF(host, page, shape)
 
     @F.arrow_udf("string")
-    def prune(htmls: pa.Array, low_branches: pa.Array) -> pa.Array:
-        rows = zip(htmls, low_branches, strict=True)
+    def prune(htmls: pa.Array, own_branches: pa.Array) -> pa.Array:
+        rows = zip(htmls, own_branches, strict=True)
         texts = [_main_text(Page(html.as_py()), own.as_py() or [], threshold, use_markup) for html, own in rows]
         return pa.array(texts, pa.string())
 
-    low = measured_side(low, F.octet_length(host) + 40 * F.size(branches))
-    judged = pages.withColumn(host, _host("url")).join(low, host, "left")
-    return judged.withColumn("text", prune(or_empty("html"), branches)).drop(host, branches)
+    judged = (
+        pages.withColumns({host: _host("url"), page: F.xxhash64(or_empty("html"))})
+        .join(measured_side(shapes, F.octet_length(host) + 16), [host, page], "left")
+        .join(measured_side(listed, F.octet_length(host) + 56 * F.size(branches)), [host, shape], "left")
+    )
+    return judged.withColumn("text", prune(or_empty("html"), branches)).drop(host, page, shape, branches)
+
+
+def _count_nodes(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shared nodes with their figures and `path` from the root, and the outlines as (host, page, nodes)."""
+    use_small_batches(pages)
+    hosted = pages.select(_host("url").alias("host"), or_empty("html").alias("html")).where("host != ''")
+    sightings = hosted.withColumn("page", F.xxhash64("html")).mapInArrow(_sight_pages, from_arrow_schema(SIGHTINGS))
+    features = sightings.groupBy("host", "nodes", "kind", "feature").agg(
+        F.count("*").alias("n"),
+        *(F.sum(name).alias(name) for name in ("chars", "plain_chars")),
+        F.min("page").alias("first_page"),
+        F.max("page").alias("last_page"),
+    )
+
+    def total(kind: int, value: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
+
+    n, seen_on = F.col("n"), total(PRESENCE, F.col("n"))
+    # Entropies are taken to the base of the node's pages, plus two so that a very few pages prove little.
+    base = F.ln(seen_on + 2)
+    counted = features.groupBy("host", "nodes", F.when(F.col("kind") == OUTLINE, F.col("feature")).alias("page")).agg(
+        seen_on.alias("pages"),
+        *(total(PRESENCE, F.col(name)).alias(name) for name in ("chars", "plain_chars")),
+        ((F.ln(seen_on) - F.try_divide(total(LAYOUT, n * F.ln(n)), seen_on)) / base).alias("layout_entropy"),
+        (total(TEXT, F.col("plain_chars") * F.ln(n)) / base).alias("repeated_chars"),
+        (F.min("first_page") < F.max("last_page")).alias("is_shared"),
+    )
+    counted = materialize(counted.where("is_shared OR page IS NOT NULL"))
+    nodes = counted.where("is_shared").withColumnRenamed("nodes", "path")
+    nodes = nodes.withColumns({"node": F.element_at("path", -1), "parent": F.try_element_at("path", F.lit(-2))})
+    return nodes.fillna(-1, "parent"), counted.where("page IS NOT NULL").select("host", "page", "nodes")
+
+
+def _weighed(nodes: DataFrame) -> DataFrame:
+    """Pass importance and information up the trees in one step: each node reports to all nodes on its path."""
+    below = nodes.groupBy("host", "parent").sum("chars", "plain_chars").toDF("host", "node", "below", "plain_below")
+    nodes = join_totals(nodes, below, ["host", "node"], "left").fillna(0, ["below", "plain_below"])
+    novel = F.greatest(F.col("plain_chars") - F.col("plain_below") - F.col("repeated_chars"), F.lit(0))
+    varies = 1 - (1 - novel / F.greatest(F.col("chars") - F.col("below"), F.lit(1))) * (1 - F.col("layout_entropy"))
+    reports = nodes.withColumns({"novel": novel, "varies": varies, "sender": F.col("node")})
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("sender") == F.col("node"), F.col(name)))
+
+    branches = reports.withColumn("node", F.explode("path")).groupBy("host", "node")
+    return branches.agg(
+        *(own(name).alias(name) for name in ("parent", "pages")),
+        F.max("varies").alias("importance"),
+        F.sum("novel").alias("information"),
+        (2 * own("novel") > F.sum("novel")).alias("is_prose"),
+    )
 
 
 def _host(url: str) -> Column:
@@ -96,12 +140,23 @@ def _host(url: str) -> Column:
 def _sight_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["html"]):
-            rows = [(row["host"], *seen) for row in batch[part].to_pylist() for seen in _sightings(Page(row["html"]))]
-            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), names=["host", *SIGHTINGS])
+            rows = [
+                (row["host"], row["page"], *seen)
+                for row in batch[part].to_pylist()
+                for seen in _sightings(Page(row["html"]), row["page"])
+            ]
+            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=SIGHTINGS)
 
 
-def _sightings(page: Page) -> Iterator[tuple[int, ...]]:
-    """Rows of SIGHTINGS. Plain characters lie outside links; a node's presence counts those of its whole branch."""
+def _sightings(page: Page, fingerprint: int) -> Iterator[tuple]:
+    """Rows of SIGHTINGS from `nodes` on, in which a node is named by its path from the root.
+
+    Plain characters lie outside links; a node's presence counts those of its whole branch.
+    """
+    paths = {}
+    for node in page.nodes:
+        paths[node.key] = [*(paths[node.parent.key] if node.parent else ()), node.key]
+    yield list(paths), OUTLINE, fingerprint, 0, 0
     blocks, chars, plain_chars = defaultdict(dict), Counter(), Counter()
     for block in page.blocks:
         text = block.text()
@@ -111,42 +166,40 @@ def _sightings(page: Page) -> Iterator[tuple[int, ...]]:
         for feature, (length, plain_length) in blocks[key].items():
             chars[key] += length
             plain_chars[key] += plain_length
-            yield key, parent, node.depth, TEXT, feature, length, plain_length
-        yield key, parent, node.depth, LAYOUT, crc32(" ".join(node.layout).encode()), 0, 0
-        yield key, parent, node.depth, PRESENCE, 0, chars[key], plain_chars[key]
+            yield paths[key], TEXT, feature, length, plain_length
+        yield paths[key], LAYOUT, crc32(" ".join(node.layout).encode()), 0, 0
+        yield paths[key], PRESENCE, 0, chars[key], plain_chars[key]
         chars[parent] += chars[key]
         plain_chars[parent] += plain_chars[key]
 
 
-def _weigh_tree(table: pa.Table) -> pa.Table:
-    """Pass importance up one host's tree, and prominence down."""
-    table = table.sort_by("depth")
-    nodes, children = table.to_pylist(), defaultdict(list)
-    for node in reversed(nodes):
-        below = children[node["node"]]
-        own_chars, own_plain = (node[name] - sum(x[name] for x in below) for name in ("chars", "plain_chars"))
-        novel = max(own_plain - node["repeated_chars"], 0)
-        varies = 1 - (1 - novel / max(own_chars, 1)) * (1 - node["layout_entropy"])
-        node["importance"] = max([varies, *(x["importance"] for x in below)])
-        node["information"] = novel + sum(x["information"] for x in below)
-        node["prominence"], node["is_prose"] = 1.0, 2 * novel > node["information"]
-        children[node["parent"]].append(node)
-    for node in nodes:
-        below = children[node["node"]]
-        enough = PROMINENT_SHARE * max((x["information"] for x in below), default=0) / node["pages"]
+def _verdicts(page: Page, branches: list[dict]) -> dict[int, tuple[float, float]]:
+    """The importance and prominence of a page's shared nodes.
+
+    A branch is measured against the siblings on this page, by what they can say on each of its own pages. So the other
+    sections of a host, however large or wordy, do not set the measure.
+    """
+    shared, children, root = {branch["node"]: branch for branch in branches}, defaultdict(list), page.nodes[0].key
+    # Where nothing varies, the pages are copies of one, and nothing sets its template apart.
+    if root not in shared or shared[root]["importance"] <= 0.5:
+        return {}
+    for node in page.nodes[1:]:
+        if node.key in shared:
+            children[node.parent.key].append(shared[node.key])
+    verdicts = {root: (shared[root]["importance"], 1.0)}
+    for parent, below in children.items():
+        counts = {x["pages"] for x in below}
+        richest = {pages: max(x["information"] / max(x["pages"], pages) for x in below) for pages in counts}
         for child in below:
+            enough = PROMINENT_SHARE * richest[child["pages"]]
             # A list or table amid running text belongs to it, however small.
-            own = child["information"] / child["pages"] / enough if enough and not node["is_prose"] else 1.0
-            child["prominence"] = min(own, node["prominence"])
-    weighed = table.select(["host", "node", "parent", "pages"])
-    for name in ("importance", "prominence"):
-        weighed = weighed.append_column(name, pa.array([node[name] for node in nodes], pa.float64()))
-    # Where nothing varies, the pages are copies of one, and nothing sets its template apart.
-    return weighed if nodes[0]["importance"] > 0.5 else weighed.slice(0, 0)
+            own = child["information"] / child["pages"] / enough if enough and not shared[parent]["is_prose"] else 1.0
+            verdicts[child["node"]] = child["importance"], min(own, verdicts[parent][1])
+    return verdicts
 
 
-def _main_text(page: Page, low_branches: list[dict], threshold: float, use_markup: bool) -> str:
-    low = {branch["node"]: (branch["importance"], branch["prominence"]) for branch in low_branches}
+def _main_text(page: Page, branches: list[dict], threshold: float, use_markup: bool) -> str:
+    low = {node: verdict for node, verdict in _verdicts(page, branches).items() if prod(verdict) < threshold}
     blocks = [(block.element, text) for block in page.blocks if (text := block.text(skip_frames=use_markup))]
     has_article = use_markup and any(element.in_article for element, _ in blocks)
     lines = []

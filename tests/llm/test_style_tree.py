@@ -40,7 +40,7 @@ def test_any_string_is_a_page(parts):
     assert all(block.text() and 0 <= block.link_share() <= 1 for block in Page("".join(parts)).blocks)
 
 
-def test_the_tree_finds_a_template_that_no_markup_names(spark):
+def shop_pages() -> tuple[list[tuple[str, str]], list[str]]:
     dice, pages, articles = Random(0), [], []
     for number in range(30):
         lines = [prose(dice, 5), *(prose(dice, 60) for _ in range(dice.randint(1, 4))), "Thanks for reading."]
@@ -49,12 +49,27 @@ def test_the_tree_finds_a_template_that_no_markup_names(spark):
         parts = (f"<ul>{links}</ul>", NOTICE, body, f"Served in {number} ms")
         pages.append((f"https://Shop.example:8080/{number}", "".join(f"<div>{part}</div>" for part in parts)))
         articles.append("\n".join(lines))
+    return pages, articles
+
+
+def test_the_tree_finds_a_template_that_no_markup_names(spark):
+    pages, articles = shop_pages()
     # On another site, the same words in the same place are the content.
     pages += [("http://other.example/1", f"<div></div><div>{NOTICE}</div>")]
     pages += [(f"http://other.example/{number}", f"<div></div><div>{number} news</div>") for number in range(2, 5)]
     assert extracted(spark, pages) == [*articles, NOTICE.strip(), "2 news", "3 news", "4 news"]
 
 
+@pytest.mark.parametrize("length", [2, 300])
+def test_a_small_section_of_a_large_host_loses_its_template_and_keeps_its_text(spark, either_join, length):
+    dice, (pages, articles) = Random(3), shop_pages()
+    posts, captions = [prose(dice, length) for _ in range(3000)], [prose(dice, 3) for _ in range(4)]
+    pages += [("//shop.example/blog", f"<section>{post}</section>") for post in posts]
+    pages += [("//shop.example/photos", f"<figure>{caption}</figure>") for caption in captions]
+    pages += [("//shop.example/about", "<center>About us</center>")] * 3
+    assert extracted(spark, pages) == [*articles, *posts, *captions, *["About us"] * 3]
+
+
 def test_markup_decides_on_a_lone_page_and_for_comments_that_vary(spark):
     def page(number: int) -> str:
         return f"""<body class="has-sidebar"><form><header><h1>Site</h1></header><div id="cookie-notice">We bake.</div>
@@ -93,9 +108,9 @@ def test_copies_nulls_and_a_very_long_page(spark):
     assert extracted(spark, []) == []
 
 
-def test_a_tree_is_bounded_however_its_pages_vary(spark):
+def test_a_tree_has_every_node_that_two_pages_share(spark):
     dice = Random(1)
     names = [prose(dice, 1, "abcdefghijklmnop") for _ in range(300)]
     pages = [(n, "https://hot.example/", f"<div><div class={names[n // 2]}>Story {n}</div></div>") for n in range(600)]
-    assert site_style_trees(frame(spark, pages, PAGES)).count() == 2
+    assert site_style_trees(frame(spark, pages, PAGES)).count() == 2 + len(set(names))
     assert extracted(spark, [page[1:] for page in pages], use_markup=False) == [f"Story {n}" for n in range(600)]
