@@ -6,8 +6,11 @@ similarity of at least c / (3 - c), and the number of bands is derived from that
 texts, so a scan needs no shuffle.
 """
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,8 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(256) if not bytes([byte]).isalnu
 MATCHES = pa.list_(
     pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 )
+# The (place, shingle) of a text that a template has, in the order of the text.
+Hits = list[tuple[int, int]]
 
 
 def scan_licenses(
@@ -45,8 +50,8 @@ def scan_licenses(
 
     `templates` lists (licence, wording), by default `common_templates()`. Words are runs of ASCII letters and digits,
     in any case. A wording matches if `min_containment` of its three-word shingles lie within a stretch of twice its
-    length. A match is (license, containment, start, end), in code points from 0, at the wording's best and then first
-    place. Of overlapping matches, the one that explains most stays, and the earlier template on a tie.
+    length. A match is (license, containment, start, end), in code points from 0, and every place of a wording gives
+    one. Of overlapping matches, the one that explains most stays; on a tie the earlier template, then the first place.
 
     A row's result depends on its text alone. Null and empty texts have no matches.
     """
@@ -70,6 +75,10 @@ class Match(NamedTuple):
     first: int
     last: int
 
+    def precedence(self) -> tuple[int, int, int]:
+        """Least for the match that stays where several overlap."""
+        return self.size - 2 * self.found, self.template, self.last
+
 
 class TemplateIndex:
     """The band keys of all pieces of the `templates`. Raises ValueError if a wording has under three words."""
@@ -81,6 +90,7 @@ class TemplateIndex:
             raise ValueError(f"wordings need {SHINGLE_WORDS} words each, and {MAX_TEMPLATE_SHINGLES} in all at most")
         self.licenses = [license_id for license_id, _ in templates]
         self.sets = [frozenset(wording.tolist()) for wording in self.wordings]
+        self.landmarks = [_landmarks(wording.tolist()) for wording in self.wordings]
         self.min_containment = min_containment
         bands = bands_needed(min_containment / (3 - min_containment), BAND_ROWS, miss_probability)
         self.salts = salts(bands * BAND_ROWS)
@@ -98,21 +108,15 @@ class TemplateIndex:
         """The matches of each text, in its order."""
         data = utf8(texts)
         words = split_words(data, NOT_ALPHANUMERIC)
-
-        def code_points(row: int, byte: int) -> int:
-            return np.count_nonzero(data.values[data.offsets[row] : byte] & 0xC0 != 0x80)
-
         for row, text in enumerate(shingles(words.hashes, SHINGLE_WORDS)):
-            before = words.hashes.offsets[row]
-            yield [
-                {
-                    "license": self.licenses[match.template],
-                    "containment": match.found / match.size,
-                    "start": code_points(row, words.starts[before + match.first]),
-                    "end": code_points(row, words.ends[before + match.last]),
-                }
-                for match in self._matches(text)
-            ]
+            before, byte, code_points, found = words.hashes.offsets[row], data.offsets[row], 0, []
+            for match in self._matches(text):
+                found.append({"license": self.licenses[match.template], "containment": match.found / match.size})
+                borders = {"start": words.starts[before + match.first], "end": words.ends[before + match.last]}
+                for name, border in borders.items():
+                    code_points += np.count_nonzero(data.values[byte:border] & 0xC0 != 0x80)
+                    found[-1][name], byte = code_points, border
+            yield found
 
     def _matches(self, text: np.ndarray) -> list[Match]:
         places = np.flatnonzero(self.may_be_known[self._filter_slots(text)])
@@ -121,13 +125,32 @@ class TemplateIndex:
         if not len(places):
             return []
         known = list(zip(places.tolist(), text[places].tolist(), strict=True))
-        verified = (self._best_stretch(template, known) for template in sorted(self._retrieve(text, places)))
-        kept: list[Match] = []
-        for match in sorted(verified, key=lambda match: match.size - 2 * match.found):
-            is_free = all(match.last < other.first or other.last < match.first for other in kept)
-            if is_free and match.found / match.size >= self.min_containment:
-                kept.append(match)
-        return sorted(kept, key=lambda match: match.first)
+        retrieved = self._retrieve(text, places)
+        hits = {template: [hit for hit in known if hit[1] in self.sets[template]] for template in retrieved}
+        return sorted(self._disjoint(hits, len(text) + SHINGLE_WORDS), key=lambda match: match.first)
+
+    def _disjoint(self, hits: dict[int, Hits], words: int) -> Iterator[Match]:
+        """The stretches of all templates, best first. One that loses words to a better tries again with the rest."""
+        queue = [
+            (match.precedence(), match)
+            for template, own in hits.items()
+            for quotation in self._quotations(template, own)
+            for match in self._stretches(template, quotation)
+        ]
+        heapify(queue)
+        taken = bytearray(words)
+        while queue:
+            _, match = heappop(queue)
+            start, end, own = match.first, match.last + 1, hits[match.template]
+            free = taken.count(0, start, end)
+            if free == end - start:
+                taken[start:end] = b"\1" * free
+                yield match
+            elif self._is_enough(match.template, free):
+                inside = own[bisect_left(own, (start,)) : bisect_left(own, (end - SHINGLE_WORDS + 1,))]
+                for rest in _free_runs(inside, taken):
+                    if best := min(self._stretches(match.template, rest), key=Match.precedence, default=None):
+                        heappush(queue, (best.precedence(), best))
 
     def _retrieve(self, text: np.ndarray, known_places: np.ndarray) -> set[int]:
         """The templates that share a band with a window. One with too few known shingles cannot hold a piece."""
@@ -145,11 +168,20 @@ class TemplateIndex:
             windows = text.take(starts[first : first + WINDOWS_AT_ONCE, None] + np.arange(width), mode="clip")
             yield band_keys(mix(windows[:, :, None] ^ self.salts).min(axis=1), BAND_ROWS).ravel()
 
-    def _best_stretch(self, template: int, known: list[tuple[int, int]]) -> Match:
-        """The stretch that holds most of a template's shingles, from the text's `known` (place, shingle)."""
-        wanted, reach = self.sets[template], 2 * len(self.wordings[template])
-        hits = [(place, shingle) for place, shingle in known if shingle in wanted]
-        best, held, oldest = Match(template, 0, len(wanted), 0, 0), Counter(), 0
+    def _quotations(self, template: int, hits: Hits) -> list[Hits]:
+        """`hits`, cut where the wording starts anew between two runs that each match, so that no stretch spans both."""
+        landmarks, half = self.landmarks[template], len(self.wordings[template]) / 2
+        passed = [(number, landmarks[shingle]) for number, (_, shingle) in enumerate(hits) if shingle in landmarks]
+        restarts = [number for (_, previous), (number, place) in pairwise(passed) if previous - place > half]
+        runs = (hits[start:end] for start, end in pairwise([0, *restarts, len(hits)]))
+        matching = (any(self._stretches(template, run)) for run in runs)
+        cuts = [number for number, sides in zip(restarts, pairwise(matching), strict=False) if all(sides)]
+        return [hits[start:end] for start, end in pairwise([0, *cuts, len(hits)])]
+
+    def _stretches(self, template: int, hits: Hits) -> list[Match]:
+        """The fullest stretch that ends with each of a template's `hits`, if it holds enough. They may overlap."""
+        size, reach = len(self.sets[template]), 2 * len(self.wordings[template])
+        stretches, held, oldest = [], Counter(), 0
         for place, shingle in hits:
             held[shingle] += 1
             while hits[oldest][0] <= place - reach or held[hits[oldest][1]] > 1:
@@ -157,11 +189,29 @@ class TemplateIndex:
                 if not held[hits[oldest][1]]:
                     del held[hits[oldest][1]]
                 oldest += 1
-            last = place + SHINGLE_WORDS - 1
-            if len(held) > best.found or (len(held) == best.found and last == best.last + 1):
-                best = Match(template, len(held), len(wanted), hits[oldest][0], last)
-        return best
+            if self._is_enough(template, len(held)):
+                last = place + SHINGLE_WORDS - 1
+                # A wording may end on shingles that it has used before.
+                if stretches and (stretches[-1].found, stretches[-1].last) == (len(held), last - 1):
+                    stretches.pop()
+                stretches.append(Match(template, len(held), size, hits[oldest][0], last))
+        return stretches
+
+    def _is_enough(self, template: int, found: int) -> bool:
+        return found / len(self.sets[template]) >= self.min_containment
 
     @staticmethod
     def _filter_slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - FILTER_BITS)).view(np.int64)
+
+
+def _landmarks(wording: list[int]) -> dict[int, int]:
+    """The place of each shingle that occurs just once in `wording`."""
+    counts = Counter(wording)
+    return {shingle: place for place, shingle in enumerate(wording) if counts[shingle] == 1}
+
+
+def _free_runs(hits: Hits, taken: bytearray) -> Iterator[Hits]:
+    """The runs of `hits` that have no `taken` word in or between them."""
+    free = (hit for hit in hits if 1 not in taken[hit[0] : hit[0] + SHINGLE_WORDS])
+    return (list(run) for _, run in groupby(free, lambda hit: taken.rfind(1, hits[0][0], hit[0])))

@@ -41,6 +41,27 @@ def test_bands_retrieve_all_that_exact_containment_accepts():
     assert outcomes == {0, 1, 2}
 
 
+@pytest.mark.parametrize("gap", [0, 5, 600])
+def test_every_place_is_listed_even_of_a_wording_that_another_licence_contains(gap):
+    parts = [f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", BSD_GRANT, MIT_GRANT, MIT_GRANT, BSD_GRANT]
+    text = f"\n{prose(Random(2), gap)}\n".join(parts)
+    (found,) = TemplateIndex(common_templates(), 0.8, 1e-4).scan(pa.array([text]))
+    assert [match["license"] for match in found] == ["BSD-3-Clause", "BSD-2-Clause", "MIT", "MIT", "BSD-2-Clause"]
+    assert [text[match["start"] : match["end"]] for match in found] == [part.strip(" \n.:") for part in parts]
+
+
+def test_edited_quotations_in_a_row_give_one_match_each():
+    dice = Random(3)
+    wording = words(dice, 60, "abcdefgh")
+    index = TemplateIndex([("own", " ".join(wording))], 0.8, 1e-4)
+    for _ in range(200):
+        # Made-up damage: up to three words of each quotation are replaced.
+        edits = [dice.sample(range(60), dice.randrange(4)) for _ in range(dice.randint(2, 6))]
+        quoted = [["changed" if place in own else word for place, word in enumerate(wording)] for own in edits]
+        (found,) = index.scan(pa.array([" ".join(map(" ".join, quoted))]))
+        assert [match["containment"] for match in found] == [best_containment(wording, own) for own in quoted]
+
+
 def test_documents_with_comment_marks_edits_lookalikes_and_odd_rows(spark):
     renamed = f"{BSD_GRANT} {BSD_THIRD_CLAUSE}".replace("the copyright holder", "Acme")
     scattered = re.sub(r"((?:\S+\s+){12})", r"\1" + "filler " * 200, MIT_GRANT)
