@@ -1,7 +1,8 @@
 """Removing repeated passages with sliding spans of sentences.
 
 Every run of a few sentences is hashed, and the hashes are joined over the whole corpus. A span stays where it first
-occurs; everywhere else, the sentences that it covers are cut out.
+occurs; everywhere else, the sentences that it covers are cut out. A line break may end a sentence or merely wrap it, so
+texts are read both ways.
 
 A passage that was pasted into the middle of long sentences may hold no whole span. Only there, spans with open ends
 are added, chosen by winnowing (Schleimer, Wilkerson and Aiken 2003) so that every copy of the passage gets the same.
@@ -54,8 +55,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     with A-Z lower-cased; they are compared by 64-bit hashes. The first occurrence is the earliest in the document with
     the smallest doc_id. A cut leaves a line break if it took one and a space if not, and nothing at a text's ends.
 
-    Each run of `rule.passage_words` words that an earlier document has, with the same line breaks, loses a span,
-    wherever it starts and ends. A span with open ends takes just its own words from the sentences at its ends, which
+    Each run of `rule.passage_words` words that an earlier document has loses a span, wherever it starts and ends and
+    however its lines are broken. A span with open ends takes just its own words from the sentences at its ends, which
     count as removed too; it is not cut for recurring within one text.
 
     A text without repeats, also a null or empty one, stays exactly as it is. Rows that share a doc_id do not count
@@ -95,10 +96,12 @@ class _Spans:
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.texts = utf8(texts)
         self.words = split_words(self.texts, openers=IDEOGRAPHS)
-        self.borders = _sentence_borders(self.texts.values, self.words)
+        stops, self.borders = _sentence_borders(self.texts.values, self.words)
         runs = _RunHashes(self.words.hashes.values)
-        whole = _sentence_spans(self.borders, self.words.hashes.offsets, rule)
-        open_ended = _open_spans(self.words.hashes, runs, whole, rule)
+        unwrapped, by_line = (_sentence_spans(x, self.words.hashes.offsets, rule) for x in (stops, self.borders))
+        whole = _distinct_spans(np.hstack([unwrapped, by_line]))
+        # Only the spans that ignore line breaks are sure to be in every copy of a passage.
+        open_ended = _open_spans(self.words.hashes, runs, unwrapped, rule)
         spans = np.hstack([whole, open_ended])
         order = np.argsort(spans[0], kind="stable")
         (self.starts, self.ends), self.is_whole = spans[:, order], order < whole.shape[1]
@@ -150,15 +153,16 @@ class _RunHashes:
         return (self.sums[ends] - self.sums[starts]) * self.shifts[starts]
 
 
-def _sentence_borders(data: np.ndarray, words: Words) -> np.ndarray:
-    """The number of words before each sentence, and then the number of all."""
+def _sentence_borders(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words before each sentence and then of all: by punctuation alone, and with line breaks too."""
     last = words.ends - 1
     last -= is_any_of(data[last], CLOSERS) & (last > words.starts)
     opens = np.ones(len(last) + 1, bool)
     opens[1:] = is_any_of(data[last], STOPS) | np.isin(words.hashes.values, IDEOGRAPHIC_STOPS)
-    opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
     opens[words.hashes.offsets] = True
-    return np.flatnonzero(opens)
+    stops = np.flatnonzero(opens)
+    opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    return stops, np.flatnonzero(opens)
 
 
 def _sentence_spans(borders: np.ndarray, text_borders: np.ndarray, rule: SpanRule) -> np.ndarray:
@@ -169,10 +173,15 @@ def _sentence_spans(borders: np.ndarray, text_borders: np.ndarray, rule: SpanRul
     end = np.minimum(np.maximum(own + rule.sentences, least), enough)
     least, enough = (np.searchsorted(borders, borders[1:] - words, "right") - 1 for words in bounds)
     start = np.maximum(np.minimum(own + 1 - rule.sentences, least), enough)
-    forward = (own << 32 | end)[end <= sentences.offsets[text + 1]]
-    backward = (start << 32 | own + 1)[start >= sentences.offsets[text]]
-    spans = np.sort(np.concatenate([forward, backward]))
-    return borders[np.array(np.divmod(spans[np.diff(spans, prepend=-1) > 0], 2**32))]
+    forward = np.array([own, end])[:, end <= sentences.offsets[text + 1]]
+    backward = np.array([start, own + 1])[:, start >= sentences.offsets[text]]
+    return borders[np.hstack([forward, backward])]
+
+
+def _distinct_spans(spans: np.ndarray) -> np.ndarray:
+    """Each of `spans` (starts, ends) once, in order."""
+    packed = np.sort(spans[0] << 32 | spans[1])
+    return np.array(np.divmod(packed[np.diff(packed, prepend=-1) > 0], 2**32))
 
 
 def _open_spans(words: Ragged, runs: _RunHashes, whole: np.ndarray, rule: SpanRule) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Removal of repeated spans against a plain walk through the corpus."""
 
 from random import Random
+from textwrap import fill
 
 import pytest
 
@@ -77,6 +78,19 @@ def test_a_passage_is_cut_wherever_it_starts_and_ends(spark, stop_odds):
             assert all(len(lost.intersection(passage[i : i + 50])) >= 20 for i in range(len(passage) - 49))
 
 
+@pytest.mark.parametrize("widths", [(9999, 80), (80, 9999), (80, 57)])
+def test_a_copy_is_cut_however_it_is_wrapped(spark, widths):
+    dice = Random(5)
+    passages = sentences(dice, *[20] * 10), prose(dice, 200)
+    given = [fill(passages[0], width) for width in widths]
+    given += [fill(f"{prose(dice, 30, 'xyz')} {passages[1]} {prose(dice, 30, 'xyz')}", width) for width in widths]
+    left = dict(remove_repeated_spans(frame(spark, list(enumerate(given)))).select("doc_id", "text").collect())
+    assert [left[0], left[1], left[2]] == [given[0], "", given[2]]
+    own, kept = given[3].split(), left[3].split()
+    # Spans with open ends can leave ten words at either end of a passage.
+    assert kept[:30] == own[:30] and kept[-30:] == own[-30:] and len(kept) <= 80
+
+
 def test_a_shorter_run_inside_a_sentence_and_a_stutter_stay(spark):
     dice = Random(4)
     shared = prose(dice, 39)
