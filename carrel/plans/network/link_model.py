@@ -67,18 +67,15 @@ def split_by_year(authorships: DataFrame, last_year: int) -> tuple[Collaboration
 def training_pairs(graph: Collaborations, scholars: DataFrame, last_year: int) -> tuple[Collaborations, DataFrame]:
     """The network before the last years of `graph`, and pairs with the `label` 1 if they became linked in those.
 
-    Scholars are lined up by hash, and each is paired with the one before: among everyone, within their institution,
-    within their department, and on each of their recent papers. So a paper gives no more pairs than it has authors.
+    Every new link between scholars who had a link before is listed. For pairs that stayed apart, scholars are lined up
+    by hash, and each is paired with the one before: among everyone, within their institution and their department.
     """
     earlier, recent = split_by_year(graph.authorships, last_year - LABEL_YEARS)
     known, pools = _linked(earlier), F.array(F.lit(0), F.xxhash64("inst"), F.xxhash64("inst", "dept", F.lit(1)))
     pooled = known.join(scholars, "scholar_id", "left").select("scholar_id", F.explode(pools).alias("pool"))
-    papers = recent.authors.join(known, "scholar_id").select("scholar_id", F.xxhash64("paper_id", F.lit(2)))
-    drawn = materialize(pooled.union(papers).withColumn("draw", F.xxhash64("pool", "scholar_id")))
+    drawn = materialize(pooled.withColumn("draw", F.xxhash64("pool", "scholar_id")))
     lined_up = with_previous(drawn, ["pool"], ["draw", "scholar_id"]).select("previous.scholar_id", "scholar_id")
-    pairs = materialize(earlier.strangers(_ordered(lined_up), *map(F.col, PAIR)))
-    apart = recent.strangers(pairs, *map(F.col, PAIR)).withColumn("label", F.lit(0))
-    return earlier, materialize(pairs.join(apart, PAIR, "left").fillna(1, "label"))
+    return earlier, _labelled(earlier, recent, lined_up)
 
 
 def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int, path: str, epochs: int = 4) -> Model:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -21,7 +22,7 @@ from carrel.plans.network import (
 )
 from carrel.plans.network import graph as network
 from carrel.plans.network.graph import CROWD_SIZE, Collaborations
-from carrel.plans.network.link_model import encoded
+from carrel.plans.network.link_model import encoded, training_pairs
 from carrel.sources import Library
 from tests.awkward_library import awkward_tables
 from tests.support import assert_as_defined, assert_same_columns, query, smallest_connected, table, write_library
@@ -114,6 +115,16 @@ def test_link_prediction(spark, data_dir, large, tmp_path):
     assert data_dir != large or auc >= 0.7
 
 
+def test_every_new_link_is_trained_on(spark, library):
+    bylines = [{"paper_id": str(n // 2), "scholar_id": n, "pub_year": 2010} for n in range(30)]
+    bylines += [{"paper_id": "joint", "scholar_id": n, "pub_year": LAST_TRAINING_YEAR} for n in range(12)]
+    tables = Library(spark, library(scholars=[{"scholar_id": n} for n in range(30)], authorships=bylines))
+    pairs = training_pairs(Collaborations(tables.authorships), tables.scholars, LAST_TRAINING_YEAR)[1].collect()
+    apart, formed = (sorted((a, b) for a, b, own in pairs if own == label) for label in (0, 1))
+    assert formed == [(a, b) for a, b in combinations(range(12), 2) if a // 2 != b // 2]
+    assert apart and all(b >= 12 and a // 2 != b // 2 for a, b in apart)
+
+
 def test_partner_recommendations(spark, data_dir, large):
     listed = table(research_partner_recommendations(spark, data_dir))
     old, later = coauthors(data_dir, "<="), coauthors(data_dir, ">")
