@@ -13,10 +13,11 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.numbers import SCORE_DECIMALS
+from carrel.functions.numbers import SCORE_DECIMALS, as_matrix
 from carrel.learning.networks import Lstm, Network, Perceptron
 from carrel.session import laid_out, materialize
 from carrel.sources.folders import Folder
@@ -84,16 +85,17 @@ def train(network: Network, examples: DataFrame, path: str, epochs: int, seed: i
 
 
 def _averaged_epoch(model: Model, examples: DataFrame) -> np.ndarray:
-    def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, rows = _Adam(model.weights, LEARNING_RATE / (1 + model.epochs / 2)), 0
         for batch in batches:
-            features, targets = np.stack(batch["features"]), np.stack(batch["target"])
+            features, targets = as_matrix(batch["features"]), as_matrix(batch["target"])
             for chosen in _mini_batches(len(batch), np.random.default_rng([model.epochs, rows])):
                 optimiser.step(model.network.gradient(optimiser.weights, features[chosen], targets[chosen]))
             rows += len(batch)
-        yield pd.DataFrame({"position": range(len(model.weights)), "weighted": optimiser.weights * rows, "rows": rows})
+        size = len(model.weights)
+        yield pa.record_batch({"position": range(size), "weighted": optimiser.weights * rows, "rows": [rows] * size})
 
-    copies = examples.mapInPandas(improve, "position int, weighted double, rows long")
+    copies = examples.mapInArrow(improve, "position long, weighted double, rows long")
     # Decimals add up to the same sum in any order, which floats do not.
     mean = F.sum(F.col("weighted").cast("decimal(28,12)")).cast("double") / F.sum("rows")
     return np.array([weight for _, weight in sorted(copies.groupBy("position").agg(mean).collect())])

@@ -65,7 +65,7 @@ def interdisciplinary_partners(spark: SparkSession, data_dir: str, *, k: int = 5
 def closest_strangers(graph: Collaborations, k: int) -> DataFrame:
     """Each scholar's `k` closest among those they are not linked to: (scholar_id, rank, partner_id, adamic_adar)."""
     asked, held = closeness_vectors(graph)
-    matches = top_matches(asked, held, k, allowed=lambda pairs: graph.strangers(pairs, F.col("query"), F.col("item")))
+    matches = top_matches(asked, held, k, allowed=graph.only_strangers)
     return matches.drop("shared").toDF("scholar_id", "rank", "partner_id", "adamic_adar")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.joins import join_totals
 from carrel.operators.pairs import member_pairs
+from carrel.operators.products import Excluding
 from carrel.session import materialize, materialize_measured
 from carrel.sources import Library, Output
 
@@ -110,8 +111,12 @@ class Collaborations:
         """The rows of `pairs` whose two scholars are different and not linked."""
         listed = self.neighbours.select(*PAIR).toDF("_one", "_other")
         unlisted = pairs.join(listed, (one == F.col("_one")) & (other == F.col("_other")), "left_anti")
-        compared = self._with_same_crowd(unlisted.where(one != other), one, other)
-        return compared.where(~F.col("same_crowd")).drop("same_crowd")
+        return self._apart(unlisted, one, other)
+
+    @property
+    def only_strangers(self) -> Excluding:
+        """`strangers` as a filter for matching scholars with scholars."""
+        return Excluding(self.neighbours, besides=lambda pairs: self._apart(pairs, F.col("query"), F.col("item")))
 
     def new_links(self, later: "Collaborations") -> DataFrame:
         """The pairs, smaller id first, whom `later` links and this network does not."""
@@ -148,6 +153,10 @@ class Collaborations:
         passive = F.coalesce(F.col("crowd") == F.col("commonest"), F.lit(False))
         return member_pairs(marked, "paper_id", "scholar_id", "authors", passive)
 
+    def _apart(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+        compared = self._with_same_crowd(pairs.where(one != other), one, other)
+        return compared.where(~F.col("same_crowd")).drop("same_crowd")
+
     def _with_same_crowd(self, pairs: DataFrame, one: Column, other: Column) -> DataFrame:
         return (
             pairs.join(self.crowds.toDF("_one", "_crowd"), one == F.col("_one"), "left")

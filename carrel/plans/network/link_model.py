@@ -21,7 +21,7 @@ from carrel.operators.joins import join_totals
 from carrel.operators.ordered import with_previous
 from carrel.plans.dates import LAST_TRAINING_YEAR
 from carrel.plans.network.graph import PAIR, Collaborations
-from carrel.session import materialize, side_by_side
+from carrel.session import materialize, side_by_side, tasks_for
 from carrel.sources import Library, Output
 
 HOPS = 2
@@ -33,6 +33,8 @@ CHANNEL_WIDTH = 64
 PAIR_FEATURES = (HOPS + 1) * len(CHANNELS) + 2
 # The model learns to predict the links of the last training years from the network before them.
 LABEL_YEARS = 2
+# So many vectors of one layer can be sorted in the memory of one task.
+VECTORS_PER_TASK = 100_000
 
 
 def gnn_link_prediction(
@@ -88,13 +90,14 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
 
 def encoded(graph: Collaborations, scholars: DataFrame) -> DataFrame:
     """Every author's `degree` and `encoding`: their own features, then those after each hop."""
-    layers = [materialize(_node_features(graph, scholars))]
+    tasks = tasks_for(scholars.sparkSession, graph.neighbours.count() + graph.degrees.count(), VECTORS_PER_TASK)
+    layers = [materialize(_node_features(graph, scholars, tasks))]
     for _ in range(HOPS):
-        layers.append(materialize(_next_layer(graph, layers[-1])))
+        layers.append(materialize(_next_layer(graph, layers[-1], tasks)))
     hops = [f"hop_{hop}" for hop in range(HOPS + 1)]
     named = [layer.toDF("scholar_id", hop) for layer, hop in zip(layers, hops, strict=True)]
     nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, graph.degrees)
-    return materialize(nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding")))
+    return nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding"))
 
 
 def with_link_probability(pairs: DataFrame, nodes: DataFrame, model: Model) -> DataFrame:
@@ -133,7 +136,7 @@ def _with_features(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _next_layer(graph: Collaborations, layer: DataFrame) -> DataFrame:
+def _next_layer(graph: Collaborations, layer: DataFrame, tasks: int) -> DataFrame:
     """Sum the vectors of each author and their co-authors, over the geometric mean of the two circles' sizes.
 
     The members of a crowd all get one message, their crowd's sum, which includes their own vector.
@@ -144,12 +147,12 @@ def _next_layer(graph: Collaborations, layer: DataFrame) -> DataFrame:
     pooled = graph.crowds.join(sent, "scholar_id").groupBy("crowd").agg(_weighted_sum(), F.lit(1.0).alias("weight"))
     ways = listed, join_totals(graph.crowds, pooled, "crowd"), sent.join(graph.crowds, "scholar_id", "left_anti")
     messages = reduce(DataFrame.union, [way.select(*sent.columns) for way in ways])
-    received = messages.groupBy("scholar_id").agg(_weighted_sum()).join(damping, "scholar_id")
+    received = _sums_by_scholar(messages, tasks).join(damping, "scholar_id")
     damped = F.transform("vector", lambda value: (value * F.col("weight")).cast("float"))
     return received.select("scholar_id", damped.alias("vector"))
 
 
-def _node_features(graph: Collaborations, scholars: DataFrame) -> DataFrame:
+def _node_features(graph: Collaborations, scholars: DataFrame, tasks: int) -> DataFrame:
     """Each author's `vector`: per channel, the sum of ±1 codes that are read off the hashes of their tokens."""
     authors = graph.degrees.join(scholars, "scholar_id", "left")
     affiliations = F.array_compact(F.array("inst", "dept", F.concat("inst", F.lit("/"), "dept")))
@@ -162,8 +165,14 @@ def _node_features(graph: Collaborations, scholars: DataFrame) -> DataFrame:
     code = F.transform(F.sequence(F.lit(0), F.lit(CHANNEL_WIDTH - 1)), lambda bit: 2.0 * F.getbit("hash", bit) - 1)
     blank = F.array_repeat(F.lit(0.0), CHANNEL_WIDTH)
     vector = F.concat(*[F.when(F.col("channel") == channel, code).otherwise(blank) for channel in CHANNELS])
-    coded = tokens.withColumn("hash", F.xxhash64("token")).withColumn("vector", vector)
-    return coded.groupBy("scholar_id").agg(_weighted_sum())
+    # Hashes are far smaller than their codes, so they are what is shuffled.
+    hashed = tokens.withColumn("hash", F.xxhash64("token")).repartition(tasks, "scholar_id")
+    return hashed.withColumn("vector", vector).groupBy("scholar_id").agg(_weighted_sum())
+
+
+def _sums_by_scholar(messages: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle first, sum then: a task seldom holds two messages to one scholar, and a partial sum is twice as large."""
+    return messages.repartition(tasks, "scholar_id").groupBy("scholar_id").agg(_weighted_sum())
 
 
 def _weighted_sum() -> Column:

@@ -137,7 +137,7 @@ def _best_scoring(
         return reduce(DataFrame.union, parts).join(eligible, "scholar_id", "left_semi")
 
     asked, held = side(0, weights), side(1, dict.fromkeys(CHANNELS, 1.0))
-    matches = top_matches(asked, held, k, allowed=lambda pairs: graph.strangers(pairs, F.col("query"), F.col("item")))
+    matches = top_matches(asked, held, k, allowed=graph.only_strangers)
     return matches.select("query", "item", comparable("score")).toDF(*PAIR, "score")
 
 

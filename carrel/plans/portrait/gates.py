@@ -7,22 +7,33 @@ from carrel.functions.labels import stacked
 from carrel.functions.numbers import share_within
 from carrel.functions.times import calendar_buckets
 from carrel.operators.lift import with_share_and_lift
+from carrel.session import tasks_for
 from carrel.sources import Library
+from carrel.sources.records import valid_passages
+
+# A gate record makes up to three rows, one per grain.
+RECORDS_PER_TASK = 500_000
 
 
 def entry_time_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user enters the library, by hour of day, by weekday and by week."""
+    log = Library(spark, data_dir).raw("entry_records")
+    tasks = tasks_for(spark, log.count(), RECORDS_PER_TASK)
+    entries = valid_passages(log).where("is_entry").select("record_id", "user_id", "ts", F.to_date("ts").alias("day"))
+    # A resent row is a copy, so it falls into the same hour of the same user.
     hourly = (
-        Library(spark, data_dir)
-        .entries.groupBy("user_id", F.to_date("ts").alias("day"), F.hour("ts"))
-        .agg(F.min("ts").alias("ts"), F.count("*").alias("entries"))
+        entries.repartition(tasks, "user_id", "day")
+        .groupBy("user_id", "day", F.hour("ts"))
+        .agg(F.min("ts").alias("ts"), F.count_distinct("record_id").alias("entries"))
+        .withColumn("opens_day", F.row_number().over(Window.partitionBy("user_id", "day").orderBy("ts")) == 1)
     )
+    is_new_day = (F.col("grain") == "hour") | F.col("opens_day")
     # A user now has at most one row per hour of the calendar, so one shuffle by user serves all that follows.
     return (
-        hourly.repartition("user_id")
+        hourly.repartition(tasks, "user_id")
         .select("*", stacked(calendar_buckets("ts", "hour", "weekday", "week"), "grain", "bucket"))
         .groupBy("user_id", "grain", "bucket")
-        .agg(F.sum("entries").alias("entries"), F.count_distinct("day").alias("active_days"))
+        .agg(F.sum("entries").alias("entries"), F.count_if(is_new_day).alias("active_days"))
         .select(
             "user_id",
             "grain",
