@@ -87,32 +87,43 @@ class Lstm(Network):
 
     def _forward(self, layers: Layers, features: np.ndarray) -> tuple[np.ndarray, Backward]:
         to_gates, to_output = layers
-        state = memory = np.zeros((len(features), self.hidden))
+        hidden, rows, length = self.hidden, len(features), features.shape[1] // self.inputs
+        inputs = np.ones((length, rows, len(to_gates)))
+        inputs[:, :, hidden:-1] = features.reshape(rows, self.inputs, length).transpose(2, 0, 1)
+        state = memory = np.zeros((rows, hidden))
         steps = []
-        for observed in features.reshape(len(features), self.inputs, -1).transpose(2, 0, 1):
-            seen = _with_bias(np.hstack([state, observed]))
-            forget, admit, emit, proposal = np.split(seen @ to_gates, 4, axis=1)
+        for seen in inputs:
+            seen[:, :hidden] = state
+            # Each gate is one contiguous stretch, on which numpy is much faster than on a few columns of a matrix.
+            gates = (seen @ to_gates).reshape(rows, 4, hidden).swapaxes(0, 1).copy()
+            (forget, admit, emit, proposal), sigmoids = gates, gates[:3]
             # The shift keeps the forget gate open at first, so that early steps reach the output.
-            gates = _sigmoid(forget + 2), _sigmoid(admit), _sigmoid(emit), np.tanh(proposal)
-            earlier, memory = memory, gates[0] * memory + gates[1] * gates[3]
+            forget += 2
+            # A sigmoid is a scaled tanh of half its argument, so one tanh serves the three gates and the proposal.
+            sigmoids *= 0.5
+            np.tanh(gates, out=gates)
+            sigmoids *= 0.5
+            sigmoids += 0.5
+            earlier, memory = memory, forget * memory + admit * proposal
             squashed = np.tanh(memory)
-            state = gates[2] * squashed
+            state = emit * squashed
             steps.append((seen, gates, earlier, squashed))
 
         def backward(at_output: np.ndarray) -> Layers:
             at_state, at_memory, at_weights = at_output @ to_output[:-1].T, 0.0, np.zeros_like(to_gates)
-            for seen, (forget, admit, emit, proposal), earlier, squashed in reversed(steps):
+            by_gate = np.empty((4, rows, hidden))
+            for seen, gates, earlier, squashed in reversed(steps):
+                forget, admit, emit, proposal = gates
                 at_memory = at_memory + at_state * emit * (1 - squashed**2)
-                at_gates = np.hstack(
-                    [
-                        at_memory * earlier * forget * (1 - forget),
-                        at_memory * proposal * admit * (1 - admit),
-                        at_state * squashed * emit * (1 - emit),
-                        at_memory * admit * (1 - proposal**2),
-                    ]
-                )
+                np.multiply(at_memory, earlier, out=by_gate[0])
+                np.multiply(at_memory, proposal, out=by_gate[1])
+                np.multiply(at_state, squashed, out=by_gate[2])
+                np.multiply(at_memory * admit, 1 - proposal**2, out=by_gate[3])
+                by_gate[:3] *= gates[:3]
+                by_gate[:3] *= 1 - gates[:3]
+                at_gates = by_gate.swapaxes(0, 1).reshape(rows, -1)
                 at_weights += seen.T @ at_gates
-                at_state, at_memory = at_gates @ to_gates[: self.hidden].T, at_memory * forget
+                at_state, at_memory = at_gates @ to_gates[:hidden].T, at_memory * forget
             return [at_weights, _with_bias(state).T @ at_output]
 
         return _with_bias(state) @ to_output, backward
@@ -120,7 +131,3 @@ class Lstm(Network):
 
 def _with_bias(rows: np.ndarray) -> np.ndarray:
     return np.hstack([rows, np.ones((len(rows), 1))])
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)

@@ -147,3 +147,18 @@ def test_all_documents_and_all_shared_terms_enter_the_topic_model(spark, monkeyp
     documents = spark.createDataFrame(texts, "id long, title string, content string")
     assert with_themes(documents, "id", 2, seed=0, iterations=1).count() == 2000
     assert seen == [(1.0, 2000, 20_000)]
+
+
+def test_the_lstm_follows_its_recurrence_with_one_pass_over_all_gates(monkeypatch):
+    network, random = Lstm(1, 1, 1, RATES), np.random.default_rng(0)
+    weights, series = random.normal(size=14), random.normal(size=6)
+    state = memory = 0.0
+    for observed in series:
+        sums = np.array([state, observed, 1]) @ weights[:12].reshape(3, 4)
+        forget, admit, emit = 1 / (1 + np.exp(-sums[:3] - [2, 0, 0]))
+        memory = forget * memory + admit * np.tanh(sums[3])
+        state = emit * np.tanh(memory)
+    tanh, calls = np.tanh, []
+    monkeypatch.setattr(np, "tanh", lambda values, **options: calls.append(values.size) or tanh(values, **options))
+    assert network.predict(weights, series[None]).item() == pytest.approx(np.exp(state * weights[12] + weights[13]))
+    assert calls == [4, 1] * len(series)
