@@ -1,11 +1,21 @@
-"""Reading the shuffles off a plan."""
+"""Reading the shuffles off a plan, and weighing those of a run."""
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffle_keys(result: DataFrame, capsys) -> list[str]:
     """The columns by which each shuffle of `result` deals its rows."""
     result.explain()
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\),", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The bytes that a local session shuffles to build the result of `job` and compute all of it."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.METRIC_SHUFFLE_BYTES_WRITTEN()
+    earlier = written.getCount()
+    job().write.format("noop").mode("overwrite").save()
+    return written.getCount() - earlier
