@@ -3,20 +3,26 @@
 Message passing is separated from learning, as in SGC (Wu et al. 2019) and SIGN (Frasca et al. 2020): node features
 are spread over the normalised graph once per hop, by joins, and a neural decoder then learns how to weigh what each
 hop says about a pair. Training therefore needs no access to the graph and runs data-parallel.
+
+Vectors are far larger than links. So links and pairs are dealt into blocks by institution, where a scholar has most
+partners, and a block gets one copy of each vector that it needs.
 """
 
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.numbers import as_matrix
 from carrel.learning.metrics import area_under_roc
 from carrel.learning.networks import CLASSES, Perceptron
 from carrel.learning.training import Model, train
+from carrel.operators.homes import with_block
 from carrel.operators.joins import join_totals
 from carrel.operators.ordered import with_previous
 from carrel.plans.dates import LAST_TRAINING_YEAR
@@ -35,6 +41,7 @@ PAIR_FEATURES = (HOPS + 1) * len(CHANNELS) + 2
 LABEL_YEARS = 2
 # So many vectors of one layer can be sorted in the memory of one task.
 VECTORS_PER_TASK = 100_000
+PAIRS_PER_TASK = VECTORS_PER_TASK // (2 * (HOPS + 1))
 
 
 def gnn_link_prediction(
@@ -89,15 +96,24 @@ def train_link_model(graph: Collaborations, scholars: DataFrame, last_year: int,
 
 
 def encoded(graph: Collaborations, scholars: DataFrame) -> DataFrame:
-    """Every author's `degree` and `encoding`: their own features, then those after each hop."""
-    tasks = tasks_for(scholars.sparkSession, graph.neighbours.count() + graph.degrees.count(), VECTORS_PER_TASK)
+    """Every author's `degree` and `encoding`: their own features, then those after each hop.
+
+    `home` is a hash of their institution.
+    """
+    size = graph.neighbours.count() + graph.degrees.count()
+    tasks = tasks_for(scholars.sparkSession, size, VECTORS_PER_TASK)
+    located = graph.degrees.join(scholars, "scholar_id", "left").groupBy("scholar_id", "degree")
+    authors = materialize(located.agg(F.min(F.xxhash64("inst")).alias("home")))
+    blocks = materialize(with_block(authors, "scholar_id", (F.col("degree") + 1) / max(size, 1), tasks))
+    loops = authors.join(graph.crowds, "scholar_id", "left_anti").select("scholar_id", "scholar_id")
+    listed = materialize(_receivers(graph.neighbours.where("links > 0").select(*PAIR).union(loops), blocks))
     layers = [materialize(_node_features(graph, scholars, tasks))]
     for _ in range(HOPS):
-        layers.append(materialize(_next_layer(graph, layers[-1], tasks)))
+        layers.append(materialize(_next_layer(graph, layers[-1], listed, _receivers(graph.crowds, blocks), tasks)))
     hops = [f"hop_{hop}" for hop in range(HOPS + 1)]
     named = [layer.toDF("scholar_id", hop) for layer, hop in zip(layers, hops, strict=True)]
-    nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, graph.degrees)
-    return nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding"))
+    nodes = reduce(lambda joined, layer: joined.join(layer, "scholar_id"), named, authors)
+    return nodes.select("scholar_id", "degree", F.concat(*hops).alias("encoding"), "home")
 
 
 def with_link_probability(pairs: DataFrame, nodes: DataFrame, model: Model) -> DataFrame:
@@ -122,33 +138,51 @@ def _labelled(before: Collaborations, after: Collaborations, others: DataFrame)
 
 
 def _with_features(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def cosines(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.stack(side).reshape(len(side), -1, CHANNEL_WIDTH) for side in (left, right))
+    def compare(block: pa.Table, ends: pa.Table) -> pa.Table:
+        places = [pc.index_in(block[end], ends["scholar_id"].combine_chunks()) for end in PAIR]
+        is_encoded = places[1].is_valid()
+        block, places = block.filter(is_encoded), [place.filter(is_encoded).to_numpy() for place in places]
+        encodings = as_matrix(ends["encoding"].combine_chunks()).reshape(len(ends), -1, CHANNEL_WIDTH)
+        a, b = (encodings[place] for place in places)
         lengths = np.linalg.norm(a, axis=2) * np.linalg.norm(b, axis=2)
-        return pd.Series(list((a * b).sum(axis=2, dtype=float) / np.maximum(lengths, 1e-12)))
-
+        cosines = (a * b).sum(axis=2, dtype=float) / np.maximum(lengths, 1e-12)
+        added = pa.array(list(cosines), pa.list_(pa.float64())), *(ends["degree"].take(place) for place in places)
+        return pa.table([*block.columns, *added], [*block.column_names, "cosines", "degree", "partner_degree"])
+
+    size = pairs.count()
+    tasks = tasks_for(pairs.sparkSession, size, PAIRS_PER_TASK)
+    homes = pairs.groupBy("scholar_id").count().join(nodes.select("scholar_id", "home"), "scholar_id")
+    member = F.struct("scholar_id", F.pmod(F.xxhash64("partner_id"), F.ceil(F.col("count") / PAIRS_PER_TASK)))
+    located = materialize(join_totals(pairs, homes, "scholar_id"))
+    dealt = materialize(with_block(located, member, F.lit(1 / max(size, 1)), tasks).select(*pairs.columns, "block"))
+    needed = dealt.select(F.col("block").alias("needed_by"), F.explode(F.array(*PAIR)).alias("scholar_id")).distinct()
+    ends = needed.join(nodes.drop("home"), "scholar_id").repartition(tasks, "needed_by").groupBy("needed_by")
+    schema = f"{dealt.schema.toNullable().toDDL()}, cosines array<double>, degree long, partner_degree long"
+    compared = dealt.repartition(tasks, "block").groupBy("block").cogroup(ends).applyInArrow(compare, schema)
     degrees = F.log1p(F.least("degree", "partner_degree")), F.log1p(F.greatest("degree", "partner_degree"))
-    return (
-        pairs.join(nodes, "scholar_id")
-        .join(nodes.toDF("partner_id", "partner_degree", "partner_encoding"), "partner_id")
-        .select(*pairs.columns, F.concat(cosines("encoding", "partner_encoding"), F.array(*degrees)).alias("features"))
-    )
+    return compared.select(*pairs.columns, F.concat("cosines", F.array(*degrees)).alias("features"))
 
 
-def _next_layer(graph: Collaborations, layer: DataFrame, tasks: int) -> DataFrame:
+def _receivers(links: DataFrame, blocks: DataFrame) -> DataFrame:
+    """From `links` (scholar_id, sender), one row per sender and block, with its `receivers` there and their degrees."""
+    receivers = F.collect_list(F.struct("scholar_id", "degree")).alias("receivers")
+    return links.join(blocks, "scholar_id").groupBy(links.columns[1], "block").agg(receivers)
+
+
+def _next_layer(graph: Collaborations, layer: DataFrame, listed: DataFrame, crowds: DataFrame, tasks: int) -> DataFrame:
     """Sum the vectors of each author and their co-authors, over the geometric mean of the two circles' sizes.
 
-    The members of a crowd all get one message, their crowd's sum, which includes their own vector.
+    The members of a crowd all get one message, their crowd's sum, which includes their own vector. `listed` and
+    `crowds` hold the `_receivers` of the authors and of the crowds.
     """
-    damping = graph.degrees.select("scholar_id", F.pow(F.col("degree") + 1, -0.5).alias("weight"))
-    sent = layer.join(damping, "scholar_id")
-    listed = graph.neighbours.where("links > 0").join(sent.withColumnRenamed("scholar_id", "partner_id"), "partner_id")
+    damping = F.pow(F.col("degree") + 1, -0.5)
+    sent = layer.join(graph.degrees.select("scholar_id", damping.alias("weight")), "scholar_id")
     pooled = graph.crowds.join(sent, "scholar_id").groupBy("crowd").agg(_weighted_sum(), F.lit(1.0).alias("weight"))
-    ways = listed, join_totals(graph.crowds, pooled, "crowd"), sent.join(graph.crowds, "scholar_id", "left_anti")
-    messages = reduce(DataFrame.union, [way.select(*sent.columns) for way in ways])
-    received = _sums_by_scholar(messages, tasks).join(damping, "scholar_id")
-    damped = F.transform("vector", lambda value: (value * F.col("weight")).cast("float"))
+    direct = listed.join(sent.withColumnRenamed("scholar_id", "partner_id"), "partner_id").drop("partner_id")
+    messages = direct.unionByName(join_totals(crowds, pooled, "crowd").drop("crowd")).repartitionById(tasks, "block")
+    delivered = messages.select("block", "vector", "weight", F.inline("receivers"))
+    received = delivered.groupBy("block", "scholar_id", damping.alias("damping")).agg(_weighted_sum())
+    damped = F.transform("vector", lambda value: (value * F.col("damping")).cast("float"))
     return received.select("scholar_id", damped.alias("vector"))
 
 
@@ -170,10 +204,5 @@ def _node_features(graph: Collaborations, scholars: DataFrame, tasks: int) -> Da
     return hashed.withColumn("vector", vector).groupBy("scholar_id").agg(_weighted_sum())
 
 
-def _sums_by_scholar(messages: DataFrame, tasks: int) -> DataFrame:
-    """Shuffle first, sum then: a task seldom holds two messages to one scholar, and a partial sum is twice as large."""
-    return messages.repartition(tasks, "scholar_id").groupBy("scholar_id").agg(_weighted_sum())
-
-
 def _weighted_sum() -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector("vector"), F.col("weight")), "float32").alias("vector")

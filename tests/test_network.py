@@ -8,6 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
+from carrel.learning.networks import CLASSES, Perceptron
+from carrel.learning.training import Model
 from carrel.plans.dates import LAST_TRAINING_YEAR
 from carrel.plans.network import (
     coauthor_network,
@@ -22,9 +24,10 @@ from carrel.plans.network import (
 )
 from carrel.plans.network import graph as network
 from carrel.plans.network.graph import CROWD_SIZE, Collaborations
-from carrel.plans.network.link_model import encoded, training_pairs
+from carrel.plans.network.link_model import PAIR_FEATURES, encoded, training_pairs, with_link_probability
 from carrel.sources import Library
 from tests.awkward_library import awkward_tables
+from tests.shuffles import shuffled_bytes
 from tests.support import assert_as_defined, assert_same_columns, query, smallest_connected, table, write_library
 
 
@@ -163,6 +166,22 @@ def test_crowds_change_no_message(spark, crowded, monkeypatch):
     assert np.allclose(np.stack(pooled["encoding"]), np.stack(listed["encoding"]), atol=1e-4)
 
 
+def test_a_vector_travels_once_per_institution_not_once_per_link_or_pair(spark, library):
+    ids = range(3000)
+    bylines = [{"paper_id": str(n // 30), "scholar_id": n, "field": f"field {n}"} for n in ids]
+    scholars = [{"scholar_id": n, "inst": str(n // 30)} for n in ids]
+    # With many tasks, as on a cluster, few copies of a vector lie together where compression would hide them.
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "20")
+    tables = Library(wide, library(scholars=scholars, authorships=bylines))
+    decoder = Perceptron(PAIR_FEATURES, 2, 2, CLASSES)
+    graph, model = Collaborations(tables.authorships), Model(decoder, decoder.initial_weights(0))
+    pairs = graph.neighbours.select("scholar_id", "partner_id")
+    moved = shuffled_bytes(wide, lambda: with_link_probability(pairs, encoded(graph, tables.scholars), model))
+    # A scholar has 29 partners, and an encoding of 576 floats.
+    assert moved < 3 * 576 * 4 * len(ids)
+
+
 def test_a_crowd_gets_the_only_strangers_there_are(spark, library):
     ids = range(CROWD_SIZE + 2)
     bylines = [{"paper_id": str(max(n - CROWD_SIZE, -1)), "scholar_id": n, "pub_year": 2020} for n in ids]
