@@ -49,8 +49,9 @@ class Network:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def _layers(self, weights: np.ndarray) -> Layers:
-        hidden, output = np.split(weights, [np.prod(self._hidden_shape())])
-        return [hidden.reshape(self._hidden_shape()), output.reshape(self.hidden + 1, self.outputs)]
+        rows, columns = self._hidden_shape()
+        hidden, output = weights[: rows * columns], weights[rows * columns :]
+        return [hidden.reshape(rows, columns), output.reshape(self.hidden + 1, self.outputs)]
 
     def _hidden_shape(self) -> tuple[int, int]:
         raise NotImplementedError
@@ -67,13 +68,15 @@ class Perceptron(Network):
 
     def _forward(self, layers: Layers, features: np.ndarray) -> tuple[np.ndarray, Backward]:
         to_hidden, to_output = layers
-        state = np.tanh(_with_bias(features) @ to_hidden)
+        seen = _with_bias(features)
+        state = np.tanh(seen @ to_hidden)
+        shown = _with_bias(state)
 
         def backward(at_output: np.ndarray) -> Layers:
             at_hidden = at_output @ to_output[:-1].T * (1 - state**2)
-            return [_with_bias(features).T @ at_hidden, _with_bias(state).T @ at_output]
+            return [seen.T @ at_hidden, shown.T @ at_output]
 
-        return _with_bias(state) @ to_output, backward
+        return shown @ to_output, backward
 
 
 class Lstm(Network):
@@ -130,4 +133,6 @@ class Lstm(Network):
 
 
 def _with_bias(rows: np.ndarray) -> np.ndarray:
-    return np.hstack([rows, np.ones((len(rows), 1))])
+    extended = np.empty((len(rows), rows.shape[1] + 1))
+    extended[:, :-1], extended[:, -1] = rows, 1
+    return extended

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.numbers import SCORE_DECIMALS, as_matrix
 from carrel.learning.networks import Lstm, Network, Perceptron
-from carrel.session import laid_out, materialize
+from carrel.session import materialize
 from carrel.sources.folders import Folder
 
 ARCHITECTURES = {architecture.__name__: architecture for architecture in (Perceptron, Lstm)}
@@ -65,17 +65,24 @@ def load_model(spark: SparkSession, path: str) -> Model | None:
     return Model(ARCHITECTURES[saved["architecture"]](**saved["network"]), np.array(saved["weights"]), saved["epochs"])
 
 
-def train(network: Network, examples: DataFrame, path: str, epochs: int, seed: int = 0) -> Model:
+def train(
+    network: Network, examples: DataFrame, path: str, epochs: int, seed: int = 0, count: int | None = None
+) -> Model:
     """Train on the array columns `features` and `target`; the other columns of `examples` identify a row.
 
     Every epoch is saved under `path`, in a folder named after the examples and the network. The same call therefore
     resumes after a stop, while other data start a model of their own.
+
+    The examples are stored once more in order to be counted, unless the caller knows their `count`.
     """
     spark, identity = examples.sparkSession, F.xxhash64(*examples.drop("features", "target").columns, F.lit(seed))
     arrays = [F.col(name).cast("array<float>") for name in ("features", "target")]
-    examples = materialize(examples.select(identity.alias("example"), *arrays))
-    count, digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64(*examples.columns))).first()
-    shuffled = laid_out(examples, "example", tasks=math.isqrt(count // SMALLEST_SHARE) + 1)
+    examples = examples.select(identity.alias("example"), *arrays)
+    if count is None:
+        examples = materialize(examples)
+        count = examples.count()
+    shuffled = materialize(_packed(examples, shares=math.isqrt(count // SMALLEST_SHARE) + 1))
+    digest = shuffled.agg(F.bit_xor("digest")).first()[0]
     run = Folder(spark, f"{path}/{hashlib.sha256(repr((network, count, digest)).encode()).hexdigest()[:16]}")
     model = load_model(spark, run.path) or Model(network, network.initial_weights(seed))
     while model.epochs < epochs:
@@ -84,14 +91,37 @@ def train(network: Network, examples: DataFrame, path: str, epochs: int, seed: i
     return model
 
 
+def _packed(examples: DataFrame, shares: int) -> DataFrame:
+    """Deal the examples into `shares`, in an order that depends on their identities alone, with one row per batch.
+
+    Every epoch reads them all, and Spark hands over a few long values far faster than many short rows.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = {name: [as_matrix(batch[name]).tobytes()] for name in ("features", "target")}
+            digest = np.bitwise_xor.reduce(batch["digest"].to_numpy())
+            yield pa.record_batch({"rows": [len(batch)], **matrices, "digest": [digest]})
+
+    dealt = examples.repartition(shares, "example").sortWithinPartitions("example")
+    digested = dealt.select("features", "target", F.xxhash64(*examples.columns).alias("digest"))
+    return digested.mapInArrow(pack, "rows long, features binary, target binary, digest long")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The features and the targets of each `_packed` row, as matrices."""
+    for batch in batches:
+        for rows, *matrices in zip(batch["rows"].to_pylist(), batch["features"], batch["target"], strict=True):
+            yield [np.frombuffer(matrix.as_buffer(), np.float32).reshape(rows, -1) for matrix in matrices]
+
+
 def _averaged_epoch(model: Model, examples: DataFrame) -> np.ndarray:
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, rows = _Adam(model.weights, LEARNING_RATE / (1 + model.epochs / 2)), 0
-        for batch in batches:
-            features, targets = as_matrix(batch["features"]), as_matrix(batch["target"])
-            for chosen in _mini_batches(len(batch), np.random.default_rng([model.epochs, rows])):
+        for features, targets in _unpacked(batches):
+            for chosen in _mini_batches(len(targets), np.random.default_rng([model.epochs, rows])):
                 optimiser.step(model.network.gradient(optimiser.weights, features[chosen], targets[chosen]))
-            rows += len(batch)
+            rows += len(targets)
         size = len(model.weights)
         yield pa.record_batch({"position": range(size), "weighted": optimiser.weights * rows, "rows": [rows] * size})
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
+from carrel.learning import training
 from carrel.learning.factors import best_items
 from carrel.learning.isolation_forest import with_isolation_score
 from carrel.learning.kmeans import with_clusters
@@ -56,6 +57,23 @@ def test_training_learns_exclusive_or_and_resumes_to_the_same_weights(spark, tmp
     assert np.array_equal(load_model(spark, str(first_epoch.parent)).weights, straight.weights)
 
 
+def test_an_epoch_reads_whole_batches_and_a_known_count_changes_no_weight(spark, tmp_path, monkeypatch):
+    epoch, rows_read = training._averaged_epoch, []
+
+    def counting(model, examples):
+        rows_read.append(examples.count())
+        return epoch(model, examples)
+
+    monkeypatch.setattr(training, "_averaged_epoch", counting)
+    examples = spark.range(20_000).selectExpr("id", "array(id % 2) AS features", "array(nullif(id % 3, 0)) AS target")
+    network = Perceptron(1, 2, 1, RATES)
+    counted = train(network, examples, str(tmp_path / "counted"), epochs=1)
+    assert rows_read[0] <= 4
+    told = train(network, examples, str(tmp_path / "told"), epochs=1, count=20_000)
+    assert np.array_equal(counted.weights, told.weights)
+    assert len({run.name for run in tmp_path.glob("*/*")}) == 1
+
+
 def test_arima_recovers_a_known_process(spark):
     shocks, values = np.random.default_rng(1).normal(size=4000), [0.0]
     for previous, shock in zip(shocks, shocks[1:], strict=False):
