@@ -17,6 +17,7 @@ from carrel.learning.networks import CLASSES, RATES, Lstm, Perceptron
 from carrel.learning.series import additive, arima
 from carrel.learning.topics import with_themes
 from carrel.learning.training import load_model, train
+from tests.shuffles import shuffled_bytes
 from tests.support import rows
 
 START = date(2024, 1, 1)
@@ -135,6 +136,17 @@ def test_best_items_are_exact_across_blocks(spark):
     assert rows(best_items(*sides, spark.createDataFrame(seen), 3, block_size=20)) == expected
 
 
+def test_further_blocks_of_items_shuffle_nothing_more(spark):
+    def factors(side: str, count: int):
+        signs = (F.signum(F.xxhash64("id", F.lit(f"{side} {place}"))).cast("float") for place in range(32))
+        return spark.range(count).select(F.col("id").alias(side), F.array(*signs).alias("factors"))
+
+    # All vectors are equally long, so no user drops out before the last block.
+    sides = factors("user", 4000), factors("item", 120), spark.range(80_000).selectExpr("id % 4000", "id % 119")
+    one, six = (shuffled_bytes(spark, lambda size=size: best_items(*sides, 3, block_size=size)) for size in (120, 20))
+    assert six < 1.1 * one
+
+
 def test_metrics_on_worked_examples(spark):
     scored = spark.createDataFrame([(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1)], "label int, score double")
     assert area_under_roc(scored, "label", "score").first().auc == 3.5 / 4
