@@ -24,7 +24,7 @@ from carrel.plans.prediction import (
     prediction_model_comparison,
 )
 from carrel.plans.prediction.weekly import training_and_test_windows
-from carrel.sources import Library
+from carrel.sources import Library, Output
 from tests.awkward_library import awkward_tables
 from tests.support import assert_same_columns, at, passage, query, rows, table, without_later
 
@@ -184,6 +184,14 @@ def test_model_comparison_reports_true_errors(spark, request, data, tmp_path):
         assert data == "awkward" or line.mae < mean_error(truth["actual"], line.actual_mean)
 
 
+def test_the_compared_models_share_one_set_of_test_windows(spark, library, monkeypatch, capsys):
+    monkeypatch.setattr(Output, "replace", lambda self, name, predictions: predictions)
+    report = prediction_model_comparison(spark, library(patrons=[{"user_id": 7}]))
+    report.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert rows(report.select("patron_count", "mae")) == [(1, 0)] * 6
+
+
 def test_category_prediction_keeps_up_with_the_previous_favourite(spark, large, tmp_path):
     forecast = table(borrow_category_prediction(spark, large, str(tmp_path)))
     favourites = """
