@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from carrel.functions.numbers import comparable
 from carrel.operators.joins import join_totals
 from carrel.operators.keywords import keywords
-from carrel.operators.matching import unit_length
+from carrel.operators.matching import unit_length, vector_sums
 from carrel.operators.ranking import top_k
 from carrel.operators.tiled_matching import tiled_top_matches
 from carrel.plans.recommendation.profiles import strengths
 from carrel.plans.recommendation.shelves import Shelves
-from carrel.session import materialize, spread
+from carrel.session import materialize
 from carrel.sources import Library
 from carrel.sources.records import valid_visits
 
@@ -27,12 +27,12 @@ def content_article_recommendations(
 ) -> DataFrame:
     """Each user's `k` unread articles whose keywords have the highest cosine to those of the articles they read."""
     library = Library(spark, data_dir)
-    weighted = keywords(library.articles, "article_id", keywords_per_article).select("article_id", "term", "score")
+    term = F.xxhash64("term").alias("term")
+    weighted = keywords(library.articles, "article_id", keywords_per_article).select("article_id", term, "score")
     vectors = materialize(unit_length(materialize(weighted)))
     read = materialize(valid_visits(library.raw("access_log")).select("user_id", "article_id").dropna().distinct())
-    read_terms = spread(read, "user_id", "article_id").join(vectors, "article_id")
-    profiles = read_terms.groupBy("user_id", "term").agg(F.sum("score").alias("score"))
-    matches = tiled_top_matches(unit_length(materialize(profiles)), vectors, k, excluded=read)
+    profiles = vector_sums(read, vectors, keywords_per_article)
+    matches = tiled_top_matches(unit_length(profiles, partitioned=True), vectors, k, excluded=read)
     return matches.drop("shared").toDF("user_id", "rank", "article_id", "score")
 
 
